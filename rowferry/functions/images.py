@@ -101,9 +101,14 @@ def image_version(image: Column) -> Column:
     return F.when(F.isnotnull(image), F.coalesce(supplied_version(image), F.lit(0)))
 
 
+def image_column(image: Column, spec: TableSpec, name: str) -> Column:
+    """One column of an image that fits its table; null if the member is missing."""
+    return J.converted(J.member(image, name), spec.columns[name])
+
+
 def image_time(image: Column) -> Column:
     """The ``updated_at`` member of an image that fits its table."""
-    return F.try_variant_get(image, "$.updated_at", "timestamp")
+    return J.converted(J.member(image, "updated_at"), "timestamp")
 
 
 def image_amount(image: Column, specs: Iterable[TableSpec]) -> Column:
@@ -112,7 +117,7 @@ def image_amount(image: Column, specs: Iterable[TableSpec]) -> Column:
     def amount(spec: TableSpec) -> Column:
         if spec.amount_column is None:
             return F.lit(None).cast("decimal(1,0)")
-        return F.try_variant_get(image, f"$.{spec.amount_column}", spec.columns[spec.amount_column])
+        return image_column(image, spec, spec.amount_column)
 
     return per_table(specs, amount)
 
@@ -137,16 +142,6 @@ def misfit(image: Column, specs: Sequence[TableSpec]) -> Column:
     return F.array_max(F.map_values(F.transform_values(J.members(image), fault)))
 
 
-def image_type(spec: TableSpec) -> str:
-    """The struct type of a table's images. It leaves out ``version``, which has rules of its own."""
-    return struct_type({name: sql_type for name, sql_type in spec.columns.items() if name != "version"})
-
-
-def typed_image(image: Column, spec: TableSpec) -> Column:
-    """An image that fits its table as an ``image_type``; missing members are null."""
-    return F.try_variant_get(image, "$", image_type(spec))
-
-
 def json_text(row: Column) -> Column:
     """A struct as JSON text that keeps its nulls and microseconds."""
     return F.to_json(row, {"ignoreNullFields": "false", **TIME_TEXT_OPTIONS})

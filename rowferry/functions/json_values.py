@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 # The text forms of a date and of an instant with its zone.
 _DATE = r"\A\d{4}-\d\d-\d\d\z"
-_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
+_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)\z"
 
 # One string, one number or one other character of JSON text as Spark prints it.
 _TOKEN = r'"(?:[^"\\]++|\\.)*+"|[-0-9][-0-9.E]*+|[^"]'
@@ -80,16 +80,32 @@ def as_number(value: Column, sql_type: str) -> Column:
 
 def as_time(value: Column) -> Column:
     """The instant in a string ``YYYY-MM-DDThh:mm:ss[.f](Z|+hh:mm)``, cut to microseconds."""
-    return _parsed(value, _TIME, "timestamp")
+    return F.when(_spelled(value, _TIME), converted(value, "timestamp"))
 
 
-def _parsed(value: Column, pattern: str, sql_type: str) -> Column:
+def _spelled(value: Column, pattern: str) -> Column:
+    return F.try_variant_get(value, "$", "string").rlike(pattern)
+
+
+def converted(value: Column, sql_type: str) -> Column:
+    """A value that is known to fit ``sql_type``, in that type."""
+    typed = F.try_variant_get(value, "$", sql_type)
+    if sql_type != "timestamp":
+        return typed
+    # Spark's cast knows no zone offset beyond 18 hours.
     text = F.try_variant_get(value, "$", "string")
-    return F.when(text.rlike(pattern), F.try_variant_get(value, "$", sql_type))
+    local = F.concat(F.left(text, F.length(text) - 6), F.lit("Z")).try_cast("timestamp")
+    return F.coalesce(typed, local - F.right(text, F.lit(6)).try_cast("interval hour to minute"))
 
 
 def fits(value: Column, data_type: T.DataType) -> Column:
-    """Whether ``value`` is absent or has the JSON form of ``data_type``. Never null."""
+    """Whether ``value`` is absent or has the JSON form of ``data_type``, so that it can be ``converted``."""
+    if isinstance(data_type, T.TimestampType):
+        return is_absent(value) | F.isnotnull(as_time(value))
+    return _casts_whole(value, data_type)
+
+
+def _casts_whole(value: Column, data_type: T.DataType) -> Column:
     return is_absent(value) | _has_form(value, data_type)
 
 
@@ -104,21 +120,21 @@ def _has_form(value: Column, data_type: T.DataType) -> Column:
         case T.FractionalType():
             return F.isnotnull(as_number(value, data_type.simpleString()))
         case T.TimestampType():
-            return F.isnotnull(as_time(value))
+            return _spelled(value, _TIME) & F.isnotnull(value.try_cast("timestamp"))
         case T.DateType():
-            return F.isnotnull(_parsed(value, _DATE, "date"))
+            return _spelled(value, _DATE) & F.isnotnull(value.try_cast("date"))
         case T.ArrayType():
-            return _all_fit(F.try_variant_get(value, "$", "array<variant>"), data_type.elementType)
+            return _all_cast(F.try_variant_get(value, "$", "array<variant>"), data_type.elementType)
         case T.MapType(keyType=T.StringType()):
-            return _all_fit(F.map_values(members(value)), data_type.valueType)
+            return _all_cast(F.map_values(members(value)), data_type.valueType)
         case T.StructType():
-            checks = (fits(member(value, field.name), field.dataType) for field in data_type)
+            checks = (_casts_whole(member(value, field.name), field.dataType) for field in data_type)
             return reduce(and_, checks, is_object(value))
     raise TypeError(f"columns of type {data_type.simpleString()} cannot be replicated as JSON")
 
 
-def _all_fit(values: Column, data_type: T.DataType) -> Column:
-    return F.coalesce(F.forall(values, lambda value: fits(value, data_type)), F.lit(False))
+def _all_cast(values: Column, data_type: T.DataType) -> Column:
+    return F.coalesce(F.forall(values, lambda value: _casts_whole(value, data_type)), F.lit(False))
 
 
 def printed(value: Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions import json_values as J
-from rowferry.functions.images import image_time, key_columns, row_key, row_name, same_row, typed_image
+from rowferry.functions.images import image_column, image_time, key_columns, row_key, row_name, same_row
 from rowferry.operators import outcomes
 from rowferry.operators.dedup import delivery, is_from, screen
 from rowferry.operators.frames import union_all
@@ -134,9 +134,8 @@ def stored_form(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def _applied(decided: DataFrame, spec: TableSpec) -> DataFrame:
-    """The changes that took effect on one table, with their image typed as ``row``."""
-    applied = decided.where((F.col("table_name") == spec.name) & F.col("outcome").isin(*outcomes.APPLIED))
-    return applied.withColumn("row", typed_image(F.col("after"), spec))
+    """The changes that took effect on one table."""
+    return decided.where((F.col("table_name") == spec.name) & F.col("outcome").isin(*outcomes.APPLIED))
 
 
 def _cells(spec: TableSpec) -> dict[str, Column]:
@@ -148,7 +147,7 @@ def _cells(spec: TableSpec) -> dict[str, Column]:
         if name in from_envelope:
             cells[name] = F.struct(from_envelope[name].alias("value"))
         elif name not in spec.keys:
-            cell = F.struct(F.col(f"row.{name}").alias("value"))
+            cell = F.struct(image_column(F.col("after"), spec, name).alias("value"))
             # A row keeps the rank that it was won with, so that later batches compare with the same one.
             sets = fills | F.isnotnull(J.member(F.col("after"), name))
             cells[name] = cell if name in spec.order_by else F.when(sets, cell)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rowferry.functions import json_values as J
 from rowferry.functions.images import (
+    image_column,
     image_key,
     image_time,
     json_text,
@@ -19,7 +20,6 @@ from rowferry.functions.images import (
     same_row,
     same_value,
     supplied_version,
-    typed_image,
 )
 from rowferry.operators.apply import ROW, Replicas
 from rowferry.operators.decode import change_fault
@@ -120,22 +120,16 @@ def _stored_steps(writes: DataFrame, tables: Replicas) -> DataFrame:
 def row_changes(played: DataFrame, spec: TableSpec) -> DataFrame:
     """The played writes of one table as row changes."""
 
-    def stamped(side: str) -> Column:
-        sources = {
-            "version": f"{side}.version",
-            "updated_at": f"{side}.updated_at",
-            WINNING_SITE: f"_{side}.updated_by",
-        }
-        columns = (F.col(sources.get(name, f"_{side}.{name}")).alias(name) for name in spec.stored_columns)
-        return F.when(F.isnotnull(side), F.struct(*columns))
+    def column(state: Column, name: str) -> Column:
+        if name in ("version", "updated_at"):
+            return state[name]
+        return image_column(state["image"], spec, "updated_by" if name == WINNING_SITE else name)
 
-    sides = ("old", "new")
-    return (
-        played.where(F.col("table_name") == spec.name)
-        .withColumns({f"_{side}": typed_image(F.col(f"{side}.image"), spec) for side in sides})
-        .withColumns({side: stamped(side) for side in sides})
-        .drop("_old", "_new")
-    )
+    def typed(state: Column) -> Column:
+        return F.when(F.isnotnull(state), F.struct(*(column(state, name).alias(name) for name in spec.stored_columns)))
+
+    own = played.where(F.col("table_name") == spec.name)
+    return own.withColumns({side: typed(F.col(side)) for side in ("old", "new")})
 
 
 def net_row_changes(played: DataFrame, spec: TableSpec) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions import json_values as J
-from rowferry.functions.images import image_key, image_type, image_version, key_columns, misfit, typed_image
+from rowferry.functions.images import image_column, image_key, image_version, key_columns, misfit
 from rowferry.operators.frames import pinned, with_json
 from rowferry.tables import DELETE, OPERATIONS, POSITION, POSITION_COLUMNS, Table, TableSpec, struct_type
 
@@ -65,7 +65,7 @@ def _event_columns(specs: tuple[TableSpec, ...]) -> tuple[Column, Column]:
         typed["after"].alias("after"),
     )
     members = F.struct(*(read(value).alias(name) for name, (value, read) in readers.items()))
-    return members, F.when(reduce(and_, checks), event)
+    return members, F.when(reduce(and_, checks, F.isnotnull(raw)), event)
 
 
 @lru_cache(maxsize=16)
@@ -105,6 +105,11 @@ def is_valid() -> Column:
     return F.isnull("reject_reason")
 
 
+def _image_columns(spec: TableSpec) -> list[str]:
+    """All columns but ``version``, which an event gives by rules of its own."""
+    return [name for name in spec.columns if name != "version"]
+
+
 def change_set_table(spec: TableSpec) -> Table:
     """The declaration of a table's typed change set."""
     columns = {
@@ -112,7 +117,7 @@ def change_set_table(spec: TableSpec) -> Table:
         "operation": "string",
         "key": struct_type({name: spec.columns[name] for name in spec.keys}),
         "version": "bigint",
-        "row": image_type(spec),
+        "row": struct_type({name: spec.columns[name] for name in _image_columns(spec)}),
         "present_columns": "array<string>",
     }
     return Table(f"{spec.name}_change_set", columns, POSITION)
@@ -130,7 +135,7 @@ def dispatch_tables(events: DataFrame, specs: Sequence[TableSpec]) -> dict[Table
             "operation",
             F.struct(*key_columns(spec)).alias("key"),
             "version",
-            typed_image(after, spec).alias("row"),
+            F.struct(*(image_column(after, spec, name).alias(name) for name in _image_columns(spec))).alias("row"),
             F.sort_array(F.map_keys(J.members(after))).alias("present_columns"),
         )
         for spec in specs

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowferry.functions import json_values as J
-from rowferry.functions.images import image_amount, image_time, key_columns, per_table
+from rowferry.functions.images import image_amount, image_column, image_time, key_columns, per_table
 from rowferry.functions.times import HOUR, floor_time, seconds_between
 from rowferry.operators.apply import CHANGE_COLUMNS, ROW, decide, table_after
 from rowferry.operators.capture import snapshot_diff
@@ -136,7 +136,7 @@ def early_children(events: DataFrame, links: Mapping[TableSpec, str], retry: Ret
         if column in spec.keys:
             key = key_columns(spec)[spec.keys.index(column)]
         else:
-            key = F.try_variant_get("after", f"$.{column}", spec.columns[column])
+            key = image_column(F.col("after"), spec, column)
         return F.struct(F.lit(spec.foreign_keys[column]).alias("parent_table"), key.cast("string").alias("parent_key"))
 
     inserts = events.where(F.col("operation") == INSERT).withColumn("parent", per_table(links, parent))

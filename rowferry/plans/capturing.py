@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowferry.functions.images import image_amount, key_columns, row_name, same_row, supplied_version
+from rowferry.functions.images import image_amount, image_column, key_columns, row_name, same_row, supplied_version
 from rowferry.jobs.capture import capture_snapshots, capture_writes
 from rowferry.jobs.consumer import Consumer
 from rowferry.jobs.enrolment import enrol_tables
@@ -89,11 +89,12 @@ def stream_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     store = export.new_store(USERS)
     replay(export.read(WRITES), WRITES, F.col("seq"), store, lambda writes: start_capture(writes, store, [USERS]))
 
-    def member(side: str, name: str) -> Column:
-        return F.variant_get(f"{side}_image", f"$.{name}", USERS.columns[name]).alias(f"{side}_{name}")
-
     (user_id,) = key_columns(USERS)
-    values = (member(side, name) for side in _SIDES for name in ("version", "name", "balance"))
+    values = (
+        image_column(F.col(f"{side}_image"), USERS, name).alias(f"{side}_{name}")
+        for side in _SIDES
+        for name in ("version", "name", "balance")
+    )
     return _captured_rows(store).select("seq", user_id.alias("user_id"), "operation", *values)
 
 

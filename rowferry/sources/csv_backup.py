@@ -7,15 +7,17 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowferry.functions.times import TIME_TEXT_OPTIONS
 from rowferry.session import checkpoint
-from rowferry.tables import Table
+from rowferry.tables import Table, struct_type
 
 _DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     # Left to guess the line ending, the reader would rewrite those within quoted text.
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
@@ -30,7 +32,8 @@ def write_csv(rows: DataFrame, table: Table, path: str) -> None:
 
 def read_csv(spark: SparkSession, table: Table, path: str) -> DataFrame:
     """Read CSV files under the declared schema. Fails here if a header or any field does not parse."""
-    reader = spark.read.schema(table.schema).options(
+    flags = [name for name, sql_type in table.stored_columns.items() if sql_type == "boolean"]
+    reader = spark.read.schema(struct_type({**table.stored_columns, **dict.fromkeys(flags, "string")})).options(
         **_DIALECT,
         multiLine="true",
         mode="FAILFAST",
@@ -40,4 +43,11 @@ def read_csv(spark: SparkSession, table: Table, path: str) -> DataFrame:
         # The reader turns every field equal to this into null, and would do so to empty text by default.
         nullValue=uuid.uuid4().hex,
     )
-    return checkpoint(reader.csv(path))
+    return checkpoint(reader.csv(path).withColumns({name: _flag(name) for name in flags}))
+
+
+def _flag(name: str) -> Column:
+    """A boolean that may also be spelled ``t`` or ``f``, which Spark's reader refuses."""
+    value = F.col(name).try_cast("boolean")
+    refusal = F.raise_error(F.concat(F.lit(f"{name} holds no boolean: "), name))
+    return F.when(F.isnull(name) | F.isnotnull(value), value).otherwise(refusal)

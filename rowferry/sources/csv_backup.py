@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rowferry.functions.times import TIME_TEXT_OPTIONS
 from rowferry.session import checkpoint
-from rowferry.tables import Table, struct_type
+from rowferry.tables import Table
 
 _DIALECT = {
     "header": "true",
@@ -33,7 +33,8 @@ def write_csv(rows: DataFrame, table: Table, path: str) -> None:
 def read_csv(spark: SparkSession, table: Table, path: str) -> DataFrame:
     """Read CSV files under the declared schema. Fails here if a header or any field does not parse."""
     flags = [name for name, sql_type in table.stored_columns.items() if sql_type == "boolean"]
-    reader = spark.read.schema(struct_type({**table.stored_columns, **dict.fromkeys(flags, "string")})).options(
+    in_files = Table(table.name, {**table.stored_columns, **dict.fromkeys(flags, "string")}, table.keys)
+    reader = spark.read.schema(in_files.schema).options(
         **_DIALECT,
         multiLine="true",
         mode="FAILFAST",

@@ -7,12 +7,15 @@ Feeds mix many tables, so they carry rows as variant images and keys as text. Fu
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 from itertools import chain
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rowferry.functions import json_values as J
+from rowferry.functions.reuse import built_once
 from rowferry.functions.times import TIME_TEXT_OPTIONS
 from rowferry.tables import METADATA_COLUMNS, Table, TableSpec, struct_type
 
@@ -54,12 +57,14 @@ def row_key(table: Table, values: Sequence[Column] | None = None) -> Column:
     return F.concat(parts[0], *chain.from_iterable((F.lit(_KEY_SEPARATOR), part) for part in parts[1:]))
 
 
-def row_name(table: Table) -> list[Column]:
+@built_once
+def row_name(table: Table) -> tuple[Column, Column]:
     """The columns ``table_name`` and ``row_key`` for the rows of a table."""
-    return [F.lit(table.name).alias("table_name"), row_key(table).alias("row_key")]
+    return F.lit(table.name).alias("table_name"), row_key(table).alias("row_key")
 
 
-def key_columns(table: Table) -> list[Column]:
+@built_once
+def key_columns(table: Table) -> tuple[Column, ...]:
     """The typed key columns that the ``row_key`` column stands for."""
     columns = []
     for place, key in enumerate(table.keys, start=1):
@@ -68,10 +73,11 @@ def key_columns(table: Table) -> list[Column]:
             text = F.split_part(text, F.lit(_KEY_SEPARATOR), F.lit(place))
         value = F.try_url_decode(text) if _is_escaped(table, key) else text.try_cast(table.columns[key])
         columns.append(value.alias(key))
-    return columns
+    return tuple(columns)
 
 
-def key_object(specs: Iterable[TableSpec]) -> Column:
+@built_once
+def key_object(specs: tuple[TableSpec, ...]) -> Column:
     """The ``row_key`` column as a JSON object of key members, which is empty if the key is null."""
     filled = _per_key_shape(
         specs, F.col("table_name"), lambda spec: F.to_variant_object(F.struct(*key_columns(spec)))
@@ -79,16 +85,24 @@ def key_object(specs: Iterable[TableSpec]) -> Column:
     return F.when(F.isnotnull("row_key"), filled).otherwise(F.parse_json(F.lit("{}")))
 
 
-def image_key(image: Column, specs: Iterable[TableSpec], table_name: Column) -> Column:
-    """The row key in an image; null unless every key member has its column's type."""
+def key_members(specs: Iterable[TableSpec]) -> list[str]:
+    """The names of all members that can be part of a key."""
+    return list(dict.fromkeys(key for spec in (_UNDECLARED, *specs) for key in spec.keys))
 
-    def key_member(spec: TableSpec, key: str) -> Column:
-        value, sql_type = J.member(image, key), spec.columns[key]
-        return J.as_string(value) if sql_type == "string" else J.as_integer(value, sql_type)
 
-    return _per_key_shape(
-        specs, table_name, lambda spec: row_key(spec, [key_member(spec, key) for key in spec.keys])
-    )
+def key_from(member: Callable[[str], Column], specs: Iterable[TableSpec], table_name: Column) -> Column:
+    """The row key in the JSON values that ``member`` gives by name; null unless each has its column's type."""
+
+    def key_part(spec: TableSpec, key: str) -> Column:
+        sql_type = spec.columns[key]
+        return J.as_string(member(key)) if sql_type == "string" else J.as_integer(member(key), sql_type)
+
+    return _per_key_shape(specs, table_name, lambda spec: row_key(spec, [key_part(spec, key) for key in spec.keys]))
+
+
+def image_key(image: Column, specs: Iterable[TableSpec]) -> Column:
+    """The row key in an image."""
+    return key_from(lambda name: J.member(image, name), specs, F.col("table_name"))
 
 
 def supplied_version(image: Column) -> Column:
@@ -125,9 +139,20 @@ def image_amount(image: Column, specs: Iterable[TableSpec]) -> Column:
 def misfit(image: Column, specs: Sequence[TableSpec]) -> Column:
     """Why an image does not fit its table: ``unknown_column``, else ``bad_value``; null if it fits.
 
-    The expression has one branch per column type rather than per column, so it stays small however
-    many tables are declared. ``version`` may hold anything.
+    ``version`` may hold anything. Nearly all images pass on one look at their shape, which is several
+    times cheaper than going through their members.
     """
+    return F.when(per_table(specs, lambda spec: _surely_fits(image, spec)), None).otherwise(_worst_member(image, specs))
+
+
+def _surely_fits(image: Column, spec: TableSpec) -> Column:
+    types = {name: spec.schema[name].dataType for name in spec.columns}
+    shapes = {name: J.sure_shape(data_type) for name, data_type in types.items()}
+    by_value = (J.fits(J.member(image, name), types[name]) for name, shape in shapes.items() if not shape)
+    return reduce(and_, by_value, F.schema_of_variant(image).rlike(rf"\A{J.object_shape(shapes)}\z"))
+
+
+def _worst_member(image: Column, specs: Sequence[TableSpec]) -> Column:
     types = {spec.columns[name]: spec.schema[name].dataType for spec in specs for name in spec.columns}
     declared = per_table(specs, lambda spec: F.create_map(*map(F.lit, chain(*spec.columns.items()))))
 

@@ -6,6 +6,8 @@ functions here give null instead. A missing member is SQL null; an explicit JSON
 
 from __future__ import annotations
 
+import re
+from collections.abc import Mapping
 from functools import reduce
 from operator import and_
 
@@ -17,6 +19,10 @@ from pyspark.sql import types as T
 _DATE = r"\A\d{4}-\d\d-\d\d\z"
 _TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)\z"
 
+_SCALAR_SHAPE = r"[A-Z]++(?:\(\d+,\d+\))?+"
+
+# How the print of a JSON value other than a string begins, or all of it.
+_PRINTED_VALUE = r'\A([\[{"]|([-+.0-9eE]+|true|false)\z)'
 # One string, one number or one other character of JSON text as Spark prints it.
 _TOKEN = r'"(?:[^"\\]++|\\.)*+"|[-0-9][-0-9.E]*+|[^"]'
 # Spark prints a number in one of these ways only if it holds the number as a double.
@@ -68,6 +74,16 @@ def as_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
+def was_string(text: Column, document: Column, path: str) -> Column:
+    """Whether a member that ``from_json`` read as text is null or a string in its ``document``.
+
+    ``from_json`` prints any other value as text too. Only text that looks like such a print costs a
+    second parse.
+    """
+    original = F.try_variant_get(F.try_parse_json(document), f"$.{path}", "variant")
+    return F.when(text.rlike(_PRINTED_VALUE), F.schema_of_variant(original) == "STRING").otherwise(True)
+
+
 def as_integer(value: Column, sql_type: str = "bigint") -> Column:
     """A number that is written without fraction or exponent and lies within ``sql_type``."""
     return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", sql_type))
@@ -78,35 +94,35 @@ def as_number(value: Column, sql_type: str) -> Column:
     return F.when(is_number(value), F.try_variant_get(value, "$", sql_type))
 
 
-def as_time(value: Column) -> Column:
-    """The instant in a string ``YYYY-MM-DDThh:mm:ss[.f](Z|+hh:mm)``, cut to microseconds."""
-    return F.when(_spelled(value, _TIME), converted(value, "timestamp"))
+def parsed_time(text: Column) -> Column:
+    """The instant that text in the form ``YYYY-MM-DDThh:mm:ss[.f](Z|+hh:mm)`` names, cut to microseconds."""
+    return F.when(text.rlike(_TIME), F.coalesce(text.try_cast("timestamp"), _far_zoned_time(text)))
+
 
+def _far_zoned_time(text: Column) -> Column:
+    """Spark's cast knows no zone offset beyond 18 hours, so such an offset is taken off by hand."""
+    local = F.concat(F.left(text, F.length(text) - 6), F.lit("Z")).try_cast("timestamp")
+    return local - F.right(text, F.lit(6)).try_cast("interval hour to minute")
 
-def _spelled(value: Column, pattern: str) -> Column:
-    return F.try_variant_get(value, "$", "string").rlike(pattern)
+
+def _text(value: Column) -> Column:
+    return F.try_variant_get(value, "$", "string")
 
 
 def converted(value: Column, sql_type: str) -> Column:
     """A value that is known to fit ``sql_type``, in that type."""
     typed = F.try_variant_get(value, "$", sql_type)
-    if sql_type != "timestamp":
-        return typed
-    # Spark's cast knows no zone offset beyond 18 hours.
-    text = F.try_variant_get(value, "$", "string")
-    local = F.concat(F.left(text, F.length(text) - 6), F.lit("Z")).try_cast("timestamp")
-    return F.coalesce(typed, local - F.right(text, F.lit(6)).try_cast("interval hour to minute"))
+    return F.coalesce(typed, _far_zoned_time(_text(value))) if sql_type == "timestamp" else typed
 
 
 def fits(value: Column, data_type: T.DataType) -> Column:
     """Whether ``value`` is absent or has the JSON form of ``data_type``, so that it can be ``converted``."""
-    if isinstance(data_type, T.TimestampType):
-        return is_absent(value) | F.isnotnull(as_time(value))
-    return _casts_whole(value, data_type)
+    casts = _casts_whole(value, data_type)
+    return casts | F.isnotnull(parsed_time(_text(value))) if isinstance(data_type, T.TimestampType) else casts
 
 
 def _casts_whole(value: Column, data_type: T.DataType) -> Column:
-    return is_absent(value) | _has_form(value, data_type)
+    return _has_form(value, data_type) | is_absent(value)
 
 
 def _has_form(value: Column, data_type: T.DataType) -> Column:
@@ -115,14 +131,16 @@ def _has_form(value: Column, data_type: T.DataType) -> Column:
             return F.schema_of_variant(value) == "STRING"
         case T.BooleanType():
             return F.schema_of_variant(value) == "BOOLEAN"
+        case T.LongType():
+            return F.schema_of_variant(value) == "BIGINT"
         case T.IntegralType():
             return F.isnotnull(as_integer(value, data_type.simpleString()))
         case T.FractionalType():
             return F.isnotnull(as_number(value, data_type.simpleString()))
         case T.TimestampType():
-            return _spelled(value, _TIME) & F.isnotnull(value.try_cast("timestamp"))
+            return F.isnotnull(F.regexp_extract(_text(value), _TIME, 0).try_cast("timestamp"))
         case T.DateType():
-            return _spelled(value, _DATE) & F.isnotnull(value.try_cast("date"))
+            return F.isnotnull(F.regexp_extract(_text(value), _DATE, 0).try_cast("date"))
         case T.ArrayType():
             return _all_cast(F.try_variant_get(value, "$", "array<variant>"), data_type.elementType)
         case T.MapType(keyType=T.StringType()):
@@ -137,6 +155,28 @@ def _all_cast(values: Column, data_type: T.DataType) -> Column:
     return F.coalesce(F.forall(values, lambda value: _casts_whole(value, data_type)), F.lit(False))
 
 
+def sure_shape(data_type: T.DataType) -> str | None:
+    """A pattern for those ``schema_of_variant`` texts that prove a fit; None if only the value can."""
+    match data_type:
+        case T.StringType() | T.BooleanType() | T.LongType():
+            form = data_type.simpleString().upper()
+        case T.DecimalType(precision=precision, scale=scale):
+            form = rf"DECIMAL\((?:{'|'.join(map(str, range(precision - scale)))}),\d+\)"
+        case T.ArrayType() if element := sure_shape(data_type.elementType):
+            form = f"ARRAY<{element}>"
+        case T.StructType() if all(sure_shape(field.dataType) for field in data_type):
+            form = object_shape({field.name: sure_shape(field.dataType) for field in data_type})
+        case _:
+            return None
+    return f"(?:{form}|VOID)"
+
+
+def object_shape(shapes: Mapping[str, str | None]) -> str:
+    """A pattern for objects with no other members than these. One without a shape may be any scalar."""
+    optional = (f"(?:{re.escape(name)}: {shapes[name] or _SCALAR_SHAPE}(?:, )?+)?+" for name in sorted(shapes))
+    return f"OBJECT<{''.join(optional)}>"
+
+
 def printed(value: Column) -> Column:
     """JSON text with sorted members and uniform spacing and escapes; null if ``value`` is absent."""
     return F.when(~is_absent(value), F.to_json(value))

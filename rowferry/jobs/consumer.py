@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.operators import outcomes
-from rowferry.operators.apply import CHANGE_COLUMNS, ROW, Replicas, decide, net_changes
+from rowferry.operators.apply import CHANGE_COLUMNS, ROW, Replicas, decide, net_changes, touched_rows
 from rowferry.operators.dead_letters import dead_letter_messages, dead_letters, due_retries, remaining_attempts
 from rowferry.operators.decode import checked_events, is_valid
-from rowferry.operators.dedup import is_from, ledger_entries, screen
+from rowferry.operators.dedup import is_from, known_ids, ledger_entries, screen
 from rowferry.operators.foreign_keys import held_back
 from rowferry.operators.frames import spread, union_all
 from rowferry.operators.health import consumer_metrics
@@ -104,7 +104,8 @@ class Consumer:
         self, snapshot: Snapshot, batch: DataFrame, seen: DataFrame, now: datetime, has_retries: bool
     ) -> tuple[DataFrame, list[Write]]:
         """The audit of a batch, and what must be stored for it: nothing if it is empty."""
-        screened = checkpoint(screen(self._decoded(batch), seen, self.settings.contour))
+        events = self._decoded(batch)
+        screened = checkpoint(screen(events, known_ids(seen, events), self.settings.contour))
         to_apply = F.isnull("outcome")
         named = {row[0] for row in screened.select(F.when(to_apply, F.col("table_name"))).distinct().collect()}
         touched = [spec for spec in self.specs if spec.name in named]
@@ -144,16 +145,17 @@ class Consumer:
         self, snapshot: Snapshot, events: DataFrame, touched: Sequence[TableSpec]
     ) -> tuple[DataFrame, Replicas]:
         """The events with their outcomes, and the net changes of each table."""
-        replicas = {spec: snapshot.read(spec) for spec in touched}
+        replicas = touched_rows({spec: snapshot.read(spec) for spec in touched}, events)
         decided = checkpoint(decide(events, replicas, self.settings.policy))
+        changes = {spec: net_changes(rows, decided, spec) for spec, rows in replicas.items()}
         if self.settings.enforce_foreign_keys:
-            return _enforcing_foreign_keys(decided, {spec: snapshot.read(spec) for spec in self.specs})
-        return decided, {spec: net_changes(rows, decided, spec) for spec, rows in replicas.items()}
+            return _enforcing_foreign_keys(decided, changes, {spec: snapshot.read(spec) for spec in self.specs})
+        return decided, changes
 
 
-def _enforcing_foreign_keys(decided: DataFrame, replicas: Replicas) -> tuple[DataFrame, Replicas]:
+def _enforcing_foreign_keys(decided: DataFrame, changes: Replicas, replicas: Replicas) -> tuple[DataFrame, Replicas]:
     """Fail all events of the rows that would break a foreign key, so that they are retried in order."""
-    changes = checkpoint_all({spec: net_changes(rows, decided, spec) for spec, rows in replicas.items()})
+    changes = checkpoint_all(changes)
     held = held_back(changes, replicas)
     flagged = lookup(decided, held.withColumn("held", F.lit(outcomes.FOREIGN_KEY)), ROW, "left", POSITION)
     revised = flagged.withColumn("outcome", F.coalesce("held", "outcome")).drop("held")

@@ -10,17 +10,19 @@ then takes each column from the last applied event that set it, which is a plain
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions import json_values as J
-from rowferry.functions.images import image_column, image_time, key_columns, row_key, row_name, same_row
+from rowferry.functions.images import image_column, image_time, key_columns, row_name, same_row
+from rowferry.functions.reuse import built_once
 from rowferry.operators import outcomes
 from rowferry.operators.dedup import delivery, is_from, screen
 from rowferry.operators.frames import union_all
 from rowferry.operators.scans import Fold, latest_values, scan
+from rowferry.operators.skew import key_set, keys_fit_in_memory
 from rowferry.session import checkpoint
 from rowferry.settings import CONFLICT_POLICIES, ERROR, LAST_WRITE_WINS
 from rowferry.tables import DELETE, DELIVERY_ORDER, POSITION, UPDATE, WINNING_SITE, TableSpec
@@ -32,6 +34,45 @@ ROW = ("table_name", "row_key")
 CHANGE_COLUMNS = (*POSITION, "event_id", "contour", *ROW, "operation", "version", "after")
 
 
+def apply_changes(base: DataFrame, changes: DataFrame, spec: TableSpec, policy: str = LAST_WRITE_WINS) -> DataFrame:
+    """The table ``base`` after those of ``changes`` that concern it are applied in delivery order."""
+    own = checkpoint(changes.where(concerns(spec)).select(*CHANGE_COLUMNS))
+    return table_after(base, decide(own, {spec: base}, policy), spec)
+
+
+def audit(
+    events: DataFrame, ledger: DataFrame, replicas: Replicas, contour: str, policy: str = LAST_WRITE_WINS
+) -> DataFrame:
+    """A dry run of the consumer: every checked event with its ``outcome`` and ``stored_version``."""
+    slim = events.select(*CHANGE_COLUMNS, "malformed", "reject_reason")
+    if all("updated_at" not in spec.order_by for spec in replicas):
+        slim = slim.drop("after")
+    screened, to_apply = checkpoint(screen(checkpoint(slim), ledger, contour)), F.isnull("outcome")
+    return union_all([screened.where(~to_apply), decide(screened.where(to_apply), replicas, policy)]).drop("after")
+
+
+@built_once
+def concerns(spec: TableSpec) -> Column:
+    """Whether a row of a feed of many tables belongs to this one."""
+    return F.col("table_name") == spec.name
+
+
+def touched_rows(replicas: Replicas, changes: DataFrame) -> Replicas:
+    """The stored rows that ``changes`` name. For a small batch, the tables are scanned but not shuffled."""
+    few = keys_fit_in_memory(changes, "row_key")
+    return {
+        spec: rows.join(key_set(changes.where(concerns(spec)), key_columns(spec), few), list(spec.keys), "left_semi")
+        for spec, rows in replicas.items()
+    }
+
+
+def stored_form(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """``rows`` with the table's stored columns. Until an event wins a row, its site is its ``updated_by``."""
+    if WINNING_SITE in spec.stored_columns and WINNING_SITE not in rows.columns:
+        rows = rows.withColumn(WINNING_SITE, F.col("updated_by"))
+    return rows.selectExpr(*(f"`{name}`" for name in spec.stored_columns))
+
+
 def decide(
     changes: DataFrame, replicas: Replicas, policy: str = LAST_WRITE_WINS, authority: str | None = None
 ) -> DataFrame:
@@ -44,51 +85,23 @@ def decide(
     """
     if policy not in CONFLICT_POLICIES:
         raise ValueError(f"policy must be one of {CONFLICT_POLICIES}")
-    deletes = F.col("operation") == DELETE
-    forced = is_from(authority) if authority else F.lit(False)
-    may_overwrite = ~deletes if policy == LAST_WRITE_WINS else F.col("operation") == UPDATE
-
-    incoming = F.col("_incoming")
-    claim = _claim(replicas, F.col("version"), image_time(F.col("after")), F.col("contour"))
-    step = _step(deletes | forced, F.when(~deletes, incoming), F.when(may_overwrite, incoming))
-    initial = _stored_steps(changes, replicas)
-    scanned = scan(changes.withColumn("_incoming", claim), ROW, DELIVERY_ORDER, step, _fold(), initial)
-
-    first, best = F.col("earlier.first"), F.col("earlier.best")
-    stored = F.when(best["rank"] > first["rank"], best).otherwise(first)
-    outcome = (
-        F.when(deletes, F.when(F.isnull(first), outcomes.DELETE_NOOP).otherwise(outcomes.DELETED))
-        .when(F.isnull(first), outcomes.INSERTED)
-        .when(forced | (may_overwrite & (incoming["rank"] > stored["rank"])), outcomes.UPDATED)
-        .otherwise(outcomes.CONFLICT if policy == ERROR else outcomes.CONFLICT_SKIPPED)
-    )
-    decided = scanned.withColumns({"outcome": outcome, "stored_version": stored["version"]})
-    return decided.drop("earlier", "_incoming")
+    specs = tuple(replicas)
+    stored = union_all(stored_form(rows, spec).select(*_stored_step(spec, specs)) for spec, rows in replicas.items())
+    step, verdict = _rules(specs, policy, authority)
+    return scan(changes, ROW, DELIVERY_ORDER, step, _fold(), stored).withColumns(verdict).drop("earlier")
 
 
-def audit(
-    events: DataFrame, ledger: DataFrame, replicas: Replicas, contour: str, policy: str = LAST_WRITE_WINS
-) -> DataFrame:
-    """A dry run of the consumer: every checked event with its ``outcome`` and ``stored_version``."""
-    # Of an image, only its time can bear on an outcome.
-    only_time = F.to_variant_object(F.struct(image_time(F.col("after")).alias("updated_at")))
-    slim = events.select(*CHANGE_COLUMNS, "malformed", "reject_reason").withColumn("after", only_time)
-    screened, to_apply = checkpoint(screen(checkpoint(slim), ledger, contour)), F.isnull("outcome")
-    return union_all([screened.where(~to_apply), decide(screened.where(to_apply), replicas, policy)]).drop("after")
-
-
-def _claim(specs: Iterable[TableSpec], version: Column, updated_at: Column, site: Column) -> Column:
+def _claim(specs: Sequence[TableSpec], table_name: Column, **terms: Column) -> Column:
     """A write's version and its ``rank`` among the writes of its row. Null terms rank lowest."""
-    terms = {"version": version, "updated_at": updated_at, "site": site}
     orderings: dict[tuple[str, ...], list[str]] = {}
     for spec in specs:
         orderings.setdefault(spec.order_by, []).append(spec.name)
     rank = [
-        F.when(F.col("table_name").isin(tables), terms[term]).alias(f"{term}_{place}")
+        F.when(table_name.isin(tables), terms[term]).alias(f"{term}_{place}")
         for place, (ordering, tables) in enumerate(orderings.items())
         for term in ordering
     ]
-    return F.struct(F.struct(*rank).alias("rank"), version.alias("version"))
+    return F.struct(F.struct(*rank).alias("rank"), terms["version"].alias("version"))
 
 
 def _step(clears: Column, first: Column, best: Column) -> Column:
@@ -96,6 +109,7 @@ def _step(clears: Column, first: Column, best: Column) -> Column:
     return F.struct(clears.cast("int").alias("clears"), first.alias("first"), best.alias("best"))
 
 
+@built_once
 def _fold() -> Fold:
     """Only steps since the last clearing count: their first filler and their earliest top-ranked write."""
     era, earliest = F.col("so_far.clears"), -F.col("place")
@@ -107,122 +121,112 @@ def _fold() -> Fold:
     return Fold(aggregates, counters=["clears"])
 
 
-def _stored_steps(changes: DataFrame, replicas: Replicas) -> DataFrame:
-    """The stored rows that ``changes`` touch, each as the step that would have put it there."""
-    stored = union_all(
-        rows.select(
-            *row_name(spec),
-            F.coalesce("version", F.lit(1)).alias("version"),
-            "updated_at",
-            _stored_site(rows).alias("site"),
-        )
-        for spec, rows in replicas.items()
+@built_once
+def _stored_step(spec: TableSpec, specs: tuple[TableSpec, ...]) -> tuple[Column, ...]:
+    """A stored row's name, and the step that would have put it there."""
+    site = F.col(WINNING_SITE if WINNING_SITE in spec.stored_columns else "updated_by")
+    version = F.coalesce("version", F.lit(1))
+    claim = _claim(specs, F.lit(spec.name), version=version, updated_at=F.col("updated_at"), site=site)
+    return *row_name(spec), _step(F.lit(False), claim, claim).alias("step")
+
+
+@built_once
+def _rules(specs: tuple[TableSpec, ...], policy: str, authority: str | None) -> tuple[Column, dict[str, Column]]:
+    """A change as a step, and the verdict on it given the ``earlier`` steps."""
+    deletes = F.col("operation") == DELETE
+    forced = is_from(authority) if authority else F.lit(False)
+    may_overwrite = ~deletes if policy == LAST_WRITE_WINS else F.col("operation") == UPDATE
+    written_at = image_time(F.col("after"))
+    incoming = _claim(specs, F.col("table_name"), version=F.col("version"), updated_at=written_at, site=F.col("contour"))
+
+    first, best = F.col("earlier.first"), F.col("earlier.best")
+    stored = F.when(best["rank"] > first["rank"], best).otherwise(first)
+    outcome = (
+        F.when(deletes, F.when(F.isnull(first), outcomes.DELETE_NOOP).otherwise(outcomes.DELETED))
+        .when(F.isnull(first), outcomes.INSERTED)
+        .when(forced | (may_overwrite & (incoming["rank"] > stored["rank"])), outcomes.UPDATED)
+        .otherwise(outcomes.CONFLICT if policy == ERROR else outcomes.CONFLICT_SKIPPED)
     )
-    touched = stored.join(changes.select(*ROW).distinct(), list(ROW), "left_semi")
-    claim = _claim(replicas, F.col("version"), F.col("updated_at"), F.col("site"))
-    return touched.select(*ROW, _step(F.lit(False), claim, claim).alias("step"))
+    step = _step(deletes | forced, F.when(~deletes, incoming), F.when(may_overwrite, incoming))
+    return step, {"outcome": outcome, "stored_version": stored["version"]}
 
 
-def _stored_site(rows: DataFrame) -> Column:
-    return F.col(WINNING_SITE if WINNING_SITE in rows.columns else "updated_by")
+def merge_rows(base: DataFrame, decided: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row per key that is in ``base`` or was changed: its name, ``old`` and ``new``.
 
+    ``old`` and ``new`` are structs of the stored columns, null where the row is absent.
+    """
+    per_change, per_key, merged = _merge_columns(spec)
+    patches = decided.where(_took_effect(spec)).select(*per_change).groupBy(*spec.keys).agg(*per_key)
+    stored = stored_form(base, spec).select(*spec.keys, F.expr("struct(*) as _old"))
+    return stored.join(patches, list(spec.keys), "full").select(*merged)
 
-def stored_form(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """``rows`` with the table's stored columns. Until an event wins a row, its site is its ``updated_by``."""
-    columns = (_stored_site(rows).alias(name) if name == WINNING_SITE else name for name in spec.stored_columns)
-    return rows.select(*columns)
 
+def table_after(base: DataFrame, decided: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rows that a table holds once the decided changes are merged into it."""
+    return merge_rows(base, decided, spec).where(F.isnotnull("new")).select("new.*")
 
-def _applied(decided: DataFrame, spec: TableSpec) -> DataFrame:
-    """The changes that took effect on one table."""
-    return decided.where((F.col("table_name") == spec.name) & F.col("outcome").isin(*outcomes.APPLIED))
+
+def net_changes(base: DataFrame, decided: DataFrame, spec: TableSpec) -> DataFrame:
+    """``merge_rows`` for the rows that end differently than they began. ``base`` may be just the touched rows."""
+    return merge_rows(base, decided, spec).where(~same_row(F.col("old"), F.col("new"), spec))
 
 
+def row_states(base: DataFrame, decided: DataFrame, spec: TableSpec) -> DataFrame:
+    """The changes that took effect, each with the whole ``row`` just after it (null once deleted).
+
+    ``decided`` is read more than once, so it should be a checkpoint.
+    """
+    all_cells, row = _row_state_columns(spec)
+    stored = stored_form(base, spec).select(*row_name(spec), all_cells.alias("step"))
+    scanned = latest_values(decided.where(_took_effect(spec)), ROW, DELIVERY_ORDER, _cells(spec), stored)
+    return scanned.withColumn("row", row).drop("earlier")
+
+
+@built_once
+def _took_effect(spec: TableSpec) -> Column:
+    return concerns(spec) & F.col("outcome").isin(*outcomes.APPLIED)
+
+
+@built_once
 def _cells(spec: TableSpec) -> dict[str, Column]:
     """What an applied change writes to each column besides the key: a ``value``, or null to leave it."""
-    fills = F.col("outcome") == outcomes.INSERTED
+    image, fills = F.col("after"), F.col("outcome") == outcomes.INSERTED
     from_envelope = {"version": F.col("version"), WINNING_SITE: F.col("contour")}
     cells = {}
     for name in spec.stored_columns:
         if name in from_envelope:
             cells[name] = F.struct(from_envelope[name].alias("value"))
         elif name not in spec.keys:
-            cell = F.struct(image_column(F.col("after"), spec, name).alias("value"))
+            cell = F.struct(image_column(image, spec, name).alias("value"))
             # A row keeps the rank that it was won with, so that later batches compare with the same one.
-            sets = fills | F.isnotnull(J.member(F.col("after"), name))
-            cells[name] = cell if name in spec.order_by else F.when(sets, cell)
+            cells[name] = cell if name in spec.order_by else F.when(fills | F.isnotnull(J.member(image, name)), cell)
     return cells
 
 
-def merge_rows(base: DataFrame, decided: DataFrame, spec: TableSpec) -> DataFrame:
-    """One row per key that is in ``base`` or was changed: its name, ``old`` and ``new``.
-
-    ``old`` and ``new`` are structs of the stored columns, null where the row is absent.
-    """
+@built_once
+def _merge_columns(spec: TableSpec) -> tuple[list[Column], list[Column], list[Column]]:
+    """The cells of one change, the last cells set per key, and a stored row patched with these."""
     cells = _cells(spec)
-    changed = _applied(decided, spec).select(
+    per_change = [
         *key_columns(spec),
         delivery().alias("_at"),
         (F.col("outcome") != outcomes.DELETED).alias("_kept"),
-        F.struct(*(cell.alias(name) for name, cell in cells.items())).alias("_cells"),
-    )
-    last_set = (
-        F.max_by(f"_cells.{name}", F.when(F.isnotnull(f"_cells.{name}"), F.col("_at"))).alias(name)
-        for name in cells
-    )
-    patches = changed.groupBy(*spec.keys).agg(F.max_by("_kept", "_at").alias("_kept"), *last_set)
-
-    def patched(name: str) -> Column:
-        if name in spec.keys:
-            return F.col(name)
-        return F.when(F.isnull(name), F.col(f"_old.{name}")).otherwise(F.col(f"{name}.value")).alias(name)
-
-    row = F.struct(*map(patched, spec.stored_columns))
-    stored = stored_form(base, spec).select(*spec.keys, F.struct("*").alias("_old"))
-    return stored.join(patches, list(spec.keys), "full").select(
-        *row_name(spec),
-        F.col("_old").alias("old"),
-        F.when(F.isnull("_kept"), F.col("_old")).when(F.col("_kept"), row).alias("new"),
-    )
-
-
-def _touched(base: DataFrame, decided: DataFrame, spec: TableSpec) -> DataFrame:
-    keys = _applied(decided, spec).select(*key_columns(spec)).distinct()
-    return base.join(keys, list(spec.keys), "left_semi")
-
-
-def net_changes(base: DataFrame, decided: DataFrame, spec: TableSpec) -> DataFrame:
-    """``merge_rows`` for the rows that end differently than they began. No other row is shuffled."""
-    merged = merge_rows(_touched(base, decided, spec), decided, spec)
-    return merged.where(~same_row(F.col("old"), F.col("new"), spec))
-
-
-def table_after(base: DataFrame, decided: DataFrame, spec: TableSpec) -> DataFrame:
-    """The rows that a table holds once the decided changes are merged into it."""
-    return merge_rows(base, decided, spec).where(F.isnotnull("new")).select("new.*")
-
-
-def apply_changes(
-    base: DataFrame, changes: DataFrame, spec: TableSpec, policy: str = LAST_WRITE_WINS
-) -> DataFrame:
-    """The table ``base`` after those of ``changes`` that concern it are applied in delivery order."""
-    own = checkpoint(changes.where(F.col("table_name") == spec.name).select(*CHANGE_COLUMNS))
-    return table_after(base, decide(own, {spec: base}, policy), spec)
+        *(cell.alias(name) for name, cell in cells.items()),
+    ]
+    per_key = [F.max_by(name, F.when(F.isnotnull(name), F.col("_at"))).alias(name) for name in ("_kept", *cells)]
 
+    patched = {name: F.when(F.isnull(name), F.col(f"_old.{name}")).otherwise(F.col(f"{name}.value")) for name in cells}
+    row = F.struct(*(patched[name].alias(name) if name in patched else name for name in spec.stored_columns))
+    new = F.when(F.isnull("_kept"), F.col("_old")).when(F.col("_kept"), row)
+    return per_change, per_key, [*row_name(spec), F.col("_old").alias("old"), new.alias("new")]
 
-def row_states(base: DataFrame, decided: DataFrame, spec: TableSpec) -> DataFrame:
-    """The changes that took effect, each with the whole ``row`` just after it (null once deleted).
 
-    ``decided`` is read more than once, so it should be a checkpoint.
-    """
+@built_once
+def _row_state_columns(spec: TableSpec) -> tuple[Column, Column]:
+    """A stored row as cells, and the row that a change's cells make on top of the ``earlier`` ones."""
     cells = _cells(spec)
-    whole = F.struct(*(F.struct(F.col(name).alias("value")).alias(name) for name in cells))
-    stored = stored_form(_touched(base, decided, spec), spec)
-    initial = stored.select(row_key(spec).alias("row_key"), whole.alias("step"))
-    scanned = latest_values(_applied(decided, spec), ["row_key"], DELIVERY_ORDER, cells, initial)
-
     columns = dict(zip(spec.keys, key_columns(spec)))
-    for name, cell in cells.items():
-        columns[name] = F.coalesce(cell, f"earlier.{name}")["value"].alias(name)
-    row = F.struct(*(columns[name] for name in spec.stored_columns))
-    return scanned.withColumn("row", F.when(F.col("outcome") != outcomes.DELETED, row)).drop("earlier")
+    columns |= {name: F.coalesce(cell, f"earlier.{name}")["value"].alias(name) for name, cell in cells.items()}
+    row = F.when(F.col("outcome") != outcomes.DELETED, F.struct(*(columns[name] for name in spec.stored_columns)))
+    return F.struct(*(F.struct(F.col(name).alias("value")).alias(name) for name in cells)), row

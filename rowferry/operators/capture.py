@@ -21,7 +21,8 @@ from rowferry.functions.images import (
     same_value,
     supplied_version,
 )
-from rowferry.operators.apply import ROW, Replicas
+from rowferry.functions.reuse import built_once
+from rowferry.operators.apply import ROW, Replicas, concerns, touched_rows
 from rowferry.operators.decode import change_fault
 from rowferry.operators.frames import pinned, union_all, with_json
 from rowferry.operators.scans import Fold, scan
@@ -32,14 +33,15 @@ from rowferry.tables import DELETE, INSERT, UPDATE, WINNING_SITE, TableSpec
 def checked_writes(writes: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     """The writes to the tables in ``specs``, with their image ``after``, ``row_key`` and ``reject_reason``."""
     enrolled = writes.where(F.col("table_name").isin([spec.name for spec in specs]))
-    parsed = (
-        with_json(enrolled, "after", "row_data")
-        .withColumn("after", J.as_object(F.col("after")))
-        .withColumn("row_key", image_key(F.col("after"), specs, F.col("table_name")))
-    )
+    parsed = with_json(enrolled, "after", "row_data").withColumns(_image_and_key(tuple(specs)))
     return pinned(parsed, "reject_reason", change_fault(tuple(specs)))
 
 
+@built_once
+def _image_and_key(specs: tuple[TableSpec, ...]) -> dict[str, Column]:
+    return {"after": J.as_object(F.col("after")), "row_key": image_key(F.col("after"), specs)}
+
+
 def play_writes(writes: DataFrame, tables: Replicas) -> DataFrame:
     """Play valid checked writes in ``seq`` order and keep those that have an effect.
 
@@ -48,21 +50,22 @@ def play_writes(writes: DataFrame, tables: Replicas) -> DataFrame:
     version plus 1 and the time of the write. ``writes`` is read more than once, so it should be a
     checkpoint. Pass the result to ``row_changes`` or ``net_row_changes``.
     """
+    stored = union_all(rows.select(*_stored_step(spec)) for spec, rows in touched_rows(tables, writes).items())
+    step, has_effect, sides = _rules()
+    effective = scan(writes, ROW, ["seq"], step, _fold(), stored).where(has_effect)
+    return effective.select("seq", *ROW, "operation", "application_name", "written_at", *sides)
+
+
+@built_once
+def _rules() -> tuple[Column, Column, list[Column]]:
+    """A write as a step and, given the ``earlier`` steps, whether it has an effect and its old and new row."""
     inserts, updates, deletes = (F.col("operation") == name for name in (INSERT, UPDATE, DELETE))
-    image, written_at = F.col("after"), F.col("written_at")
-    inserted = _state(
-        image, F.coalesce(supplied_version(image), F.lit(1)), F.coalesce(image_time(image), written_at)
-    )
+    image, written_at, old = F.col("after"), F.col("written_at"), F.col("earlier.opening")
+    inserted = _state(image, F.coalesce(supplied_version(image), F.lit(1)), F.coalesce(image_time(image), written_at))
     updated = _state(image, F.lit(None).cast("bigint"), written_at)
-    step = _step(deletes, updates, F.when(inserts, inserted), F.when(updates, updated))
-    scanned = scan(writes, ROW, ["seq"], step, _fold(), _stored_steps(writes, tables))
-
-    old = F.col("earlier.opening")
     new = F.when(inserts, inserted).when(updates, _state(image, _raised(old["version"], F.lit(1)), written_at))
-    effective = scanned.where(inserts == F.isnull(old))
-    return effective.select(
-        "seq", *ROW, "operation", "application_name", "written_at", old.alias("old"), new.alias("new")
-    )
+    step = _step(deletes, updates, F.when(inserts, inserted), F.when(updates, updated))
+    return step, inserts == F.isnull(old), [old.alias("old"), new.alias("new")]
 
 
 def _state(image: Column, version: Column, updated_at: Column) -> Column:
@@ -85,6 +88,7 @@ def _step(clears: Column, updates: Column, opening: Column, update: Column) -> C
     )
 
 
+@built_once
 def _fold() -> Fold:
     """A row is the first opening since it was last cleared, raised by the updates that followed it."""
     opens = F.struct("so_far.clears", F.isnotnull("step.opening"), -F.col("place"))
@@ -105,31 +109,27 @@ def _fold() -> Fold:
     return Fold(aggregates, counters=["clears", "updates"], finish=finish)
 
 
-def _stored_steps(writes: DataFrame, tables: Replicas) -> DataFrame:
-    """The stored rows that ``writes`` touch, each as the step that would have put it there."""
-    written = writes.select(*ROW).distinct()
-    states = []
-    for spec, rows in tables.items():
-        keyed = rows.select(*row_name(spec), F.struct("*").alias("row"))
-        state = _state(F.to_variant_object("row"), F.col("row.version"), F.col("row.updated_at"))
-        states.append(keyed.join(written, list(ROW), "left_semi").select(*ROW, state.alias("state")))
-    state, no = F.col("state"), F.lit(False)
-    return union_all(states).select(*ROW, _step(no, no, state, F.when(no, state)).alias("step"))
+@built_once
+def _stored_step(spec: TableSpec) -> tuple[Column, ...]:
+    """A stored row's name, and the step that would have put it there."""
+    state = _state(F.to_variant_object(F.struct(*spec.columns)), F.col("version"), F.col("updated_at"))
+    no = F.lit(False)
+    return *row_name(spec), _step(no, no, state, F.when(no, state)).alias("step")
 
 
 def row_changes(played: DataFrame, spec: TableSpec) -> DataFrame:
     """The played writes of one table as row changes."""
+    return played.where(concerns(spec)).withColumns({side: _typed_row(side, spec) for side in ("old", "new")})
 
-    def column(state: Column, name: str) -> Column:
-        if name in ("version", "updated_at"):
-            return state[name]
-        return image_column(state["image"], spec, "updated_by" if name == WINNING_SITE else name)
 
-    def typed(state: Column) -> Column:
-        return F.when(F.isnotnull(state), F.struct(*(column(state, name).alias(name) for name in spec.stored_columns)))
+@built_once
+def _typed_row(state: str, spec: TableSpec) -> Column:
+    def column(name: str) -> Column:
+        if name in ("version", "updated_at"):
+            return F.col(f"{state}.{name}")
+        return image_column(F.col(f"{state}.image"), spec, "updated_by" if name == WINNING_SITE else name)
 
-    own = played.where(F.col("table_name") == spec.name)
-    return own.withColumns({side: typed(F.col(side)) for side in ("old", "new")})
+    return F.when(F.isnotnull(state), F.struct(*(column(name).alias(name) for name in spec.stored_columns)))
 
 
 def net_row_changes(played: DataFrame, spec: TableSpec) -> DataFrame:
@@ -143,6 +143,7 @@ def skip_replicated(played: DataFrame, writer: str = REPLICATION_WRITER) -> Data
     return played.where(~F.col("application_name").eqNullSafe(writer))
 
 
+@built_once
 def record_data(spec: TableSpec) -> Column:
     """A row change's outbox payload: the new row, the old row, or both under ``before`` and ``after``."""
     old, new = (F.struct(*(f"{side}.{name}" for name in spec.columns)) for side in ("old", "new"))

@@ -3,72 +3,78 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import lru_cache, reduce
+from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions import json_values as J
-from rowferry.functions.images import image_column, image_key, image_version, key_columns, misfit
+from rowferry.functions.images import image_column, image_version, key_columns, key_from, key_members, misfit
+from rowferry.functions.reuse import built_once
 from rowferry.operators.frames import pinned, with_json
 from rowferry.tables import DELETE, OPERATIONS, POSITION, POSITION_COLUMNS, Table, TableSpec, struct_type
 
-# The members of an event. Each is read as a variant so that its type can be checked rather than coerced.
-EVENT_SCHEMA = (
-    "struct<event_id:variant,timestamp:variant,source:variant,table:variant,"
-    "operation:variant,primary_key:variant,before:variant,after:variant>"
-)
+# The text columns of a decoded event, and the members that they come from.
+_TEXTS = {
+    "event_id": "event_id",
+    "contour": "source.contour",
+    "source_database": "source.database",
+    "table_name": "table",
+    "operation": "operation",
+}
+
+
+def event_schema(specs: Sequence[TableSpec]) -> dict[str, str]:
+    """The members of an event that are read. Those that may hold a number are variants, which coerce nothing."""
+    return {
+        "event_id": "string",
+        "timestamp": "string",
+        "source": "struct<contour:string,database:string>",
+        "table": "string",
+        "operation": "string",
+        "primary_key": struct_type(dict.fromkeys(key_members(specs), "variant")),
+        "before": "struct<version:variant>",
+        "after": "variant",
+    }
 
 
 def decode_events(messages: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     """Add to each message the event that its ``msg_value`` holds. Works on streams too.
 
-    The new columns are ``malformed``, ``event_id``, ``event_time``, ``contour``, ``source_database``,
-    ``table_name``, ``operation``, ``row_key``, ``version``, ``has_before`` and the image ``after``. A
+    The new columns are ``malformed``, ``event_id``, ``contour``, ``source_database``, ``table_name``,
+    ``operation``, ``event_time``, the image ``after``, ``row_key``, ``version`` and ``has_before``. A
     message is malformed if it is not one JSON object or a member has the wrong type; all the other new
     columns are then null.
     """
     typed, event = _event_columns(tuple(specs))
-    parsed = (
-        with_json(messages, "_raw", "msg_value")
-        .withColumn("_raw", F.try_variant_get("_raw", "$", EVENT_SCHEMA))
-        .withColumn("_typed", typed)
-    )
-    decoded = pinned(parsed, "_event", event)
-    return decoded.select(*messages.columns, F.isnull("_event").alias("malformed"), "_event.*")
-
-
-@lru_cache(maxsize=16)
-def _event_columns(specs: tuple[TableSpec, ...]) -> tuple[Column, Column]:
-    """The members of ``_raw`` in their types, and the event that they make if none was lost in typing."""
-    raw, typed = F.col("_raw"), F.col("_typed")
-    readers = {
-        "event_id": (raw["event_id"], J.as_string),
-        "event_time": (raw["timestamp"], J.as_time),
-        "source": (raw["source"], J.as_object),
-        "contour": (J.member(raw["source"], "contour"), J.as_string),
-        "source_database": (J.member(raw["source"], "database"), J.as_string),
-        "table_name": (raw["table"], J.as_string),
-        "operation": (raw["operation"], J.as_string),
-        "primary_key": (raw["primary_key"], J.as_object),
-        "before": (raw["before"], J.as_object),
-        "after": (raw["after"], J.as_object),
-    }
-    checks = (F.isnotnull(typed[name]) | J.is_absent(value) for name, (value, _) in readers.items())
-    as_written = ("event_id", "event_time", "contour", "source_database", "table_name", "operation")
+    parsed = with_json(messages, "_raw", "msg_value", event_schema(specs)).withColumns(typed)
+    return pinned(parsed, "_event", event).select(*messages.columns, F.isnull("_event").alias("malformed"), "_event.*")
+
+
+@built_once
+def _event_columns(specs: tuple[TableSpec, ...]) -> tuple[dict[str, Column], Column]:
+    """The time and image of ``_raw``, and the event that it makes if every member has its type."""
+    time, after = F.col("_raw.timestamp"), F.col("_raw.after")
+    checks = [
+        F.isnotnull("_raw"),
+        F.isnotnull("event_time") | F.isnull(time),
+        F.isnotnull("after") | J.is_absent(after),
+        *(J.was_string(F.col(f"_raw.{path}"), F.col("msg_value"), path) for path in _TEXTS.values()),
+    ]
+    version = F.coalesce(image_version(F.col("after")), J.as_number(F.col("_raw.before.version"), "bigint"), F.lit(0))
     event = F.struct(
-        *(typed[name].alias(name) for name in as_written),
-        image_key(typed["primary_key"], specs, typed["table_name"]).alias("row_key"),
-        F.coalesce(image_version(F.coalesce(typed["after"], typed["before"])), F.lit(0)).alias("version"),
-        F.isnotnull(typed["before"]).alias("has_before"),
-        typed["after"].alias("after"),
+        *(F.col(f"_raw.{path}").alias(name) for name, path in _TEXTS.items()),
+        "event_time",
+        "after",
+        key_from(lambda name: F.col(f"_raw.primary_key.{name}"), specs, F.col("_raw.table")).alias("row_key"),
+        version.alias("version"),
+        F.isnotnull("_raw.before").alias("has_before"),
     )
-    members = F.struct(*(read(value).alias(name) for name, (value, read) in readers.items()))
-    return members, F.when(reduce(and_, checks, F.isnotnull(raw)), event)
+    return {"event_time": J.parsed_time(time), "after": J.as_object(after)}, F.when(reduce(and_, checks), event)
 
 
-@lru_cache(maxsize=16)
+@built_once
 def change_fault(specs: tuple[TableSpec, ...]) -> Column:
     """Why ``table_name``, ``operation``, ``row_key`` and ``after`` make no usable change; else null."""
     return (
@@ -87,12 +93,16 @@ def _one_of(column: str, values: Sequence[str]) -> Column:
 
 def validate_events(events: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     """Add ``reject_reason``: the first thing that keeps a decoded message from being applied, or null."""
-    reason = (
+    return pinned(events, "reject_reason", _event_fault(tuple(specs)))
+
+
+@built_once
+def _event_fault(specs: tuple[TableSpec, ...]) -> Column:
+    return (
         F.when(F.col("malformed"), "malformed")
         .when(F.coalesce("event_id", F.lit("")) == "", "missing_event_id")
-        .otherwise(change_fault(tuple(specs)))
+        .otherwise(change_fault(specs))
     )
-    return pinned(events, "reject_reason", reason)
 
 
 def checked_events(messages: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
@@ -100,6 +110,7 @@ def checked_events(messages: DataFrame, specs: Sequence[TableSpec]) -> DataFrame
     return validate_events(decode_events(messages, specs), specs)
 
 
+@built_once
 def is_valid() -> Column:
     """Whether a checked event can be applied to its table."""
     return F.isnull("reject_reason")

@@ -7,18 +7,21 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowferry.functions.reuse import built_once
 from rowferry.operators import outcomes
 from rowferry.operators.decode import is_valid
 from rowferry.operators.frames import first_per_key, union_all
-from rowferry.operators.skew import lookup
+from rowferry.operators.skew import key_set, keys_fit_in_memory, lookup
 from rowferry.tables import DELIVERY_ORDER, POSITION
 
 
+@built_once
 def delivery() -> Column:
     """A value that sorts messages into delivery order."""
     return F.struct(*DELIVERY_ORDER)
 
 
+@built_once
 def is_from(contour: str) -> Column:
     """Whether an event was sent by the site ``contour``. One without a source is from no site."""
     return F.col("contour").eqNullSafe(contour)
@@ -41,7 +44,8 @@ def dedup_processed(events: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def known_ids(ledger: DataFrame, events: DataFrame) -> DataFrame:
     """The ids in ``ledger`` that ``events`` carry. For a small batch the ledger is scanned, not shuffled."""
-    return ledger.select("event_id").join(events.select("event_id").distinct(), "event_id", "left_semi")
+    carried = key_set(events, ["event_id"], keys_fit_in_memory(events, "event_id"))
+    return ledger.select("event_id").join(carried, "event_id", "left_semi")
 
 
 def screen(events: DataFrame, ledger: DataFrame, contour: str) -> DataFrame:
@@ -50,21 +54,24 @@ def screen(events: DataFrame, ledger: DataFrame, contour: str) -> DataFrame:
     An id counts as taken once it is in ``ledger`` or on an earlier valid event from another site.
     ``events`` is read more than once, so it should be a checkpoint.
     """
-    claims = union_all(
-        [
-            skip_own_events(events, contour).where(is_valid()).select("event_id", delivery().alias("at")),
-            known_ids(ledger, events),
-        ]
+    claims = skip_own_events(events, contour).where(is_valid()).select("event_id", delivery().alias("at"))
+    taken = (
+        union_all([claims, ledger.select("event_id")])
+        .groupBy("event_id")
+        .agg(F.expr("min(at) as _first"), F.expr("bool_or(at is null) as _known"))
     )
-    taken = claims.groupBy("event_id").agg(F.min("at").alias("_first"), F.bool_or(F.isnull("at")).alias("_known"))
-    outcome = (
+    looked_up = lookup(events, taken, ["event_id"], "left", salt_by=POSITION)
+    return looked_up.withColumn("outcome", _screening(contour)).drop("_first", "_known")
+
+
+@built_once
+def _screening(contour: str) -> Column:
+    return (
         F.when(F.col("malformed"), outcomes.MALFORMED)
         .when(is_from(contour), outcomes.OWN)
         .when(F.col("_known") | (F.col("_first") < delivery()), outcomes.DUPLICATE)
         .when(~is_valid(), outcomes.INVALID)
     )
-    looked_up = lookup(events, taken, ["event_id"], "left", salt_by=POSITION)
-    return looked_up.select(*events.columns, outcome.alias("outcome"))
 
 
 def ledger_entries(events: DataFrame, now: datetime, *extra: Column) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions.images import row_name
+from rowferry.functions.reuse import built_once
 from rowferry.operators.apply import ROW, Replicas
 from rowferry.operators.frames import union_all
 from rowferry.operators.skew import lookup
@@ -31,21 +32,17 @@ def all_rows(tables: Replicas) -> DataFrame:
 
 def all_links(tables: Replicas) -> DataFrame:
     """Every foreign key value that is not null and names a row other than its own."""
+    found = union_all(rows.select(*row_name(spec), _targets(spec)) for spec, rows in tables.items())
+    return found.where("parent_key is not null and (parent_table <> table_name or parent_key <> row_key)")
 
-    def links(spec: TableSpec, rows: DataFrame) -> DataFrame:
-        targets = (
-            F.struct(F.lit(column), F.lit(parent), F.col(column).cast("string")).cast(
-                "struct<fk_column:string,parent_table:string,parent_key:string>"
-            )
-            for column, parent in spec.foreign_keys.items()
-        )
-        return rows.select(*row_name(spec), F.inline(F.array(*targets)))
 
-    if not any(spec.foreign_keys for spec in tables):
-        raise ValueError("none of the tables declares a foreign key")
-    to_itself = (F.col("parent_table") == F.col("table_name")) & (F.col("parent_key") == F.col("row_key"))
-    found = union_all(links(spec, rows) for spec, rows in tables.items() if spec.foreign_keys)
-    return found.where(F.isnotnull("parent_key") & ~to_itself)
+@built_once
+def _targets(spec: TableSpec) -> Column:
+    targets = (
+        F.struct(F.lit(column), F.lit(parent), F.col(column).cast("string"))
+        for column, parent in spec.foreign_keys.items()
+    )
+    return F.inline(F.array(*targets).cast("array<struct<fk_column:string,parent_table:string,parent_key:string>>"))
 
 
 def _as_parents(rows: DataFrame) -> DataFrame:

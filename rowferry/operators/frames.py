@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rowferry.functions.reuse import built_once
+from rowferry.tables import struct_type
+
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all ``frames``, matched by column name; a column that a frame lacks is null."""
@@ -35,19 +40,30 @@ def pinned(rows: DataFrame, name: str, value: Column) -> DataFrame:
     Catalyst copies a column's expression into every filter that it pushes below the projection. It
     pushes none below a generator, so the value goes through a one-element ``explode``.
     """
-    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+    return rows.withColumn(name, value).withColumn(name, F.expr(f"explode(array({name}))"))
 
 
-def with_json(rows: DataFrame, name: str, text: str) -> DataFrame:
-    """Add the column ``text`` parsed as a variant; null unless it is exactly one strict JSON value.
+def with_json(rows: DataFrame, name: str, text: str, members: Mapping[str, str] | None = None) -> DataFrame:
+    """Add the column ``text`` parsed, as a struct of the given ``members`` or else as a variant.
 
-    Spark stops reading after the first value and would accept trailing text. So the text is parsed as
-    the first element of a list, and counts only if its own hash turns up as the second.
+    It is null unless the text is exactly one strict JSON value of that type. Spark stops reading after the
+    first value and would accept trailing text. So the text is parsed as the first element of a list, and
+    counts only if its own hash turns up in the second.
     """
+    parsed, value = _sealed_json(name, text, struct_type({**members, "_seal": "bigint"}) if members else "variant")
+    return pinned(rows, name, parsed).withColumn(name, value)
+
+
+@built_once
+def _sealed_json(name: str, text: str, element_type: str) -> tuple[Column, Column]:
     seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    intact = F.try_variant_get(name, "$[1]", "bigint") == seal
-    return pinned(rows, name, sealed).withColumn(name, F.when(intact, F.variant_get(name, "$[0]", "variant")))
+    sealed = F.concat(F.lit('{"list":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}"))
+    value, follower = (F.get(f"{name}.list", place) for place in range(2))
+    found = F.try_variant_get(follower, "$._seal", "bigint") if element_type == "variant" else follower["_seal"]
+    return (
+        F.from_json(sealed, f"list array<{element_type}>, corrupt string", _STRICT_JSON),
+        F.when(F.isnull(f"{name}.corrupt") & (found == seal), value),
+    )
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column, *extra: Column) -> DataFrame:

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions import json_values as J
 from rowferry.functions.images import image_key, image_version
+from rowferry.functions.reuse import built_once
 from rowferry.operators.frames import pinned, with_json
 from rowferry.operators.scans import numbered
 from rowferry.tables import DELETE, INSERT, OPERATIONS, UPDATE, TableSpec
 
 
+@built_once
 def is_pending() -> Column:
     """Whether a row waits to be sent. With a null flag it is neither pending nor published."""
     return ~F.col("published")
@@ -42,7 +43,7 @@ def with_images(outbox: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     return pinned(parsed, "_identity", identity).select("*", "_identity.*").drop("_identity")
 
 
-@lru_cache(maxsize=16)
+@built_once
 def _image_columns(specs: tuple[TableSpec, ...]) -> tuple[dict[str, Column], Column]:
     payload, operation = F.col("payload"), F.col("operation")
     whole = J.as_object(payload)
@@ -52,7 +53,7 @@ def _image_columns(specs: tuple[TableSpec, ...]) -> tuple[dict[str, Column], Col
         "new_image": F.when(operation == INSERT, whole).when(operation == UPDATE, F.coalesce(after, whole)),
     }
     image = F.coalesce("new_image", "old_image")
-    key = image_key(image, specs, F.col("table_name"))
+    key = image_key(image, specs)
     return images, F.struct(key.alias("row_key"), image_version(image).alias("version"))
 
 

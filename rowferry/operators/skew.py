@@ -1,6 +1,6 @@
-"""Finding hot keys, and a join that spreads them over many tasks.
+"""Joins that suit the keys at hand: few keys are broadcast, and hot keys are spread over many tasks.
 
-Keys are hashed into a fixed number of slots and the rows are counted per slot. That count shuffles and
+To find hot keys, keys are hashed into a fixed number of slots and the rows are counted per slot. That count shuffles and
 returns a bounded number of rows however many keys there are. Which slots turn out crowded decides only
 how work is divided, never a result.
 """
@@ -22,6 +22,23 @@ _DEFAULT_HOT_KEY_ROWS = 10_000
 # Nor is a slot that holds less than this many times the average load.
 _CROWDING = 4
 
+# Session setting: the most memory, in bytes, that a broadcast set of keys may take.
+BROADCAST_KEY_BYTES = "spark.rowferry.broadcastKeyBytes"
+_DEFAULT_BROADCAST_KEY_BYTES = 64 * 2**20
+# What an entry of a broadcast hash table takes besides its key's text.
+_ENTRY_BYTES = 64
+
+
+def keys_fit_in_memory(rows: DataFrame, key: str) -> bool:
+    """Measure whether the text column ``key`` of all ``rows`` together is small enough to broadcast."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_KEY_BYTES, str(_DEFAULT_BROADCAST_KEY_BYTES)))
+    return (rows.selectExpr(f"sum(2L * octet_length({key}) + {_ENTRY_BYTES})").first()[0] or 0) <= limit
+
+
+def key_set(rows: DataFrame, keys: Sequence[Column | str], fits_in_memory: bool) -> DataFrame:
+    """The keys of ``rows`` as the right side of a semi join: broadcast if they fit, else without repeats."""
+    return F.broadcast(rows.select(*keys)) if fits_in_memory else rows.select(*keys).distinct()
+
 
 def slot(keys: Sequence[str]) -> Column:
     """The slot that a row's key falls into."""
@@ -51,7 +68,7 @@ class HotKeys:
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Count ``rows`` per slot and report the slots that are too heavy for one task."""
     floor = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-    loads = dict(rows.groupBy(slot(keys)).count().where(F.col("count") > floor).collect())
+    loads = dict(rows.groupBy(slot(keys)).count().where(f"count > {floor}").collect())
     limit = max(floor, _CROWDING * sum(loads.values()) / SLOTS)
     return HotKeys(keys, {place: math.ceil(load / limit) for place, load in loads.items() if load > limit})
 

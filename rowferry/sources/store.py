@@ -54,29 +54,30 @@ class Write:
     supersedes: tuple[str, ...] = ()
 
 
-def _columns(table: Table) -> list[Column]:
-    return [F.expr(f"cast(`{name}` as {kind}) as `{name}`") for name, kind in table.stored_columns.items()]
+def _conformed(table: Table, rows: DataFrame, *extra: str) -> DataFrame:
+    casts = (f"cast(`{name}` as {sql_type}) as `{name}`" for name, sql_type in table.stored_columns.items())
+    return rows.selectExpr(*casts, *extra)
 
 
 def append(table: Table, rows: DataFrame) -> Write:
     """Add rows. No earlier ``merge`` may have named their keys."""
-    return Write(table, _APPENDED, _APPENDED, rows.select(*_columns(table)))
+    return Write(table, _APPENDED, _APPENDED, _conformed(table, rows))
 
 
 def merge(table: Table, rows: DataFrame, deleted: Column | bool = False) -> Write:
     """Insert or replace rows by key, and remove those where ``deleted`` holds. One row per key."""
-    return Write(table, _MERGED, _MERGED, rows.select(*_columns(table), F.lit(deleted).alias("_deleted")))
+    return Write(table, _MERGED, _MERGED, _conformed(table, rows.withColumn("_deleted", F.lit(deleted)), "_deleted"))
 
 
 def merge_changes(table: Table, changes: DataFrame) -> Write:
     """``merge`` for rows given as the structs ``old`` and ``new``, where a null ``new`` deletes."""
-    rows = changes.select(F.coalesce("new", "old").alias("row"), F.isnull("new").alias("_deleted"))
+    rows = changes.selectExpr("coalesce(new, old) as row", "new is null as _deleted")
     return merge(table, rows.select("row.*", "_deleted"), F.col("_deleted"))
 
 
 def replace(table: Table, rows: DataFrame) -> Write:
     """Put ``rows`` in place of all that the snapshot holds."""
-    return Write(table, _BASE, _BASE, rows.select(*_columns(table)), (_ADOPTED, _BASE, _APPENDED, _MERGED))
+    return Write(table, _BASE, _BASE, _conformed(table, rows), (_ADOPTED, _BASE, _APPENDED, _MERGED))
 
 
 def adopt(table: Table, path: str) -> Write:
@@ -147,7 +148,7 @@ class Snapshot:
             return rows
         merged = self._merged(table)
         kept = rows.join(merged.select(*table.keys), list(table.keys), "left_anti")
-        return union_all([merged.where(~F.col("_deleted")), kept]).select(*table.stored_columns)
+        return merged.where("not _deleted").drop("_deleted").unionByName(kept).to(table.schema)
 
     def commit(self, *writes: Write, marks: Mapping[str, int] | None = None) -> Snapshot:
         """Store all ``writes`` and ``marks`` together, or none of them.

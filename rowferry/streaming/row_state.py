@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowferry.functions.images import key_columns
-from rowferry.operators.apply import CHANGE_COLUMNS, decide, row_states
+from rowferry.operators.apply import CHANGE_COLUMNS, concerns, decide, row_states, touched_rows
 from rowferry.operators.decode import checked_events, is_valid
 from rowferry.operators.dedup import delivery, first_deliveries, known_ids, ledger_entries, skip_own_events
 from rowferry.operators.frames import spread
@@ -47,9 +47,9 @@ def start_row_feed(
         firsts = checkpoint(first_deliveries(events.select(*CHANGE_COLUMNS)))
         fresh = checkpoint(firsts.join(known_ids(snapshot.read(LEDGER), firsts), "event_id", "left_anti"))
 
-        rows = snapshot.read(spec)
-        decided = checkpoint(decide(fresh.where(F.col("table_name") == spec.name), {spec: rows}))
-        states = checkpoint(row_states(rows, decided, spec).select(*feed.columns))
+        changes = fresh.where(concerns(spec))
+        stored = touched_rows({spec: snapshot.read(spec)}, changes)
+        states = checkpoint(row_states(stored[spec], checkpoint(decide(changes, stored)), spec).select(*feed.columns))
         others = (f"row.{name}" for name in spec.stored_columns if name not in spec.keys)
         latest = states.groupBy("row_key").agg(F.max_by("row", delivery()).alias("row"))
         current = latest.select(*key_columns(spec), *others, F.isnull("row").alias("_deleted"))

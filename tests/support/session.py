@@ -8,11 +8,11 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from rowferry.operators.skew import HOT_KEY_ROWS
+from rowferry.operators.skew import BROADCAST_KEY_BYTES, HOT_KEY_ROWS
 from rowferry.session import CHECKPOINT_DIR, session_builder
 
 # Settings under which a few rows take the paths that hot keys and large tables take on a cluster.
-AS_IF_LARGE = {HOT_KEY_ROWS: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+AS_IF_LARGE = {HOT_KEY_ROWS: "3", BROADCAST_KEY_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def local_session(folder: Path) -> SparkSession:

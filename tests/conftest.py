@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
+from rowferry.plans.catalog import all_queries
 from rowferry.sources.store import Store
 from rowferry.sources.topics import FolderTopics
 from tests.support.odd_export import OddRows, write_export
@@ -44,6 +48,29 @@ def data_dir(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[st
         yield request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="session")
+def results_in(request: pytest.FixtureRequest, spark: SparkSession) -> Callable[[str], dict[str, Future]]:
+    """Runs all selected queries on an export side by side, as one small query leaves most cores idle."""
+    names = {test.callspec.params["query"] for test in request.session.items if "result" in test.fixturenames}
+
+    @cache
+    def run_all(folder: str) -> dict[str, Future]:
+        with ThreadPoolExecutor(4) as pool:
+            return {
+                name: pool.submit(lambda query=query: query(spark, folder).toArrow())
+                for name, query in all_queries().items()
+                if name in names
+            }
+
+    return run_all
+
+
+@pytest.fixture
+def result(results_in: Callable[[str], dict[str, Future]], data_dir: str, query: str) -> pa.Table:
+    """What the query that a test is parametrized with returns on each export in turn."""
+    return results_in(data_dir)[query].result()
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     with configured(spark, AS_IF_LARGE):

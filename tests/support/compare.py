@@ -5,17 +5,20 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+Result = DataFrame | pa.Table
 
-def records(frame: DataFrame) -> list[dict]:
+
+def records(result: Result) -> list[dict]:
     """The rows of a result as dictionaries, with times that carry their zone."""
-    return frame.toArrow().to_pylist()
+    return (result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()
 
 
-def tuples(frame: DataFrame) -> list[tuple]:
+def tuples(result: Result) -> list[tuple]:
     """The rows of a result as tuples."""
-    return [tuple(record.values()) for record in records(frame)]
+    return [tuple(record.values()) for record in records(result)]
 
 
 def _comparable(value: object) -> object:
@@ -28,10 +31,10 @@ def _comparable(value: object) -> object:
     return value
 
 
-def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
+def assert_same_rows(actual: Result | Iterable[Sequence], expected: Result | Iterable[Sequence]) -> None:
     """Fail unless both hold the same rows equally often."""
     got, wanted = (
-        Counter(map(_comparable, tuples(rows) if isinstance(rows, DataFrame) else rows)) for rows in (actual, expected)
+        Counter(map(_comparable, tuples(rows) if isinstance(rows, Result) else rows)) for rows in (actual, expected)
     )
     surplus, missing = sorted(got - wanted, key=repr), sorted(wanted - got, key=repr)
     assert not (surplus or missing), f"{len(surplus)} surplus: {surplus[:3]}\n{len(missing)} missing: {missing[:3]}"

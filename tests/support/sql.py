@@ -5,16 +5,16 @@ from __future__ import annotations
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
 
 from tests.support.compare import assert_same_rows
 
 
-def assert_equals_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_equals_sql(result: pa.Table, sql: str, data_dir: str) -> None:
     """Fail unless ``result`` has the columns and rows that ``sql`` gives."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         cursor = connection.execute(sql)
-        assert result.columns == [column[0] for column in cursor.description]
+        assert result.column_names == [column[0] for column in cursor.description]
         assert_same_rows(result, cursor.fetchall())

@@ -8,41 +8,45 @@ from types import SimpleNamespace
 
 import pytest
 
-from rowferry.plans import auditing, capturing, publishing
 from rowferry.plans.catalog import all_queries
 from tests.support import brute_force, model
 from tests.support.compare import assert_same_rows, records, tuples
 
 # These return JSON text, whose spelling is free; the tests further down compare what it says.
 RETURNING_JSON = ("capture_changes", "column_diffs")
-QUERIES = {name: query for name, query in all_queries().items() if hasattr(brute_force, name)}
+QUERIES = [name for name in all_queries() if hasattr(brute_force, name) and name not in RETURNING_JSON]
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in RETURNING_JSON])
-def test_query_equals_brute_force(spark, data_dir, name):
-    assert_same_rows(QUERIES[name](spark, data_dir), getattr(brute_force, name)(model.site_in(data_dir)))
+@pytest.mark.parametrize("query", QUERIES)
+def test_query_equals_brute_force(query, result, data_dir):
+    assert_same_rows(result, getattr(brute_force, query)(model.site_in(data_dir)))
 
 
-def test_captured_rows_hold_whole_images(spark, data_dir):
+@pytest.mark.parametrize("query", ["capture_changes"])
+def test_captured_rows_hold_whole_images(result, data_dir):
     actual = []
-    for record in records(capturing.capture_changes(spark, data_dir)):
+    for record in records(result):
         row = model.with_images(SimpleNamespace(**record))
-        columns = model.COLUMNS[row.table_name]
-        images = (image and model.typed(row.table_name, {name: image[name] for name in columns}) for image in (row.old, row.new))
+        images = (
+            image and model.typed(row.table_name, {name: image[name] for name in model.COLUMNS[row.table_name]})
+            for image in (row.old, row.new)
+        )
         actual.append((*list(record.values())[:-1], *images))
     assert_same_rows(actual, brute_force.capture_changes(model.site_in(data_dir)))
 
 
-def test_column_diffs_compare_values_as_json(spark, data_dir):
+@pytest.mark.parametrize("query", ["column_diffs"])
+def test_column_diffs_compare_values_as_json(result, data_dir):
     def value(text):
         return text and brute_force.json_value(json.loads(text, parse_float=Decimal))
 
-    actual = [(*row, value(old), value(new)) for *row, old, new in tuples(auditing.column_diffs(spark, data_dir))]
+    actual = [(*row, value(old), value(new)) for *row, old, new in tuples(result)]
     assert_same_rows(actual, brute_force.column_diffs(model.site_in(data_dir)))
 
 
-def test_publisher_service_sends_each_pending_row_intact_and_in_key_order(spark, data_dir):
-    sent = sorted(records(publishing.publisher_service(spark, data_dir)), key=lambda message: message["outbox_id"])
+@pytest.mark.parametrize("query", ["publisher_service"])
+def test_publisher_service_sends_each_pending_row_intact_and_in_key_order(result, data_dir):
+    sent = sorted(records(result), key=lambda message: message["outbox_id"])
     sent = [SimpleNamespace(**message) for message in sent]
     pending = model.site_in(data_dir).pending
     assert [message.outbox_id for message in sent] == [row.id for row in pending]

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from rowferry.plans.catalog import all_queries, equivalent_sql
+from rowferry.plans.catalog import equivalent_sql
 from tests.support.sql import assert_equals_sql
 
 
-@pytest.mark.parametrize("name", equivalent_sql())
-def test_query_equals_its_sql(spark, data_dir, name):
-    assert_equals_sql(all_queries()[name](spark, data_dir), equivalent_sql()[name], data_dir)
+@pytest.mark.parametrize("query", equivalent_sql())
+def test_query_equals_its_sql(query, result, data_dir):
+    assert_equals_sql(result, equivalent_sql()[query], data_dir)

@@ -7,13 +7,13 @@ Feeds mix many tables, so they carry rows as variant images and keys as text. Fu
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
-from functools import reduce
 from itertools import chain
-from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from rowferry.functions import json_patterns
 from rowferry.functions import json_values as J
 from rowferry.functions.reuse import built_once
 from rowferry.functions.times import TIME_TEXT_OPTIONS
@@ -136,20 +136,18 @@ def image_amount(image: Column, specs: Iterable[TableSpec]) -> Column:
     return per_table(specs, amount)
 
 
-def misfit(image: Column, specs: Sequence[TableSpec]) -> Column:
+def misfit(image: Column, specs: Sequence[TableSpec], text: str, placed: Callable[[str], str]) -> Column:
     """Why an image does not fit its table: ``unknown_column``, else ``bad_value``; null if it fits.
 
-    ``version`` may hold anything. Nearly all images pass on one look at their shape, which is several
-    times cheaper than going through their members.
+    ``version`` may hold anything. Nearly all images pass on one look at the column ``text`` that they were
+    parsed from; ``placed`` is the function of ``json_patterns`` that says where in that text they stand.
     """
-    return F.when(per_table(specs, lambda spec: _surely_fits(image, spec)), None).otherwise(_worst_member(image, specs))
 
+    def plainly_fits(spec: TableSpec) -> Column:
+        row_type = StructType([spec.schema[name] for name in spec.columns])
+        return F.col(text).rlike(placed(json_patterns.of_type(row_type)))
 
-def _surely_fits(image: Column, spec: TableSpec) -> Column:
-    types = {name: spec.schema[name].dataType for name in spec.columns}
-    shapes = {name: J.sure_shape(data_type) for name, data_type in types.items()}
-    by_value = (J.fits(J.member(image, name), types[name]) for name, shape in shapes.items() if not shape)
-    return reduce(and_, by_value, F.schema_of_variant(image).rlike(rf"\A{J.object_shape(shapes)}\z"))
+    return F.when(per_table(specs, plainly_fits), None).otherwise(_worst_member(image, specs))
 
 
 def _worst_member(image: Column, specs: Sequence[TableSpec]) -> Column:

@@ -6,8 +6,6 @@ functions here give null instead. A missing member is SQL null; an explicit JSON
 
 from __future__ import annotations
 
-import re
-from collections.abc import Mapping
 from functools import reduce
 from operator import and_
 
@@ -19,8 +17,6 @@ from pyspark.sql import types as T
 _DATE = r"\A\d{4}-\d\d-\d\d\z"
 _TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)\z"
 
-_SCALAR_SHAPE = r"[A-Z]++(?:\(\d+,\d+\))?+"
-
 # How the print of a JSON value other than a string begins, or all of it.
 _PRINTED_VALUE = r'\A([\[{"]|([-+.0-9eE]+|true|false)\z)'
 # One string, one number or one other character of JSON text as Spark prints it.
@@ -155,28 +151,6 @@ def _all_cast(values: Column, data_type: T.DataType) -> Column:
     return F.coalesce(F.forall(values, lambda value: _casts_whole(value, data_type)), F.lit(False))
 
 
-def sure_shape(data_type: T.DataType) -> str | None:
-    """A pattern for those ``schema_of_variant`` texts that prove a fit; None if only the value can."""
-    match data_type:
-        case T.StringType() | T.BooleanType() | T.LongType():
-            form = data_type.simpleString().upper()
-        case T.DecimalType(precision=precision, scale=scale):
-            form = rf"DECIMAL\((?:{'|'.join(map(str, range(precision - scale)))}),\d+\)"
-        case T.ArrayType() if element := sure_shape(data_type.elementType):
-            form = f"ARRAY<{element}>"
-        case T.StructType() if all(sure_shape(field.dataType) for field in data_type):
-            form = object_shape({field.name: sure_shape(field.dataType) for field in data_type})
-        case _:
-            return None
-    return f"(?:{form}|VOID)"
-
-
-def object_shape(shapes: Mapping[str, str | None]) -> str:
-    """A pattern for objects with no other members than these. One without a shape may be any scalar."""
-    optional = (f"(?:{re.escape(name)}: {shapes[name] or _SCALAR_SHAPE}(?:, )?+)?+" for name in sorted(shapes))
-    return f"OBJECT<{''.join(optional)}>"
-
-
 def printed(value: Column) -> Column:
     """JSON text with sorted members and uniform spacing and escapes; null if ``value`` is absent."""
     return F.when(~is_absent(value), F.to_json(value))

@@ -13,14 +13,13 @@ from rowferry.operators.capture import (
     net_row_changes,
     play_writes,
     record_data,
-    row_changes,
     skip_replicated,
     snapshot_diff,
+    with_record_data,
 )
 from rowferry.operators.decode import is_valid
-from rowferry.operators.frames import union_all
+from rowferry.operators.numbering import numbered
 from rowferry.operators.outbox import as_outbox_rows
-from rowferry.operators.scans import any_order
 from rowferry.session import checkpoint
 from rowferry.settings import REPLICATION_WRITER
 from rowferry.sources.store import Snapshot, Store, append, merge_changes
@@ -59,27 +58,15 @@ def capture_writes(
     if not last_seqs:
         return 0
 
-    written = [spec for spec in specs if spec.name in last_seqs]
-    played = checkpoint(play_writes(checked.where(is_valid()), {spec: snapshot.read(spec) for spec in written}))
+    written, valid = [spec for spec in specs if spec.name in last_seqs], checked.where(is_valid())
+    played = checkpoint(play_writes(valid, snapshot.read_named(written, valid)))
     triggered = [spec.name for spec in written if spec.enabled and spec.mode == TRIGGER]
-    captured = skip_replicated(played, writer).where(F.col("table_name").isin(triggered))
-    records = union_all(
-        row_changes(captured, spec).select(
-            "seq",
-            "table_name",
-            "operation",
-            record_data(spec).alias("record_data"),
-            F.col("written_at").alias("created_at"),
-        )
-        for spec in written
-    )
+    captured, count = numbered(skip_replicated(played, writer).where(F.col("table_name").isin(triggered)), "id", ["seq"])
     last_id = last_outbox_id(snapshot)
-    rows = checkpoint(as_outbox_rows(records, ["seq"], last_id))
-    count = rows.count()
     snapshot.commit(
         *(merge_changes(spec, net_row_changes(played, spec)) for spec in written),
-        append(OUTBOX, rows),
-        append(CAPTURE_LOG, rows),
+        append(OUTBOX, as_outbox_rows(with_record_data(captured, written), last_id)),
+        append(CAPTURE_LOG, captured.withColumn("id", F.col("id") + last_id)),
         append(REJECTED_WRITES, checked.where(~is_valid())),
         marks={LAST_WRITE: max(last_seqs.values()), LAST_OUTBOX_ID: last_id + count},
     )
@@ -89,15 +76,8 @@ def capture_writes(
 def capture_snapshots(store: Store, old: DataFrame, new: DataFrame, spec: TableSpec, now: datetime) -> DataFrame:
     """Append the differences between two snapshots of a table to the outbox. Returns the row changes."""
     snapshot = store.snapshot()
-    changes = checkpoint(snapshot_diff(old, new, spec))
-    records = changes.select(
-        "table_name",
-        "row_key",
-        "operation",
-        record_data(spec).alias("record_data"),
-        F.lit(now).alias("created_at"),
-    )
-    last_id = last_outbox_id(snapshot)
-    rows = as_outbox_rows(records, any_order("row_key"), last_id)
-    snapshot.commit(append(OUTBOX, rows), marks={LAST_OUTBOX_ID: last_id + changes.count()})
-    return changes
+    changes, count = numbered(snapshot_diff(old, new, spec), "id")
+    payload, last_id = record_data(F.col("old"), F.col("new"), spec), last_outbox_id(snapshot)
+    rows = as_outbox_rows(changes.withColumns({"record_data": payload, "created_at": F.lit(now)}), last_id)
+    snapshot.commit(append(OUTBOX, rows), marks={LAST_OUTBOX_ID: last_id + count})
+    return changes.drop("id")

@@ -6,20 +6,22 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.operators import outcomes
-from rowferry.operators.apply import CHANGE_COLUMNS, ROW, Replicas, decide, net_changes, touched_rows
+from rowferry.operators.apply import CHANGE_COLUMNS, net_changes
+from rowferry.operators.conflicts import decide
 from rowferry.operators.dead_letters import dead_letter_messages, dead_letters, due_retries, remaining_attempts
 from rowferry.operators.decode import checked_events, is_valid
 from rowferry.operators.dedup import is_from, known_ids, ledger_entries, screen
 from rowferry.operators.foreign_keys import held_back
 from rowferry.operators.frames import spread, union_all
 from rowferry.operators.health import consumer_metrics
-from rowferry.operators.offsets import advance_offsets, as_committed, end_offsets, subscribed, unread
+from rowferry.operators.mixed import BY_ROW, MixedChanges, MixedRows
+from rowferry.operators.offsets import advance_offsets, as_committed, end_offsets, from_committed, subscribed, unread
 from rowferry.operators.skew import lookup
-from rowferry.session import checkpoint, checkpoint_all
+from rowferry.session import checkpoint, in_parallel
 from rowferry.settings import ERROR, LATEST, Clock, ConsumerSettings, utc_now
 from rowferry.sources.store import Snapshot, Store, Write, append, merge, merge_changes, replace
 from rowferry.sources.topics import Topics
@@ -60,7 +62,8 @@ class Consumer:
     def catch_up(self, topics: Topics) -> DataFrame:
         """Handle everything in the topics from the group's committed offsets on, as one batch."""
         self.join(topics)
-        return self.consume(spread(topics.read(self.settings.topics), "msg_offset"))
+        retained = from_committed(topics.read(self.settings.topics), self.store.read(OFFSETS), self.settings.group)
+        return self.consume(spread(retained, "msg_offset"))
 
     def consume(self, messages: DataFrame) -> DataFrame:
         """Handle those of ``messages`` that the group has not read yet."""
@@ -105,23 +108,14 @@ class Consumer:
     ) -> tuple[DataFrame, list[Write]]:
         """The audit of a batch, and what must be stored for it: nothing if it is empty."""
         events = self._decoded(batch)
-        screened = checkpoint(screen(events, known_ids(seen, events), self.settings.contour))
-        to_apply = F.isnull("outcome")
-        named = {row[0] for row in screened.select(F.when(to_apply, F.col("table_name"))).distinct().collect()}
-        touched = [spec for spec in self.specs if spec.name in named]
-
-        audit, changes = screened.withColumn("stored_version", F.lit(None).cast("bigint")), {}
-        if touched:
-            decided, changes = self._apply(snapshot, screened.where(to_apply), touched)
-            audit = audit.where(~to_apply).unionByName(decided)
-        audit = audit.drop("after")
+        named = {row[0] for row in events.select(F.when(self._may_apply(), F.col("table_name"))).distinct().collect()}
         if not named:
-            return audit, []
+            return events.drop("after").selectExpr("*", "string(null) as outcome", "bigint(null) as stored_version"), []
 
+        audit, writes = self._apply(snapshot, events, seen, [spec for spec in self.specs if spec.name in named])
         failures = dead_letters(audit, now)
         if self.announce_to:
-            self.announce_to.send(checkpoint(dead_letter_messages(failures, self.settings.dead_letter_topic)), now)
-        writes = [merge_changes(spec, rows) for spec, rows in changes.items()]
+            self.announce_to.send(dead_letter_messages(failures, self.settings.dead_letter_topic), now)
         writes.append(append(LEDGER, ledger_entries(audit.where(F.col("outcome").isin(*outcomes.HANDLED)), now)))
         writes.append(append(DEAD_LETTERS, failures))
         if has_retries:
@@ -130,33 +124,46 @@ class Consumer:
             writes.append(merge(DEAD_LETTERS, settled.withColumns(blank), deleted=True))
         return audit, writes
 
+    def _may_apply(self) -> Column:
+        return is_valid() & ~is_from(self.settings.contour)
+
     def _decoded(self, batch: DataFrame) -> DataFrame:
         """The batch decoded once, keeping raw text only where it may fail and images where they may apply."""
-        may_apply = is_valid() & ~is_from(self.settings.contour)
-        may_fail = ~is_valid() | (self.settings.policy == ERROR or self.settings.enforce_foreign_keys)
+        may_conflict = self.settings.policy == ERROR or self.settings.enforce_foreign_keys
+        may_fail = ~is_from(self.settings.contour) & (~is_valid() | may_conflict)
         events = checked_events(batch, self.specs).withColumns(
-            {"msg_value": F.when(may_fail, F.col("msg_value")), "after": F.when(may_apply, F.col("after"))}
-        )
-        return checkpoint(
-            events.select(*CHANGE_COLUMNS, "malformed", "reject_reason", "msg_value", "attempt", "retry")
+            {"msg_value": F.when(may_fail, F.col("msg_value")), "after": F.when(self._may_apply(), F.col("after"))}
         )
+        return checkpoint(events.select(*CHANGE_COLUMNS, "malformed", "reject_reason", "msg_value", "attempt", "retry"))
 
     def _apply(
-        self, snapshot: Snapshot, events: DataFrame, touched: Sequence[TableSpec]
-    ) -> tuple[DataFrame, Replicas]:
-        """The events with their outcomes, and the net changes of each table."""
-        replicas = touched_rows({spec: snapshot.read(spec) for spec in touched}, events)
-        decided = checkpoint(decide(events, replicas, self.settings.policy))
-        changes = {spec: net_changes(rows, decided, spec) for spec, rows in replicas.items()}
+        self, snapshot: Snapshot, events: DataFrame, seen: DataFrame, touched: Sequence[TableSpec]
+    ) -> tuple[DataFrame, list[Write]]:
+        """The events with their outcomes, and the net changes of the tables that they touch."""
+
+        def screening() -> DataFrame:
+            return checkpoint(screen(events, known_ids(seen, events), self.settings.contour))
+
+        def stored_rows() -> MixedRows:
+            return snapshot.read_named(touched, events.where(self._may_apply()))
+
+        if not touched:
+            return screening().drop("after").selectExpr("*", "bigint(null) as stored_version"), []
+        screened, stored = in_parallel(self.store.spark, [screening, stored_rows])
+        decided = checkpoint(decide(screened.where("outcome is null"), stored, self.settings.policy))
+        changes = net_changes(stored, decided)
         if self.settings.enforce_foreign_keys:
-            return _enforcing_foreign_keys(decided, changes, {spec: snapshot.read(spec) for spec in self.specs})
-        return decided, changes
+            tables = MixedRows.of({spec: snapshot.read(spec) for spec in self.specs})
+            decided, changes = _enforcing_foreign_keys(decided, changes, tables)
+        audit = union_all([screened.where("outcome is not null"), decided]).drop("after", "turn")
+        return audit, [merge_changes(spec, changes.table(spec)) for spec in touched]
 
 
-def _enforcing_foreign_keys(decided: DataFrame, changes: Replicas, replicas: Replicas) -> tuple[DataFrame, Replicas]:
+def _enforcing_foreign_keys(
+    decided: DataFrame, changes: MixedChanges, tables: MixedRows
+) -> tuple[DataFrame, MixedChanges]:
     """Fail all events of the rows that would break a foreign key, so that they are retried in order."""
-    changes = checkpoint_all(changes)
-    held = held_back(changes, replicas)
-    flagged = lookup(decided, held.withColumn("held", F.lit(outcomes.FOREIGN_KEY)), ROW, "left", POSITION)
-    revised = flagged.withColumn("outcome", F.coalesce("held", "outcome")).drop("held")
-    return checkpoint(revised), {spec: rows.join(held, list(ROW), "left_anti") for spec, rows in changes.items()}
+    held = held_back(changes, tables)
+    flagged = lookup(decided, held.withColumn("held", F.lit(outcomes.FOREIGN_KEY)), BY_ROW, "left", POSITION)
+    revised = flagged.withColumn("outcome", F.coalesce("held", "outcome")).drop("held", "after")
+    return checkpoint(revised), MixedChanges(changes.specs, changes.frame.join(held, BY_ROW, "left_anti"))

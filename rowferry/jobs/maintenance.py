@@ -14,6 +14,7 @@ from rowferry.functions.images import json_text, key_columns
 from rowferry.jobs.capture import LAST_OUTBOX_ID, last_outbox_id
 from rowferry.operators.foreign_keys import orphan_cascade
 from rowferry.operators.frames import union_all
+from rowferry.operators.mixed import MixedRows
 from rowferry.operators.retention import (
     LEDGER_DAYS,
     OUTBOX_DAYS,
@@ -93,7 +94,7 @@ def quarantine_orphans(store: Store, specs: Sequence[TableSpec], now: datetime)
     """Move every row that lacks a parent, or an ancestor, to the quarantine. Returns the rows' names."""
     snapshot = store.snapshot()
     tables = {spec: snapshot.read(spec) for spec in specs}
-    removed = orphan_cascade(tables)
+    removed = orphan_cascade(MixedRows.of(tables))
     deletes, entries = [], []
     for spec in (spec for spec in specs if spec.foreign_keys):
         named = removed.where(F.col("table_name") == spec.name)

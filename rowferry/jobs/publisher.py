@@ -11,13 +11,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.operators.apply import Replicas
 from rowferry.operators.frames import union_all
+from rowferry.operators.mixed import Replicas
+from rowferry.operators.numbering import Numbered, numbered
 from rowferry.operators.outbox import mark_published, pending
 from rowferry.operators.polling import advanced_cursors, cursor_of, poll_changes, polled_events
 from rowferry.operators.publish import encode_events, in_batches, outbox_events
-from rowferry.operators.scans import any_order, numbered
-from rowferry.session import checkpoint
 from rowferry.settings import Clock, PublisherSettings, utc_now
 from rowferry.sources.store import Store, merge
 from rowferry.sources.topics import Topics
@@ -62,21 +61,22 @@ class Publisher:
 
         If a send fails, its batches and all later ones stay pending and the error is raised.
         """
-        batched = checkpoint(in_batches(rows, self.settings.batch_size))
-        total, size = batched.count(), self.settings.batch_size
+        ordered, total = numbered(rows, "seq", ["id"])
+        size = self.settings.batch_size
         stride = size * (self.settings.batches_per_commit or total + 1)
-        for first in range(1, total + 1, stride):
-            count = min(stride, total - first + 1)
+        for done in range(0, total, stride):
+            count = min(stride, total - done)
+            part = ordered.withColumn("seq", F.col("seq") - done).where(F.col("seq").between(1, count))
             try:
-                self._send_and_mark(batched.where(F.col("seq").between(first, first + count - 1)))
+                self._send_and_mark(part, count)
             except Exception:
                 self.counts.batches_failed += math.ceil(count / size)
-                log.error("%d outbox rows stay pending; %s", total - first + 1, self.counts)
+                log.error("%d outbox rows stay pending; %s", total - done, self.counts)
                 raise
             self.counts.rows_sent += count
             self.counts.batches_sent += math.ceil(count / size)
             log.info("published %d outbox rows; %s", count, self.counts)
-        return batched
+        return in_batches(ordered, size)
 
     def poll(self, tables: Replicas, page_size: int | None = None) -> DataFrame:
         """Send the rows changed since each table's cursor and move the cursors. Returns the events sent.
@@ -87,15 +87,14 @@ class Publisher:
         while True:
             snapshot, now = self.store.snapshot(), self.clock()
             state = snapshot.read(SYNC_STATE)
-            events = checkpoint(
-                union_all(
-                    polled_events(poll_changes(rows, cursor_of(state, spec), page_size), spec, self.settings)
-                    for spec, rows in tables.items()
-                )
+            polled = union_all(
+                polled_events(poll_changes(rows, cursor_of(state, spec), page_size), spec, self.settings)
+                for spec, rows in tables.items()
             )
+            events, count = numbered(polled, "seq")
             pages.append(events.select(*_SENT_COLUMNS))
-            if count := events.count():
-                self._send(checkpoint(numbered(events, "seq", any_order("event_id"))), now)
+            if count:
+                self._send(events, count, now)
                 snapshot.commit(merge(SYNC_STATE, advanced_cursors(state, events, now)))
                 self.counts.rows_sent += count
                 log.info("published %d polled rows; %s", count, self.counts)
@@ -118,10 +117,10 @@ class Publisher:
             sent = union_all([sent, self.poll(polled).withColumn("capture_mode", F.lit(PERIODIC))])
         return sent
 
-    def _send_and_mark(self, rows: DataFrame) -> None:
+    def _send_and_mark(self, rows: DataFrame, count: int) -> None:
         now = self.clock()
-        self._send(outbox_events(rows, self.specs, self.settings), now)
+        self._send(outbox_events(rows, self.specs, self.settings), count, now)
         self.store.commit(merge(OUTBOX, mark_published(rows, now)))
 
-    def _send(self, events: DataFrame, now: datetime) -> None:
-        self.topics.send(encode_events(events, self.specs, self.settings, now), now)
+    def _send(self, events: DataFrame, count: int, now: datetime) -> None:
+        self.topics.send(Numbered(encode_events(events, self.specs, self.settings, now), count), now)

@@ -10,15 +10,14 @@ from pyspark.sql import functions as F
 
 from rowferry.jobs.capture import LAST_OUTBOX_ID, last_outbox_id
 from rowferry.jobs.consumer import Consumer
-from rowferry.operators.apply import apply_changes
+from rowferry.operators.apply import apply_changes, changes_to
 from rowferry.operators.decode import checked_events, is_valid
-from rowferry.operators.dedup import first_deliveries
 from rowferry.operators.frames import empty, first_per_key, spread
 from rowferry.operators.outbox import pending, requeued
 from rowferry.session import checkpoint
 from rowferry.settings import EARLIEST
 from rowferry.sources.csv_backup import read_csv, write_csv
-from rowferry.sources.store import Store, merge, replace
+from rowferry.sources.store import Store, append_again, replace
 from rowferry.sources.topics import Topics
 from rowferry.tables import OUTBOX, TableSpec
 
@@ -49,7 +48,7 @@ def recover_table(
         raise ValueError("the range to replay must start before it ends")
     in_range = topics.read().where((F.col("msg_time") >= start) & (F.col("msg_time") < end))
     events = checked_events(spread(in_range, "msg_offset"), [spec]).where(is_valid())
-    apply_changes(backup, first_deliveries(events.drop("msg_value")), spec).write.parquet(target)
+    apply_changes(backup, changes_to(spec, events), spec).write.parquet(target)
     return backup.sparkSession.read.schema(spec.schema).parquet(target)
 
 
@@ -62,7 +61,7 @@ def requeue_range(store: Store, first_id: int, last_id: int) -> DataFrame:
         raise ValueError("first_id must not be above last_id")
     snapshot = store.snapshot()
     rows = requeued(snapshot.read(OUTBOX), first_id, last_id)
-    snapshot.commit(merge(OUTBOX, rows))
+    snapshot.commit(append_again(OUTBOX, rows))
     return rows
 
 
@@ -83,7 +82,6 @@ def restore_outbox(store: Store, path: str) -> DataFrame:
     snapshot = store.snapshot()
     lacking = backup.join(snapshot.read(OUTBOX).select("id"), "id", "left_anti")
     missing = checkpoint(first_per_key(lacking, OUTBOX.keys, F.struct("published", "published_at")))
-    snapshot.commit(
-        merge(OUTBOX, missing), marks={LAST_OUTBOX_ID: max(last_outbox_id(snapshot), highest_id or 0)}
-    )
+    last_id = max(last_outbox_id(snapshot), highest_id or 0)
+    snapshot.commit(append_again(OUTBOX, missing), marks={LAST_OUTBOX_ID: last_id})
     return missing

@@ -2,231 +2,159 @@
 
 Neither "keep the highest version" nor "keep the last event" gives that result: a DELETE removes a row
 whatever its version and leaves no trace, and an image may hold only some columns. So there are two
-stages. ``decide`` finds the outcome of every event, for all tables in one ordered scan. ``merge_rows``
-then takes each column from the last applied event that set it, which is a plain aggregation.
+stages. ``conflicts.decide`` finds the outcome of every event in one ordered scan. ``merge_rows`` then takes
+each column from the last applied event that set it, which is a plain aggregation.
 
-*Changes* are valid events, one per event id. *Replicas* map each table's spec to its rows.
+*Changes* are valid events, one per event id.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions import json_values as J
-from rowferry.functions.images import image_column, image_time, key_columns, row_name, same_row
+from rowferry.functions.images import image_time, key_columns, per_table, same_row
 from rowferry.functions.reuse import built_once
 from rowferry.operators import outcomes
-from rowferry.operators.dedup import delivery, is_from, screen
+from rowferry.operators.conflicts import decide
+from rowferry.operators.dedup import dedup_processed, first_deliveries, screen
 from rowferry.operators.frames import union_all
-from rowferry.operators.scans import Fold, latest_values, scan
-from rowferry.operators.skew import key_set, keys_fit_in_memory
+from rowferry.operators.mixed import BY_ROW, ROW, MixedChanges, MixedRows, concerns, mixed_row
+from rowferry.operators.scans import last_set, latest_values
 from rowferry.session import checkpoint
-from rowferry.settings import CONFLICT_POLICIES, ERROR, LAST_WRITE_WINS
-from rowferry.tables import DELETE, DELIVERY_ORDER, POSITION, UPDATE, WINNING_SITE, TableSpec
+from rowferry.settings import LAST_WRITE_WINS
+from rowferry.tables import POSITION, WINNING_SITE, TableSpec
 
-Replicas = Mapping[TableSpec, DataFrame]
-
-# The columns that name a row in a feed of many tables, and those of an event that applying it needs.
-ROW = ("table_name", "row_key")
+# The columns of an event that applying it needs.
 CHANGE_COLUMNS = (*POSITION, "event_id", "contour", *ROW, "operation", "version", "after")
 
 
+def changes_to(spec: TableSpec, events: DataFrame, ledger: DataFrame | None = None, *extra: str) -> DataFrame:
+    """One table's changes among valid events, less those in ``ledger``, with any ``extra`` columns.
+
+    An id may have come first for another table, so all events are compared, but only this table's
+    carry their values through the shuffle.
+    """
+    values = [name for name in (*CHANGE_COLUMNS, *extra) if name not in (*POSITION, "event_id")]
+    slim = events.select(*POSITION, "event_id", F.when(concerns(spec), F.struct(*values)).alias("change"))
+    firsts = first_deliveries(slim) if ledger is None else dedup_processed(slim, ledger)
+    return firsts.where("change is not null").select(*POSITION, "event_id", "change.*")
+
+
 def apply_changes(base: DataFrame, changes: DataFrame, spec: TableSpec, policy: str = LAST_WRITE_WINS) -> DataFrame:
     """The table ``base`` after those of ``changes`` that concern it are applied in delivery order."""
-    own = checkpoint(changes.where(concerns(spec)).select(*CHANGE_COLUMNS))
-    return table_after(base, decide(own, {spec: base}, policy), spec)
+    own, stored = checkpoint(changes.where(concerns(spec)).select(*CHANGE_COLUMNS)), MixedRows.of({spec: base})
+    return merge_rows(stored, decide(own, stored, policy)).new_rows().table(spec)
 
 
 def audit(
-    events: DataFrame, ledger: DataFrame, replicas: Replicas, contour: str, policy: str = LAST_WRITE_WINS
+    events: DataFrame, ledger: DataFrame, stored: MixedRows, contour: str, policy: str = LAST_WRITE_WINS
 ) -> DataFrame:
     """A dry run of the consumer: every checked event with its ``outcome`` and ``stored_version``."""
     slim = events.select(*CHANGE_COLUMNS, "malformed", "reject_reason")
-    if all("updated_at" not in spec.order_by for spec in replicas):
+    if not _any_ordered_by_time(stored.specs):
         slim = slim.drop("after")
     screened, to_apply = checkpoint(screen(checkpoint(slim), ledger, contour)), F.isnull("outcome")
-    return union_all([screened.where(~to_apply), decide(screened.where(to_apply), replicas, policy)]).drop("after")
-
-
-@built_once
-def concerns(spec: TableSpec) -> Column:
-    """Whether a row of a feed of many tables belongs to this one."""
-    return F.col("table_name") == spec.name
+    decided = decide(screened.where(to_apply), stored, policy)
+    return union_all([screened.where(~to_apply), decided]).drop("after", "turn")
 
 
-def touched_rows(replicas: Replicas, changes: DataFrame) -> Replicas:
-    """The stored rows that ``changes`` name. For a small batch, the tables are scanned but not shuffled."""
-    few = keys_fit_in_memory(changes, "row_key")
-    return {
-        spec: rows.join(key_set(changes.where(concerns(spec)), key_columns(spec), few), list(spec.keys), "left_semi")
-        for spec, rows in replicas.items()
-    }
+def merge_rows(stored: MixedRows, decided: DataFrame) -> MixedChanges:
+    """Every row that is stored or was changed, as it was before and is after the decided changes."""
+    patch, last_patch, sides = _merge_columns(stored.specs)
+    patches = decided.where(_took_effect()).withColumns(patch).groupBy(*BY_ROW).agg(*last_patch)
+    return MixedChanges(stored.specs, stored.frame.join(patches, BY_ROW, "full").select(*ROW, *sides))
 
 
-def stored_form(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """``rows`` with the table's stored columns. Until an event wins a row, its site is its ``updated_by``."""
-    if WINNING_SITE in spec.stored_columns and WINNING_SITE not in rows.columns:
-        rows = rows.withColumn(WINNING_SITE, F.col("updated_by"))
-    return rows.selectExpr(*(f"`{name}`" for name in spec.stored_columns))
+def net_changes(stored: MixedRows, decided: DataFrame) -> MixedChanges:
+    """The rows that end differently than they began, checkpointed. ``stored`` may be just the touched rows."""
+    # Compared before the checkpoint, every new row would be built twice.
+    merged = checkpoint(merge_rows(stored, decided).frame)
+    return MixedChanges(stored.specs, merged.where(~_unchanged(stored.specs)))
 
 
-def decide(
-    changes: DataFrame, replicas: Replicas, policy: str = LAST_WRITE_WINS, authority: str | None = None
-) -> DataFrame:
-    """Add each change's ``outcome`` and the ``stored_version`` that it met (null if the row was absent).
+def row_states(stored: MixedRows, decided: DataFrame) -> DataFrame:
+    """The changes that took effect, each with the mixed ``row`` just after it (null once deleted).
 
-    A DELETE always takes effect, and so does any write of an absent row. A write of a present row takes
-    effect if it is strictly newer by the table's ``order_by``; under the policies ``skip`` and ``error``
-    it must also be an UPDATE. Writes from the site ``authority`` always take effect, as a site's own
-    writes do. ``changes`` is read more than once, so it should be a checkpoint.
+    ``decided`` is read more than once, so it should be a checkpoint.
     """
-    if policy not in CONFLICT_POLICIES:
-        raise ValueError(f"policy must be one of {CONFLICT_POLICIES}")
-    specs = tuple(replicas)
-    stored = union_all(stored_form(rows, spec).select(*_stored_step(spec, specs)) for spec, rows in replicas.items())
-    step, verdict = _rules(specs, policy, authority)
-    return scan(changes, ROW, DELIVERY_ORDER, step, _fold(), stored).withColumns(verdict).drop("earlier")
-
-
-def _claim(specs: Sequence[TableSpec], table_name: Column, **terms: Column) -> Column:
-    """A write's version and its ``rank`` among the writes of its row. Null terms rank lowest."""
-    orderings: dict[tuple[str, ...], list[str]] = {}
-    for spec in specs:
-        orderings.setdefault(spec.order_by, []).append(spec.name)
-    rank = [
-        F.when(table_name.isin(tables), terms[term]).alias(f"{term}_{place}")
-        for place, (ordering, tables) in enumerate(orderings.items())
-        for term in ordering
-    ]
-    return F.struct(F.struct(*rank).alias("rank"), terms["version"].alias("version"))
-
-
-def _step(clears: Column, first: Column, best: Column) -> Column:
-    """In this order: maybe clear the row, let ``first`` fill it if absent, let ``best`` win it if newer."""
-    return F.struct(clears.cast("int").alias("clears"), first.alias("first"), best.alias("best"))
+    values, row = _row_state_columns(stored.specs)
+    start = stored.frame.selectExpr(*ROW, "struct(row) as step")
+    scanned = latest_values(decided.where(_took_effect()), BY_ROW, ["turn"], values, start)
+    return scanned.withColumn("row", row).drop("earlier")
 
 
 @built_once
-def _fold() -> Fold:
-    """Only steps since the last clearing count: their first filler and their earliest top-ranked write."""
-    era, earliest = F.col("so_far.clears"), -F.col("place")
-    aggregates = {
-        "clears": F.max("step.clears"),
-        "first": F.max_by("step.first", F.struct(era, F.isnotnull("step.first"), earliest)),
-        "best": F.max_by("step.best", F.struct(era, "step.best.rank", earliest)),
-    }
-    return Fold(aggregates, counters=["clears"])
+def _took_effect() -> Column:
+    return F.col("outcome").isin(*outcomes.APPLIED)
 
 
 @built_once
-def _stored_step(spec: TableSpec, specs: tuple[TableSpec, ...]) -> tuple[Column, ...]:
-    """A stored row's name, and the step that would have put it there."""
-    site = F.col(WINNING_SITE if WINNING_SITE in spec.stored_columns else "updated_by")
-    version = F.coalesce("version", F.lit(1))
-    claim = _claim(specs, F.lit(spec.name), version=version, updated_at=F.col("updated_at"), site=site)
-    return *row_name(spec), _step(F.lit(False), claim, claim).alias("step")
+def _unchanged(specs: tuple[TableSpec, ...]) -> Column:
+    return per_table(specs, lambda spec: same_row(F.col("old")[spec.name], F.col("new")[spec.name], spec))
 
 
-@built_once
-def _rules(specs: tuple[TableSpec, ...], policy: str, authority: str | None) -> tuple[Column, dict[str, Column]]:
-    """A change as a step, and the verdict on it given the ``earlier`` steps."""
-    deletes = F.col("operation") == DELETE
-    forced = is_from(authority) if authority else F.lit(False)
-    may_overwrite = ~deletes if policy == LAST_WRITE_WINS else F.col("operation") == UPDATE
-    written_at = image_time(F.col("after"))
-    incoming = _claim(specs, F.col("table_name"), version=F.col("version"), updated_at=written_at, site=F.col("contour"))
-
-    first, best = F.col("earlier.first"), F.col("earlier.best")
-    stored = F.when(best["rank"] > first["rank"], best).otherwise(first)
-    outcome = (
-        F.when(deletes, F.when(F.isnull(first), outcomes.DELETE_NOOP).otherwise(outcomes.DELETED))
-        .when(F.isnull(first), outcomes.INSERTED)
-        .when(forced | (may_overwrite & (incoming["rank"] > stored["rank"])), outcomes.UPDATED)
-        .otherwise(outcomes.CONFLICT if policy == ERROR else outcomes.CONFLICT_SKIPPED)
-    )
-    step = _step(deletes | forced, F.when(~deletes, incoming), F.when(may_overwrite, incoming))
-    return step, {"outcome": outcome, "stored_version": stored["version"]}
-
-
-def merge_rows(base: DataFrame, decided: DataFrame, spec: TableSpec) -> DataFrame:
-    """One row per key that is in ``base`` or was changed: its name, ``old`` and ``new``.
-
-    ``old`` and ``new`` are structs of the stored columns, null where the row is absent.
-    """
-    per_change, per_key, merged = _merge_columns(spec)
-    patches = decided.where(_took_effect(spec)).select(*per_change).groupBy(*spec.keys).agg(*per_key)
-    stored = stored_form(base, spec).select(*spec.keys, F.expr("struct(*) as _old"))
-    return stored.join(patches, list(spec.keys), "full").select(*merged)
-
+def _any_ordered_by_time(specs: Sequence[TableSpec]) -> bool:
+    return any("updated_at" in spec.order_by for spec in specs)
 
-def table_after(base: DataFrame, decided: DataFrame, spec: TableSpec) -> DataFrame:
-    """The rows that a table holds once the decided changes are merged into it."""
-    return merge_rows(base, decided, spec).where(F.isnotnull("new")).select("new.*")
 
+def _optional_columns(spec: TableSpec) -> list[str]:
+    """The columns that an applied change may leave as they are.
 
-def net_changes(base: DataFrame, decided: DataFrame, spec: TableSpec) -> DataFrame:
-    """``merge_rows`` for the rows that end differently than they began. ``base`` may be just the touched rows."""
-    return merge_rows(base, decided, spec).where(~same_row(F.col("old"), F.col("new"), spec))
+    It always sets those that rank it, so that later batches compare with the rank that won the row.
+    """
+    return [name for name in spec.columns if name not in (*spec.keys, "version", *spec.order_by)]
 
 
-def row_states(base: DataFrame, decided: DataFrame, spec: TableSpec) -> DataFrame:
-    """The changes that took effect, each with the whole ``row`` just after it (null once deleted).
+def _patch(specs: Sequence[TableSpec]) -> dict[str, Column]:
+    """What an applied change writes: its ``stamp``, and for the n-th optional column of its table ``cell_n``.
 
-    ``decided`` is read more than once, so it should be a checkpoint.
+    A cell is a JSON value, or null to leave the column alone. A change that creates its row sets them all.
     """
-    all_cells, row = _row_state_columns(spec)
-    stored = stored_form(base, spec).select(*row_name(spec), all_cells.alias("step"))
-    scanned = latest_values(decided.where(_took_effect(spec)), ROW, DELIVERY_ORDER, _cells(spec), stored)
-    return scanned.withColumn("row", row).drop("earlier")
+    image, outcome = F.col("after"), F.col("outcome")
+    stamp = {"kept": outcome != outcomes.DELETED, "version": F.col("version"), WINNING_SITE: F.col("contour")}
+    if _any_ordered_by_time(specs):
+        stamp["updated_at"] = image_time(image)
+    patch = {"stamp": F.struct(*(value.alias(name) for name, value in stamp.items()))}
 
+    blank = F.when(outcome == outcomes.INSERTED, F.parse_json(F.lit("null")))
+    names = {spec: _optional_columns(spec) for spec in specs}
+    for place in range(max(map(len, names.values()))):
+        members = {spec: J.member(image, own[place]) for spec, own in names.items() if place < len(own)}
+        patch[f"cell_{place}"] = F.coalesce(per_table(members, members.get), blank)
+    return patch
 
-@built_once
-def _took_effect(spec: TableSpec) -> Column:
-    return concerns(spec) & F.col("outcome").isin(*outcomes.APPLIED)
 
+def _patched(specs: Sequence[TableSpec], old: Column, patch: Callable[[str], Column]) -> Column:
+    """The mixed row ``old`` under the parts of a patch, which ``patch`` gives by name; null if deleted."""
 
-@built_once
-def _cells(spec: TableSpec) -> dict[str, Column]:
-    """What an applied change writes to each column besides the key: a ``value``, or null to leave it."""
-    image, fills = F.col("after"), F.col("outcome") == outcomes.INSERTED
-    from_envelope = {"version": F.col("version"), WINNING_SITE: F.col("contour")}
-    cells = {}
-    for name in spec.stored_columns:
-        if name in from_envelope:
-            cells[name] = F.struct(from_envelope[name].alias("value"))
-        elif name not in spec.keys:
-            cell = F.struct(image_column(image, spec, name).alias("value"))
-            # A row keeps the rank that it was won with, so that later batches compare with the same one.
-            cells[name] = cell if name in spec.order_by else F.when(fills | F.isnotnull(J.member(image, name)), cell)
-    return cells
+    def column(spec: TableSpec, name: str) -> Column:
+        if name in spec.keys:
+            return key_columns(spec)[spec.keys.index(name)]
+        if name not in _optional_columns(spec):
+            return patch("stamp")[name]
+        cell = patch(f"cell_{_optional_columns(spec).index(name)}")
+        return F.when(F.isnull(cell), old[spec.name][name]).otherwise(J.converted(cell, spec.columns[name]))
+
+    row = mixed_row(specs, lambda spec: F.struct(*(column(spec, name).alias(name) for name in spec.stored_columns)))
+    return F.when(patch("stamp")["kept"], row)
 
 
 @built_once
-def _merge_columns(spec: TableSpec) -> tuple[list[Column], list[Column], list[Column]]:
-    """The cells of one change, the last cells set per key, and a stored row patched with these."""
-    cells = _cells(spec)
-    per_change = [
-        *key_columns(spec),
-        delivery().alias("_at"),
-        (F.col("outcome") != outcomes.DELETED).alias("_kept"),
-        *(cell.alias(name) for name, cell in cells.items()),
-    ]
-    per_key = [F.max_by(name, F.when(F.isnotnull(name), F.col("_at"))).alias(name) for name in ("_kept", *cells)]
-
-    patched = {name: F.when(F.isnull(name), F.col(f"_old.{name}")).otherwise(F.col(f"{name}.value")) for name in cells}
-    row = F.struct(*(patched[name].alias(name) if name in patched else name for name in spec.stored_columns))
-    new = F.when(F.isnull("_kept"), F.col("_old")).when(F.col("_kept"), row)
-    return per_change, per_key, [*row_name(spec), F.col("_old").alias("old"), new.alias("new")]
+def _merge_columns(specs: tuple[TableSpec, ...]) -> tuple[dict[str, Column], list[Column], list[Column]]:
+    """The patch of one change, the last parts set per row, and a stored row before and after these."""
+    patch, old = _patch(specs), F.col("row")
+    new = F.when(F.isnull("stamp"), old).otherwise(_patched(specs, old, F.col))
+    return patch, [last_set(name, "turn").alias(name) for name in patch], [old.alias("old"), new.alias("new")]
 
 
 @built_once
-def _row_state_columns(spec: TableSpec) -> tuple[Column, Column]:
-    """A stored row as cells, and the row that a change's cells make on top of the ``earlier`` ones."""
-    cells = _cells(spec)
-    columns = dict(zip(spec.keys, key_columns(spec)))
-    columns |= {name: F.coalesce(cell, f"earlier.{name}")["value"].alias(name) for name, cell in cells.items()}
-    row = F.when(F.col("outcome") != outcomes.DELETED, F.struct(*(columns[name] for name in spec.stored_columns)))
-    return F.struct(*(F.struct(F.col(name).alias("value")).alias(name) for name in cells)), row
+def _row_state_columns(specs: tuple[TableSpec, ...]) -> tuple[dict[str, Column], Column]:
+    """What is passed from change to change, and the row that a change makes on top of the ``earlier`` ones."""
+    patch = _patch(specs)
+    no_row = F.when(F.lit(False), mixed_row(specs, lambda spec: F.lit(None).cast(spec.schema)))
+    row = _patched(specs, F.col("earlier.row"), lambda name: F.coalesce(patch[name], f"earlier.{name}"))
+    return {"row": no_row, **patch}, row

@@ -16,15 +16,18 @@ from rowferry.functions.images import (
     image_key,
     image_time,
     json_text,
+    misfit,
+    per_table,
     row_name,
     same_row,
     same_value,
     supplied_version,
 )
+from rowferry.functions.json_patterns import whole_text
 from rowferry.functions.reuse import built_once
-from rowferry.operators.apply import ROW, Replicas, concerns, touched_rows
 from rowferry.operators.decode import change_fault
-from rowferry.operators.frames import pinned, union_all, with_json
+from rowferry.operators.frames import pinned, with_json
+from rowferry.operators.mixed import BY_ROW, ROW, MixedRows, concerns
 from rowferry.operators.scans import Fold, scan
 from rowferry.settings import REPLICATION_WRITER
 from rowferry.tables import DELETE, INSERT, UPDATE, WINNING_SITE, TableSpec
@@ -33,26 +36,28 @@ from rowferry.tables import DELETE, INSERT, UPDATE, WINNING_SITE, TableSpec
 def checked_writes(writes: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     """The writes to the tables in ``specs``, with their image ``after``, ``row_key`` and ``reject_reason``."""
     enrolled = writes.where(F.col("table_name").isin([spec.name for spec in specs]))
-    parsed = with_json(enrolled, "after", "row_data").withColumns(_image_and_key(tuple(specs)))
-    return pinned(parsed, "reject_reason", change_fault(tuple(specs)))
+    image_and_key, fault = _checks(tuple(specs))
+    return pinned(with_json(enrolled, "after", "row_data").withColumns(image_and_key), "reject_reason", fault)
 
 
 @built_once
-def _image_and_key(specs: tuple[TableSpec, ...]) -> dict[str, Column]:
-    return {"after": J.as_object(F.col("after")), "row_key": image_key(F.col("after"), specs)}
+def _checks(specs: tuple[TableSpec, ...]) -> tuple[dict[str, Column], Column]:
+    image = F.col("after")
+    fault = change_fault(specs, misfit(image, specs, "row_data", whole_text))
+    return {"after": J.as_object(image), "row_key": image_key(image, specs)}, fault
 
 
-def play_writes(writes: DataFrame, tables: Replicas) -> DataFrame:
+def play_writes(writes: DataFrame, stored: MixedRows) -> DataFrame:
     """Play valid checked writes in ``seq`` order and keep those that have an effect.
 
     An INSERT of a present row has none, nor has an UPDATE or DELETE of an absent one. An INSERT keeps a
     supplied version and time, or else takes 1 and the time of the write. An UPDATE always takes the old
     version plus 1 and the time of the write. ``writes`` is read more than once, so it should be a
-    checkpoint. Pass the result to ``row_changes`` or ``net_row_changes``.
+    checkpoint. Pass the result to ``with_record_data`` or ``net_row_changes``.
     """
-    stored = union_all(rows.select(*_stored_step(spec)) for spec, rows in touched_rows(tables, writes).items())
     step, has_effect, sides = _rules()
-    effective = scan(writes, ROW, ["seq"], step, _fold(), stored).where(has_effect)
+    start = stored.frame.select(*ROW, _stored_step(stored.specs))
+    effective = scan(writes, BY_ROW, ["seq"], step, _fold(), start).where(has_effect)
     return effective.select("seq", *ROW, "operation", "application_name", "written_at", *sides)
 
 
@@ -110,16 +115,15 @@ def _fold() -> Fold:
 
 
 @built_once
-def _stored_step(spec: TableSpec) -> tuple[Column, ...]:
-    """A stored row's name, and the step that would have put it there."""
-    state = _state(F.to_variant_object(F.struct(*spec.columns)), F.col("version"), F.col("updated_at"))
-    no = F.lit(False)
-    return *row_name(spec), _step(no, no, state, F.when(no, state)).alias("step")
+def _stored_step(specs: tuple[TableSpec, ...]) -> Column:
+    """The step that would have put a stored row there."""
 
+    def state(spec: TableSpec) -> Column:
+        row = F.col("row")[spec.name]
+        return _state(F.to_variant_object(row), row["version"], row["updated_at"])
 
-def row_changes(played: DataFrame, spec: TableSpec) -> DataFrame:
-    """The played writes of one table as row changes."""
-    return played.where(concerns(spec)).withColumns({side: _typed_row(side, spec) for side in ("old", "new")})
+    stored, no = per_table(specs, state), F.lit(False)
+    return _step(no, no, stored, F.when(no, stored)).alias("step")
 
 
 @built_once
@@ -134,8 +138,10 @@ def _typed_row(state: str, spec: TableSpec) -> Column:
 
 def net_row_changes(played: DataFrame, spec: TableSpec) -> DataFrame:
     """Each written row of one table as it began (``old``) and ends (``new``), if it is either."""
-    ends = played.groupBy(*ROW).agg(F.min_by("old", "seq").alias("old"), F.max_by("new", "seq").alias("new"))
-    return row_changes(ends.where(F.isnotnull("old") | F.isnotnull("new")), spec)
+    own = played.where(concerns(spec))
+    ends = own.groupBy("row_key").agg(F.min_by("old", "seq").alias("old"), F.max_by("new", "seq").alias("new"))
+    typed = {side: _typed_row(side, spec) for side in ("old", "new")}
+    return ends.where("old is not null or new is not null").withColumns(typed)
 
 
 def skip_replicated(played: DataFrame, writer: str = REPLICATION_WRITER) -> DataFrame:
@@ -143,10 +149,9 @@ def skip_replicated(played: DataFrame, writer: str = REPLICATION_WRITER) -> Data
     return played.where(~F.col("application_name").eqNullSafe(writer))
 
 
-@built_once
-def record_data(spec: TableSpec) -> Column:
+def record_data(old: Column, new: Column, spec: TableSpec) -> Column:
     """A row change's outbox payload: the new row, the old row, or both under ``before`` and ``after``."""
-    old, new = (F.struct(*(f"{side}.{name}" for name in spec.columns)) for side in ("old", "new"))
+    old, new = (row.dropFields(WINNING_SITE) if WINNING_SITE in spec.stored_columns else row for row in (old, new))
     return (
         F.when(F.col("operation") == INSERT, json_text(new))
         .when(F.col("operation") == DELETE, json_text(old))
@@ -154,6 +159,17 @@ def record_data(spec: TableSpec) -> Column:
     )
 
 
+def with_record_data(played: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
+    """Add to played writes the ``record_data`` and ``created_at`` of their outbox rows."""
+    return played.withColumns(_outbox_columns(tuple(specs)))
+
+
+@built_once
+def _outbox_columns(specs: tuple[TableSpec, ...]) -> dict[str, Column]:
+    payload = per_table(specs, lambda spec: record_data(_typed_row("old", spec), _typed_row("new", spec), spec))
+    return {"record_data": payload, "created_at": F.col("written_at")}
+
+
 def paired_rows(old: DataFrame, new: DataFrame, spec: TableSpec) -> DataFrame:
     """Each key in either of two copies of a table, as ``row_key``, ``old`` and ``new``."""
     left, right = (

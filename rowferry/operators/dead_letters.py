@@ -11,11 +11,11 @@ from rowferry.functions.images import json_text
 from rowferry.functions.times import micros
 from rowferry.operators import outcomes
 from rowferry.operators.frames import first_per_key
-from rowferry.operators.scans import numbered
+from rowferry.operators.numbering import Numbered, numbered
 from rowferry.operators.skew import lookup
 from rowferry.session import checkpoint
 from rowferry.settings import RetryPolicy
-from rowferry.tables import DEAD_LETTERS, DELIVERY_ORDER, POSITION
+from rowferry.tables import DEAD_LETTERS, POSITION
 
 
 def dead_letters(audit: DataFrame, now: datetime) -> DataFrame:
@@ -24,14 +24,14 @@ def dead_letters(audit: DataFrame, now: datetime) -> DataFrame:
     return failed.withColumns({"reason": F.col("outcome"), "failed_at": F.lit(now)}).select(*DEAD_LETTERS.columns)
 
 
-def dead_letter_messages(letters: DataFrame, topic: str) -> DataFrame:
+def dead_letter_messages(letters: DataFrame, topic: str) -> Numbered:
     """Dead letters as JSON messages for ``topic``, keyed by the position of the message that failed."""
-    return numbered(letters, "seq", DELIVERY_ORDER).select(
-        "seq",
+    messages = letters.select(
         F.lit(topic).alias("topic"),
         F.concat_ws("/", *POSITION).alias("msg_key"),
         json_text(F.struct(*DEAD_LETTERS.columns)).alias("msg_value"),
     )
+    return numbered(messages, "seq")
 
 
 def latest_attempts(letters: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rowferry.functions import json_values as J
 from rowferry.functions.images import image_column, image_version, key_columns, key_from, key_members, misfit
+from rowferry.functions.json_patterns import after_member
 from rowferry.functions.reuse import built_once
 from rowferry.operators.frames import pinned, with_json
 from rowferry.tables import DELETE, OPERATIONS, POSITION, POSITION_COLUMNS, Table, TableSpec, struct_type
@@ -74,8 +75,7 @@ def _event_columns(specs: tuple[TableSpec, ...]) -> tuple[dict[str, Column], Col
     return {"event_time": J.parsed_time(time), "after": J.as_object(after)}, F.when(reduce(and_, checks), event)
 
 
-@built_once
-def change_fault(specs: tuple[TableSpec, ...]) -> Column:
+def change_fault(specs: Sequence[TableSpec], image_fault: Column) -> Column:
     """Why ``table_name``, ``operation``, ``row_key`` and ``after`` make no usable change; else null."""
     return (
         F.when(~_one_of("table_name", [spec.name for spec in specs]), "unknown_table")
@@ -83,7 +83,7 @@ def change_fault(specs: tuple[TableSpec, ...]) -> Column:
         .when(F.isnull("row_key"), "missing_key")
         .when(F.col("operation") == DELETE, None)
         .when(F.isnull("after"), "missing_after")
-        .otherwise(misfit(F.col("after"), specs))
+        .otherwise(image_fault)
     )
 
 
@@ -101,7 +101,7 @@ def _event_fault(specs: tuple[TableSpec, ...]) -> Column:
     return (
         F.when(F.col("malformed"), "malformed")
         .when(F.coalesce("event_id", F.lit("")) == "", "missing_event_id")
-        .otherwise(change_fault(specs))
+        .otherwise(change_fault(specs, misfit(F.col("after"), specs, "msg_value", after_member)))
     )
 
 

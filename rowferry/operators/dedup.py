@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from rowferry.functions.reuse import built_once
 from rowferry.operators import outcomes
 from rowferry.operators.decode import is_valid
-from rowferry.operators.frames import first_per_key, union_all
-from rowferry.operators.skew import key_set, keys_fit_in_memory, lookup
-from rowferry.tables import DELIVERY_ORDER, POSITION
+from rowferry.operators.frames import first_per_key
+from rowferry.operators.scans import Fold, scan
+from rowferry.operators.skew import matching
+from rowferry.tables import DELIVERY_ORDER
 
 
 @built_once
@@ -44,8 +45,7 @@ def dedup_processed(events: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def known_ids(ledger: DataFrame, events: DataFrame) -> DataFrame:
     """The ids in ``ledger`` that ``events`` carry. For a small batch the ledger is scanned, not shuffled."""
-    carried = key_set(events, ["event_id"], keys_fit_in_memory(events, "event_id"))
-    return ledger.select("event_id").join(carried, "event_id", "left_semi")
+    return matching(ledger.select("event_id"), events, ["event_id"])
 
 
 def screen(events: DataFrame, ledger: DataFrame, contour: str) -> DataFrame:
@@ -54,24 +54,22 @@ def screen(events: DataFrame, ledger: DataFrame, contour: str) -> DataFrame:
     An id counts as taken once it is in ``ledger`` or on an earlier valid event from another site.
     ``events`` is read more than once, so it should be a checkpoint.
     """
-    claims = skip_own_events(events, contour).where(is_valid()).select("event_id", delivery().alias("at"))
-    taken = (
-        union_all([claims, ledger.select("event_id")])
-        .groupBy("event_id")
-        .agg(F.expr("min(at) as _first"), F.expr("bool_or(at is null) as _known"))
-    )
-    looked_up = lookup(events, taken, ["event_id"], "left", salt_by=POSITION)
-    return looked_up.withColumn("outcome", _screening(contour)).drop("_first", "_known")
+    step, fold, outcome = _screening(contour)
+    known = ledger.selectExpr("event_id", "named_struct('takes_id', true) as step")
+    scanned = scan(events, ["event_id"], DELIVERY_ORDER, step, fold, known)
+    return scanned.withColumn("outcome", outcome).drop("earlier", "turn")
 
 
 @built_once
-def _screening(contour: str) -> Column:
-    return (
+def _screening(contour: str) -> tuple[Column, Fold, Column]:
+    outcome = (
         F.when(F.col("malformed"), outcomes.MALFORMED)
         .when(is_from(contour), outcomes.OWN)
-        .when(F.col("_known") | (F.col("_first") < delivery()), outcomes.DUPLICATE)
+        .when(F.col("earlier.takes_id"), outcomes.DUPLICATE)
         .when(~is_valid(), outcomes.INVALID)
     )
+    step = F.struct((is_valid() & ~is_from(contour)).alias("takes_id"))
+    return step, Fold({"takes_id": F.bool_or("step.takes_id")}), outcome
 
 
 def ledger_entries(events: DataFrame, now: datetime, *extra: Column) -> DataFrame:

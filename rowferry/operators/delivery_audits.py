@@ -11,10 +11,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.operators.apply import ROW
 from rowferry.operators.capture import snapshot_diff
 from rowferry.operators.dedup import dedup_processed, delivery, is_from, skip_own_events
 from rowferry.operators.frames import first_per_key, union_all
+from rowferry.operators.mixed import BY_ROW, ROW
 from rowferry.operators.offsets import with_unread
 from rowferry.operators.outbox import pending, with_images
 from rowferry.operators.scans import latest_values
@@ -124,7 +124,7 @@ def version_gaps(events: DataFrame) -> DataFrame:
     versions = checkpoint(written.select(*ROW, "version").distinct())
     version, previous = F.col("version"), F.col("earlier.version")
     return (
-        latest_values(versions, ROW, ["version"], {"version": version})
+        latest_values(versions, BY_ROW, ["version"], {"version": version})
         .where(version - previous > 1)
         .select(
             *ROW,

@@ -14,48 +14,62 @@ from graphlib import TopologicalSorter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.functions.images import row_name
+from rowferry.functions.images import per_table
 from rowferry.functions.reuse import built_once
-from rowferry.operators.apply import ROW, Replicas
 from rowferry.operators.frames import union_all
-from rowferry.operators.skew import lookup
+from rowferry.operators.mixed import BY_ROW, ROW, MixedChanges, MixedRows
+from rowferry.operators.skew import lookup, matching
 from rowferry.session import checkpoint, staged
 from rowferry.tables import TableSpec
 
-_PARENT = ["parent_table", "parent_key"]
+_PARENT = ["parent_key", "parent_table"]
 
 
-def all_rows(tables: Replicas) -> DataFrame:
+def all_rows(tables: MixedRows) -> DataFrame:
     """The name of every row."""
-    return union_all(rows.select(*row_name(spec)) for spec, rows in tables.items())
+    return tables.frame.select(*ROW)
 
 
-def all_links(tables: Replicas) -> DataFrame:
+def all_links(tables: MixedRows) -> DataFrame:
     """Every foreign key value that is not null and names a row other than its own."""
-    found = union_all(rows.select(*row_name(spec), _targets(spec)) for spec, rows in tables.items())
-    return found.where("parent_key is not null and (parent_table <> table_name or parent_key <> row_key)")
+    return _as_links(_with_targets(tables))
+
+
+def _with_targets(tables: MixedRows) -> DataFrame:
+    return tables.frame.select(*ROW, _targets("row", tables.specs).alias("targets"))
 
 
 @built_once
-def _targets(spec: TableSpec) -> Column:
-    targets = (
-        F.struct(F.lit(column), F.lit(parent), F.col(column).cast("string"))
-        for column, parent in spec.foreign_keys.items()
-    )
-    return F.inline(F.array(*targets).cast("array<struct<fk_column:string,parent_table:string,parent_key:string>>"))
+def _targets(row: str, specs: tuple[TableSpec, ...]) -> Column:
+    """What the foreign keys of a mixed row hold."""
+
+    def targets(spec: TableSpec) -> Column:
+        values = (
+            F.struct(F.lit(column), F.lit(parent), F.col(row)[spec.name][column].cast("string"))
+            for column, parent in spec.foreign_keys.items()
+        )
+        return F.array(*values).cast("array<struct<fk_column:string,parent_table:string,parent_key:string>>")
+
+    return per_table(specs, targets)
+
+
+def _as_links(rows: DataFrame) -> DataFrame:
+    found = rows.select(*ROW, F.inline("targets"))
+    return found.where("parent_key is not null and (parent_table <> table_name or parent_key <> row_key)")
 
 
 def _as_parents(rows: DataFrame) -> DataFrame:
-    return rows.withColumnsRenamed(dict(zip(ROW, _PARENT)))
+    return rows.withColumnsRenamed(dict(zip(BY_ROW, _PARENT)))
 
 
 def _to_parents(links: DataFrame, parents: DataFrame, how: str) -> DataFrame:
     return lookup(links, _as_parents(parents), _PARENT, how, salt_by=ROW)
 
 
-def orphans(tables: Replicas) -> DataFrame:
-    """The links whose parent does not exist. The tables are read more than once."""
-    return _to_parents(all_links(tables), all_rows(tables), "left_anti")
+def orphans(tables: MixedRows) -> DataFrame:
+    """The links whose parent does not exist."""
+    graph = checkpoint(_with_targets(tables))
+    return _to_parents(_as_links(graph), graph.select(*ROW), "left_anti")
 
 
 @dataclass(frozen=True)
@@ -72,19 +86,14 @@ _LOAD_WAVE = _Rule(start=1.0, missing_parent=math.inf, pick=F.greatest, aggregat
 _REMOVAL = _Rule(start=math.inf, missing_parent=0.0, pick=F.least, aggregate=F.min)
 
 
-def load_waves(tables: Replicas) -> DataFrame:
+def load_waves(tables: MixedRows) -> DataFrame:
     """Each row's ``wave``, one later than its latest parent's; null if a cycle or a missing row blocks it."""
-    levels = _levels(all_rows(tables), all_links(tables), tables, _LOAD_WAVE)
-    return levels.select(*ROW, F.col("level").try_cast("int").alias("wave"))
+    return _levels(tables, _LOAD_WAVE).select(*ROW, F.col("level").try_cast("int").alias("wave"))
 
 
-def orphan_cascade(tables: Replicas) -> DataFrame:
+def orphan_cascade(tables: MixedRows) -> DataFrame:
     """The rows that must go for every foreign key to hold, each with its ``distance`` from a missing row."""
-    return _cascade(all_rows(tables), all_links(tables), tables)
-
-
-def _cascade(rows: DataFrame, links: DataFrame, specs: Iterable[TableSpec]) -> DataFrame:
-    removed = _levels(rows, links, specs, _REMOVAL).where(F.col("level") < math.inf)
+    removed = _levels(tables, _REMOVAL).where(F.col("level") < math.inf)
     return removed.select(*ROW, F.col("level").try_cast("int").alias("distance"))
 
 
@@ -98,10 +107,11 @@ def _parents_first(specs: Iterable[TableSpec]) -> list[TableSpec]:
     return [by_name[name] for name in TopologicalSorter(graph).static_order()]
 
 
-def _levels(rows: DataFrame, links: DataFrame, specs: Iterable[TableSpec], rule: _Rule) -> DataFrame:
+def _levels(tables: MixedRows, rule: _Rule) -> DataFrame:
     """Every row's ``level`` under ``rule``: table by table, and along the chains within a table."""
+    rows, links = all_rows(tables), all_links(tables)
     settled: dict[str, DataFrame] = {}
-    for spec in _parents_first(specs):
+    for spec in _parents_first(tables.specs):
         parents = set(spec.foreign_keys.values())
         in_table, within = F.col("table_name") == spec.name, F.col("parent_table") == spec.name
         offers = [rows.where(in_table).select("row_key", F.lit(rule.start).alias("level"))]
@@ -144,43 +154,62 @@ def _follow_chains(rows: DataFrame, rule: _Rule) -> DataFrame:
     return state.withColumn("level", rule.pick("level", F.when(open_rows, math.inf)))
 
 
-def held_back(changes: Replicas, tables: Replicas) -> DataFrame:
+def held_back(changes: MixedChanges, stored: MixedRows) -> DataFrame:
     """The rows whose net change cannot be committed with the others without orphaning a row.
 
-    ``changes`` holds each table's net changes as ``old`` and ``new``. A write is held if it sets a
-    foreign key to a row that is neither stored nor written by a change that goes through. A delete is
-    held while any remaining row refers to the deleted one. Orphans that are already stored block nothing.
+    A write is held if it sets a foreign key to a row that is neither stored nor written by a change that
+    goes through. A delete is held while any remaining row refers to the deleted one. Orphans that are
+    already stored block nothing.
     """
+    writes = _held_writes(changes, stored)
+    return writes.unionByName(_held_deletes(changes, stored, writes))
+
+
+def _held_writes(changes: MixedChanges, stored: MixedRows) -> DataFrame:
+    newly_set = F.array_except(_targets("new", changes.specs), _targets("old", changes.specs))
+    links = checkpoint(_as_links(changes.frame.withColumn("targets", newly_set)))
+    stored_parents = matching(all_rows(stored), links.select(*_PARENT).toDF(*BY_ROW), BY_ROW)
+    parents = (
+        union_all([stored_parents.withColumn("stored", F.lit(True)), all_rows(changes.new_rows())])
+        .groupBy(*BY_ROW)
+        .agg(F.expr("count(stored) > 0 as stored"))
+    )
+    unmet = _to_parents(links, parents, "left").where("stored is not true")
+    chains = _joined_up(unmet, _node(*BY_ROW), F.when(F.isnotnull("stored"), _node(*_PARENT)))
+    return _named(chains, "child")
+
 
-    def side(name: str, condition: Column) -> Replicas:
-        return {spec: rows.where(condition).select(f"{name}.*") for spec, rows in changes.items()}
-
-    written, deleted = side("new", F.isnotnull("new")), side("old", F.isnull("new"))
-    unchanged = all_links(side("old", F.isnotnull("old")))
-    new_links = checkpoint(all_links(written).join(unchanged, [*ROW, "fk_column", *_PARENT], "left_anti"))
-    wanted = new_links.select(*_PARENT).distinct().toDF(*ROW)
-    stored_parents = all_rows(tables).join(wanted, list(ROW), "left_semi")
-    unmet = checkpoint(_to_parents(new_links, stored_parents, "left_anti"))
-    held = checkpoint(_cascade(all_rows(written), unmet, tables).select(*ROW))
-
-    accepted = all_rows(written).join(held, list(ROW), "left_anti")
-    remaining = union_all(
-        [
-            _to_parents(all_links(tables), all_rows(deleted), "left_semi").join(accepted, list(ROW), "left_anti"),
-            _to_parents(all_links(written), all_rows(deleted), "left_semi").join(held, list(ROW), "left_anti"),
-        ]
+def _held_deletes(changes: MixedChanges, stored: MixedRows, held_writes: DataFrame) -> DataFrame:
+    fates = changes.frame.join(held_writes.withColumn("held", F.lit(True)), BY_ROW, "left").selectExpr(
+        *ROW, "new is null as deleted", "new is not null and held is null as rewritten"
     )
-    return held.unionByName(_still_needed(checkpoint(remaining), all_rows(deleted)))
+    links = union_all([all_links(stored), all_links(changes.new_rows()).withColumn("is_new", F.lit(True))])
+    to_deleted = matching(links, _as_parents(changes.frame.where("new is null")), _PARENT, salt_by=ROW)
+    remaining = to_deleted.join(fates, BY_ROW, "left").where("(is_new is true) = (rewritten is true)")
+    chains = _joined_up(remaining, F.when(F.col("deleted"), _node(*BY_ROW)), _node(*_PARENT))
+    return _named(chains, "parent")
 
 
-def _still_needed(links: DataFrame, deleted: DataFrame) -> DataFrame:
-    """The ``deleted`` rows that a surviving row refers to, directly or through other such rows."""
+def _node(key: str, table: str) -> Column:
+    return F.concat(table, F.lit("/"), key)
 
-    def parents(of: DataFrame) -> DataFrame:
-        return of.select(*_PARENT).distinct().toDF(*ROW)
 
-    found = [staged(parents(links.join(deleted, list(ROW), "left_anti")))]
-    while not found[-1].isEmpty():
-        above = parents(links.join(found[-1], list(ROW), "left_semi"))
-        found.append(staged(above.join(union_all(found), list(ROW), "left_anti")))
-    return union_all(found)
+def _named(chains: DataFrame, node: str) -> DataFrame:
+    return chains.selectExpr(f"split({node}, '/', 2)[0] as table_name", f"split({node}, '/', 2)[1] as row_key")
+
+
+def _joined_up(links: DataFrame, child: Column, parent: Column) -> DataFrame:
+    """The first ``child`` and last ``parent`` of all chains of links that begin or end with a null.
+
+    Each join doubles the length of the chains. It is over when one brings no further node to a null.
+    """
+    is_loose = "child is null or parent is null"
+    chains, loose_before = links.select(child.alias("child"), parent.alias("parent")), 0
+    while True:
+        chains = staged(chains.distinct())
+        loose, total = chains.selectExpr(f"count_if({is_loose})", "count(*)").first()
+        if loose in (loose_before, total):
+            return chains.where(is_loose)
+        onward = chains.selectExpr("child as parent", "parent as next_parent")
+        doubled = lookup(chains.where("parent is not null"), onward, ["parent"], "inner", salt_by=["child"])
+        chains, loose_before = chains.where(is_loose).union(doubled.select("child", "next_parent")), loose

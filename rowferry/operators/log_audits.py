@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from rowferry.functions import json_values as J
 from rowferry.functions.images import image_amount, image_column, image_time, key_columns, per_table
 from rowferry.functions.times import HOUR, floor_time, seconds_between
-from rowferry.operators.apply import CHANGE_COLUMNS, ROW, decide, table_after
+from rowferry.operators.apply import changes_to, merge_rows
 from rowferry.operators.capture import snapshot_diff
+from rowferry.operators.conflicts import decide
 from rowferry.operators.dedup import delivery, first_deliveries, is_from
+from rowferry.operators.mixed import BY_ROW, ROW, MixedRows
 from rowferry.operators.scans import Fold, latest_values, scan
 from rowferry.operators.skew import lookup
 from rowferry.session import checkpoint
@@ -42,7 +44,7 @@ def concurrent_writes(events: DataFrame, specs: Sequence[TableSpec], site_a: str
     a, b = F.col("a"), F.col("b")
     return (
         updates.where(is_versioned_update())
-        .groupBy(*ROW, "version")
+        .groupBy(*BY_ROW, "version")
         .agg(
             F.min_by(write, F.when(is_from(site_a), delivery())).alias("a"),
             F.min_by(write, F.when(is_from(site_b), delivery())).alias("b"),
@@ -65,8 +67,13 @@ def site_divergence(base: DataFrame, events: DataFrame, spec: TableSpec, site_a:
 
     The result has each site's row as the structs ``a`` and ``b``.
     """
-    changes = checkpoint(first_deliveries(events.select(*CHANGE_COLUMNS)).where(F.col("table_name") == spec.name))
-    at_a, at_b = (table_after(base, decide(changes, {spec: base}, authority=site), spec) for site in (site_a, site_b))
+    changes = checkpoint(changes_to(spec, events))
+    # A row that no event names is alike at both sites.
+    touched = MixedRows.of({spec: base}).named_in(changes)
+    at_a, at_b = (
+        merge_rows(touched, decide(changes, touched, authority=site)).new_rows().table(spec)
+        for site in (site_a, site_b)
+    )
     return snapshot_diff(at_a, at_b, spec).select(F.col("old").alias("a"), F.col("new").alias("b"))
 
 
@@ -78,7 +85,8 @@ def out_of_order_changes(events: DataFrame) -> DataFrame:
         "restarts": F.max("step.restarts"),
         "highest": F.max_by("step.highest", F.struct("so_far.restarts", "step.highest")),
     }
-    scanned = scan(checkpoint(_once(events)), ["contour", *ROW], DELIVERY_ORDER, step, Fold(aggregates, ["restarts"]))
+    fold = Fold(aggregates, counters=["restarts"])
+    scanned = scan(checkpoint(_once(events)), [*BY_ROW, "contour"], DELIVERY_ORDER, step, fold)
     highest = F.col("earlier.highest")
     overtaken = scanned.where(is_versioned_update() & (highest > F.col("version")))
     return overtaken.select("event_id", "contour", *ROW, "version", highest.alias("highest_before"), "msg_time")
@@ -87,7 +95,7 @@ def out_of_order_changes(events: DataFrame) -> DataFrame:
 def resurrected_rows(changes: DataFrame) -> DataFrame:
     """The updates that directly follow a delete of their row and so bring it back. Takes deduplicated events."""
     changes = checkpoint(changes.select(*POSITION, "event_id", *ROW, "operation", "version"))
-    chained = latest_values(changes, ROW, DELIVERY_ORDER, {"event": F.struct("operation", "event_id", "version")})
+    chained = latest_values(changes, BY_ROW, DELIVERY_ORDER, {"event": F.struct("operation", "event_id", "version")})
     previous = F.col("earlier.event")
     revived = checkpoint(chained.where((F.col("operation") == UPDATE) & (previous["operation"] == DELETE)))
     deletes = changes.where(F.col("operation") == DELETE).groupBy(*ROW).agg(F.max(delivery()).alias("last_delete"))
@@ -104,7 +112,7 @@ def resurrected_rows(changes: DataFrame) -> DataFrame:
 
 def repeated_changes(events: DataFrame) -> DataFrame:
     """The events that repeat an earlier one's change under a new id: ``resent`` by its site, or an ``echo``."""
-    same_change = [*ROW, "operation", "version", "written_at"]
+    same_change = [*BY_ROW, "operation", "version", "written_at"]
     writes = _once(events, image_time(F.col("after")).alias("written_at"))
     writes = checkpoint(writes.where((F.col("operation") != DELETE) & F.isnotnull("written_at")))
     first = F.min_by(F.struct("event_id", "contour", "msg_time"), delivery())

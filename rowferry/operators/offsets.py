@@ -31,6 +31,18 @@ def unread(messages: DataFrame, offsets: DataFrame, group: str) -> DataFrame:
     return with_unread(messages, offsets, group).where("unread").drop("unread")
 
 
+def from_committed(messages: DataFrame, offsets: DataFrame, group: str) -> DataFrame:
+    """Spare a scan the bulk of what a group has read: all below its lowest committed offset in each topic.
+
+    Unlike the join in ``unread``, this filter reaches the files.
+    """
+    committed = offsets.where(F.col("consumer_group") == group).groupBy("topic")
+    for topic, lowest, partitions in committed.agg(F.min("next_offset"), F.collect_list("partition_no")).collect():
+        is_read = (F.col("topic") == topic) & F.col("partition_no").isin(partitions) & (F.col("msg_offset") < lowest)
+        messages = messages.where(~is_read)
+    return messages
+
+
 def end_offsets(messages: DataFrame) -> DataFrame:
     """Per partition, the ``next_offset`` of a reader that has read all of ``messages``."""
     return messages.groupBy(*PARTITION).agg((F.max("msg_offset") + 1).alias("next_offset"))

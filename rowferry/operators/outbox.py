@@ -12,7 +12,6 @@ from rowferry.functions import json_values as J
 from rowferry.functions.images import image_key, image_version
 from rowferry.functions.reuse import built_once
 from rowferry.operators.frames import pinned, with_json
-from rowferry.operators.scans import numbered
 from rowferry.tables import DELETE, INSERT, OPERATIONS, UPDATE, TableSpec
 
 
@@ -57,15 +56,15 @@ def _image_columns(specs: tuple[TableSpec, ...]) -> tuple[dict[str, Column], Col
     return images, F.struct(key.alias("row_key"), image_version(image).alias("version"))
 
 
-def as_outbox_rows(records: DataFrame, order: Sequence[Column | str], last_id: int) -> DataFrame:
-    """Make pending outbox rows of records by giving them the ids after ``last_id``, in ``order``.
+def as_outbox_rows(records: DataFrame, last_id: int) -> DataFrame:
+    """Make pending outbox rows of records whose ``id`` counts from 1, by giving them the ids after ``last_id``.
 
     ``records`` holds ``table_name``, ``operation``, ``record_data`` and ``created_at``. One with an
     unknown operation or without data fails the job, as no consumer could apply it.
     """
     usable = F.col("operation").isin(*OPERATIONS) & F.isnotnull("record_data")
     refusal = F.raise_error("an outbox row needs a known operation and its record_data")
-    return numbered(records, "id", order).withColumns(
+    return records.withColumns(
         {
             "id": F.when(usable, F.col("id") + last_id).otherwise(refusal),
             "primary_key_value": F.lit(None).cast("string"),

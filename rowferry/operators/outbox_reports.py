@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from rowferry.functions.times import DAY, HOUR, floor_div, micros, seconds_between, span_micros
 from rowferry.operators.frames import ranked, top, union_all
+from rowferry.operators.numbering import running_totals
 from rowferry.operators.outbox import is_pending, pending
-from rowferry.operators.scans import running_totals
-from rowferry.session import checkpoint
 from rowferry.tables import LEDGER, OUTBOX
 
 
@@ -130,7 +129,7 @@ def publisher_metrics(outbox: DataFrame) -> DataFrame:
         )
     )
     amounts = {"batch_no": F.lit(1), "total_processed": F.col("row_count")}
-    totalled = running_totals(checkpoint(batches), [F.unix_seconds("published_at"), "published_at"], amounts)
+    totalled = running_totals(batches, ["published_at"], amounts)
     return totalled.select("published_at", "batch_no", *batches.columns[1:], "total_processed")
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from rowferry.functions.images import json_text, row_key
 from rowferry.functions.times import EPOCH, micros
+from rowferry.operators.numbering import numbered
 from rowferry.operators.publish import event_id
-from rowferry.operators.scans import any_order, numbered
 from rowferry.settings import PublisherSettings
 from rowferry.tables import DELETE, UPDATE, TableSpec
 
@@ -37,15 +37,8 @@ def poll_changes(table: DataFrame, cursor: datetime, page_size: int | None = Non
 
 
 def in_polling_order(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Each polled ``row`` with its ``rank_no`` by time, then version (nulls last), then key.
-
-    A bulk update can give most rows one time and version, so the work is divided along the key.
-    """
-    first_key = spec.keys[0]
-    keys = [f"row.{key}" for key in spec.keys]
-    order = ["row.updated_at", F.isnull("row.version"), "row.version"]
-    by_key = any_order(*keys) if spec.columns[first_key] == "string" else keys
-    return numbered(rows.select(F.struct("*").alias("row")), "rank_no", [*order, *by_key], cut_at=len(order))
+    """Add ``rank_no`` to polled rows: by time, then version (nulls last), then key."""
+    return numbered(rows, "rank_no", ["updated_at", F.asc_nulls_last("version"), *spec.keys]).rows
 
 
 def polled_events(rows: DataFrame, spec: TableSpec, settings: PublisherSettings) -> DataFrame:

@@ -13,17 +13,20 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.ml.feature import QuantileDiscretizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowferry.functions.reuse import built_once
 from rowferry.operators.frames import union_all
-from rowferry.operators.skew import find_hot_keys
+from rowferry.operators.skew import HotKeys, find_hot_keys
 
-# A chunk spans at most 2^20 values of the column that is cut.
-_MAX_CHUNK_BITS = 20
+# Chunks reach tasks by hash, so several per task even out. Their number bounds the window over them.
+_CHUNKS_PER_TASK = 8
+_MAX_CHUNKS = 8_192
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Fold:
     """How consecutive steps collapse into one. The operation must be associative.
 
@@ -38,107 +41,94 @@ class Fold:
     counters: Sequence[str] = ()
     finish: Callable[[Column], Column] | None = None
 
-    def collapse(self, steps: DataFrame, groups: Sequence[str]) -> DataFrame:
+    def collapse(self, steps: DataFrame, groups: tuple[str, ...]) -> DataFrame:
         """One ``step`` per group."""
+        counts, _ = self._windowed(groups, "_order")
         parts = F.struct(*(value.alias(name) for name, value in self.aggregates.items()))
-        counted = self._counted(steps, Window.partitionBy(*groups).orderBy("_order"))
-        return self._finished(counted.groupBy(*groups).agg(parts.alias("step")), "step")
+        return self._finished(steps.withColumns(counts).groupBy(*groups).agg(parts.alias("step")), "step")
 
-    def preceding(self, steps: DataFrame, groups: Sequence[str], order: str) -> DataFrame:
-        """Replace ``step`` by ``earlier``, the collapsed steps before it. A null ``order`` goes first."""
-        window = Window.partitionBy(*groups).orderBy(order)
-        frame = window.rowsBetween(Window.unboundedPreceding, -1)
-        parts = F.struct(*(value.over(frame).alias(name) for name, value in self.aggregates.items()))
-        scanned = self._counted(steps, window).withColumn("earlier", parts)
-        return self._finished(scanned, "earlier").drop("step", "place", "so_far")
+    def preceding(self, steps: DataFrame, groups: tuple[str, ...], order: str) -> DataFrame:
+        """Replace ``step`` by its ``place`` and by ``earlier``, the steps before it. A null ``order`` goes first."""
+        counts, earlier = self._windowed(groups, order)
+        scanned = steps.withColumns(counts).withColumn("earlier", earlier)
+        return self._finished(scanned, "earlier").drop("step", "so_far")
 
-    def _counted(self, steps: DataFrame, window: WindowSpec) -> DataFrame:
-        frame = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        sums = (F.sum(F.coalesce(f"step.{name}", F.lit(0))).over(frame).alias(name) for name in self.counters)
-        return steps.withColumns({"place": F.row_number().over(window), "so_far": F.struct(*sums)})
+    @built_once
+    def _windowed(self, groups: tuple[str, ...], order: str) -> tuple[dict[str, Column], Column]:
+        window = Window.partitionBy(*groups).orderBy(order)
+        before, through = (window.rowsBetween(Window.unboundedPreceding, last) for last in (-1, Window.currentRow))
+        sums = (F.sum(F.coalesce(f"step.{name}", F.lit(0))).over(through).alias(name) for name in self.counters)
+        counts = {"place": F.row_number().over(window), "so_far": F.struct(*sums)}
+        return counts, F.struct(*(value.over(before).alias(name) for name, value in self.aggregates.items()))
 
     def _finished(self, rows: DataFrame, name: str) -> DataFrame:
-        return rows.withColumn(name, self.finish(F.col(name))) if self.finish else rows
+        return rows.withColumn(name, self._finishing(name)) if self.finish else rows
+
+    @built_once
+    def _finishing(self, name: str) -> Column:
+        return self.finish(F.col(name))
 
 
 def scan(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[Column | str],
+    order: Sequence[str],
     step: Column,
     fold: Fold,
     initial: DataFrame | None = None,
-    cut_at: int = 0,
 ) -> DataFrame:
-    """Add ``earlier``: the steps of all earlier rows with the same key, collapsed into one.
+    """Add ``earlier``, the collapsed steps of a key's earlier rows, and ``turn``, a number that rises along them.
 
     Args:
         rows: read more than once, so it should be a scan or a checkpoint.
-        keys: the columns that group the rows; none for one sequence over all of them.
-        order: a total, ascending order within each key.
+        keys: the columns that group the rows.
+        order: the columns that give a total, ascending order within each key. Hot keys are cut along
+            the first, which must be a number.
         step: each row's step, as a struct.
         fold: how steps collapse.
-        initial: ``keys`` and a ``step`` that precedes all rows, at most one per key.
-        cut_at: which term of ``order`` hot keys are cut along. It must be an integer that few rows
-            share, given the terms before it.
+        initial: ``keys`` and a ``step`` that precedes all rows of that key.
     """
-    terms = (F.col(term) if isinstance(term, str) else term for term in order)
-    position = F.struct(*(term.alias(f"t{place}") for place, term in enumerate(terms)))
-    steps = rows.withColumns({"step": step, "_order": position})
+    steps = rows.withColumns({"step": step, "_order": F.struct(*order)})
     heads = [] if initial is None else [initial]
-    groups = list(keys)
+    groups, turn = tuple(keys), "bigint(place)"
 
-    hot = find_hot_keys(rows, keys) if keys else None
-    if hot or not keys:
-        is_hot = hot.is_hot() if hot else F.lit(True)
-        steps = steps.withColumn("_chunk", F.when(is_hot, _chunk(steps.where(is_hot), cut_at)))
-        groups.append("_chunk")
+    if hot := find_hot_keys(rows, keys):
+        is_hot = hot.is_hot()
+        steps = _in_chunks(steps, hot, order[0])
+        groups, turn = (*keys, "_chunk"), "shiftleft(zeroifnull(_chunk), 32) + place"
         chunks = [fold.collapse(steps.where(is_hot), groups), *(head.where(is_hot) for head in heads)]
-        carried = fold.preceding(union_all(chunks), keys, "_chunk").where(F.isnotnull("_chunk"))
-        heads = [carried.withColumnRenamed("earlier", "step"), *(head.where(~is_hot) for head in heads)]
+        carried = fold.preceding(union_all(chunks), tuple(keys), "_chunk").where("_chunk is not null")
+        heads = [carried.selectExpr(*groups, "earlier as step"), *(head.where(~is_hot) for head in heads)]
+
+    scanned = fold.preceding(union_all([steps, *heads]), groups, "_order").where("_order is not null")
+    return scanned.selectExpr(*(f"`{name}`" for name in rows.columns if name != "turn"), "earlier", f"{turn} as turn")
+
 
-    scanned = fold.preceding(union_all([steps, *heads]), groups, "_order")
-    return scanned.where(F.isnotnull("_order")).drop("_order", "_chunk")
+def _in_chunks(steps: DataFrame, hot: HotKeys, along: str) -> DataFrame:
+    """Add ``_chunk`` to the rows of hot keys. Cuts lie at quantiles, so gaps and bursts do not matter."""
+    count = min(_MAX_CHUNKS, _CHUNKS_PER_TASK * sum(hot.shares.values()))
+    quantiles = QuantileDiscretizer(numBuckets=count, relativeError=0.25 / count, inputCol=along, outputCol="_chunk")
+    cut = quantiles.fit(steps.where(hot.is_hot())).transform(steps)
+    return cut.withColumn("_chunk", F.when(hot.is_hot(), F.col("_chunk").cast("bigint")))
 
 
-def _chunk(steps: DataFrame, cut_at: int) -> Column:
-    """Cut the order into about as many chunks as each chunk has values, which keeps both levels short."""
-    cut = F.col(f"_order.t{cut_at}")
-    low, high = steps.agg(F.min(cut), F.max(cut)).first()
-    bits = min(_MAX_CHUNK_BITS, (((high or 0) - (low or 0)).bit_length() + 1) // 2)
-    return F.struct(*(f"_order.t{place}" for place in range(cut_at)), F.shiftright(cut, bits).alias("part"))
+def last_set(value: str, order: str) -> Column:
+    """The aggregate that gives the last ``value`` in ``order`` that is not null."""
+    return F.expr(f"max_by({value}, if({value} is null, null, {order}))")
 
 
 def latest_values(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[Column | str],
+    order: Sequence[str],
     values: Mapping[str, Column],
     initial: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``earlier``: for each of ``values``, the last one that was not null on an earlier row of the key."""
-    fold = Fold(
-        {name: F.max_by(f"step.{name}", F.when(F.isnotnull(f"step.{name}"), F.col("place"))) for name in values}
-    )
+    """``scan`` in which ``earlier`` holds, for each of ``values``, the last one of the key that was not null."""
     step = F.struct(*(value.alias(name) for name, value in values.items()))
-    return scan(rows, keys, order, step, fold, initial)
-
-
-def running_totals(
-    rows: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, Column], cut_at: int = 0
-) -> DataFrame:
-    """Add, under each name in ``amounts``, its sum over this and all earlier rows."""
-    step = F.struct(*(amount.cast("bigint").alias(name) for name, amount in amounts.items()))
-    fold = Fold({name: F.sum(f"step.{name}") for name in amounts})
-    totals = {name: F.coalesce(f"earlier.{name}", F.lit(0)) + amount for name, amount in amounts.items()}
-    return scan(rows, [], order, step, fold, cut_at=cut_at).withColumns(totals).drop("earlier")
-
-
-def numbered(rows: DataFrame, name: str, order: Sequence[Column | str], cut_at: int = 0) -> DataFrame:
-    """Add the column ``name``, which numbers all rows from 1 in ``order``."""
-    return running_totals(rows, order, {name: F.lit(1)}, cut_at)
+    return scan(rows, keys, order, step, _keeping_latest(tuple(values)), initial)
 
 
-def any_order(*identity: str) -> list[Column | str]:
-    """A repeatable order that cuts into even chunks, for numbering rows whose order does not matter."""
-    return [F.shiftright(F.xxhash64(*identity), 40), *identity]
+@built_once
+def _keeping_latest(names: tuple[str, ...]) -> Fold:
+    return Fold({name: last_set(f"step.{name}", "place") for name in names})

@@ -1,8 +1,8 @@
 """Joins that suit the keys at hand: few keys are broadcast, and hot keys are spread over many tasks.
 
-To find hot keys, keys are hashed into a fixed number of slots and the rows are counted per slot. That count shuffles and
-returns a bounded number of rows however many keys there are. Which slots turn out crowded decides only
-how work is divided, never a result.
+To find hot keys, keys are hashed into a fixed number of slots and the rows are counted per slot. That
+count shuffles and returns a bounded number of rows however many keys there are. Which slots turn out
+crowded decides only how work is divided, never a result.
 """
 
 from __future__ import annotations
@@ -29,20 +29,25 @@ _DEFAULT_BROADCAST_KEY_BYTES = 64 * 2**20
 _ENTRY_BYTES = 64
 
 
-def keys_fit_in_memory(rows: DataFrame, key: str) -> bool:
-    """Measure whether the text column ``key`` of all ``rows`` together is small enough to broadcast."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_KEY_BYTES, str(_DEFAULT_BROADCAST_KEY_BYTES)))
-    return (rows.selectExpr(f"sum(2L * octet_length({key}) + {_ENTRY_BYTES})").first()[0] or 0) <= limit
-
+def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], salt_by: Sequence[str] = ()) -> DataFrame:
+    """The ``rows`` whose ``keys`` are among those of ``wanted``, which is read twice.
 
-def key_set(rows: DataFrame, keys: Sequence[Column | str], fits_in_memory: bool) -> DataFrame:
-    """The keys of ``rows`` as the right side of a semi join: broadcast if they fit, else without repeats."""
-    return F.broadcast(rows.select(*keys)) if fits_in_memory else rows.select(*keys).distinct()
+    The wanted keys are measured first. If they fit in memory they are broadcast, so that ``rows`` is scanned
+    but not shuffled. If many of ``rows`` may share a key, name the columns that tell them apart in ``salt_by``.
+    """
+    wanted = wanted.select(*keys)
+    limit = int(rows.sparkSession.conf.get(BROADCAST_KEY_BYTES, str(_DEFAULT_BROADCAST_KEY_BYTES)))
+    size = wanted.selectExpr(f"sum(2L * octet_length(concat_ws('', {', '.join(keys)})) + {_ENTRY_BYTES})").first()[0]
+    if (size or 0) <= limit:
+        return rows.join(F.broadcast(wanted), list(keys), "left_semi")
+    if salt_by:
+        return lookup(rows, wanted.distinct(), keys, "left_semi", salt_by)
+    return rows.join(wanted.distinct(), list(keys), "left_semi")
 
 
 def slot(keys: Sequence[str]) -> Column:
     """The slot that a row's key falls into."""
-    return F.pmod(F.xxhash64(*keys), F.lit(SLOTS)).cast("int")
+    return F.expr(f"int(pmod(xxhash64({', '.join(keys)}), {SLOTS}))")
 
 
 @dataclass(frozen=True)
@@ -73,10 +78,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     return HotKeys(keys, {place: math.ceil(load / limit) for place, load in loads.items() if load > limit})
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, salt_by: Sequence[str]
-) -> DataFrame:
-    """Join many ``rows`` to a ``table`` with one row per key, salting the hot keys.
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, salt_by: Sequence[str]) -> DataFrame:
+    """Join many ``rows`` to a ``table`` with one or a few rows per key, salting the hot keys.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. ``salt_by`` names columns that tell the
     rows of one key apart. ``rows`` is read twice, so it should be a scan or a checkpoint.

@@ -8,12 +8,13 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowferry.functions.images import key_columns
+from rowferry.functions.images import key_columns, per_table
 from rowferry.jobs.recovery import recover_table
 from rowferry.operators import outcomes
-from rowferry.operators.apply import CHANGE_COLUMNS, ROW, apply_changes, audit, decide, net_changes, table_after
+from rowferry.operators.apply import apply_changes, audit, merge_rows, net_changes
+from rowferry.operators.conflicts import decide
 from rowferry.operators.dead_letters import dead_letters
-from rowferry.operators.frames import union_all
+from rowferry.operators.mixed import ROW, MixedRows
 from rowferry.plans.shop import (
     AS_OF,
     BACKED_UP_AT,
@@ -26,7 +27,7 @@ from rowferry.plans.shop import (
     Export,
     flat_order_details,
 )
-from rowferry.session import checkpoint, checkpoint_all, scratch_path
+from rowferry.session import checkpoint, scratch_path
 from rowferry.settings import ERROR, SKIP
 from rowferry.sources.store import append, merge_changes, replace
 from rowferry.tables import DEAD_LETTERS, INSERT, LEDGER, POSITION
@@ -37,23 +38,22 @@ RECOVERY_POINT = datetime(2024, 1, 30, tzinfo=UTC)
 def apply_last_write_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users once the change log is applied in delivery order, the strictly higher version winning."""
     export = Export(spark, data_dir)
-    return apply_changes(export.read(USERS), export.fresh_events(), USERS)
+    return apply_changes(export.read(USERS), export.fresh_changes(USERS), USERS)
 
 
 def apply_policy_skip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users under the ``skip`` policy: an INSERT never overwrites, and a stale UPDATE is dropped."""
     export = Export(spark, data_dir)
-    return apply_changes(export.read(USERS), export.fresh_events(), USERS, SKIP)
+    return apply_changes(export.read(USERS), export.fresh_changes(USERS), USERS, SKIP)
 
 
 def apply_policy_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the users under the ``error`` policy, dead-letter the conflicts and show them with both versions."""
     export = Export(spark, data_dir)
-    users = export.read(USERS)
-    changes = export.fresh_events(*CHANGE_COLUMNS, "msg_value").where(F.col("table_name") == USERS.name)
-    decided = checkpoint(decide(checkpoint(changes), {USERS: users}, ERROR))
+    users = MixedRows.of({USERS: export.read(USERS)})
+    decided = checkpoint(decide(checkpoint(export.fresh_changes(USERS, "msg_value")), users, ERROR))
     export.new_store().commit(
-        replace(USERS, table_after(users, decided, USERS)),
+        replace(USERS, merge_rows(users, decided).new_rows().table(USERS)),
         append(DEAD_LETTERS, dead_letters(decided.withColumn("attempt", F.lit(1)), AS_OF)),
     )
     return decided.where(F.col("outcome") == outcomes.CONFLICT).select(
@@ -68,28 +68,28 @@ def apply_policy_error(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_partial_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders after events that carry only some columns: missing ones stay and nulls overwrite."""
     export = Export(spark, data_dir)
-    orders = apply_changes(export.read(ORDERS), export.fresh_events(), ORDERS)
+    orders = apply_changes(export.read(ORDERS), export.fresh_changes(ORDERS), ORDERS)
     return orders.select("id", *flat_order_details(), "version", "updated_at", "updated_by")
 
 
 def apply_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order items, which have a key of two columns, with the strictly higher version winning."""
     export = Export(spark, data_dir)
-    return apply_changes(export.read(ORDER_ITEMS), export.fresh_events(), ORDER_ITEMS)
+    return apply_changes(export.read(ORDER_ITEMS), export.fresh_changes(ORDER_ITEMS), ORDER_ITEMS)
 
 
 def apply_by_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order items when the later ``updated_at`` wins instead of the higher version."""
     export = Export(spark, data_dir)
     spec = dataclasses.replace(ORDER_ITEMS, order_by=("updated_at",))
-    return apply_changes(export.read(ORDER_ITEMS), export.fresh_events(), spec)
+    return apply_changes(export.read(ORDER_ITEMS), export.fresh_changes(spec), spec)
 
 
 def apply_custom_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users when the greater site name settles equal versions, with each row's ``winning_site``."""
     export = Export(spark, data_dir)
     spec = dataclasses.replace(USERS, order_by=("version", "site"))
-    return apply_changes(export.read(USERS), export.fresh_events(), spec)
+    return apply_changes(export.read(USERS), export.fresh_changes(spec), spec)
 
 
 def apply_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,20 +109,18 @@ def replica_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the events to one net change per row, merge these into the replicas at once, and show them."""
     export = Export(spark, data_dir)
     snapshot = export.new_store(*SPECS).snapshot()
-    replicas = {spec: snapshot.read(spec) for spec in SPECS}
-    decided = checkpoint(decide(checkpoint(export.fresh_events()), replicas))
-    changes = checkpoint_all({spec: net_changes(rows, decided, spec) for spec, rows in replicas.items()})
-    snapshot.commit(*(merge_changes(spec, rows) for spec, rows in changes.items()))
-    kind = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
-    return union_all(
-        rows.select(
-            *ROW,
-            kind.alias("net_change"),
-            F.col("old.version").alias("old_version"),
-            F.col("new.version").alias("new_version"),
-            F.col(f"new.{spec.amount_column}").alias("new_amount"),
-        )
-        for spec, rows in changes.items()
+    events = checkpoint(export.fresh_events())
+    touched = snapshot.read_named(SPECS, events)
+    changes = net_changes(touched, decide(events, touched))
+    snapshot.commit(*(merge_changes(spec, changes.table(spec)) for spec in SPECS))
+
+    old, new = F.col("old"), F.col("new")
+    return changes.frame.select(
+        *ROW,
+        F.when(F.isnull(old), "insert").when(F.isnull(new), "delete").otherwise("update").alias("net_change"),
+        per_table(SPECS, lambda spec: old[spec.name]["version"]).alias("old_version"),
+        per_table(SPECS, lambda spec: new[spec.name]["version"]).alias("new_version"),
+        per_table(SPECS, lambda spec: new[spec.name][spec.amount_column]).alias("new_amount"),
     )
 
 

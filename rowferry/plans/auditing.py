@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.operators import delivery_audits, inspection, log_audits
-from rowferry.operators.apply import ROW
 from rowferry.operators.decode import decode_events
+from rowferry.operators.mixed import ROW
 from rowferry.plans.shop import (
     BACKED_UP_AT,
     CONSUMER,

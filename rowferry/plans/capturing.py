@@ -12,11 +12,11 @@ from rowferry.jobs.capture import capture_snapshots, capture_writes
 from rowferry.jobs.consumer import Consumer
 from rowferry.jobs.enrolment import enrol_tables
 from rowferry.jobs.publisher import Publisher
-from rowferry.operators.apply import ROW
 from rowferry.operators.capture import checked_writes, net_row_changes, paired_rows, play_writes
 from rowferry.operators.decode import is_valid
 from rowferry.operators.enrolment import prepare_table, readiness, with_metadata
 from rowferry.operators.frames import union_all
+from rowferry.operators.mixed import ROW
 from rowferry.operators.outbox import with_images
 from rowferry.plans.shop import AS_OF, CLOCK, CONSUMER, PEER, PUBLISHER, SPECS, TRIGGERED, USERS, USERS_BACKUP, Export
 from rowferry.session import checkpoint, in_parallel
@@ -54,8 +54,8 @@ def stamp_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the day's writes to the stored users, stamping versions and times, and show the table."""
     export = Export(spark, data_dir)
     snapshot = export.new_store(USERS).snapshot()
-    writes = checked_writes(export.read_to_parse(WRITES), [USERS]).where(is_valid()).drop("row_data")
-    played = play_writes(checkpoint(writes), {USERS: snapshot.read(USERS)})
+    writes = checkpoint(checked_writes(export.read_to_parse(WRITES), [USERS]).where(is_valid()).drop("row_data"))
+    played = play_writes(writes, snapshot.read_named([USERS], writes))
     return snapshot.commit(merge_changes(USERS, net_row_changes(played, USERS))).read(USERS)
 
 

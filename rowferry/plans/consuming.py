@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from rowferry.jobs import recovery
 from rowferry.jobs.consumer import Consumer
 from rowferry.operators import dead_letters, decode, outcomes
-from rowferry.operators.apply import ROW
 from rowferry.operators.dedup import delivery, ledger_entries
 from rowferry.operators.frames import first_per_key, union_all
+from rowferry.operators.mixed import ROW
 from rowferry.operators.offsets import PARTITION
 from rowferry.plans.shop import AS_OF, CLOCK, CONSUMER, ORDERS, SPECS, Export, flat_order_details, replica_summary
 from rowferry.session import checkpoint

@@ -7,21 +7,19 @@ from pyspark.sql import functions as F
 
 from rowferry.jobs.maintenance import quarantine_orphans
 from rowferry.operators import foreign_keys
-from rowferry.operators.apply import ROW, decide, table_after
+from rowferry.operators.apply import merge_rows
+from rowferry.operators.conflicts import decide
+from rowferry.operators.mixed import ROW
 from rowferry.plans.shop import AS_OF, SPECS, Export
-from rowferry.session import checkpoint, checkpoint_all
+from rowferry.session import checkpoint
 
 
 def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows left without a parent once all waiting events are applied. Arriving early is no fault."""
     export = Export(spark, data_dir)
     replicas = export.replicas()
-    decided = checkpoint(decide(checkpoint(export.fresh_events()), replicas))
-    keys_afterwards = {
-        spec: table_after(rows, decided, spec).select(*dict.fromkeys((*spec.keys, *spec.foreign_keys)))
-        for spec, rows in replicas.items()
-    }
-    orphans = foreign_keys.orphans(checkpoint_all(keys_afterwards))
+    decided = decide(checkpoint(export.fresh_events()), replicas)
+    orphans = foreign_keys.orphans(merge_rows(replicas, decided).new_rows())
     return orphans.select(*ROW, "fk_column", "parent_table", F.col("parent_key").cast("bigint").alias("parent_id"))
 
 

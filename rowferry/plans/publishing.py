@@ -73,8 +73,7 @@ def poll_next_page(spark: SparkSession, data_dir: str) -> DataFrame:
     cursor = polling.cursor_of(export.read(SYNC_STATE), PRODUCTS)
     page = polling.poll_changes(export.read(PRODUCTS), cursor, PAGE_SIZE)
     ordered = polling.in_polling_order(page.select("id", "updated_at", "version", "deleted_at"), PRODUCTS)
-    soft_deleted = F.isnotnull("row.deleted_at").alias("soft_deleted")
-    return ordered.select("row.id", "rank_no", "row.updated_at", "row.version", soft_deleted)
+    return ordered.select("id", "rank_no", "updated_at", "version", F.isnotnull("deleted_at").alias("soft_deleted"))
 
 
 def polling_sync(spark: SparkSession, data_dir: str) -> DataFrame:

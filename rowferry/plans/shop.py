@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.functions.images import row_name
-from rowferry.operators.apply import CHANGE_COLUMNS, Replicas
+from rowferry.operators.apply import CHANGE_COLUMNS, changes_to
 from rowferry.operators.decode import checked_events, is_valid
 from rowferry.operators.dedup import dedup_processed, skip_own_events
 from rowferry.operators.frames import spread, union_all
+from rowferry.operators.mixed import MixedRows
 from rowferry.session import scratch_path
 from rowferry.settings import ConsumerSettings, PublisherSettings, fixed_clock
 from rowferry.sources.store import Store, adopt
@@ -119,9 +120,9 @@ class Export:
         """Any table, with whatever columns it has."""
         return self.spark.read.parquet(self.path(name))
 
-    def replicas(self) -> Replicas:
+    def replicas(self) -> MixedRows:
         """The rows of all replicated tables."""
-        return {spec: self.read(spec) for spec in SPECS}
+        return MixedRows.of({spec: self.read(spec) for spec in SPECS})
 
     def events(self) -> DataFrame:
         """Every message, decoded and validated."""
@@ -136,6 +137,10 @@ class Export:
         wanted = dict.fromkeys((*POSITION, "event_id", *(columns or CHANGE_COLUMNS)))
         return dedup_processed(skip_own_events(self.valid_events(), SITE).select(*wanted), self.read(LEDGER))
 
+    def fresh_changes(self, spec: TableSpec, *extra: str) -> DataFrame:
+        """Those of the ``fresh_events`` that concern one table, with any ``extra`` columns."""
+        return changes_to(spec, skip_own_events(self.valid_events(), SITE), self.read(LEDGER), *extra)
+
     def new_store(self, *tables: Table) -> Store:
         """A new store in the shared folder, in which ``tables`` start out as they are in the export."""
         store = Store(self.spark, scratch_path(self.spark, "store"))

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-Key = TypeVar("Key")
 Result = TypeVar("Result")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -58,13 +57,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_all(frames: Mapping[Key, DataFrame]) -> dict[Key, DataFrame]:
-    """``checkpoint`` several DataFrames side by side."""
-    spark = next(iter(frames.values())).sparkSession
-    _shared_folder(spark)
-    return dict(zip(frames, in_parallel(spark, [rows.checkpoint for rows in frames.values()])))
-
-
 def in_parallel(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, so that a small one does not leave the cluster idle."""
     with ThreadPoolExecutor(_PARALLEL_ACTIONS) as pool:

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowferry.operators.numbering import Numbered
 from rowferry.tables import TOPIC_SUFFIXES
 
 # A send counts once every in-sync replica has it, and the producer's own retries do not reorder a key.
@@ -31,9 +32,9 @@ class KafkaTopics:
         self.spark = spark
         self.options = {"kafka.bootstrap.servers": ",".join(brokers), **(options or {})}
 
-    def send(self, messages: DataFrame, now: datetime) -> None:
+    def send(self, messages: Numbered, now: datetime) -> None:
         """Send the messages and wait until the brokers have acknowledged them all."""
-        to_records(messages).write.format("kafka").options(**self.producer_options()).save()
+        to_records(messages.rows).write.format("kafka").options(**self.producer_options()).save()
 
     def read(self, names: Sequence[str] | None = None) -> DataFrame:
         """The retained messages of the named topics, or of all change topics."""
@@ -44,6 +45,10 @@ class KafkaTopics:
         reader = self.spark.readStream.format("kafka").options(**self.consumer_options(names))
         return from_records(reader.load())
 
+    def streams_all(self) -> bool:
+        """A new stream begins with the earliest retained message."""
+        return True
+
     def producer_options(self) -> dict[str, str]:
         """The connector's options for sending."""
         return {**_PRODUCER_DEFAULTS, **self.options}

@@ -24,9 +24,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.operators.frames import empty, first_per_key, union_all
-from rowferry.session import in_parallel
+from rowferry.operators.mixed import BY_ROW, MixedRows
+from rowferry.operators.skew import matching
+from rowferry.session import checkpoint, in_parallel
 from rowferry.sources.filesystem import FileSystem
-from rowferry.tables import Table
+from rowferry.tables import Table, TableSpec
 
 # The kinds of folder that a table is made of. Merged rows replace the rows of the others by key.
 _ADOPTED, _BASE, _APPENDED, _MERGED = "adopted", "base", "appended", "merged"
@@ -69,6 +71,11 @@ def merge(table: Table, rows: DataFrame, deleted: Column | bool = False) -> Writ
     return Write(table, _MERGED, _MERGED, _conformed(table, rows.withColumn("_deleted", F.lit(deleted)), "_deleted"))
 
 
+def append_again(table: Table, rows: DataFrame) -> Write:
+    """``merge`` rows, and show them to the table's streams as if they were appended."""
+    return Write(table, _MERGED, f"{_APPENDED}_again", merge(table, rows).rows)
+
+
 def merge_changes(table: Table, changes: DataFrame) -> Write:
     """``merge`` for rows given as the structs ``old`` and ``new``, where a null ``new`` deletes."""
     rows = changes.selectExpr("coalesce(new, old) as row", "new is null as _deleted")
@@ -112,7 +119,7 @@ class Store:
 
     def stream(self, table: Table) -> DataFrame:
         """The rows appended to a table, as a stream whose batches consist of whole commits."""
-        appended = f"{self.root}/commits/*/{table.name}/{_APPENDED}"
+        appended = f"{self.root}/commits/*/{table.name}/{_APPENDED}*"
         return self.spark.readStream.schema(table.schema).parquet(appended)
 
     def obsolete_folders(self) -> list[str]:
@@ -141,14 +148,29 @@ class Snapshot:
         """Whether the table was ever written."""
         return table.name in self.parts
 
+    def streams_all_of(self, table: Table) -> bool:
+        """Whether the table's stream is sure to show every row: none was adopted or rewritten."""
+        return not self._paths(table, _ADOPTED, _BASE)
+
     def read(self, table: Table) -> DataFrame:
         """The rows of a table; none if it was never written."""
         rows = self._scan(table, _ADOPTED, _BASE, _APPENDED)
         if not self._paths(table, _MERGED):
             return rows
-        merged = self._merged(table)
-        kept = rows.join(merged.select(*table.keys), list(table.keys), "left_anti")
-        return merged.where("not _deleted").drop("_deleted").unionByName(kept).to(table.schema)
+        kept = rows.join(self._merges(table).select(*table.keys), list(table.keys), "left_anti")
+        merged = self._latest_merges(table).where("not _deleted")
+        return _conformed(table, merged).union(_conformed(table, kept))
+
+    def read_named(self, specs: Sequence[TableSpec], names: DataFrame) -> MixedRows:
+        """The rows that ``names`` gives by ``table_name`` and ``row_key``, checkpointed.
+
+        They are picked out before any merges are resolved, so a small batch shuffles no large table.
+        """
+        layers = {spec: self._layers(spec) for spec in specs}
+        rows = matching(MixedRows.of(layers, "_layer", "_deleted").frame, names, BY_ROW)
+        if any(self._paths(spec, _MERGED) for spec in specs):
+            rows = first_per_key(rows, BY_ROW, -F.col("_layer")).where("not _deleted")
+        return MixedRows(tuple(specs), checkpoint(rows.drop("_layer", "_deleted")))
 
     def commit(self, *writes: Write, marks: Mapping[str, int] | None = None) -> Snapshot:
         """Store all ``writes`` and ``marks`` together, or none of them.
@@ -182,30 +204,35 @@ class Snapshot:
         spark, paths = self.store.spark, self._paths(table, *kinds)
         return spark.read.schema(table.schema).parquet(*paths) if paths else empty(spark, table.schema)
 
-    def _merged(self, table: Table) -> DataFrame:
-        """The latest merged row of each key."""
-        reader = self.store.spark.read.schema(f"{table.schema.toDDL()}, _deleted boolean")
-        newest_first = reversed(self._paths(table, _MERGED))
-        layers = [reader.parquet(path).withColumn("_age", F.lit(age)) for age, path in enumerate(newest_first)]
-        latest = first_per_key(union_all(layers), table.keys, F.col("_age")) if layers[1:] else layers[0]
-        return latest.drop("_age")
+    def _merges(self, table: Table) -> DataFrame:
+        """All rows ever merged. Of those with one key, the one with the highest ``_layer`` counts."""
+        reader = self.store.spark.read.schema(f"{table.schema.toDDL()}, _deleted boolean, _layer bigint")
+        return reader.parquet(*self._paths(table, _MERGED))
+
+    def _latest_merges(self, table: Table) -> DataFrame:
+        merges = self._merges(table)
+        return first_per_key(merges, table.keys, -F.col("_layer")) if self._paths(table, _MERGED)[1:] else merges
+
+    def _layers(self, table: Table) -> DataFrame:
+        rows = self._scan(table, _ADOPTED, _BASE, _APPENDED).selectExpr("*", "false as _deleted", "0L as _layer")
+        return rows.unionByName(self._merges(table)) if self._paths(table, _MERGED) else rows
 
     def _gatherings(self, writes: Sequence[Write]) -> Iterator[Write]:
         """Writes that gather many small folders of a table into one, without changing its rows."""
         for write in writes:
             table, kind = write.table, write.kind
             if kind == _MERGED and len(self._paths(table, kind)) >= GATHER_AT:
-                yield Write(table, _MERGED, "gathered_merges", self._merged(table), (kind,))
+                yield Write(table, _MERGED, "gathered_merges", self._latest_merges(table), (kind,))
             if kind == _APPENDED and len(self._paths(table, kind)) >= GATHER_AT:
                 yield Write(table, _BASE, "gathered_appends", self._scan(table, kind), (kind,))
 
     def _write_files(self, writes: Sequence[Write], staging: str) -> None:
-        saves = [
-            partial(write.rows.write.parquet, f"{staging}/{write.table.name}/{write.folder}")
-            for write in writes
-            if write.rows is not None
-        ]
-        in_parallel(self.store.spark, saves)
+        def save(write: Write) -> None:
+            is_new_layer = write.kind == _MERGED and not write.supersedes
+            rows = write.rows.selectExpr("*", f"{self.number + 1}L as _layer") if is_new_layer else write.rows
+            rows.write.parquet(f"{staging}/{write.table.name}/{write.folder}")
+
+        in_parallel(self.store.spark, [partial(save, write) for write in writes if write.rows is not None])
 
     def _on_top_of(self, latest: Snapshot, writes: Sequence[Write], marks: Mapping[str, int]) -> Snapshot:
         number, parts = latest.number + 1, dict(latest.parts)

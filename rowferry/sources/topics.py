@@ -9,6 +9,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowferry.operators.numbering import Numbered
 from rowferry.operators.offsets import subscribed
 from rowferry.sources.store import Snapshot, Store, append
 from rowferry.tables import MESSAGES, POSITION
@@ -19,10 +20,10 @@ END_OFFSET = "end_offset"
 class Topics(Protocol):
     """What publishers and consumers need of a transport. Messages are read in the layout of ``MESSAGES``."""
 
-    def send(self, messages: DataFrame, now: datetime) -> None:
+    def send(self, messages: Numbered, now: datetime) -> None:
         """Store ``topic``, ``msg_key`` and ``msg_value``, returning only when they are durable.
 
-        Messages with one key keep the order of ``seq``, a number that no two messages share.
+        The messages are numbered by ``seq``, and those with one key keep that order.
         """
 
     def read(self, names: Sequence[str] | None = None) -> DataFrame:
@@ -31,6 +32,9 @@ class Topics(Protocol):
     def stream(self, names: Sequence[str] | None = None) -> DataFrame:
         """The same as a stream, in which each partition's offsets rise from batch to batch."""
 
+    def streams_all(self) -> bool:
+        """Whether a new stream is sure to show every retained message."""
+
 
 class FolderTopics:
     """Topics kept as a Parquet log in a store of their own, which all sites can reach.
@@ -45,22 +49,21 @@ class FolderTopics:
         self.store = store
         self.partitions = partitions
 
-    def send(self, messages: DataFrame, now: datetime) -> None:
+    def send(self, messages: Numbered, now: datetime) -> None:
         """Append the messages in one commit."""
-        first, last = messages.agg(F.min("seq"), F.max("seq")).first()
-        if first is None:
+        if not messages.total:
             return
         snapshot = self.store.snapshot()
-        shift = end_offset(snapshot) - first
-        placed = messages.withColumns(
+        start = end_offset(snapshot)
+        placed = messages.rows.withColumns(
             {
                 "partition_no": F.pmod(F.xxhash64("msg_key"), F.lit(self.partitions)),
-                "msg_offset": F.col("seq") + shift,
+                "msg_offset": F.col("seq") - 1 + start,
                 "msg_time": F.lit(now),
             }
         )
         segment = append(MESSAGES, placed.sortWithinPartitions(*POSITION))
-        snapshot.commit(segment, marks={END_OFFSET: last + shift + 1})
+        snapshot.commit(segment, marks={END_OFFSET: start + messages.total})
 
     def read(self, names: Sequence[str] | None = None) -> DataFrame:
         """The retained messages of the named topics, or of all."""
@@ -70,6 +73,10 @@ class FolderTopics:
         """The messages sent to this log, as a stream whose batches consist of whole sends."""
         return subscribed(self.store.stream(MESSAGES), names)
 
+    def streams_all(self) -> bool:
+        """A stream misses messages that were adopted, and may miss those that expiry has rewritten."""
+        return self.store.snapshot().streams_all_of(MESSAGES)
+
 
 def end_offset(log: Snapshot) -> int:
     """The next free offset. It is kept as a mark, so that expiring messages never frees one again."""

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowferry.functions.images import key_columns
-from rowferry.operators.apply import CHANGE_COLUMNS, concerns, decide, row_states, touched_rows
+from rowferry.operators.apply import CHANGE_COLUMNS, row_states
+from rowferry.operators.conflicts import decide
 from rowferry.operators.decode import checked_events, is_valid
 from rowferry.operators.dedup import delivery, first_deliveries, known_ids, ledger_entries, skip_own_events
 from rowferry.operators.frames import spread
+from rowferry.operators.mixed import concerns
 from rowferry.session import checkpoint
 from rowferry.settings import Clock, utc_now
 from rowferry.sources.store import Snapshot, Store, Write, append, merge
@@ -44,12 +46,14 @@ def start_row_feed(
 
     def writes_for(snapshot: Snapshot, batch: DataFrame) -> list[Write]:
         events = skip_own_events(checked_events(spread(batch, "msg_offset"), specs), contour).where(is_valid())
-        firsts = checkpoint(first_deliveries(events.select(*CHANGE_COLUMNS)))
+        slim = events.select(*CHANGE_COLUMNS).withColumn("after", F.when(concerns(spec), F.col("after")))
+        firsts = checkpoint(first_deliveries(slim))
         fresh = checkpoint(firsts.join(known_ids(snapshot.read(LEDGER), firsts), "event_id", "left_anti"))
 
         changes = fresh.where(concerns(spec))
-        stored = touched_rows({spec: snapshot.read(spec)}, changes)
-        states = checkpoint(row_states(stored[spec], checkpoint(decide(changes, stored)), spec).select(*feed.columns))
+        stored = snapshot.read_named([spec], changes)
+        mixed_states = row_states(stored, checkpoint(decide(changes, stored)))
+        states = checkpoint(mixed_states.withColumn("row", F.col("row")[spec.name]).select(*feed.columns))
         others = (f"row.{name}" for name in spec.stored_columns if name not in spec.keys)
         latest = states.groupBy("row_key").agg(F.max_by("row", delivery()).alias("row"))
         current = latest.select(*key_columns(spec), *others, F.isnull("row").alias("_deleted"))

@@ -42,16 +42,19 @@ def start_capture(
 def start_publisher(publisher: Publisher, follow: bool = False) -> StreamingQuery:
     """Publish rows as they are appended to the outbox; with ``follow``, at every poll interval for good.
 
-    A stream shows rows as they were appended, so the stored outbox has the last word on what is pending.
-    Older rows that are pending there, such as requeued ones, go out ahead of the new.
+    The stream tells which rows have arrived or were requeued. The stored outbox has the last word on whether
+    they are still pending, so a batch that comes again is sent again only if it was never marked.
     """
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
-        first_id = F.lit(batch.agg(F.min("id")).first()[0])
-        waiting = pending(publisher.store.read(OUTBOX))
-        arrived = batch.join(waiting.select("id"), "id", "left_semi")
-        publisher.publish(waiting.where(F.col("id") < first_id).unionByName(arrived))
-
+        arrived = pending(batch).select("id")
+        first_id, last_id = arrived.agg(F.min("id"), F.max("id")).first()
+        if first_id is not None:
+            waiting = pending(publisher.store.read(OUTBOX)).where(F.col("id").between(first_id, last_id))
+            publisher.publish(waiting.join(arrived, "id", "left_semi"))
+
+    if not publisher.store.snapshot().streams_all_of(OUTBOX):
+        publisher.publish_pending()
     interval = publisher.settings.poll_interval_seconds if follow else None
     return start_service(publisher.store.stream(OUTBOX), publish, publisher.store, "publisher", interval)
 
@@ -63,5 +66,7 @@ def start_consumer(consumer: Consumer, topics: Topics, interval_seconds: float |
         consumer.consume(spread(batch, "msg_offset"))
 
     consumer.join(topics)
+    if not topics.streams_all():
+        consumer.catch_up(topics)
     messages = topics.stream(consumer.settings.topics)
     return start_service(messages, consume, consumer.store, f"consumer-{consumer.settings.group}", interval_seconds)

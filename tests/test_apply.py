@@ -9,7 +9,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from rowferry.operators.apply import apply_changes, decide, net_changes
+from rowferry.operators.apply import apply_changes, net_changes
+from rowferry.operators.conflicts import decide
+from rowferry.operators.mixed import MixedRows
 from rowferry.plans.shop import USERS
 from rowferry.session import checkpoint
 from rowferry.settings import CONFLICT_POLICIES, LAST_WRITE_WINS, SKIP
@@ -42,7 +44,8 @@ def test_outcome_of_each_kind_of_event(spark, policy):
     base = frame(spark, PEOPLE, ({"id": key, "version": rule[1]} for key, rule in enumerate(RULES) if rule[1]))
     events = changes(spark, (event(rule[0], key, rule[2]) for key, rule in enumerate(RULES)))
     expected = [(str(key), rule[1], rule[3][CONFLICT_POLICIES.index(policy)]) for key, rule in enumerate(RULES)]
-    assert_same_rows(decide(events, {PEOPLE: base}, policy).select("row_key", "stored_version", "outcome"), expected)
+    decided = decide(events, MixedRows.of({PEOPLE: base}), policy)
+    assert_same_rows(decided.select("row_key", "stored_version", "outcome"), expected)
 
 
 def test_a_delete_leaves_no_trace_so_an_old_update_brings_the_row_back_bare(spark):
@@ -70,9 +73,9 @@ def test_a_stored_null_version_counts_as_one_and_stays_null(spark):
 
 
 def test_a_row_that_ends_as_it_began_is_no_net_change(spark):
-    base = frame(spark, PEOPLE, [{"id": 1, "version": 3, "name": "same"}])
+    base = MixedRows.of({PEOPLE: frame(spark, PEOPLE, [{"id": 1, "version": 3, "name": "same"}])})
     texts = (event("DELETE", 1), event("INSERT", 1, 3, name="same"), event("INSERT", 2), event("DELETE", 2))
-    assert net_changes(base, checkpoint(decide(changes(spark, texts), {PEOPLE: base})), PEOPLE).isEmpty()
+    assert net_changes(base, decide(changes(spark, texts), base)).frame.isEmpty()
 
 
 def test_tables_in_one_feed_each_keep_their_own_ordering(spark):
@@ -83,7 +86,7 @@ def test_tables_in_one_feed_each_keep_their_own_ordering(spark):
         for table in ("people", "pets")
         for version, time in ((5, early), (4, late))
     ]
-    replicas = {spec: frame(spark, spec, []) for spec in (PEOPLE, by_time)}
+    replicas = MixedRows.of({spec: frame(spark, spec, []) for spec in (PEOPLE, by_time)})
     decided = decide(changes(spark, texts, PEOPLE, by_time), replicas).where("version = 4")
     assert_same_rows(decided.select("table_name", "outcome"), [("people", "conflict_skipped"), ("pets", "updated")])
 
@@ -98,8 +101,8 @@ def test_text_keys_and_further_column_types(spark):
         event("UPDATE", second, 2, table="settings", active="yes"),
         event("UPDATE", second, 3, table="settings", place="2023-02-29"),
     )
-    base = frame(spark, spec, [])
-    net = net_changes(base, checkpoint(decide(changes(spark, texts, spec), {spec: base})), spec)
+    base = MixedRows.of({spec: frame(spark, spec, [])})
+    net = net_changes(base, decide(changes(spark, texts, spec), base)).table(spec)
     expected = [("a:b", "c +%", True, date(2024, 2, 29), [("x", 1.5)]), ("a", "b:c +%", False, None, None)]
     assert_same_rows(net.select("new.*").select(*columns), expected)
 
@@ -122,6 +125,6 @@ def test_a_long_log_with_a_hot_key_equals_applying_it_one_by_one(spark, policy,
     results = [model.apply_one(tables, each, wins) for each in events]
 
     log, base = checkpoint(changes(spark, texts, USERS)), frame(spark, USERS, [])
-    outcomes = decide(log, {USERS: base}, policy).select("event_id", "outcome", "stored_version")
+    outcomes = decide(log, MixedRows.of({USERS: base}), policy).select("event_id", "outcome", "stored_version")
     assert_same_rows(outcomes, ((result.event.id, result.outcome, result.stored_version) for result in results))
     assert_same_rows(apply_changes(base, log, USERS, policy), (tuple(row.values()) for row in tables["users"].values()))

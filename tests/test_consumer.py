@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from rowferry.jobs.consumer import Consumer
 from rowferry.jobs.recovery import initial_sync
-from rowferry.plans import publishing
 from rowferry.plans.shop import CONSUMER, ORDER_ITEMS, ORDERS, PRODUCTS, USERS, Export
 from rowferry.settings import ERROR, LAST_WRITE_WINS, LATEST, ConsumerSettings, fixed_clock
 from rowferry.sources.store import append
@@ -137,8 +136,9 @@ def test_a_first_sync_creates_every_table_and_the_service_goes_on_from_it(spark,
     assert (stored(store, PEOPLE, "id"), stored(store, DEAD_LETTERS, "msg_offset")) == ([1, 2], [1])
 
 
-def test_groups_on_the_same_topics_read_from_their_own_start(spark, data_dir):
+@pytest.mark.parametrize("query", ["broker_topic_transport"])
+def test_groups_on_the_same_topics_read_from_their_own_start(result, data_dir):
     site, read = site_in(data_dir), {"contour_b_earliest": 0, "contour_b_latest": 0}
-    for row in records(publishing.broker_topic_transport(spark, data_dir)):
+    for row in records(result):
         read[row["consumer_group"]] += row["processed"] + row["skipped"] + row["failed"]
     assert read == {"contour_b_earliest": len(site.events) + len(site.pending), "contour_b_latest": len(site.pending)}

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rowferry.operators.scans import any_order, latest_values, numbered
+from rowferry.operators.numbering import numbered
+from rowferry.operators.scans import latest_values
 from rowferry.operators.skew import find_hot_keys, lookup
 from tests.support.compare import assert_same_rows
 from tests.support.session import configured
@@ -37,7 +38,9 @@ def test_only_the_hot_key_is_reported(skewed):
     assert not find_hot_keys(skewed.where("key > 0"), ["key"])
 
 
-def test_a_scan_spreads_the_hot_key_and_equals_a_plain_window(skewed):
+@pytest.mark.parametrize("ids", ["id", "shiftleft(id, 40)", "if(id = 0, -shiftleft(1L, 62), id)"])
+def test_a_scan_spreads_the_hot_key_whatever_its_gaps_and_equals_a_plain_window(skewed, ids):
+    skewed = skewed.withColumn("id", F.expr(ids))
     scanned = latest_values(skewed, ["key"], ["id"], {"value": F.col("value")}).select("id", "earlier.value")
     earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     plain = skewed.select("id", F.last("value", ignorenulls=True).over(earlier))
@@ -52,8 +55,10 @@ def test_a_lookup_spreads_the_hot_key_and_equals_a_plain_join(spark, skewed):
     assert largest_share(joined.checkpoint()) < 0.15
 
 
-def test_numbering_spreads_all_rows(skewed):
-    rows = numbered(skewed, "number", any_order("id")).checkpoint()
+@pytest.mark.parametrize("order", [(), ("key", "id")])
+def test_numbering_spreads_all_rows(skewed, order):
+    rows, total = numbered(skewed.repartition(32), "number", order)
+    assert total == ROWS
     assert tuple(rows.agg(F.min("number"), F.max("number"), F.count_distinct("number")).first()) == (1, ROWS, ROWS)
     assert largest_share(rows) < 0.1
 
@@ -61,4 +66,4 @@ def test_numbering_spreads_all_rows(skewed):
 def test_numbering_follows_an_order_that_spans_all_64_bits(spark):
     ids = [-(2**63), -(2**20) - 1, -1, 0, 1, 2**20, 2**53, 2**53 + 1, 2**63 - 1]
     rows = spark.range(1).select(F.explode(F.lit(ids[::-1])).alias("id"))
-    assert_same_rows(numbered(rows, "number", ["id"]), ((key, place) for place, key in enumerate(ids, start=1)))
+    assert_same_rows(numbered(rows, "number", ["id"]).rows, ((key, place) for place, key in enumerate(ids, start=1)))

@@ -61,7 +61,8 @@ def capture_writes(
     written, valid = [spec for spec in specs if spec.name in last_seqs], checked.where(is_valid())
     played = checkpoint(play_writes(valid, snapshot.read_named(written, valid)))
     triggered = [spec.name for spec in written if spec.enabled and spec.mode == TRIGGER]
-    captured, count = numbered(skip_replicated(played, writer).where(F.col("table_name").isin(triggered)), "id", ["seq"])
+    local = skip_replicated(played, writer).where(F.col("table_name").isin(triggered))
+    captured, count = numbered(local, "id", ["seq"])
     last_id = last_outbox_id(snapshot)
     snapshot.commit(
         *(merge_changes(spec, net_row_changes(played, spec)) for spec in written),

@@ -48,7 +48,7 @@ def recover_table(
         raise ValueError("the range to replay must start before it ends")
     in_range = topics.read().where((F.col("msg_time") >= start) & (F.col("msg_time") < end))
     events = checked_events(spread(in_range, "msg_offset"), [spec]).where(is_valid())
-    apply_changes(backup, changes_to(spec, events), spec).write.parquet(target)
+    apply_changes(backup, changes_to([spec], events), spec).write.parquet(target)
     return backup.sparkSession.read.schema(spec.schema).parquet(target)
 
 

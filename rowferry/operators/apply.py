@@ -32,14 +32,17 @@ from rowferry.tables import POSITION, WINNING_SITE, TableSpec
 CHANGE_COLUMNS = (*POSITION, "event_id", "contour", *ROW, "operation", "version", "after")
 
 
-def changes_to(spec: TableSpec, events: DataFrame, ledger: DataFrame | None = None, *extra: str) -> DataFrame:
-    """One table's changes among valid events, less those in ``ledger``, with any ``extra`` columns.
+def changes_to(
+    specs: Sequence[TableSpec], events: DataFrame, ledger: DataFrame | None = None, extra: Sequence[str] = ()
+) -> DataFrame:
+    """The changes to some tables among valid events, less those in ``ledger``, with any ``extra`` columns.
 
-    An id may have come first for another table, so all events are compared, but only this table's
+    An id may have come first for another table, so all events are compared, but only those of ``specs``
     carry their values through the shuffle.
     """
+    wanted = F.col("table_name").isin([spec.name for spec in specs])
     values = [name for name in (*CHANGE_COLUMNS, *extra) if name not in (*POSITION, "event_id")]
-    slim = events.select(*POSITION, "event_id", F.when(concerns(spec), F.struct(*values)).alias("change"))
+    slim = events.select(*POSITION, "event_id", F.when(wanted, F.struct(*values)).alias("change"))
     firsts = first_deliveries(slim) if ledger is None else dedup_processed(slim, ledger)
     return firsts.where("change is not null").select(*POSITION, "event_id", "change.*")
 

@@ -67,7 +67,7 @@ def site_divergence(base: DataFrame, events: DataFrame, spec: TableSpec, site_a:
 
     The result has each site's row as the structs ``a`` and ``b``.
     """
-    changes = checkpoint(changes_to(spec, events))
+    changes = checkpoint(changes_to([spec], events))
     # A row that no event names is alike at both sites.
     touched = MixedRows.of({spec: base}).named_in(changes)
     at_a, at_b = (

@@ -17,6 +17,12 @@ def retention_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.clean_up(Export(spark, data_dir).new_store(OUTBOX, LEDGER), AS_OF)
 
 
+def purge_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of outbox and ledger tonight's cleanup would delete. Nothing is changed."""
+    report = maintenance.clean_up(Export(spark, data_dir).new_store(OUTBOX, LEDGER), AS_OF, dry_run=True)
+    return report.select("service_table", report["deleted_count"].alias("expired_count"))
+
+
 def purge_outbox_by_publish_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the outbox rows that were published over a week ago, and show those that remain."""
     store = Export(spark, data_dir).new_store(OUTBOX)

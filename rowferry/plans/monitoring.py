@@ -93,7 +93,7 @@ def latest_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_event_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last outbox row of every table."""
-    latest = inspection.latest_event_by_table(_outbox(spark, data_dir))
+    latest = inspection.latest_events_by_table(_outbox(spark, data_dir))
     return latest.select("table_name", "id", "operation", "record_data", "created_at")
 
 

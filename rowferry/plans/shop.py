@@ -139,7 +139,7 @@ class Export:
 
     def fresh_changes(self, spec: TableSpec, *extra: str) -> DataFrame:
         """Those of the ``fresh_events`` that concern one table, with any ``extra`` columns."""
-        return changes_to(spec, skip_own_events(self.valid_events(), SITE), self.read(LEDGER), *extra)
+        return changes_to([spec], skip_own_events(self.valid_events(), SITE), self.read(LEDGER), extra)
 
     def new_store(self, *tables: Table) -> Store:
         """A new store in the shared folder, in which ``tables`` start out as they are in the export."""

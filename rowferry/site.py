@@ -1,0 +1,129 @@
+"""A site as its configuration file describes it: its tables, its settings, and where its data lives."""
+
+from __future__ import annotations
+
+import os
+import tomllib
+from collections.abc import Mapping
+from dataclasses import dataclass
+from pathlib import Path
+from string import Template
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rowferry.jobs.consumer import Consumer
+from rowferry.jobs.publisher import Publisher
+from rowferry.operators.decode import checked_events
+from rowferry.operators.mixed import MixedRows
+from rowferry.settings import REPLICATION_WRITER, ConsumerSettings, PublisherSettings, RetryPolicy
+from rowferry.sources.jdbc import Database
+from rowferry.sources.kafka import KafkaTopics
+from rowferry.sources.store import Store
+from rowferry.sources.topics import FolderTopics, Topics
+from rowferry.tables import METADATA_COLUMNS, TableSpec
+
+_REQUIRED = {"contour", "database", "store", "topics", "tables"}
+_OPTIONAL = {"replication_writer", "publisher", "consumer", "retry", "jdbc"}
+
+
+@dataclass(frozen=True)
+class Site:
+    """All that the jobs of one site work with."""
+
+    store: Store
+    topics: Topics
+    specs: tuple[TableSpec, ...]
+    publisher: Publisher
+    consumer: Consumer
+    replication_writer: str = REPLICATION_WRITER
+    jdbc: Database | None = None
+
+    @property
+    def spark(self) -> SparkSession:
+        """The session that the site's jobs run in."""
+        return self.store.spark
+
+    @property
+    def contour(self) -> str:
+        """The name of the site."""
+        return self.consumer.settings.contour
+
+    def spec(self, name: str) -> TableSpec:
+        """The declaration of one of the site's tables."""
+        for spec in self.specs:
+            if spec.name == name:
+                return spec
+        raise ValueError(f"the table {name} is not declared")
+
+    def database(self) -> Database:
+        """The site's relational database."""
+        if self.jdbc is None:
+            raise ValueError("the configuration has no [jdbc] section")
+        return self.jdbc
+
+    def replicas(self) -> MixedRows:
+        """The rows of all replicated tables, as of one commit."""
+        snapshot = self.store.snapshot()
+        return MixedRows.of({spec: snapshot.read(spec) for spec in self.specs})
+
+    def messages(self) -> DataFrame:
+        """The retained messages of the topics that the site consumes."""
+        return self.topics.read(self.consumer.settings.topics)
+
+    def events(self) -> DataFrame:
+        """The same, decoded and validated."""
+        return checked_events(self.messages(), self.specs)
+
+
+def load_site(spark: SparkSession, path: str) -> Site:
+    """Read a TOML file like ``examples/site.toml``. Raises ``ValueError`` for any missing, unknown or bad setting."""
+    config = _resolved(tomllib.loads(Path(path).read_text()))
+    if missing := _REQUIRED - set(config):
+        raise ValueError(f"{path} lacks {sorted(missing)}")
+    if unknown := set(config) - _REQUIRED - _OPTIONAL:
+        raise ValueError(f"{path} has the unknown settings {sorted(unknown)}")
+    try:
+        return _site(spark, config)
+    except TypeError as error:
+        raise ValueError(f"{path}: {error}") from error
+
+
+def _resolved(value: Any) -> Any:
+    """A setting with ``${NAME}`` replaced from the environment, which keeps passwords out of the file."""
+    if isinstance(value, dict):
+        return {name: _resolved(member) for name, member in value.items()}
+    if isinstance(value, list):
+        return tuple(map(_resolved, value))
+    try:
+        return Template(value).substitute(os.environ) if isinstance(value, str) else value
+    except KeyError as error:
+        raise ValueError(f"the environment variable {error} is not set") from error
+
+
+def _site(spark: SparkSession, config: Mapping[str, Any]) -> Site:
+    specs = tuple(_table(name, **settings) for name, settings in config["tables"].items())
+    if not specs:
+        raise ValueError("at least one table must be declared")
+    contour, store, topics = config["contour"], Store(spark, config["store"]), _topics(spark, **config["topics"])
+    sending = PublisherSettings(contour, config["database"], **config.get("publisher", {}))
+    usual = {"group": contour, "topics": tuple(dict.fromkeys(spec.topic_name for spec in specs))}
+    retry = RetryPolicy(**config.get("retry", {}))
+    receiving = ConsumerSettings(contour, **{**usual, **config.get("consumer", {})}, retry=retry)
+    return Site(
+        store,
+        topics,
+        specs,
+        Publisher(store, topics, specs, sending),
+        Consumer(store, specs, receiving, announce_to=topics),
+        config.get("replication_writer", REPLICATION_WRITER),
+        Database(spark, **config["jdbc"]) if "jdbc" in config else None,
+    )
+
+
+def _table(name: str, columns: Mapping[str, str], **settings: Any) -> TableSpec:
+    return TableSpec(name, {**columns, **METADATA_COLUMNS}, **settings)
+
+
+def _topics(spark: SparkSession, folder: str | None = None, **settings: Any) -> Topics:
+    return KafkaTopics(spark, **settings) if folder is None else FolderTopics(Store(spark, folder), **settings)

@@ -11,10 +11,10 @@ from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowferry.commands import COMMANDS
-from rowferry.plans.catalog import all_queries
+from rowferry import commands
+from rowferry.plans.catalog import all_queries, public_functions
 from rowferry.session import session_builder
-from rowferry.site import load_site
+from rowferry.sites import load_site
 
 _OPTION_HELP = {"every": "keep running and look for new data at this interval in seconds; else stop once caught up"}
 
@@ -64,10 +64,10 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--config", help="the site's TOML file")
     parser.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     parser.add_argument("--rows", type=int, default=40, help="how many rows of the result to show")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in (*COMMANDS, query, queries):
+    choices = parser.add_subparsers(required=True, metavar="COMMAND")
+    for command in (*public_functions(commands).values(), query, queries):
         name = command.__name__.replace("_", "-")
-        _add_arguments(commands.add_parser(name, help=_summary(command), description=command.__doc__), command)
+        _add_arguments(choices.add_parser(name, help=_summary(command), description=command.__doc__), command)
     return parser
 
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from rowferry.jobs import maintenance, recovery
 from rowferry.jobs.capture import capture_snapshots
@@ -14,7 +16,7 @@ from rowferry.jobs.enrolment import enrol_tables
 from rowferry.operators.retention import LEDGER_DAYS, OUTBOX_DAYS, TOPIC_DAYS
 from rowferry.reports import REPORTS
 from rowferry.settings import utc_now
-from rowferry.site import Site
+from rowferry.sites import Site
 from rowferry.sources.store import Store, replace
 from rowferry.sources.topics import FolderTopics
 from rowferry.streaming.dedup import start_dedup
@@ -39,10 +41,20 @@ def enrol(site: Site, source: str) -> None:
     enrol_tables(site.store, keys, load, utc_now())
 
 
+def serve(site: Site, writes: str) -> None:
+    """Run capture of the folder WRITES, the publisher and the consumer in one application, until one stops."""
+    every = site.publisher.settings.poll_interval_seconds
+    with ExitStack() as running:
+        site.spark.streams.resetTerminated()
+        running.callback(start_consumer(site.consumer, site.topics, every).stop)
+        running.callback(start_publisher(site.publisher, follow=True).stop)
+        running.callback(_start_capture(site, writes, every).stop)
+        site.spark.streams.awaitAnyTermination()
+
+
 def capture(site: Site, writes: str, every: float | None = None) -> None:
     """Apply the writes that arrive as Parquet files in the folder WRITES, and record them in the outbox."""
-    stream = site.spark.readStream.schema(WRITES.schema).parquet(writes)
-    start_capture(stream, site.store, site.specs, site.replication_writer, every).awaitTermination()
+    _start_capture(site, writes, every).awaitTermination()
 
 
 def capture_diff(site: Site, table: str, old: str, new: str) -> None:
@@ -82,8 +94,8 @@ def database_publish(site: Site, ranges: int = 8) -> None:
 
 def database_consume(site: Site) -> DataFrame:
     """Apply the other sites' events to the tables in the site's relational database. Shows the outcomes."""
-    settings = site.consumer.settings
-    decided = apply_to_database(site.database(), site.events(), site.specs, site.contour, utc_now(), settings.policy)
+    policy = site.consumer.settings.policy
+    decided = apply_to_database(site.database(), site.received_events(), site.specs, utc_now(), policy)
     return decided.groupBy("table_name", "outcome").count()
 
 
@@ -183,13 +195,10 @@ def show(site: Site, table: str) -> DataFrame:
     return site.store.read(SERVICE_TABLES.get(table) or site.spec(table))
 
 
-def _arrivals(site: Site) -> DataFrame:
-    return site.topics.stream(site.consumer.settings.topics)
+def _start_capture(site: Site, folder: str, every: float | None) -> StreamingQuery:
+    writes = site.spark.readStream.schema(WRITES.schema).parquet(folder)
+    return start_capture(writes, site.store, site.specs, site.replication_writer, every)
 
 
-COMMANDS = (
-    *(enrol, capture, capture_diff, publish, poll, consume, initial_sync, database_publish, database_consume),
-    *(redrive, requeue, back_up_outbox, restore_outbox, recover),
-    *(clean_up, purge_published, expire_messages, compact, quarantine),
-    *(watch_health, watch_conflicts, feed_events, feed_rows, report, show),
-)
+def _arrivals(site: Site) -> DataFrame:
+    return site.topics.stream(site.consumer.settings.topics)

@@ -1,11 +1,12 @@
-"""Patterns for JSON text that is plainly of a given type.
+"""Patterns for JSON text that plainly has a given form.
 
-They serve as a shortcut for text that is already known to be valid JSON: one match costs a fifth of going
-through an image's members. A match proves the type; a miss proves nothing, so rare spellings need no pattern.
+They serve as shortcuts, as one match costs a fraction of parsing a text or going through its members. In valid
+JSON a match proves the form. A miss proves nothing, so rare spellings need no pattern.
 """
 
 from __future__ import annotations
 
+import json
 import re
 
 from pyspark.sql import types as T
@@ -53,3 +54,9 @@ def whole_text(image: str) -> str:
 def after_member(image: str) -> str:
     """A pattern for an object that ends with such an ``image`` as ``after`` and perhaps another as ``before``."""
     return rf'"after":(?<=[\s,{{]"after":)\s*+{image}(?:,\s*+"before":\s*+{image})?\}}\z'
+
+
+def sent_by(contour: str) -> str:
+    """A pattern for an event whose ``source``, preceded only by plain texts, begins with this contour."""
+    name = re.escape(json.dumps(contour, ensure_ascii=False))
+    return rf'\A\{{(?:"\w++":"[^"\\]*+",)*+"source":\{{"contour":{name}'

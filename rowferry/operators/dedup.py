@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowferry.functions.json_patterns import sent_by
 from rowferry.functions.reuse import built_once
 from rowferry.operators import outcomes
-from rowferry.operators.decode import is_valid
+from rowferry.operators.decode import checked_events, is_valid
 from rowferry.operators.frames import first_per_key
 from rowferry.operators.scans import Fold, scan
 from rowferry.operators.skew import matching
-from rowferry.tables import DELIVERY_ORDER
+from rowferry.tables import DELIVERY_ORDER, TableSpec
 
 
 @built_once
@@ -33,6 +35,12 @@ def skip_own_events(events: DataFrame, contour: str) -> DataFrame:
     return events.where(~is_from(contour))
 
 
+def received_events(messages: DataFrame, specs: Sequence[TableSpec], contour: str) -> DataFrame:
+    """Every delivery of a valid event from another site. Most of this site's own are dropped unparsed."""
+    others = messages.where(~F.col("msg_value").rlike(sent_by(contour)))
+    return skip_own_events(checked_events(others, specs), contour).where(is_valid())
+
+
 def first_deliveries(events: DataFrame) -> DataFrame:
     """The first delivery of each event id, with the number of its ``deliveries``."""
     return first_per_key(events, ["event_id"], delivery(), F.count("*").alias("deliveries"))

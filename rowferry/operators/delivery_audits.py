@@ -1,6 +1,6 @@
 """Cross-checks between the outbox, the topics and the ledger: did every change get where it should?
 
-*Events* here are valid events, with all their deliveries.
+*Events* here are valid events, with all their deliveries; *received* ones are those of the other sites.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.operators.capture import snapshot_diff
-from rowferry.operators.dedup import dedup_processed, delivery, is_from, skip_own_events
+from rowferry.operators.dedup import dedup_processed, delivery, is_from
 from rowferry.operators.frames import first_per_key, union_all
 from rowferry.operators.mixed import BY_ROW, ROW
 from rowferry.operators.offsets import with_unread
@@ -52,11 +52,8 @@ def publish_deliveries(
     )
 
 
-def lost_events(
-    events: DataFrame, offsets: DataFrame, ledger: DataFrame, letters: DataFrame, contour: str, group: str
-) -> DataFrame:
-    """Other sites' events that the group has committed past, yet are in neither ledger nor dead letters."""
-    passed = with_unread(skip_own_events(events, contour), offsets, group).where(~F.col("unread"))
+def lost_events(passed: DataFrame, ledger: DataFrame, letters: DataFrame) -> DataFrame:
+    """Of the received events that a consumer has committed past, those in neither ledger nor dead letters."""
     accounted = union_all([ledger.select("event_id"), letters.select("event_id").distinct()])
     columns = ["event_id", *POSITION, *_CHANGE, "msg_time"]
     return dedup_processed(passed.select(*columns), accounted).select(*columns)
@@ -92,13 +89,12 @@ def failover_exposure(
 
 
 def recorded_keys(
-    spec: TableSpec, outbox: DataFrame, events: DataFrame, ledger: DataFrame, contour: str, since: datetime
+    spec: TableSpec, outbox: DataFrame, received: DataFrame, ledger: DataFrame, since: datetime
 ) -> DataFrame:
     """The keys of a table that were captured since ``since``, or that a handled event of another site names."""
     in_table = F.col("table_name") == spec.name
     captured = outbox.where(in_table & (F.isnull("created_at") | (F.col("created_at") >= since)))
-    received = skip_own_events(events, contour).where(in_table).select("event_id", "row_key").distinct()
-    handled = received.join(ledger, "event_id", "left_semi")
+    handled = received.where(in_table).select("event_id", "row_key").distinct().join(ledger, "event_id", "left_semi")
     return union_all([with_images(captured, [spec]).select("row_key"), handled.select("row_key")]).distinct()
 
 

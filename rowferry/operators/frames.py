@@ -50,16 +50,16 @@ def with_json(rows: DataFrame, name: str, text: str, members: Mapping[str, str]
     first value and would accept trailing text. So the text is parsed as the first element of a list, and
     counts only if its own hash turns up in the second.
     """
-    parsed, value = _sealed_json(name, text, struct_type({**members, "_seal": "bigint"}) if members else "variant")
+    parsed, value = _sealed_json(name, text, struct_type({**members, "_seal": "string"}) if members else "variant")
     return pinned(rows, name, parsed).withColumn(name, value)
 
 
 @built_once
 def _sealed_json(name: str, text: str, element_type: str) -> tuple[Column, Column]:
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit('{"list":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}"))
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit('{"list":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
     value, follower = (F.get(f"{name}.list", place) for place in range(2))
-    found = F.try_variant_get(follower, "$._seal", "bigint") if element_type == "variant" else follower["_seal"]
+    found = F.try_variant_get(follower, "$._seal", "string") if element_type == "variant" else follower["_seal"]
     return (
         F.from_json(sealed, f"list array<{element_type}>, corrupt string", _STRICT_JSON),
         F.when(F.isnull(f"{name}.corrupt") & (found == seal), value),

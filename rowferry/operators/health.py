@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rowferry.functions.times import HOUR, floor_time, seconds_between
 from rowferry.operators import outcomes
 from rowferry.operators.decode import is_valid
-from rowferry.operators.dedup import first_deliveries, is_from, skip_own_events
+from rowferry.operators.dedup import first_deliveries, is_from
 from rowferry.operators.frames import union_all
 from rowferry.operators.offsets import PARTITION, with_unread
 from rowferry.operators.outbox_reports import backlog_count
@@ -111,12 +111,11 @@ def hourly_health(events: DataFrame, contour: str, limits: Thresholds = Threshol
     return hours.select("*", _severity(warning, delay > limits.lag_critical_seconds))
 
 
-def latency_percentiles(outbox: DataFrame, events: DataFrame, ledger: DataFrame, contour: str) -> DataFrame:
+def latency_percentiles(outbox: DataFrame, received: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per table, the seconds from capture to ``publish`` and from another site's sending to ``apply``."""
     published = outbox.where("published").select(
         F.lit("publish").alias("stage"), "table_name", seconds_between("created_at", "published_at").alias("seconds")
     )
-    received = skip_own_events(events, contour).where(is_valid())
     firsts = first_deliveries(received.select(*POSITION, "event_id", "table_name", "event_time"))
     applied = firsts.join(ledger.select("event_id", "processed_at"), "event_id").select(
         F.lit("apply").alias("stage"), "table_name", seconds_between("event_time", "processed_at").alias("seconds")

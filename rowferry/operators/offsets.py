@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.operators.frames import first_per_key
-from rowferry.tables import OFFSETS
+from rowferry.operators.skew import annotated
+from rowferry.tables import OFFSETS, POSITION
 
 PARTITION = ["topic", "partition_no"]
 
@@ -23,7 +24,7 @@ def with_unread(messages: DataFrame, offsets: DataFrame, group: str, name: str =
     """Add a flag for the messages at or above the group's committed offset, or in a partition without one."""
     committed = offsets.where(F.col("consumer_group") == group).select(*PARTITION, "next_offset")
     is_unread = F.coalesce(F.col("msg_offset") >= F.col("next_offset"), F.lit(True))
-    return messages.join(committed, PARTITION, "left").withColumn(name, is_unread).drop("next_offset")
+    return annotated(messages, committed, PARTITION, POSITION).withColumn(name, is_unread).drop("next_offset")
 
 
 def unread(messages: DataFrame, offsets: DataFrame, group: str) -> DataFrame:
@@ -31,6 +32,11 @@ def unread(messages: DataFrame, offsets: DataFrame, group: str) -> DataFrame:
     return with_unread(messages, offsets, group).where("unread").drop("unread")
 
 
+def committed_past(messages: DataFrame, offsets: DataFrame, group: str) -> DataFrame:
+    """The messages that a group will not read again."""
+    return with_unread(messages, offsets, group).where("not unread").drop("unread")
+
+
 def from_committed(messages: DataFrame, offsets: DataFrame, group: str) -> DataFrame:
     """Spare a scan the bulk of what a group has read: all below its lowest committed offset in each topic.
 
@@ -62,18 +68,23 @@ def advance_offsets(offsets: DataFrame, committed: DataFrame) -> DataFrame:
 def consumer_lag(messages: DataFrame, offsets: DataFrame) -> DataFrame:
     """Unread messages per consumer group and partition. They are counted, because offsets have gaps."""
     groups = offsets.agg(F.collect_set("consumer_group")).scalar()
-    by_group = F.map_from_entries(F.collect_list(F.struct("consumer_group", "next_offset")))
-    committed = offsets.groupBy(*PARTITION).agg(by_group.alias("committed"))
-    waiting = F.when(F.isnull("next_offset") | (F.col("msg_offset") >= F.col("next_offset")), F.col("msg_time"))
+    partitions = messages.groupBy(*PARTITION).agg(
+        (F.max("msg_offset") + 1).alias("end_offset"), _waiting(F.lit(True)).alias("retained")
+    )
+    committed = (
+        annotated(messages, offsets.select(*OFFSETS.keys, "next_offset"), PARTITION, POSITION)
+        .groupBy(*OFFSETS.keys, "next_offset")
+        .agg(_waiting(F.col("msg_offset") >= F.col("next_offset")).alias("unread"))
+    )
     return (
-        messages.join(committed, PARTITION, "left")
-        .withColumn("groups", groups)
+        partitions.withColumn("groups", groups)
         .withColumn("consumer_group", F.explode("groups"))
-        .withColumn("next_offset", F.try_element_at("committed", "consumer_group"))
-        .groupBy("consumer_group", *PARTITION, "next_offset")
-        .agg(
-            (F.max("msg_offset") + 1).alias("end_offset"),
-            F.count(waiting).alias("lag_messages"),
-            F.min(waiting).alias("oldest_unread"),
-        )
+        .join(committed, list(OFFSETS.keys), "left")
+        .withColumn("lag", F.coalesce("unread", "retained"))
+        .select(*OFFSETS.keys, "next_offset", "end_offset", "lag.*")
     )
+
+
+def _waiting(is_unread: Column) -> Column:
+    oldest = F.min(F.when(is_unread, F.col("msg_time")))
+    return F.struct(F.count_if(is_unread).alias("lag_messages"), oldest.alias("oldest_unread"))

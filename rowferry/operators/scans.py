@@ -31,9 +31,10 @@ class Fold:
     """How consecutive steps collapse into one. The operation must be associative.
 
     Attributes:
-        aggregates: named aggregates over the run. They may read ``step``, ``place`` (the step's number
-            in the run) and ``so_far`` (the sums of the ``counters`` up to and including the step).
-        counters: the numeric fields of ``step`` whose running sums the aggregates need.
+        aggregates: named aggregates over the run. They may read ``step``, ``place`` (which orders the
+            steps) and ``so_far`` (the sums of the ``counters`` up to and including the step).
+        counters: the numeric fields of ``step`` whose running sums the aggregates need. If there are
+            any, ``place`` is a number.
         finish: turns the struct of aggregates into a step, if it is not one already.
     """
 
@@ -42,8 +43,8 @@ class Fold:
     finish: Callable[[Column], Column] | None = None
 
     def collapse(self, steps: DataFrame, groups: tuple[str, ...]) -> DataFrame:
-        """One ``step`` per group."""
-        counts, _ = self._windowed(groups, "_order")
+        """One ``step`` per group. Without counters, each task collapses its own rows before the shuffle."""
+        counts = self._windowed(groups, "_order")[0] if self.counters else {"place": F.col("_order")}
         parts = F.struct(*(value.alias(name) for name, value in self.aggregates.items()))
         return self._finished(steps.withColumns(counts).groupBy(*groups).agg(parts.alias("step")), "step")
 

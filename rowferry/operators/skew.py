@@ -29,22 +29,36 @@ _DEFAULT_BROADCAST_KEY_BYTES = 64 * 2**20
 _ENTRY_BYTES = 64
 
 
+def _fits_in_memory(rows: DataFrame) -> bool:
+    """Measure whether rows of a few texts and numbers are small enough to broadcast."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_KEY_BYTES, str(_DEFAULT_BROADCAST_KEY_BYTES)))
+    text = f"concat_ws('', {', '.join(rows.columns)})"
+    return (rows.selectExpr(f"sum(2L * octet_length({text}) + {_ENTRY_BYTES})").first()[0] or 0) <= limit
+
+
 def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], salt_by: Sequence[str] = ()) -> DataFrame:
-    """The ``rows`` whose ``keys`` are among those of ``wanted``, which is read twice.
+    """The ``rows`` whose ``keys``, none of them null, are among those of ``wanted``, which is read twice.
 
     The wanted keys are measured first. If they fit in memory they are broadcast, so that ``rows`` is scanned
     but not shuffled. If many of ``rows`` may share a key, name the columns that tell them apart in ``salt_by``.
     """
     wanted = wanted.select(*keys)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_KEY_BYTES, str(_DEFAULT_BROADCAST_KEY_BYTES)))
-    size = wanted.selectExpr(f"sum(2L * octet_length(concat_ws('', {', '.join(keys)})) + {_ENTRY_BYTES})").first()[0]
-    if (size or 0) <= limit:
-        return rows.join(F.broadcast(wanted), list(keys), "left_semi")
+    if _fits_in_memory(wanted):
+        # Compared as one value, the keys are broadcast once for a union of tables and not once per table.
+        whole = F.struct(*keys)
+        return rows.join(F.broadcast(wanted.select(whole.alias("_wanted"))), whole == F.col("_wanted"), "left_semi")
     if salt_by:
         return lookup(rows, wanted.distinct(), keys, "left_semi", salt_by)
     return rows.join(wanted.distinct(), list(keys), "left_semi")
 
 
+def annotated(rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: Sequence[str]) -> DataFrame:
+    """A left join to a ``table`` that is usually tiny: broadcast if it measures so, else a salted ``lookup``."""
+    if _fits_in_memory(table):
+        return rows.join(F.broadcast(table), list(keys), "left")
+    return lookup(rows, table, keys, "left", salt_by)
+
+
 def slot(keys: Sequence[str]) -> Column:
     """The slot that a row's key falls into."""
     return F.expr(f"int(pmod(xxhash64({', '.join(keys)}), {SLOTS}))")

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from rowferry.operators import delivery_audits, inspection, log_audits
 from rowferry.operators.decode import decode_events
+from rowferry.operators.dedup import received_events
 from rowferry.operators.mixed import ROW
+from rowferry.operators.offsets import committed_past
 from rowferry.plans.shop import (
     BACKED_UP_AT,
     CONSUMER,
@@ -52,8 +54,9 @@ def publish_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def lost_events_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that the consumer committed past without applying or dead-lettering them."""
     export = Export(spark, data_dir)
-    offsets, ledger, letters = map(export.read, (OFFSETS, LEDGER, DEAD_LETTERS))
-    return delivery_audits.lost_events(export.valid_events(), offsets, ledger, letters, SITE, CONSUMER.group)
+    passed = committed_past(export.read_to_parse(MESSAGES), export.read(OFFSETS), CONSUMER.group)
+    ledger, letters = export.read(LEDGER), export.read(DEAD_LETTERS)
+    return delivery_audits.lost_events(received_events(passed, SPECS, SITE), ledger, letters)
 
 
 def failover_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +69,8 @@ def failover_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def uncaptured_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users that changed since their backup although neither capture nor replication recorded it."""
     export = Export(spark, data_dir)
-    outbox, events = export.read_to_parse(OUTBOX), export.valid_events()
-    recorded = delivery_audits.recorded_keys(USERS, outbox, events, export.read(LEDGER), SITE, BACKED_UP_AT)
+    outbox, received = export.read_to_parse(OUTBOX), export.received_events()
+    recorded = delivery_audits.recorded_keys(USERS, outbox, received, export.read(LEDGER), BACKED_UP_AT)
     return delivery_audits.uncaptured_changes(export.read(USERS_BACKUP), export.read(USERS), USERS, recorded)
 
 

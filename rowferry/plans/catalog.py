@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,16 +26,20 @@ Query = Callable[[SparkSession, str], DataFrame]
 _MODULES = (capturing, publishing, consuming, applying, integrity, streams, housekeeping, monitoring, auditing)
 
 
-def all_queries() -> dict[str, Query]:
-    """Every public function of the query modules."""
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The public functions that a module defines itself, in their order there."""
     return {
         name: member
-        for module in _MODULES
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
+def all_queries() -> dict[str, Query]:
+    """Every public function of the query modules."""
+    return {name: query for module in _MODULES for name, query in public_functions(module).items()}
+
+
 def equivalent_sql() -> dict[str, str]:
     """For the queries that have it, DuckDB SQL with the same result, over views named like the export's tables."""
     files = resources.files(__package__).joinpath("sql").iterdir()

@@ -138,7 +138,7 @@ def health_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and tail latency of publishing and of applying, per table."""
     export = Export(spark, data_dir)
-    return health.latency_percentiles(export.read(OUTBOX), export.events(), export.read(LEDGER), SITE)
+    return health.latency_percentiles(export.read(OUTBOX), export.received_events(), export.read(LEDGER))
 
 
 def publisher_sizing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rowferry.functions.images import row_name
 from rowferry.operators.apply import CHANGE_COLUMNS, changes_to
 from rowferry.operators.decode import checked_events, is_valid
-from rowferry.operators.dedup import dedup_processed, skip_own_events
+from rowferry.operators.dedup import dedup_processed, received_events
 from rowferry.operators.frames import spread, union_all
 from rowferry.operators.mixed import MixedRows
 from rowferry.session import scratch_path
@@ -132,14 +132,18 @@ class Export:
         """Every delivery of a valid event, from any site."""
         return self.events().where(is_valid())
 
+    def received_events(self) -> DataFrame:
+        """Every delivery of a valid event from another site."""
+        return received_events(self.read_to_parse(MESSAGES), SPECS, SITE)
+
     def fresh_events(self, *columns: str) -> DataFrame:
         """The events that this site has yet to apply: ``columns`` of them, or what applying them needs."""
         wanted = dict.fromkeys((*POSITION, "event_id", *(columns or CHANGE_COLUMNS)))
-        return dedup_processed(skip_own_events(self.valid_events(), SITE).select(*wanted), self.read(LEDGER))
+        return dedup_processed(self.received_events().select(*wanted), self.read(LEDGER))
 
     def fresh_changes(self, spec: TableSpec, *extra: str) -> DataFrame:
         """Those of the ``fresh_events`` that concern one table, with any ``extra`` columns."""
-        return changes_to([spec], skip_own_events(self.valid_events(), SITE), self.read(LEDGER), extra)
+        return changes_to([spec], self.received_events(), self.read(LEDGER), extra)
 
     def new_store(self, *tables: Table) -> Store:
         """A new store in the shared folder, in which ``tables`` start out as they are in the export."""

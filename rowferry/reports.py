@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from rowferry.operators import capacity, delivery_audits, health, inspection, log_audits, outbox_reports
 from rowferry.operators.dead_letters import retry_schedule
 from rowferry.operators.decode import is_valid
+from rowferry.operators.dedup import received_events
 from rowferry.operators.foreign_keys import load_waves, orphans
-from rowferry.operators.offsets import consumer_lag
-from rowferry.site import Site
+from rowferry.operators.offsets import committed_past, consumer_lag
+from rowferry.sites import Site
 from rowferry.tables import CONSUMER_METRICS, DEAD_LETTERS, LEDGER, OFFSETS, OUTBOX
 
 Report = Callable[[Site, datetime], DataFrame]
@@ -30,13 +31,13 @@ def _retries(site: Site, now: datetime) -> DataFrame:
 
 def _latency(site: Site, _now: datetime) -> DataFrame:
     outbox, ledger = map(site.store.snapshot().read, (OUTBOX, LEDGER))
-    return health.latency_percentiles(outbox, site.events(), ledger, site.contour)
+    return health.latency_percentiles(outbox, site.received_events(), ledger)
 
 
 def _lost_events(site: Site, _now: datetime) -> DataFrame:
     offsets, ledger, letters = map(site.store.snapshot().read, (OFFSETS, LEDGER, DEAD_LETTERS))
-    events, group = site.events().where(is_valid()), site.consumer.settings.group
-    return delivery_audits.lost_events(events, offsets, ledger, letters, site.contour, group)
+    passed = committed_past(site.messages(), offsets, site.consumer.settings.group)
+    return delivery_audits.lost_events(received_events(passed, site.specs, site.contour), ledger, letters)
 
 
 REPORTS: dict[str, Report] = {

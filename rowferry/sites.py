@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rowferry.jobs.consumer import Consumer
 from rowferry.jobs.publisher import Publisher
 from rowferry.operators.decode import checked_events
+from rowferry.operators.dedup import received_events
 from rowferry.operators.mixed import MixedRows
 from rowferry.settings import REPLICATION_WRITER, ConsumerSettings, PublisherSettings, RetryPolicy
 from rowferry.sources.jdbc import Database
@@ -75,6 +76,10 @@ class Site:
         """The same, decoded and validated."""
         return checked_events(self.messages(), self.specs)
 
+    def received_events(self) -> DataFrame:
+        """The valid events of the other sites among them."""
+        return received_events(self.messages(), self.specs, self.contour)
+
 
 def load_site(spark: SparkSession, path: str) -> Site:
     """Read a TOML file like ``examples/site.toml``. Raises ``ValueError`` for any missing, unknown or bad setting."""

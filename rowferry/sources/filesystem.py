@@ -21,7 +21,13 @@ class FileSystem:
         """The names in a folder; none if it does not exist."""
         if not self.exists(folder):
             return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path(folder))]
+        # Joined inside the JVM, as a call per entry would be slow for a store with many commits.
+        paths = self._api.FileUtil.stat2Paths(self._files.listStatus(self._path(folder)))
+        jvm = self._gateway.jvm
+        as_objects = self._gateway.new_array(jvm.java.lang.Object, len(paths))
+        jvm.java.lang.System.arraycopy(paths, 0, as_objects, 0, len(paths))
+        listing = jvm.org.apache.commons.lang3.StringUtils.joinWith("\n", as_objects)
+        return [path.rsplit("/", 1)[-1] for path in listing.splitlines()]
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""

@@ -14,6 +14,7 @@ is ever changed or removed. Like a streaming checkpoint, this needs a file syste
 from __future__ import annotations
 
 import json
+import threading
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -93,12 +94,18 @@ def adopt(table: Table, path: str) -> Write:
 
 
 class Store:
-    """The tables under one folder."""
+    """The tables under one folder.
+
+    Attributes:
+        turn: held by services that change the same tables, so that within one process they take turns
+            and a quick one cannot keep forcing a slow one to redo its batch.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.files = FileSystem(spark, self.root)
+        self.turn = threading.Lock()
 
     def snapshot(self) -> Snapshot:
         """All tables as of the latest commit. Later commits do not affect it."""

@@ -11,8 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rowferry.functions.images import key_columns
 from rowferry.operators.apply import CHANGE_COLUMNS, row_states
 from rowferry.operators.conflicts import decide
-from rowferry.operators.decode import checked_events, is_valid
-from rowferry.operators.dedup import delivery, first_deliveries, known_ids, ledger_entries, skip_own_events
+from rowferry.operators.dedup import delivery, first_deliveries, known_ids, ledger_entries, received_events
 from rowferry.operators.frames import spread
 from rowferry.operators.mixed import concerns
 from rowferry.session import checkpoint
@@ -45,7 +44,7 @@ def start_row_feed(
     feed = row_feed_table(spec)
 
     def writes_for(snapshot: Snapshot, batch: DataFrame) -> list[Write]:
-        events = skip_own_events(checked_events(spread(batch, "msg_offset"), specs), contour).where(is_valid())
+        events = received_events(spread(batch, "msg_offset"), specs, contour)
         slim = events.select(*CHANGE_COLUMNS).withColumn("after", F.when(concerns(spec), F.col("after")))
         firsts = checkpoint(first_deliveries(slim))
         fresh = checkpoint(firsts.join(known_ids(snapshot.read(LEDGER), firsts), "event_id", "left_anti"))

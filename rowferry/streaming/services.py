@@ -34,7 +34,8 @@ def start_capture(
     """Capture a stream of writes, which must come in ``seq`` order. The stored tables carry the state."""
 
     def capture(batch: DataFrame, _batch_id: int) -> None:
-        capture_writes(store, spread(batch, "seq"), specs, writer)
+        with store.turn:
+            capture_writes(store, spread(batch, "seq"), specs, writer)
 
     return start_service(writes, capture, store, "capture", interval_seconds)
 
@@ -63,7 +64,8 @@ def start_consumer(consumer: Consumer, topics: Topics, interval_seconds: float |
     """Keep the replicas current from the topics. Each batch's counts go to the table ``consumer_metrics``."""
 
     def consume(batch: DataFrame, _batch_id: int) -> None:
-        consumer.consume(spread(batch, "msg_offset"))
+        with consumer.store.turn:
+            consumer.consume(spread(batch, "msg_offset"))
 
     consumer.join(topics)
     if not topics.streams_all():

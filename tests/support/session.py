@@ -21,6 +21,7 @@ def local_session(folder: Path) -> SparkSession:
         session_builder("rowferry-tests")
         .master("local[*]")
         .config("spark.driver.memory", "8g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -Xmn2g -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -10,12 +11,12 @@ import pytest
 from rowferry.cli import main
 from rowferry.plans.catalog import all_queries
 from rowferry.reports import REPORTS
-from rowferry.site import load_site
-from rowferry.sources.store import Store
+from rowferry.sites import load_site
+from rowferry.sources.store import Store, append
 from rowferry.streaming.dedup import FIRST_DELIVERIES
 from rowferry.streaming.row_state import row_feed_table
-from rowferry.tables import OUTBOX
-from tests.support.builders import NOW, stored, writes
+from rowferry.tables import MESSAGES, OUTBOX
+from tests.support.builders import NOW, event, messages, stored, writes
 
 EXAMPLE = (Path(__file__).parents[1] / "examples" / "site.toml").read_text()
 
@@ -112,3 +113,23 @@ def test_the_commands_for_repair_and_upkeep(spark, config, tmp_path):
     run(path, "restore-outbox", tmp_path / "backup")
     run(path, "compact")
     assert stored(store, OUTBOX, "published") == [False]
+
+
+def test_one_application_captures_publishes_and_consumes_until_a_service_stops(spark, config, tmp_path):
+    path = config()
+    site = load_site(spark, path)
+    writes(spark, ("INSERT", {"id": 1}), table="users").write.parquet(str(tmp_path / "writes"))
+    arrived = messages(spark, [event("INSERT", 2, table="users")], topic="users_changes")
+    site.topics.store.commit(append(MESSAGES, arrived))
+
+    def caught_up():
+        return stored(site.store, site.spec("users"), "id") == [1, 2] and site.topics.read().count() == 2
+
+    with ThreadPoolExecutor(1) as pool:
+        serving, deadline = pool.submit(run, path, "serve", tmp_path / "writes"), time.monotonic() + 180
+        while not (serving.done() or caught_up() or time.monotonic() > deadline):
+            time.sleep(1)
+        for service in spark.streams.active[:1]:
+            service.stop()
+    serving.result()
+    assert caught_up() and not spark.streams.active

@@ -15,12 +15,11 @@ from rowferry.operators.conflicts import decide
 from rowferry.operators.dead_letters import dead_letter_messages, dead_letters, due_retries, remaining_attempts
 from rowferry.operators.decode import checked_events, is_valid
 from rowferry.operators.dedup import is_from, known_ids, ledger_entries, screen
-from rowferry.operators.foreign_keys import held_back
+from rowferry.operators.enforcement import enforce_foreign_keys
 from rowferry.operators.frames import spread, union_all
 from rowferry.operators.health import consumer_metrics
-from rowferry.operators.mixed import BY_ROW, MixedChanges, MixedRows
+from rowferry.operators.mixed import MixedRows
 from rowferry.operators.offsets import advance_offsets, as_committed, end_offsets, from_committed, subscribed, unread
-from rowferry.operators.skew import lookup
 from rowferry.session import checkpoint, in_parallel
 from rowferry.settings import ERROR, LATEST, Clock, ConsumerSettings, utc_now
 from rowferry.sources.store import Snapshot, Store, Write, append, merge, merge_changes, replace
@@ -94,7 +93,10 @@ class Consumer:
         return audit
 
     def give_up_held_changes(self) -> None:
-        """Use up the attempts of changes held for a foreign key, when no more messages are going to come."""
+        """Use up the attempts of changes held for a foreign key, when no more messages are going to come.
+
+        Only a new message can free a held change, so the attempts that are left would all fail the same way.
+        """
         snapshot = self.store.snapshot()
         failures = remaining_attempts(snapshot.read(DEAD_LETTERS), self.settings.retry)
         snapshot.commit(append(DEAD_LETTERS, failures.where(F.col("reason") == outcomes.FOREIGN_KEY)))
@@ -151,19 +153,9 @@ class Consumer:
             return screening().drop("after").selectExpr("*", "bigint(null) as stored_version"), []
         screened, stored = in_parallel(self.store.spark, [screening, stored_rows])
         decided = checkpoint(decide(screened.where("outcome is null"), stored, self.settings.policy))
-        changes = net_changes(stored, decided)
         if self.settings.enforce_foreign_keys:
             tables = MixedRows.of({spec: snapshot.read(spec) for spec in self.specs})
-            decided, changes = _enforcing_foreign_keys(decided, changes, tables)
+            decided = checkpoint(enforce_foreign_keys(decided, stored, tables))
+        changes = net_changes(stored, decided)
         audit = union_all([screened.where("outcome is not null"), decided]).drop("after", "turn")
         return audit, [merge_changes(spec, changes.table(spec)) for spec in touched]
-
-
-def _enforcing_foreign_keys(
-    decided: DataFrame, changes: MixedChanges, tables: MixedRows
-) -> tuple[DataFrame, MixedChanges]:
-    """Fail all events of the rows that would break a foreign key, so that they are retried in order."""
-    held = held_back(changes, tables)
-    flagged = lookup(decided, held.withColumn("held", F.lit(outcomes.FOREIGN_KEY)), BY_ROW, "left", POSITION)
-    revised = flagged.withColumn("outcome", F.coalesce("held", "outcome")).drop("held", "after")
-    return checkpoint(revised), MixedChanges(changes.specs, changes.frame.join(held, BY_ROW, "left_anti"))

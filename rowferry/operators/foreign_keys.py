@@ -1,4 +1,4 @@
-"""Foreign keys across replicas: orphans, load order, and the changes that a commit must hold back.
+"""Foreign keys across replicas: orphans, the rows that depend on them, and the order in which rows can be loaded.
 
 All tables are treated as one graph. A row is ``table_name`` and ``row_key``; a *link* leads from a row
 through its ``fk_column`` to ``parent_table`` and ``parent_key``.
@@ -22,7 +22,7 @@ from rowferry.operators.skew import lookup, matching
 from rowferry.session import checkpoint, staged
 from rowferry.tables import TableSpec
 
-_PARENT = ["parent_key", "parent_table"]
+PARENT = ["parent_key", "parent_table"]
 
 
 def all_rows(tables: MixedRows) -> DataFrame:
@@ -35,6 +35,12 @@ def all_links(tables: MixedRows) -> DataFrame:
     return _as_links(_with_targets(tables))
 
 
+def new_links(changes: MixedChanges) -> DataFrame:
+    """The links that changed rows have and did not have before."""
+    newly_set = F.array_except(_targets("new", changes.specs), _targets("old", changes.specs))
+    return _as_links(changes.frame.withColumn("targets", newly_set))
+
+
 def _with_targets(tables: MixedRows) -> DataFrame:
     return tables.frame.select(*ROW, _targets("row", tables.specs).alias("targets"))
 
@@ -58,18 +64,20 @@ def _as_links(rows: DataFrame) -> DataFrame:
     return found.where("parent_key is not null and (parent_table <> table_name or parent_key <> row_key)")
 
 
-def _as_parents(rows: DataFrame) -> DataFrame:
-    return rows.withColumnsRenamed(dict(zip(BY_ROW, _PARENT)))
+def as_parents(rows: DataFrame) -> DataFrame:
+    """Rows under the names that links know their parents by."""
+    return rows.withColumnsRenamed(dict(zip(BY_ROW, PARENT)))
 
 
-def _to_parents(links: DataFrame, parents: DataFrame, how: str) -> DataFrame:
-    return lookup(links, _as_parents(parents), _PARENT, how, salt_by=ROW)
+def to_parents(links: DataFrame, parents: DataFrame, how: str) -> DataFrame:
+    """Join links to the rows that they name. A parent may have any number of children."""
+    return lookup(links, as_parents(parents), PARENT, how, salt_by=ROW)
 
 
 def orphans(tables: MixedRows) -> DataFrame:
     """The links whose parent does not exist."""
     graph = checkpoint(_with_targets(tables))
-    return _to_parents(_as_links(graph), graph.select(*ROW), "left_anti")
+    return to_parents(_as_links(graph), graph.select(*ROW), "left_anti")
 
 
 @dataclass(frozen=True)
@@ -116,7 +124,7 @@ def _levels(tables: MixedRows, rule: _Rule) -> DataFrame:
         in_table, within = F.col("table_name") == spec.name, F.col("parent_table") == spec.name
         offers = [rows.where(in_table).select("row_key", F.lit(rule.start).alias("level"))]
         if others := sorted(parents - {spec.name}):
-            linked = _to_parents(links.where(in_table & ~within), union_all(map(settled.get, others)), "left")
+            linked = to_parents(links.where(in_table & ~within), union_all(map(settled.get, others)), "left")
             inherited = F.coalesce("level", F.lit(rule.missing_parent)) + 1
             offers.append(linked.select("row_key", inherited.alias("level")))
 
@@ -138,12 +146,15 @@ def _follow_chains(rows: DataFrame, rule: _Rule) -> DataFrame:
     """
     open_rows = F.isnotnull("up")
     state, reach = staged(rows.withColumn("moved", open_rows)), 1
-    while not state.where("moved").isEmpty():
+    while True:
+        moved, still_open = state.agg(F.count_if("moved"), F.count("up")).first()
+        if not (moved and still_open):
+            return state.withColumn("level", rule.pick("level", F.when(open_rows, math.inf)))
         ancestors = state.select(
             F.col("row_key").alias("up"), F.col("up").alias("next_up"), F.col("level").alias("up_level")
         )
         level = rule.pick("level", F.coalesce("up_level", F.lit(rule.missing_parent)) + reach)
-        advanced = lookup(state.where(open_rows), ancestors, ["up"], "left", salt_by=["row_key"]).select(
+        advanced = lookup(state.where(open_rows), ancestors, ["up"], "left", ["row_key"], at_most=still_open).select(
             "row_key",
             level.alias("level"),
             F.col("next_up").alias("up"),
@@ -151,65 +162,3 @@ def _follow_chains(rows: DataFrame, rule: _Rule) -> DataFrame:
         )
         state = staged(advanced.unionByName(state.where(~open_rows).withColumn("moved", F.lit(False))))
         reach *= 2
-    return state.withColumn("level", rule.pick("level", F.when(open_rows, math.inf)))
-
-
-def held_back(changes: MixedChanges, stored: MixedRows) -> DataFrame:
-    """The rows whose net change cannot be committed with the others without orphaning a row.
-
-    A write is held if it sets a foreign key to a row that is neither stored nor written by a change that
-    goes through. A delete is held while any remaining row refers to the deleted one. Orphans that are
-    already stored block nothing.
-    """
-    writes = _held_writes(changes, stored)
-    return writes.unionByName(_held_deletes(changes, stored, writes))
-
-
-def _held_writes(changes: MixedChanges, stored: MixedRows) -> DataFrame:
-    newly_set = F.array_except(_targets("new", changes.specs), _targets("old", changes.specs))
-    links = checkpoint(_as_links(changes.frame.withColumn("targets", newly_set)))
-    stored_parents = matching(all_rows(stored), links.select(*_PARENT).toDF(*BY_ROW), BY_ROW)
-    parents = (
-        union_all([stored_parents.withColumn("stored", F.lit(True)), all_rows(changes.new_rows())])
-        .groupBy(*BY_ROW)
-        .agg(F.expr("count(stored) > 0 as stored"))
-    )
-    unmet = _to_parents(links, parents, "left").where("stored is not true")
-    chains = _joined_up(unmet, _node(*BY_ROW), F.when(F.isnotnull("stored"), _node(*_PARENT)))
-    return _named(chains, "child")
-
-
-def _held_deletes(changes: MixedChanges, stored: MixedRows, held_writes: DataFrame) -> DataFrame:
-    fates = changes.frame.join(held_writes.withColumn("held", F.lit(True)), BY_ROW, "left").selectExpr(
-        *ROW, "new is null as deleted", "new is not null and held is null as rewritten"
-    )
-    links = union_all([all_links(stored), all_links(changes.new_rows()).withColumn("is_new", F.lit(True))])
-    to_deleted = matching(links, _as_parents(changes.frame.where("new is null")), _PARENT, salt_by=ROW)
-    remaining = to_deleted.join(fates, BY_ROW, "left").where("(is_new is true) = (rewritten is true)")
-    chains = _joined_up(remaining, F.when(F.col("deleted"), _node(*BY_ROW)), _node(*_PARENT))
-    return _named(chains, "parent")
-
-
-def _node(key: str, table: str) -> Column:
-    return F.concat(table, F.lit("/"), key)
-
-
-def _named(chains: DataFrame, node: str) -> DataFrame:
-    return chains.selectExpr(f"split({node}, '/', 2)[0] as table_name", f"split({node}, '/', 2)[1] as row_key")
-
-
-def _joined_up(links: DataFrame, child: Column, parent: Column) -> DataFrame:
-    """The first ``child`` and last ``parent`` of all chains of links that begin or end with a null.
-
-    Each join doubles the length of the chains. It is over when one brings no further node to a null.
-    """
-    is_loose = "child is null or parent is null"
-    chains, loose_before = links.select(child.alias("child"), parent.alias("parent")), 0
-    while True:
-        chains = staged(chains.distinct())
-        loose, total = chains.selectExpr(f"count_if({is_loose})", "count(*)").first()
-        if loose in (loose_before, total):
-            return chains.where(is_loose)
-        onward = chains.selectExpr("child as parent", "parent as next_parent")
-        doubled = lookup(chains.where("parent is not null"), onward, ["parent"], "inner", salt_by=["child"])
-        chains, loose_before = chains.where(is_loose).union(doubled.select("child", "next_parent")), loose

@@ -19,7 +19,7 @@ from rowferry.tables import POSITION
 
 _PERCENTILES = {"p50_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99}
 # A reported percentile is off by at most one part in this many of the ranks.
-_PERCENTILE_ACCURACY = 10_000
+_PERCENTILE_ACCURACY = 2_500
 
 
 @dataclass(frozen=True)

@@ -19,11 +19,10 @@ from pyspark.sql import functions as F
 
 from rowferry.functions.reuse import built_once
 from rowferry.operators.frames import union_all
-from rowferry.operators.skew import HotKeys, find_hot_keys
+from rowferry.operators.skew import MAX_PARTS, HotKeys, find_hot_keys
 
-# Chunks reach tasks by hash, so several per task even out. Their number bounds the window over them.
-_CHUNKS_PER_TASK = 8
-_MAX_CHUNKS = 8_192
+# How many rows per chunk are looked at to place the cuts.
+_PROBES_PER_CHUNK = 64
 
 
 @dataclass(frozen=True, eq=False)
@@ -106,10 +105,14 @@ def scan(
 
 
 def _in_chunks(steps: DataFrame, hot: HotKeys, along: str) -> DataFrame:
-    """Add ``_chunk`` to the rows of hot keys. Cuts lie at quantiles, so gaps and bursts do not matter."""
-    count = min(_MAX_CHUNKS, _CHUNKS_PER_TASK * sum(hot.shares.values()))
+    """Add ``_chunk`` to the rows of hot keys.
+
+    The cuts lie at estimated quantiles, so gaps and bursts do not matter. Any cuts give the same result.
+    """
+    count = min(MAX_PARTS, sum(hot.parts.values()))
+    probes = steps.where(hot.is_hot()).select(along).sample(min(1.0, _PROBES_PER_CHUNK * count / hot.rows), seed=0)
     quantiles = QuantileDiscretizer(numBuckets=count, relativeError=0.25 / count, inputCol=along, outputCol="_chunk")
-    cut = quantiles.fit(steps.where(hot.is_hot())).transform(steps)
+    cut = quantiles.fit(probes).transform(steps)
     return cut.withColumn("_chunk", F.when(hot.is_hot(), F.col("_chunk").cast("bigint")))
 
 

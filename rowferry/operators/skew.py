@@ -8,7 +8,7 @@ crowded decides only how work is divided, never a result.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +21,9 @@ HOT_KEY_ROWS = "spark.rowferry.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 10_000
 # Nor is a slot that holds less than this many times the average load.
 _CROWDING = 4
+# The parts of a key reach tasks by hash, so it takes several per task to even out.
+_PARTS_PER_TASK = 8
+MAX_PARTS = 8_192
 
 # Session setting: the most memory, in bytes, that a broadcast set of keys may take.
 BROADCAST_KEY_BYTES = "spark.rowferry.broadcastKeyBytes"
@@ -59,48 +62,65 @@ def annotated(rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: S
     return lookup(rows, table, keys, "left", salt_by)
 
 
+def _slot_sql(keys: Sequence[str]) -> str:
+    return f"int(pmod(xxhash64({', '.join(keys)}), {SLOTS}))"
+
+
 def slot(keys: Sequence[str]) -> Column:
     """The slot that a row's key falls into."""
-    return F.expr(f"int(pmod(xxhash64({', '.join(keys)}), {SLOTS}))")
+    return F.expr(_slot_sql(keys))
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The crowded slots of some rows, each with the number of tasks that should share it."""
+    """The crowded slots of some rows: how many rows they hold together, and into how many parts to split each."""
 
     keys: Sequence[str]
-    shares: dict[int, int]
+    rows: int
+    parts: dict[int, int]
 
     def __bool__(self) -> bool:
-        return bool(self.shares)
+        return bool(self.parts)
 
     def is_hot(self) -> Column:
         """Whether a row's key lies in a crowded slot."""
-        return slot(self.keys).isin(*self.shares)
+        return self._lies_in(self.parts)
 
-    def share_count(self) -> Column:
+    def part_count(self) -> Column:
         """Into how many parts the rows of a key should be split."""
-        shares = F.map_from_arrays(F.lit(list(self.shares)), F.lit(list(self.shares.values())))
-        return F.when(self.is_hot(), shares[slot(self.keys)]).otherwise(1)
+        choices = (
+            F.when(self._lies_in(place for place, own in self.parts.items() if own == count), count)
+            for count in set(self.parts.values())
+        )
+        return F.coalesce(*choices, F.lit(1))
+
+    def _lies_in(self, slots: Iterable[int]) -> Column:
+        return F.expr(f"{_slot_sql(self.keys)} in ({', '.join(map(str, slots))})")
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Count ``rows`` per slot and report the slots that are too heavy for one task."""
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], at_most: float = math.inf) -> HotKeys:
+    """The slots too heavy for one task. Rows known to be ``at_most`` a few are not even counted."""
     floor = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-    loads = dict(rows.groupBy(slot(keys)).count().where(f"count > {floor}").collect())
+    loads = dict(rows.groupBy(slot(keys)).count().where(f"count > {floor}").collect()) if at_most > floor else {}
     limit = max(floor, _CROWDING * sum(loads.values()) / SLOTS)
-    return HotKeys(keys, {place: math.ceil(load / limit) for place, load in loads.items() if load > limit})
+    crowded = {place: load for place, load in loads.items() if load > limit}
+    tasks = {place: 2 ** math.ceil(math.log2(load / limit)) for place, load in crowded.items()}
+    parts = {place: min(MAX_PARTS, _PARTS_PER_TASK * count) for place, count in tasks.items()}
+    return HotKeys(keys, sum(crowded.values()), parts)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, salt_by: Sequence[str]) -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, salt_by: Sequence[str], at_most: float = math.inf
+) -> DataFrame:
     """Join many ``rows`` to a ``table`` with one or a few rows per key, salting the hot keys.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. ``salt_by`` names columns that tell the
-    rows of one key apart. ``rows`` is read twice, so it should be a scan or a checkpoint.
+    rows of one key apart. ``rows`` is read twice, so it should be a scan or a checkpoint, unless it is
+    known to have ``at_most`` a few rows.
     """
-    hot = find_hot_keys(rows, keys)
+    hot = find_hot_keys(rows, keys, at_most)
     if not hot:
         return rows.join(table, list(keys), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*salt_by), hot.share_count()))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.share_count() - 1)))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*salt_by), hot.part_count()))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.part_count() - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -15,7 +15,9 @@ class FileSystem:
         self._path = self._api.Path
         configuration = spark._jsc.hadoopConfiguration()
         self._files = self._path(root).getFileSystem(configuration)
-        self._context = self._api.FileContext.getFileContext(self._files.getUri(), configuration)
+        uri = self._files.getUri()
+        has_context = configuration.get(f"fs.AbstractFileSystem.{uri.getScheme()}.impl")
+        self._context = self._api.FileContext.getFileContext(uri, configuration) if has_context else None
 
     def names(self, folder: str) -> list[str]:
         """The names in a folder; none if it does not exist."""
@@ -50,8 +52,16 @@ class FileSystem:
             stream.close()
 
     def rename_if_free(self, source: str, target: str) -> bool:
-        """Move a folder into place in one step. Returns false, moving nothing, if ``target`` is taken."""
+        """Move a folder into place in one step. Returns false, moving nothing, if ``target`` is taken.
+
+        A file system that lacks Hadoop's ``FileContext`` cannot test and move at once, so it bears one writer only.
+        """
         self._files.mkdirs(self._path(target).getParent())
+        if self._context is None:
+            taken = self.exists(target)
+            if not taken and not self._files.rename(self._path(source), self._path(target)):
+                raise OSError(f"could not move {source} to {target}")
+            return not taken
         no_options = self._gateway.new_array(self._api.Options.Rename, 0)
         try:
             self._context.rename(self._path(source), self._path(target), no_options)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from contextlib import ExitStack
 from datetime import datetime
 
@@ -11,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 from rowferry.jobs import maintenance, recovery
 from rowferry.jobs.capture import capture_snapshots
 from rowferry.jobs.database_outbox import publish_from_database
-from rowferry.jobs.database_replica import apply_to_database
 from rowferry.jobs.enrolment import enrol_tables
 from rowferry.operators.retention import LEDGER_DAYS, OUTBOX_DAYS, TOPIC_DAYS
 from rowferry.reports import REPORTS
@@ -22,8 +22,8 @@ from rowferry.sources.topics import FolderTopics
 from rowferry.streaming.dedup import start_dedup
 from rowferry.streaming.monitors import CONFLICT_ALERTS, HOURLY_HEALTH, start_conflict_watch, start_health_windows
 from rowferry.streaming.row_state import start_row_feed
-from rowferry.streaming.services import start_capture, start_consumer, start_publisher
-from rowferry.tables import LEDGER, OUTBOX, PERIODIC, SERVICE_TABLES, WRITES
+from rowferry.streaming.services import start_capture, start_consumer, start_database_consumer, start_publisher
+from rowferry.tables import LEDGER, OUTBOX, PERIODIC, SERVICE_TABLES, WRITES, TableSpec
 
 
 def enrol(site: Site, source: str) -> None:
@@ -71,9 +71,13 @@ def publish(site: Site, follow: bool = False) -> None:
         site.publisher.publish_by_mode()
 
 
-def poll(site: Site, page_size: int | None = None) -> None:
-    """Send the rows of the periodic tables that changed since their cursors."""
-    if polled := {spec: site.store.read(spec) for spec in site.specs if spec.enabled and spec.mode == PERIODIC}:
+def poll(site: Site, page_size: int | None = None, from_database: bool = False) -> None:
+    """Send the rows of the periodic tables, stored or in the relational database, that changed since their cursors."""
+
+    def read(spec: TableSpec) -> DataFrame:
+        return site.database().read(spec, "updated_at", 1) if from_database else site.store.read(spec)
+
+    if polled := {spec: read(spec) for spec in site.specs if spec.enabled and spec.mode == PERIODIC}:
         site.publisher.poll(polled, page_size)
 
 
@@ -87,16 +91,18 @@ def initial_sync(site: Site) -> None:
     recovery.initial_sync(site.consumer, site.topics)
 
 
-def database_publish(site: Site, ranges: int = 8) -> None:
+def database_publish(site: Site, ranges: int = 8, every: float | None = None) -> None:
     """Send the pending rows of the outbox in the site's relational database, and mark them there."""
-    publish_from_database(site.database(), site.topics, site.specs, site.publisher.settings, utc_now(), ranges)
+    while True:
+        publish_from_database(site.database(), site.topics, site.specs, site.publisher.settings, utc_now(), ranges)
+        if every is None:
+            return
+        time.sleep(every)
 
 
-def database_consume(site: Site) -> DataFrame:
-    """Apply the other sites' events to the tables in the site's relational database. Shows the outcomes."""
-    policy = site.consumer.settings.policy
-    decided = apply_to_database(site.database(), site.received_events(), site.specs, utc_now(), policy)
-    return decided.groupBy("table_name", "outcome").count()
+def database_consume(site: Site, every: float | None = None) -> None:
+    """Apply the other sites' events to the tables in the site's relational database."""
+    start_database_consumer(site.consumer, site.topics, site.database(), every).awaitTermination()
 
 
 def redrive(site: Site) -> DataFrame:

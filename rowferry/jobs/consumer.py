@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -26,6 +27,8 @@ from rowferry.sources.store import Snapshot, Store, Write, append, merge, merge_
 from rowferry.sources.topics import Topics
 from rowferry.tables import CONSUMER_METRICS, DEAD_LETTERS, LEDGER, OFFSETS, POSITION, TableSpec
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Consumer:
@@ -82,6 +85,9 @@ class Consumer:
             snapshot.commit(
                 *writes, append(CONSUMER_METRICS, progress), replace(OFFSETS, advance_offsets(offsets, progress))
             )
+            if log.isEnabledFor(logging.INFO):
+                totals = progress.groupBy().sum("processed", "skipped", "failed").fillna(0).first()
+                log.info("%s processed %d messages, skipped %d and failed %d", group, *totals)
         return audit
 
     def redrive(self) -> DataFrame:
@@ -101,6 +107,11 @@ class Consumer:
         failures = remaining_attempts(snapshot.read(DEAD_LETTERS), self.settings.retry)
         snapshot.commit(append(DEAD_LETTERS, failures.where(F.col("reason") == outcomes.FOREIGN_KEY)))
 
+    def announce(self, letters: DataFrame, now: datetime) -> None:
+        """Send dead letters to the dead-letter topic, if the consumer has topics to announce them to."""
+        if self.announce_to:
+            self.announce_to.send(dead_letter_messages(letters, self.settings.dead_letter_topic), now)
+
     def _due(self, snapshot: Snapshot, now: datetime) -> DataFrame:
         due = due_retries(snapshot.read(DEAD_LETTERS), now, self.settings.retry)
         return due.withColumn("retry", F.lit(True))
@@ -116,8 +127,7 @@ class Consumer:
 
         audit, writes = self._apply(snapshot, events, seen, [spec for spec in self.specs if spec.name in named])
         failures = dead_letters(audit, now)
-        if self.announce_to:
-            self.announce_to.send(dead_letter_messages(failures, self.settings.dead_letter_topic), now)
+        self.announce(failures, now)
         writes.append(append(LEDGER, ledger_entries(audit.where(F.col("outcome").isin(*outcomes.HANDLED)), now)))
         writes.append(append(DEAD_LETTERS, failures))
         if has_retries:

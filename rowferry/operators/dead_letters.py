@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from rowferry.functions.images import json_text
 from rowferry.functions.times import micros
 from rowferry.operators import outcomes
+from rowferry.operators.decode import is_valid
+from rowferry.operators.dedup import skip_own_events
 from rowferry.operators.frames import first_per_key
 from rowferry.operators.numbering import Numbered, numbered
 from rowferry.operators.skew import lookup
@@ -24,6 +26,13 @@ def dead_letters(audit: DataFrame, now: datetime) -> DataFrame:
     return failed.withColumns({"reason": F.col("outcome"), "failed_at": F.lit(now)}).select(*DEAD_LETTERS.columns)
 
 
+def unusable_messages(events: DataFrame, contour: str, now: datetime) -> DataFrame:
+    """The dead letters that checked events show by themselves: malformed ones, and invalid ones of other sites."""
+    reason = F.when(F.col("malformed"), outcomes.MALFORMED).otherwise(outcomes.INVALID)
+    unusable = skip_own_events(events, contour).where(~is_valid())
+    return dead_letters(unusable.withColumns({"outcome": reason, "attempt": F.lit(1)}), now)
+
+
 def dead_letter_messages(letters: DataFrame, topic: str) -> Numbered:
     """Dead letters as JSON messages for ``topic``, keyed by the position of the message that failed."""
     messages = letters.select(

@@ -33,6 +33,13 @@ def concerns(spec: TableSpec) -> Column:
     return F.col("table_name") == spec.name
 
 
+def tables_named(feed: DataFrame, specs: Sequence[TableSpec]) -> list[TableSpec]:
+    """Those of ``specs`` that have rows in a feed."""
+    declared = feed.where(F.col("table_name").isin([spec.name for spec in specs]))
+    names = {name for (name,) in declared.select("table_name").distinct().collect()}
+    return [spec for spec in specs if spec.name in names]
+
+
 def mixed_row(specs: Sequence[TableSpec], row: Callable[[TableSpec], Column]) -> Column:
     """The mixed row that holds ``row(spec)`` for the table that ``table_name`` names."""
     return F.struct(*(F.when(concerns(spec), row(spec)).alias(spec.name) for spec in specs))

@@ -24,7 +24,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowferry.operators.frames import empty, first_per_key, union_all
+from rowferry.operators.frames import empty, first_per_key
 from rowferry.operators.mixed import BY_ROW, MixedRows
 from rowferry.operators.skew import matching
 from rowferry.session import checkpoint, in_parallel

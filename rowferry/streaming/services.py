@@ -1,4 +1,4 @@
-"""The three services of a site: capture, publisher and consumer.
+"""The services of a site: capture, publisher and consumer.
 
 Each is its batch job run on every micro-batch. The jobs keep their own progress in the commit that holds
 their output, so a batch that comes again after a restart finds nothing left to do.
@@ -14,10 +14,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowferry.jobs.capture import capture_writes
 from rowferry.jobs.consumer import Consumer
+from rowferry.jobs.database_replica import apply_to_database
 from rowferry.jobs.publisher import Publisher
+from rowferry.operators.dead_letters import unusable_messages
+from rowferry.operators.decode import checked_events, is_valid
+from rowferry.operators.dedup import skip_own_events
 from rowferry.operators.frames import spread
+from rowferry.operators.mixed import tables_named
 from rowferry.operators.outbox import pending
+from rowferry.session import checkpoint
 from rowferry.settings import REPLICATION_WRITER
+from rowferry.sources.jdbc import Database
 from rowferry.sources.store import Store
 from rowferry.sources.topics import Topics
 from rowferry.streaming.runner import start_service
@@ -72,3 +79,26 @@ def start_consumer(consumer: Consumer, topics: Topics, interval_seconds: float |
         consumer.catch_up(topics)
     messages = topics.stream(consumer.settings.topics)
     return start_service(messages, consume, consumer.store, f"consumer-{consumer.settings.group}", interval_seconds)
+
+
+def start_database_consumer(
+    consumer: Consumer, topics: Topics, database: Database, interval_seconds: float | None = None
+) -> StreamingQuery:
+    """Keep replicas in a relational database current, one transaction per batch.
+
+    The database's ledger makes a repeated batch harmless, and the consumer's store holds only the stream's
+    progress. Unusable messages are announced as dead letters, but not stored.
+    """
+    settings = consumer.settings
+
+    def consume(batch: DataFrame, _batch_id: int | None = None) -> None:
+        events, now = checkpoint(checked_events(spread(batch, "msg_offset"), consumer.specs)), consumer.clock()
+        consumer.announce(unusable_messages(events, settings.contour, now), now)
+        received = skip_own_events(events, settings.contour).where(is_valid())
+        if touched := tables_named(received, consumer.specs):
+            apply_to_database(database, received, touched, now, settings.policy, transactions=1)
+
+    if not topics.streams_all():
+        consume(topics.read(settings.topics))
+    name = f"database-consumer-{settings.group}"
+    return start_service(topics.stream(settings.topics), consume, consumer.store, name, interval_seconds)

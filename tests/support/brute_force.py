@@ -91,7 +91,8 @@ def decode_events(site: Site) -> Rows:
 
 
 def validate_events(site: Site) -> Rows:
-    return ((*e.position, e.id, e.table, e.operation, e.fault) for e in site.events if e.fault not in (None, "malformed"))
+    invalid = (e for e in site.events if e.fault not in (None, "malformed"))
+    return ((*e.position, e.id, e.table, e.operation, e.fault) for e in invalid)
 
 
 def dedup_processed(site: Site) -> Rows:
@@ -293,7 +294,8 @@ def capture_changes(site: Site) -> Rows:
     """With the images in place of ``record_data``."""
     last_id = max((row.id for row in site.outbox), default=0)
     for number, (w, key, old, new) in enumerate(model.play(site.tables(*TRIGGERED), site.rows("row_writes")), start=1):
-        values = (value for name in ("version", MONEY[w.table_name]) for row in (old, new) for value in _pick(row, name))
+        shown = ("version", MONEY[w.table_name])
+        values = (value for name in shown for row in (old, new) for value in _pick(row, name))
         yield w.seq, last_id + number, w.table_name, w.operation, key, w.written_at, *values, old, new
 
 

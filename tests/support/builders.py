@@ -25,7 +25,11 @@ PEOPLE = TableSpec(
     {"id": "bigint", "name": "string", "email": "string", "boss_id": "bigint", **METADATA_COLUMNS},
     foreign_keys={"boss_id": "people"},
 )
-PETS = TableSpec("pets", {"id": "bigint", "owner_id": "bigint", **METADATA_COLUMNS}, foreign_keys={"owner_id": "people"})
+PETS = TableSpec(
+    "pets",
+    {"id": "bigint", "owner_id": "bigint", **METADATA_COLUMNS},
+    foreign_keys={"owner_id": "people"},
+)
 
 _event_numbers = count(1)
 

@@ -36,6 +36,7 @@ VERSIONS = (*map(str, range(1, 9)), "5.9", "-1.5", "3e0", '"5"', "null", "true",
 MISFITS = ('"5"', "5.0", "1e3", "true", "[1]", '{"city":5}', str(2**63), "999999999999.995", '"2024-02-30T00:00:00Z"')
 BAD_TIMES = ("2024-01-30 10:00:00Z", "2024-01-30T10:00:00", "2024-01-30T24:00:00Z", "2024-01-30T10:00:00Z\n", "", 17)
 BROKEN = (None, "", "  ", "null", "7", "[{}]", "{'event_id': 'x'}", '"{}"', '{"a":NaN}', '{"a":01}', '{"a":1,}', "{}")
+OTHER_TABLES = ("Users", "users ", "", "user_settings", "processed_events")
 TRAILERS = (" x", "]", "}", ",1", ",1]", "{}", " // note")
 OFFSETS_FROM_EDGES = (0, 0, 1, -1, 10**6, -(10**6), 15 * 10**6, 30 * 10**6, 30 * 10**6 + 1, 601 * 10**6)
 EDGES = tuple(AS_OF - timedelta(hours=hours) for hours in (0, 1, 12, 24, 30, 48, 72, 96, 120, 168, 192, 720))
@@ -61,7 +62,7 @@ class OddRows(random.Random):
             OUTBOX: [self.outbox_row(number) for number in self.sample(range(900, 2_200), 450)],
             WRITES: [self.write(number) for number in self.sample(range(-5, 2_000), 500)],
             LEDGER: [
-                {"event_id": name, "table_name": self.choice(("users", None)), "processed_at": self.maybe(self.instant())}
+                dict(zip(LEDGER.columns, (name, self.choice(("users", None)), self.maybe(self.instant()))))
                 for name in ("", *(f"e{number}" for number in range(0, 1_200, 9)))
             ],
             DEAD_LETTERS: self.dead_letters(messages),
@@ -162,7 +163,7 @@ class OddRows(random.Random):
     def change(self) -> tuple[TableSpec, str, str, dict]:
         """A table, the name and operation under which it is changed, and a key."""
         spec = self.choice((USERS, USERS, *SPECS))
-        name = spec.name if self.chance(0.95) else self.choice(("Users", "users ", "", "user_settings", "processed_events"))
+        name = spec.name if self.chance(0.95) else self.choice(OTHER_TABLES)
         operation = self.choice(("INSERT", "INSERT", "UPDATE", "UPDATE", "UPDATE", "UPDATE", "UPDATE", "DELETE"))
         return spec, name, operation if self.chance(0.97) else self.choice(("update", "MERGE", "")), self.key(spec)
 
@@ -208,7 +209,8 @@ class OddRows(random.Random):
             payload |= {"event_id": "forged"} if self.chance(0.1) else {}
         text, message_key = self.damaged(self.dumps(payload)) or "", self.choice((None, None, None, *TEXTS))
         marks = (self.choice((True, True, False, False, False, None)), self.maybe(self.instant()))
-        return dict(zip(OUTBOX.columns, (number, name, operation, text, message_key, self.maybe(self.instant()), *marks)))
+        created_at = self.maybe(self.instant())
+        return dict(zip(OUTBOX.columns, (number, name, operation, text, message_key, created_at, *marks)))
 
     def write(self, number: int) -> dict:
         spec, name, operation, key = self.change()

@@ -30,7 +30,7 @@ def payloads(store):
 
 
 def test_the_life_of_a_row_gives_three_pending_rows_with_whole_images(spark, store):
-    life = (("INSERT", {"id": 1, "name": "a"}), ("UPDATE", {"id": 1, "name": "b", "version": 10}), ("DELETE", {"id": 1}))
+    life = ("INSERT", {"id": 1, "name": "a"}), ("UPDATE", {"id": 1, "name": "b", "version": 10}), ("DELETE", {"id": 1})
     assert capture_writes(store, writes(spark, *life), [PEOPLE]) == 3
     blank = dict.fromkeys(PEOPLE.columns) | {"id": 1, "updated_at": "2024-05-01T12:00:00.000000Z"}
     first, second = blank | {"name": "a", "version": 1}, blank | {"name": "b", "version": 2}

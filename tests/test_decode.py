@@ -27,7 +27,8 @@ def order_with(members: str) -> str:
 
 def test_only_one_strict_json_object_is_an_event(spark):
     events = ["{}", ' {"table":null}\r\n', '{"other":[1,{"x":2}]}']
-    others = [None, "", "null", "[{}]", "{} x", "{}{}", "{}]", "{},1]", "{'a':1}", '{"a":1,}', '{"a":NaN}', '{"a":"\t"}']
+    others = [None, "", "null", "[{}]", "{} x", "{}{}", "{}]", "{},1]"]
+    others += ["{'a':1}", '{"a":1,}', '{"a":NaN}', '{"a":"\t"}']
     assert read_each(spark, events + others, "malformed") == [False] * len(events) + [True] * len(others)
 
 

@@ -70,7 +70,7 @@ def test_forecast_reports_the_true_load_and_the_plain_mean(spark, data_dir):
     topics = {message.topic for message in training}
 
     result = monitoring.topic_load_forecast(spark, data_dir)
-    expected = ((topic, hour, came[topic, hour], trained[topic, hour.hour] / days) for topic in topics for hour in hours)
+    expected = ((name, hour, came[name, hour], trained[name, hour.hour] / days) for name in topics for hour in hours)
     assert_same_rows(result.drop("predicted"), expected)
     assert all(0 <= row["predicted"] < float("inf") for row in records(result))
 

@@ -19,7 +19,10 @@ from tests.support.builders import CLOCK, NOW, PEOPLE, PETS, frame, outbox, stor
 from tests.support.faults import stopping_at_commit
 
 GOODS = TableSpec(
-    "goods", {"id": "bigint", "deleted_at": "timestamp", **METADATA_COLUMNS}, mode=PERIODIC, soft_delete_column="deleted_at"
+    "goods",
+    {"id": "bigint", "deleted_at": "timestamp", **METADATA_COLUMNS},
+    mode=PERIODIC,
+    soft_delete_column="deleted_at",
 )
 
 
@@ -40,7 +43,8 @@ def pending_ids(store):
 
 
 def goods(spark, *minutes_ago):
-    rows = ({"id": key, "version": 2, "updated_at": NOW - timedelta(minutes=age)} for key, age in enumerate(minutes_ago))
+    times = (NOW - timedelta(minutes=age) for age in minutes_ago)
+    rows = ({"id": key, "version": 2, "updated_at": time} for key, time in enumerate(times))
     return frame(spark, GOODS, rows)
 
 

@@ -23,7 +23,8 @@ from tests.support.compare import assert_same_rows, tuples
 from tests.support.faults import stopping_at_commit
 
 HEADER = ",".join(OUTBOX.columns)
-AWKWARD = [None, "", '"', '""', ",", "\\", '\\"', "\n", "\r", "\r\n", " a ", "\t", "#", "\\N", "null", "\0", "\ufeff", "😀"]
+AWKWARD = [None, "", '"', '""', ",", "\\", '\\"', "\n", "\r", "\r\n"]
+AWKWARD += [" a ", "\t", "#", "\\N", "null", "\0", "\ufeff", "😀"]
 
 
 @settings(max_examples=15, deadline=None, database=None, suppress_health_check=[HealthCheck.too_slow])
@@ -43,7 +44,8 @@ def test_a_csv_backup_gives_back_every_character(spark, texts):
 def test_a_backup_made_by_postgresql_can_be_read(spark, tmp_path):
     (tmp_path / "dump.csv").write_text(f'{HEADER}\n7,people,INSERT,"{{""id"": 7}}","",2024-01-02 03:04:05.6+03,f,\n')
     created_at = datetime(2024, 1, 2, 0, 4, 5, 600_000, UTC)
-    assert tuples(read_csv(spark, OUTBOX, str(tmp_path))) == [(7, "people", "INSERT", '{"id": 7}', "", created_at, False, None)]
+    expected = (7, "people", "INSERT", '{"id": 7}', "", created_at, False, None)
+    assert tuples(read_csv(spark, OUTBOX, str(tmp_path))) == [expected]
 
 
 def test_a_restore_adds_only_missing_rows_and_only_once(spark, store, tmp_path):

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowferry import commands
 from rowferry.plans.catalog import all_queries, public_functions
-from rowferry.session import session_builder
+from rowferry.session import disposable_staging, session_builder
 from rowferry.sites import load_site
 
 _OPTION_HELP = {"every": "keep running and look for new data at this interval in seconds; else stop once caught up"}
@@ -32,14 +32,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("rowferry").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or session_builder(f"rowferry {command.__name__}").getOrCreate()
-    try:
-        result = command(spark if command is query else load_site(spark, config), **options)
-    except ValueError as error:
-        parser.exit(2, f"{parser.prog}: {error}\n")
-    if result is not None and output:
-        result.write.parquet(output)
-    elif result is not None:
-        result.show(rows, truncate=60)
+    with disposable_staging(spark):
+        try:
+            result = command(spark if command is query else load_site(spark, config), **options)
+        except ValueError as error:
+            parser.exit(2, f"{parser.prog}: {error}\n")
+        if result is not None and output:
+            result.write.parquet(output)
+        elif result is not None:
+            result.show(rows, truncate=60)
 
 
 def query(spark: SparkSession, name: str, folder: str) -> DataFrame:

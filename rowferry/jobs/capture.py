@@ -20,7 +20,7 @@ from rowferry.operators.capture import (
 from rowferry.operators.decode import is_valid
 from rowferry.operators.numbering import numbered
 from rowferry.operators.outbox import as_outbox_rows
-from rowferry.session import checkpoint
+from rowferry.session import staged
 from rowferry.settings import REPLICATION_WRITER
 from rowferry.sources.store import Snapshot, Store, append, merge_changes
 from rowferry.tables import CAPTURE_LOG, OUTBOX, REJECTED_WRITES, TRIGGER, TableSpec
@@ -53,13 +53,13 @@ def capture_writes(
     if LAST_WRITE in snapshot.marks:
         writes = writes.where(F.col("seq") > snapshot.marks[LAST_WRITE])
     raw_if_rejected = F.when(~is_valid(), F.col("row_data"))
-    checked = checkpoint(checked_writes(writes, specs).withColumn("row_data", raw_if_rejected))
+    checked = staged(checked_writes(writes, specs).withColumn("row_data", raw_if_rejected))
     last_seqs = dict(checked.groupBy("table_name").max("seq").collect())
     if not last_seqs:
         return 0
 
     written, valid = [spec for spec in specs if spec.name in last_seqs], checked.where(is_valid())
-    played = checkpoint(play_writes(valid, snapshot.read_named(written, valid)))
+    played = staged(play_writes(valid, snapshot.read_named(written, valid)))
     triggered = [spec.name for spec in written if spec.enabled and spec.mode == TRIGGER]
     local = skip_replicated(played, writer).where(F.col("table_name").isin(triggered))
     captured, count = numbered(local, "id", ["seq"])

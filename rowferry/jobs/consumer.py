@@ -21,7 +21,7 @@ from rowferry.operators.frames import spread, union_all
 from rowferry.operators.health import consumer_metrics
 from rowferry.operators.mixed import MixedRows
 from rowferry.operators.offsets import advance_offsets, as_committed, end_offsets, from_committed, subscribed, unread
-from rowferry.session import checkpoint, in_parallel
+from rowferry.session import in_parallel, staged
 from rowferry.settings import ERROR, LATEST, Clock, ConsumerSettings, utc_now
 from rowferry.sources.store import Snapshot, Store, Write, append, merge, merge_changes, replace
 from rowferry.sources.topics import Topics
@@ -146,7 +146,7 @@ class Consumer:
         events = checked_events(batch, self.specs).withColumns(
             {"msg_value": F.when(may_fail, F.col("msg_value")), "after": F.when(self._may_apply(), F.col("after"))}
         )
-        return checkpoint(events.select(*CHANGE_COLUMNS, "malformed", "reject_reason", "msg_value", "attempt", "retry"))
+        return staged(events.select(*CHANGE_COLUMNS, "malformed", "reject_reason", "msg_value", "attempt", "retry"))
 
     def _apply(
         self, snapshot: Snapshot, events: DataFrame, seen: DataFrame, touched: Sequence[TableSpec]
@@ -154,7 +154,7 @@ class Consumer:
         """The events with their outcomes, and the net changes of the tables that they touch."""
 
         def screening() -> DataFrame:
-            return checkpoint(screen(events, known_ids(seen, events), self.settings.contour))
+            return staged(screen(events, known_ids(seen, events), self.settings.contour))
 
         def stored_rows() -> MixedRows:
             return snapshot.read_named(touched, events.where(self._may_apply()))
@@ -162,10 +162,10 @@ class Consumer:
         if not touched:
             return screening().drop("after").selectExpr("*", "bigint(null) as stored_version"), []
         screened, stored = in_parallel(self.store.spark, [screening, stored_rows])
-        decided = checkpoint(decide(screened.where("outcome is null"), stored, self.settings.policy))
+        decided = staged(decide(screened.where("outcome is null"), stored, self.settings.policy))
         if self.settings.enforce_foreign_keys:
             tables = MixedRows.of({spec: snapshot.read(spec) for spec in self.specs})
-            decided = checkpoint(enforce_foreign_keys(decided, stored, tables))
+            decided = staged(enforce_foreign_keys(decided, stored, tables))
         changes = net_changes(stored, decided)
         audit = union_all([screened.where("outcome is not null"), decided]).drop("after", "turn")
         return audit, [merge_changes(spec, changes.table(spec)) for spec in touched]

@@ -24,7 +24,7 @@ from rowferry.operators.dedup import dedup_processed, first_deliveries, screen
 from rowferry.operators.frames import union_all
 from rowferry.operators.mixed import BY_ROW, ROW, MixedChanges, MixedRows, concerns, mixed_row
 from rowferry.operators.scans import last_set, latest_values
-from rowferry.session import checkpoint
+from rowferry.session import checkpoint, staged
 from rowferry.settings import LAST_WRITE_WINS
 from rowferry.tables import POSITION, WINNING_SITE, TableSpec
 
@@ -73,9 +73,9 @@ def merge_rows(stored: MixedRows, decided: DataFrame) -> MixedChanges:
 
 
 def net_changes(stored: MixedRows, decided: DataFrame) -> MixedChanges:
-    """The rows that end differently than they began, checkpointed. ``stored`` may be just the touched rows."""
-    # Compared before the checkpoint, every new row would be built twice.
-    merged = checkpoint(merge_rows(stored, decided).frame)
+    """The rows that end differently than they began, computed once. ``stored`` may be just the touched rows."""
+    # Compared before they are staged, the new rows would be built twice.
+    merged = staged(merge_rows(stored, decided).frame)
     return MixedChanges(stored.specs, merged.where(~_unchanged(stored.specs)))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rowferry.functions.reuse import built_once
 from rowferry.operators.frames import union_all
-from rowferry.operators.skew import MAX_PARTS, HotKeys, find_hot_keys
+from rowferry.operators.skew import HotKeys, find_hot_keys, most_parts
 
 # How many rows per chunk are looked at to place the cuts.
 _PROBES_PER_CHUNK = 64
@@ -109,7 +109,7 @@ def _in_chunks(steps: DataFrame, hot: HotKeys, along: str) -> DataFrame:
 
     The cuts lie at estimated quantiles, so gaps and bursts do not matter. Any cuts give the same result.
     """
-    count = min(MAX_PARTS, sum(hot.parts.values()))
+    count = min(most_parts(steps.sparkSession), sum(hot.parts.values()))
     probes = steps.where(hot.is_hot()).select(along).sample(min(1.0, _PROBES_PER_CHUNK * count / hot.rows), seed=0)
     quantiles = QuantileDiscretizer(numBuckets=count, relativeError=0.25 / count, inputCol=along, outputCol="_chunk")
     cut = quantiles.fit(probes).transform(steps)

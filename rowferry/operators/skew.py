@@ -11,7 +11,7 @@ import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLOTS = 65_536
@@ -23,7 +23,6 @@ _DEFAULT_HOT_KEY_ROWS = 10_000
 _CROWDING = 4
 # The parts of a key reach tasks by hash, so it takes several per task to even out.
 _PARTS_PER_TASK = 8
-MAX_PARTS = 8_192
 
 # Session setting: the most memory, in bytes, that a broadcast set of keys may take.
 BROADCAST_KEY_BYTES = "spark.rowferry.broadcastKeyBytes"
@@ -98,6 +97,11 @@ class HotKeys:
         return F.expr(f"{_slot_sql(self.keys)} in ({', '.join(map(str, slots))})")
 
 
+def most_parts(spark: SparkSession) -> int:
+    """Into how many parts hot keys are split at most: several per core, between 256 and 8,192."""
+    return min(max(256, _PARTS_PER_TASK * spark.sparkContext.defaultParallelism), 8_192)
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], at_most: float = math.inf) -> HotKeys:
     """The slots too heavy for one task. Rows known to be ``at_most`` a few are not even counted."""
     floor = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
@@ -105,7 +109,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], at_most: float = math.in
     limit = max(floor, _CROWDING * sum(loads.values()) / SLOTS)
     crowded = {place: load for place, load in loads.items() if load > limit}
     tasks = {place: 2 ** math.ceil(math.log2(load / limit)) for place, load in crowded.items()}
-    parts = {place: min(MAX_PARTS, _PARTS_PER_TASK * count) for place, count in tasks.items()}
+    most = most_parts(rows.sparkSession)
+    parts = {place: min(most, _PARTS_PER_TASK * count) for place, count in tasks.items()}
     return HotKeys(keys, sum(crowded.values()), parts)
 
 

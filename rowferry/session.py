@@ -1,16 +1,20 @@
-"""The Spark session and the shared folder that holds intermediate results."""
+"""The Spark session, and the shared folder in which intermediate results outlive any executor."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from rowferry.sources.filesystem import FileSystem
+
 Result = TypeVar("Result")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -27,6 +31,11 @@ _DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Images are read back whole, so splitting them into a column per member would only cost time.
+_WHOLE_IMAGES = {"spark.sql.variant.inferShreddingSchema": "false"}
+
+_disposable_folder: ContextVar[str | None] = ContextVar("disposable_folder", default=None)
+
 
 def session_builder(name: str = "rowferry") -> SparkSession.Builder:
     """A session builder with the settings that suit the library. Results do not depend on them."""
@@ -36,12 +45,13 @@ def session_builder(name: str = "rowferry") -> SparkSession.Builder:
 def _shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may do without one."""
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_DIR, None) or in_use
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="rowferry-")
-    if not context.getCheckpointDir():
+    if not in_use:
         context.setCheckpointDir(folder)
     return folder
 
@@ -52,25 +62,38 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
+    """Compute ``rows`` once into the shared folder."""
     _shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table, which takes a little longer to write.
+
+    That pays off for wide rows of which several passes need only a few columns. Loops need it too: a
+    checkpoint keeps the plan's size estimate, which a self-join squares in every iteration.
+    """
+    spark, folder = rows.sparkSession, _disposable_folder.get()
+    path = f"{folder}/{uuid.uuid4().hex}" if folder else scratch_path(spark, "staged")
+    rows.write.options(**_WHOLE_IMAGES).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def disposable_staging(spark: SparkSession) -> Iterator[None]:
+    """Put what the block stages into a new folder, and remove that folder when the block ends."""
+    own_folder = scratch_path(spark, "disposable")
+    token = _disposable_folder.set(own_folder)
+    try:
+        yield
+    finally:
+        _disposable_folder.reset(token)
+        FileSystem(spark, own_folder).remove(own_folder)
+
+
 def in_parallel(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, so that a small one does not leave the cluster idle."""
     with ThreadPoolExecutor(_PARALLEL_ACTIONS) as pool:
         # Each thread gets its own copy of the caller's job group, so that cancelling reaches it.
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
-
-
-def staged(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back.
-
-    Loops use this instead of ``checkpoint``, which keeps the plan's size estimate: a self-join would
-    square that estimate in every iteration.
-    """
-    path = scratch_path(rows.sparkSession, "staged")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

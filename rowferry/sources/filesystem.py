@@ -51,6 +51,10 @@ class FileSystem:
         finally:
             stream.close()
 
+    def remove(self, folder: str) -> None:
+        """Remove a scratch folder that the caller made, with all that is in it."""
+        self._files.delete(self._path(folder), True)
+
     def rename_if_free(self, source: str, target: str) -> bool:
         """Move a folder into place in one step. Returns false, moving nothing, if ``target`` is taken.
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rowferry.session import disposable_staging
 from rowferry.sources.store import ConcurrentCommit, Snapshot, Store, Write, append
 from rowferry.tables import Table
 
@@ -36,7 +37,8 @@ def start_service(
     def handle_patiently(batch: DataFrame, batch_id: int) -> None:
         for attempts_left in reversed(range(_COMMIT_ATTEMPTS)):
             try:
-                handle(batch, batch_id)
+                with disposable_staging(store.spark):
+                    handle(batch, batch_id)
                 return
             except ConcurrentCommit as clash:
                 if not attempts_left:

@@ -6,6 +6,7 @@ from datetime import timedelta
 
 import pytest
 
+from rowferry.session import in_parallel, staged
 from rowferry.settings import fixed_clock
 from rowferry.sources.store import append
 from rowferry.streaming.dedup import FIRST_DELIVERIES, REMEMBERED_IDS, start_dedup
@@ -98,3 +99,16 @@ def test_a_batch_is_redone_when_another_job_commits_first(store, topics, arrive)
     arrive("anything")
     start_service(topics.stream(), count_up, store, "counter", None).awaitTermination()
     assert store.snapshot().marks == {"count": 11}
+
+
+def test_a_service_removes_what_it_staged_for_a_batch_and_nothing_else(spark, store, topics, arrive):
+    kept, files = staged(spark.range(3)), []
+
+    def stage_in_two_threads(batch, _batch_id):
+        for rows in in_parallel(spark, [lambda: staged(batch)] * 2):
+            files.extend(rows.inputFiles())
+
+    arrive("anything")
+    start_service(topics.stream(), stage_in_two_threads, store, "stager", None).awaitTermination()
+    assert files and not any(map(store.files.exists, files))
+    assert (kept.count(), topics.read().count()) == (3, 1)

@@ -1,7 +1,26 @@
 """Building a column expression only once."""
 
-from functools import lru_cache
+from __future__ import annotations
 
-# Every operation on a column is a call into the JVM, and a service needs the same thousands of them in each
-# micro-batch. Columns are immutable and belong to no DataFrame, so functions that only build them are cached.
-built_once = lru_cache(maxsize=1024)
+from collections.abc import Callable
+from functools import lru_cache, wraps
+from typing import TypeVar
+
+from pyspark import SparkContext
+
+Built = TypeVar("Built")
+
+
+def built_once(build: Callable[..., Built]) -> Callable[..., Built]:
+    """Cache a function that only builds columns, for as long as the Spark context lives.
+
+    Every operation on a column is a call into the JVM, and a service needs the same thousands of them in
+    each micro-batch. Columns are immutable and belong to no DataFrame, so they can be shared.
+    """
+    cached = lru_cache(maxsize=1024)(lambda _context, *arguments: build(*arguments))
+
+    @wraps(build)
+    def reuse(*arguments: object) -> Built:
+        return cached(SparkContext.getOrCreate(), *arguments)
+
+    return reuse

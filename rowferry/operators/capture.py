@@ -1,6 +1,10 @@
 """Turning writes, or two snapshots, into row changes with whole old and new images.
 
 A *row change* has an ``operation`` and the structs ``old`` and ``new``, null where the row is absent.
+
+Writes are played as a ``scans.scan``. What a write meets is decided by the writes since its row's last DELETE:
+the first INSERT (the *opening*), how many UPDATEs followed it, and the last of these. A stored row counts as
+an opening.
 """
 
 from __future__ import annotations

@@ -1,4 +1,9 @@
-"""Conflict resolution: which changes take effect when they meet their rows in delivery order."""
+"""Conflict resolution: which changes take effect when they meet their rows in delivery order.
+
+Between two deletes a row's rank can only rise. So what a change meets is decided by the changes since the last
+delete: the *first* write, which created the row whatever its rank, and the *best* of those that may overwrite.
+These two, and whether there was a delete, sum up any run of changes, which is what ``scans.scan`` needs.
+"""
 
 from __future__ import annotations
 

@@ -23,7 +23,7 @@ from rowferry.tables import WINNING_SITE, TableSpec
 Replicas = Mapping[TableSpec, DataFrame]
 
 ROW = ("table_name", "row_key")
-# The same as a key to group or join by. Sorting is much faster when the first column tells most rows apart.
+# The same as a key to group or join by. Sorting is faster when the first column tells most rows apart.
 BY_ROW = ["row_key", "table_name"]
 
 

@@ -30,6 +30,14 @@ _DEFAULT_BROADCAST_KEY_BYTES = 64 * 2**20
 # What an entry of a broadcast hash table takes besides its key's text.
 _ENTRY_BYTES = 64
 
+# The longest list of values that is written into a filter.
+_MAX_LISTED = 500
+
+
+def few_values(column: DataFrame) -> list | None:
+    """The values of a single column, which is read twice, if they are few enough to list in a filter."""
+    return [value for (value,) in column.collect()] if column.count() <= _MAX_LISTED else None
+
 
 def _fits_in_memory(rows: DataFrame) -> bool:
     """Measure whether rows of a few texts and numbers are small enough to broadcast."""

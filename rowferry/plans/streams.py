@@ -19,7 +19,7 @@ from rowferry.tables import LEDGER, MESSAGES, POSITION
 
 
 def _replay_messages(export: Export, order: Column, start: Callable[[DataFrame], StreamingQuery]) -> None:
-    replay(export.read(MESSAGES), MESSAGES, order, export.new_store(), start)
+    replay(export.read_to_parse(MESSAGES), MESSAGES, order, export.new_store(), start)
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

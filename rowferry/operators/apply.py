@@ -11,15 +11,16 @@ each column from the last applied event that set it, which is a plain aggregatio
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions import json_values as J
-from rowferry.functions.images import image_time, key_columns, per_table, same_row
+from rowferry.functions.images import key_columns, per_table, same_row
 from rowferry.functions.reuse import built_once
 from rowferry.operators import outcomes
-from rowferry.operators.conflicts import decide
+from rowferry.operators.conflicts import decide, ranks_by_image
 from rowferry.operators.dedup import dedup_processed, first_deliveries, screen
 from rowferry.operators.frames import union_all
 from rowferry.operators.mixed import BY_ROW, ROW, MixedChanges, MixedRows, concerns, mixed_row
@@ -58,7 +59,7 @@ def audit(
 ) -> DataFrame:
     """A dry run of the consumer: every checked event with its ``outcome`` and ``stored_version``."""
     slim = events.select(*CHANGE_COLUMNS, "malformed", "reject_reason")
-    if not _any_ordered_by_time(stored.specs):
+    if not ranks_by_image(stored.specs):
         slim = slim.drop("after")
     screened, to_apply = checkpoint(screen(checkpoint(slim), ledger, contour)), F.isnull("outcome")
     decided = decide(screened.where(to_apply), stored, policy)
@@ -100,34 +101,28 @@ def _unchanged(specs: tuple[TableSpec, ...]) -> Column:
     return per_table(specs, lambda spec: same_row(F.col("old")[spec.name], F.col("new")[spec.name], spec))
 
 
-def _any_ordered_by_time(specs: Sequence[TableSpec]) -> bool:
-    return any("updated_at" in spec.order_by for spec in specs)
-
-
-def _optional_columns(spec: TableSpec) -> list[str]:
-    """The columns that an applied change may leave as they are.
-
-    It always sets those that rank it, so that later batches compare with the rank that won the row.
-    """
-    return [name for name in spec.columns if name not in (*spec.keys, "version", *spec.order_by)]
+def _cell_columns(spec: TableSpec) -> list[str]:
+    """The columns that a change takes from its image. Key and version come from the event itself."""
+    return [name for name in spec.columns if name not in (*spec.keys, "version")]
 
 
 def _patch(specs: Sequence[TableSpec]) -> dict[str, Column]:
-    """What an applied change writes: its ``stamp``, and for the n-th optional column of its table ``cell_n``.
+    """What an applied change writes: its ``stamp``, and ``cell_n`` for the n-th cell column of its table.
 
     A cell is a JSON value, or null to leave the column alone. A change that creates its row sets them all.
+    Any change sets those that rank it, so that later batches compare with the rank that won the row.
     """
-    image, outcome = F.col("after"), F.col("outcome")
-    stamp = {"kept": outcome != outcomes.DELETED, "version": F.col("version"), WINNING_SITE: F.col("contour")}
-    if _any_ordered_by_time(specs):
-        stamp["updated_at"] = image_time(image)
-    patch = {"stamp": F.struct(*(value.alias(name) for name, value in stamp.items()))}
-
-    blank = F.when(outcome == outcomes.INSERTED, F.parse_json(F.lit("null")))
-    names = {spec: _optional_columns(spec) for spec in specs}
-    for place in range(max(map(len, names.values()))):
-        members = {spec: J.member(image, own[place]) for spec, own in names.items() if place < len(own)}
-        patch[f"cell_{place}"] = F.coalesce(per_table(members, members.get), blank)
+    outcome, json_null = F.col("outcome"), F.parse_json(F.lit("null"))
+    blank = F.when(outcome == outcomes.INSERTED, json_null)
+    kept = (outcome != outcomes.DELETED).alias("kept")
+    patch = {"stamp": F.struct(kept, "version", F.col("contour").alias(WINNING_SITE))}
+
+    def cell(spec: TableSpec, name: str) -> Column:
+        return F.coalesce(J.member(F.col("after"), name), json_null if name in spec.order_by else blank)
+
+    for place, names in enumerate(zip_longest(*map(_cell_columns, specs))):
+        cells = {spec: cell(spec, name) for spec, name in zip(specs, names) if name}
+        patch[f"cell_{place}"] = per_table(cells, cells.get)
     return patch
 
 
@@ -137,9 +132,9 @@ def _patched(specs: Sequence[TableSpec], old: Column, patch: Callable[[str], Col
     def column(spec: TableSpec, name: str) -> Column:
         if name in spec.keys:
             return key_columns(spec)[spec.keys.index(name)]
-        if name not in _optional_columns(spec):
+        if name not in _cell_columns(spec):
             return patch("stamp")[name]
-        cell = patch(f"cell_{_optional_columns(spec).index(name)}")
+        cell = patch(f"cell_{_cell_columns(spec).index(name)}")
         return F.when(F.isnull(cell), old[spec.name][name]).otherwise(J.converted(cell, spec.columns[name]))
 
     row = mixed_row(specs, lambda spec: F.struct(*(column(spec, name).alias(name) for name in spec.stored_columns)))

@@ -7,19 +7,19 @@ These two, and whether there was a delete, sum up any run of changes, which is w
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.functions.images import image_time, per_table
+from rowferry.functions.images import image_column, per_table
 from rowferry.functions.reuse import built_once
 from rowferry.operators import outcomes
 from rowferry.operators.dedup import is_from
-from rowferry.operators.mixed import BY_ROW, ROW, MixedRows
+from rowferry.operators.mixed import BY_ROW, ROW, MixedRows, concerns
 from rowferry.operators.scans import Fold, scan
 from rowferry.settings import CONFLICT_POLICIES, ERROR, LAST_WRITE_WINS
-from rowferry.tables import DELETE, DELIVERY_ORDER, UPDATE, WINNING_SITE, TableSpec
+from rowferry.tables import DELETE, DELIVERY_ORDER, SITE_TERM, UPDATE, WINNING_SITE, TableSpec
 
 
 def decide(
@@ -39,17 +39,17 @@ def decide(
     return scan(changes, BY_ROW, DELIVERY_ORDER, step, _fold(), start).withColumns(verdict).drop("earlier")
 
 
-def _claim(specs: Sequence[TableSpec], **terms: Column) -> Column:
-    """A write's version and its ``rank`` among the writes of its row. Null terms rank lowest."""
-    orderings: dict[tuple[str, ...], list[str]] = {}
-    for spec in specs:
-        orderings.setdefault(spec.order_by, []).append(spec.name)
-    rank = [
-        F.when(F.col("table_name").isin(tables), terms[term]).alias(f"{term}_{place}")
-        for place, (ordering, tables) in enumerate(orderings.items())
-        for term in ordering
-    ]
-    return F.struct(F.struct(*rank).alias("rank"), terms["version"].alias("version"))
+def _claim(specs: Sequence[TableSpec], version: Column, term: Callable[[TableSpec, str], Column]) -> Column:
+    """A write's version and its ``rank`` among the writes of its row. Null terms rank lowest.
+
+    The tables that are ordered by version alone share one field of the rank; each other table has its own.
+    """
+    plain = [spec.name for spec in specs if spec.order_by == ("version",)]
+    rank = [F.when(F.col("table_name").isin(plain), version)]
+    for spec in (spec for spec in specs if spec.name not in plain):
+        rank += (F.when(concerns(spec), version if name == "version" else term(spec, name)) for name in spec.order_by)
+    fields = (value.alias(f"term_{place}") for place, value in enumerate(rank))
+    return F.struct(F.struct(*fields).alias("rank"), version.alias("version"))
 
 
 def _step(clears: Column, first: Column, best: Column) -> Column:
@@ -72,14 +72,19 @@ def _fold() -> Fold:
 @built_once
 def _stored_step(specs: tuple[TableSpec, ...]) -> Column:
     """The step that would have put a stored row there."""
+    row = F.col("row")
+    version = F.coalesce(per_table(specs, lambda spec: row[spec.name]["version"]), F.lit(1))
+    stored = _claim(specs, version, lambda spec, name: row[spec.name][WINNING_SITE if name == SITE_TERM else name])
+    return _step(F.lit(False), stored, stored).alias("step")
 
-    def claim(spec: TableSpec) -> Column:
-        row = F.col("row")[spec.name]
-        site = row[WINNING_SITE if WINNING_SITE in spec.stored_columns else "updated_by"]
-        return _claim(specs, version=F.coalesce(row["version"], F.lit(1)), updated_at=row["updated_at"], site=site)
 
-    stored = per_table(specs, claim)
-    return _step(F.lit(False), stored, stored).alias("step")
+def _incoming_term(spec: TableSpec, name: str) -> Column:
+    return F.col("contour") if name == SITE_TERM else image_column(F.col("after"), spec, name)
+
+
+def ranks_by_image(specs: Sequence[TableSpec]) -> bool:
+    """Whether ``decide`` needs the column ``after`` for these tables."""
+    return any(set(spec.order_by) - {"version", SITE_TERM} for spec in specs)
 
 
 @built_once
@@ -88,7 +93,7 @@ def _rules(specs: tuple[TableSpec, ...], policy: str, authority: str | None) ->
     deletes = F.col("operation") == DELETE
     forced = is_from(authority) if authority else F.lit(False)
     may_overwrite = ~deletes if policy == LAST_WRITE_WINS else F.col("operation") == UPDATE
-    incoming = _claim(specs, version=F.col("version"), updated_at=image_time(F.col("after")), site=F.col("contour"))
+    incoming = _claim(specs, F.col("version"), _incoming_term)
 
     first, best = F.col("earlier.first"), F.col("earlier.best")
     stored = F.when(best["rank"] > first["rank"], best).otherwise(first)

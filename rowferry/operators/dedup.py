@@ -62,22 +62,19 @@ def screen(events: DataFrame, ledger: DataFrame, contour: str) -> DataFrame:
     An id counts as taken once it is in ``ledger`` or on an earlier valid event from another site.
     ``events`` is read more than once, so it should be a checkpoint.
     """
-    step, fold, outcome = _screening(contour)
+    at_sight, step, fold, by_id = _screening(contour)
     known = ledger.selectExpr("event_id", "named_struct('takes_id', true) as step")
-    scanned = scan(events, ["event_id"], DELIVERY_ORDER, step, fold, known)
-    return scanned.withColumn("outcome", outcome).drop("earlier", "turn")
+    sighted = events.withColumn("outcome", at_sight)
+    scanned = scan(sighted.where("outcome is null"), ["event_id"], DELIVERY_ORDER, step, fold, known)
+    return scanned.withColumn("outcome", by_id).drop("earlier", "turn").union(sighted.where("outcome is not null"))
 
 
 @built_once
-def _screening(contour: str) -> tuple[Column, Fold, Column]:
-    outcome = (
-        F.when(F.col("malformed"), outcomes.MALFORMED)
-        .when(is_from(contour), outcomes.OWN)
-        .when(F.col("earlier.takes_id"), outcomes.DUPLICATE)
-        .when(~is_valid(), outcomes.INVALID)
-    )
-    step = F.struct((is_valid() & ~is_from(contour)).alias("takes_id"))
-    return step, Fold({"takes_id": F.bool_or("step.takes_id")}), outcome
+def _screening(contour: str) -> tuple[Column, Column, Fold, Column]:
+    """The outcome that a message shows by itself; for the others their step, its fold and their outcome."""
+    at_sight = F.when(F.col("malformed"), outcomes.MALFORMED).when(is_from(contour), outcomes.OWN)
+    by_id = F.when(F.col("earlier.takes_id"), outcomes.DUPLICATE).when(~is_valid(), outcomes.INVALID)
+    return at_sight, F.struct(is_valid().alias("takes_id")), Fold({"takes_id": F.bool_or("step.takes_id")}), by_id
 
 
 def ledger_entries(events: DataFrame, now: datetime, *extra: Column) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from graphlib import TopologicalSorter
 
 from pyspark.sql import Column, DataFrame
@@ -20,11 +20,18 @@ from rowferry.operators.frames import union_all
 from rowferry.operators.mixed import BY_ROW, ROW, MixedChanges, MixedRows
 from rowferry.operators.skew import lookup
 from rowferry.session import checkpoint, staged
-from rowferry.tables import TableSpec
+from rowferry.tables import METADATA_COLUMNS, TableSpec
 
 PARENT = ["parent_key", "parent_table"]
 
 
+def links_only(spec: TableSpec) -> TableSpec:
+    """A table cut down to what its links need, so that applying changes to it moves no other column."""
+    needed = {*spec.keys, *spec.foreign_keys, *spec.order_by, *METADATA_COLUMNS}
+    columns = {name: sql_type for name, sql_type in spec.columns.items() if name in needed}
+    return replace(spec, columns=columns, amount_column=None, soft_delete_column=None)
+
+
 def all_rows(tables: MixedRows) -> DataFrame:
     """The name of every row."""
     return tables.frame.select(*ROW)

@@ -22,7 +22,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame that the optimizer knows to be empty, so that joins with it cost nothing."""
-    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").where("false")
 
 
 def spread(scan: DataFrame, by: str) -> DataFrame:

@@ -49,7 +49,7 @@ def consumer_metrics(audit: DataFrame) -> DataFrame:
     """
     skipped, failed = F.col("outcome") == outcomes.OWN, F.col("outcome").isin(*outcomes.FAILED)
     return audit.groupBy(*PARTITION).agg(
-        F.count_if(~skipped & ~failed).alias("processed"),
+        (F.count("*") - F.count_if(skipped | failed)).alias("processed"),
         F.count_if(skipped).alias("skipped"),
         F.count_if(failed).alias("failed"),
         (F.count_if(failed) / F.count("*")).alias("error_rate"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.functions.images import image_amount, image_column, key_columns, row_name, same_row, supplied_version
-from rowferry.jobs.capture import capture_snapshots, capture_writes
+from rowferry.jobs.capture import capture_snapshots, capture_writes, last_outbox_id
 from rowferry.jobs.consumer import Consumer
 from rowferry.jobs.enrolment import enrol_tables
 from rowferry.jobs.publisher import Publisher
@@ -62,7 +62,9 @@ def stamp_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def _captured_rows(store: Store) -> DataFrame:
     """The outbox rows that capture has appended, with the ``seq`` of their write and their images."""
     snapshot = store.snapshot()
-    return with_images(snapshot.read(OUTBOX).join(snapshot.read(CAPTURE_LOG), "id"), SPECS)
+    log = snapshot.read(CAPTURE_LOG)
+    appended = snapshot.read(OUTBOX).where(F.col("id") > last_outbox_id(snapshot) - log.count())
+    return with_images(appended.join(log, "id"), SPECS)
 
 
 def capture_changes(spark: SparkSession, data_dir: str) -> DataFrame:

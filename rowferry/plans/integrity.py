@@ -9,7 +9,7 @@ from rowferry.jobs.maintenance import quarantine_orphans
 from rowferry.operators import foreign_keys
 from rowferry.operators.apply import merge_rows
 from rowferry.operators.conflicts import decide
-from rowferry.operators.mixed import ROW
+from rowferry.operators.mixed import ROW, MixedRows
 from rowferry.plans.shop import AS_OF, SPECS, Export
 from rowferry.session import checkpoint
 
@@ -17,7 +17,7 @@ from rowferry.session import checkpoint
 def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows left without a parent once all waiting events are applied. Arriving early is no fault."""
     export = Export(spark, data_dir)
-    replicas = export.replicas()
+    replicas = MixedRows.of({spec: export.read(spec) for spec in map(foreign_keys.links_only, SPECS)})
     decided = decide(checkpoint(export.fresh_events()), replicas)
     orphans = foreign_keys.orphans(merge_rows(replicas, decided).new_rows())
     return orphans.select(*ROW, "fk_column", "parent_table", F.col("parent_key").cast("bigint").alias("parent_id"))

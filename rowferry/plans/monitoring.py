@@ -7,9 +7,10 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from rowferry.operators import capacity, health, inspection, offsets, outbox_reports
-from rowferry.operators.apply import audit
+from rowferry.operators.dedup import screen
 from rowferry.plans.shop import AS_OF, CONSUMER, SITE, SPECS, USERS, Export
-from rowferry.tables import LEDGER, MESSAGES, OFFSETS, OUTBOX
+from rowferry.session import checkpoint
+from rowferry.tables import LEDGER, MESSAGES, OFFSETS, OUTBOX, POSITION
 
 TIMELINE_SPAN, TIMELINE_STEP = timedelta(days=10), timedelta(minutes=10)
 FORECAST_DAY = datetime(2024, 1, 29, tzinfo=UTC)
@@ -124,9 +125,13 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consumer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The processed, skipped and failed counts per partition that a dry run over all messages gives."""
+    """The processed, skipped and failed counts per partition that a dry run over all messages gives.
+
+    Under last-write-wins no event fails at its row, so the tables need not be read.
+    """
     export = Export(spark, data_dir)
-    return health.consumer_metrics(audit(export.events(), export.read(LEDGER), export.replicas(), SITE))
+    events = checkpoint(export.events().select(*POSITION, "event_id", "contour", "malformed", "reject_reason"))
+    return health.consumer_metrics(screen(events, export.read(LEDGER), SITE))
 
 
 def health_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

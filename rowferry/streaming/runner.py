@@ -70,12 +70,12 @@ def commit_once(
 
 
 def slices(rows: DataFrame, order: Column, count: int) -> list[DataFrame]:
-    """``rows`` cut into up to ``count`` successive, about equal ranges of the integer ``order``."""
+    """``rows`` cut into up to ``count`` successive, equally wide ranges of the integer ``order``."""
     if count < 1:
         raise ValueError("there must be at least one slice")
-    fractions = [place / count for place in range(1, count)]
-    cuts = rows.agg(F.percentile_approx(order, fractions, 100)).first()[0] if fractions else None
-    below = [F.lit(False), *(order < cut for cut in sorted(set(cuts or ()))), F.lit(True)]
+    low, high = rows.agg(F.min(order), F.max(order)).first()
+    cuts = {low + (high - low) * place // count for place in range(1, count)} if low != high else ()
+    below = [F.lit(False), *(order <= cut for cut in sorted(cuts)), F.lit(True)]
     return [rows.where(~start & end) for start, end in pairwise(below)]
 
 

@@ -18,8 +18,8 @@ TOPIC_SUFFIXES = {TRIGGER: "_changes", PERIODIC: "_changes_periodic"}
 # The columns that every replicated table has besides its own.
 METADATA_COLUMNS = {"version": "bigint", "updated_at": "timestamp", "updated_by": "string"}
 
-# The values by which a table may rank competing writes.
-ORDER_TERMS = ("version", "updated_at", "site")
+# A table may rank competing writes by its columns and by the name of the writing site, which it then stores too.
+SITE_TERM = "site"
 WINNING_SITE = "winning_site"
 
 _KEY_TYPES = ("bigint", "int", "smallint", "string")
@@ -64,7 +64,7 @@ class TableSpec(Table):
     Attributes:
         mode: ``trigger`` sends every write through the outbox; ``periodic`` polls ``updated_at``.
         topic: where its events go, if not to the default topic of its mode.
-        order_by: what makes one write newer than another, most significant first.
+        order_by: what makes one write newer than another, most significant first: columns, or ``site``.
         enabled: whether its local changes are captured and sent.
         foreign_keys: column to the name of the table whose key the column holds.
         amount_column: the money column that reports show, if it has one.
@@ -88,8 +88,8 @@ class TableSpec(Table):
             raise ValueError(f"the mode of {self.name} must be one of {CAPTURE_MODES}")
         if self.topic == "":
             raise ValueError(f"the topic of {self.name} must not be empty")
-        if not self.order_by or not set(self.order_by) <= set(ORDER_TERMS):
-            raise ValueError(f"{self.name} must be ordered by one or more of {ORDER_TERMS}")
+        if not self.order_by or not set(self.order_by) <= {SITE_TERM} ^ set(self.columns):
+            raise ValueError(f"{self.name} must be ordered by its columns or, if none has that name, by {SITE_TERM}")
         if any(self.columns[key] not in _KEY_TYPES for key in self.keys):
             raise ValueError(f"the key columns of {self.name} must each be one of {_KEY_TYPES}")
         needed = {*METADATA_COLUMNS, *self.foreign_keys, self.amount_column, self.soft_delete_column}
@@ -104,7 +104,7 @@ class TableSpec(Table):
     @property
     def stored_columns(self) -> Mapping[str, str]:
         """A table ordered by site also remembers which site wrote each row."""
-        return {**self.columns, WINNING_SITE: "string"} if "site" in self.order_by else self.columns
+        return {**self.columns, WINNING_SITE: "string"} if SITE_TERM in self.order_by else self.columns
 
 
 # A message's position identifies it; sorting by the same columns in this order gives delivery order.

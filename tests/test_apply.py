@@ -91,6 +91,16 @@ def test_tables_in_one_feed_each_keep_their_own_ordering(spark):
     assert_same_rows(decided.select("table_name", "outcome"), [("people", "conflict_skipped"), ("pets", "updated")])
 
 
+def test_any_column_can_rank_writes_and_a_missing_one_ranks_lowest(spark):
+    spec = dataclasses.replace(PEOPLE, order_by=("name", "version"))
+    texts = [event("UPDATE", 1, 2, name="b"), event("UPDATE", 1, 9, name="a"), event("UPDATE", 1, 9)]
+    texts += [event("UPDATE", 1, 3, name="b", email="won")]
+    table = apply_changes(frame(spark, spec, [{"id": 1, "name": "a", "version": 5}]), changes(spark, texts), spec)
+    assert tuples(table.select("name", "version", "email")) == [("b", 3, "won")]
+    with pytest.raises(ValueError):
+        dataclasses.replace(PEOPLE, order_by=("height",))
+
+
 def test_text_keys_and_further_column_types(spark):
     columns = {"realm": "string", "code": "string", "active": "boolean", "place": "date", "step": "map<string,double>"}
     spec = TableSpec("settings", {**columns, **METADATA_COLUMNS}, keys=("realm", "code"))

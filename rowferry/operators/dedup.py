@@ -13,8 +13,8 @@ from rowferry.functions.reuse import built_once
 from rowferry.operators import outcomes
 from rowferry.operators.decode import checked_events, is_valid
 from rowferry.operators.frames import first_per_key
+from rowferry.operators.joins import matching
 from rowferry.operators.scans import Fold, scan
-from rowferry.operators.skew import matching
 from rowferry.tables import DELIVERY_ORDER, TableSpec
 
 

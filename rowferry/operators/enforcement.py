@@ -14,8 +14,9 @@ from rowferry.operators import outcomes
 from rowferry.operators.apply import merge_rows
 from rowferry.operators.foreign_keys import PARENT, all_links, all_rows, as_parents, new_links, to_parents
 from rowferry.operators.frames import union_all
+from rowferry.operators.joins import matching
 from rowferry.operators.mixed import BY_ROW, ROW, MixedChanges, MixedRows
-from rowferry.operators.skew import lookup, matching
+from rowferry.operators.skew import lookup
 from rowferry.session import checkpoint, staged
 from rowferry.tables import POSITION
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rowferry.functions.images import row_name
 from rowferry.functions.reuse import built_once
 from rowferry.operators.frames import union_all
-from rowferry.operators.skew import matching
+from rowferry.operators.joins import matching
 from rowferry.session import checkpoint
 from rowferry.tables import WINNING_SITE, TableSpec
 

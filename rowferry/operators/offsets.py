@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.operators.frames import first_per_key
-from rowferry.operators.skew import annotated
+from rowferry.operators.joins import annotated
 from rowferry.tables import OFFSETS, POSITION
 
 PARTITION = ["topic", "partition_no"]

@@ -1,8 +1,8 @@
-"""Joins that suit the keys at hand: few keys are broadcast, and hot keys are spread over many tasks.
+"""Finding hot keys, and joining on them without leaving one task with all their rows.
 
-To find hot keys, keys are hashed into a fixed number of slots and the rows are counted per slot. That
-count shuffles and returns a bounded number of rows however many keys there are. Which slots turn out
-crowded decides only how work is divided, never a result.
+Keys are hashed into a fixed number of slots and the rows are counted per slot. That count shuffles and returns
+a bounded number of rows however many keys there are. Which slots turn out crowded decides only how work is
+divided, never a result.
 """
 
 from __future__ import annotations
@@ -24,50 +24,6 @@ _CROWDING = 4
 # The parts of a key reach tasks by hash, so it takes several per task to even out.
 _PARTS_PER_TASK = 8
 
-# Session setting: the most memory, in bytes, that a broadcast set of keys may take.
-BROADCAST_KEY_BYTES = "spark.rowferry.broadcastKeyBytes"
-_DEFAULT_BROADCAST_KEY_BYTES = 64 * 2**20
-# What an entry of a broadcast hash table takes besides its key's text.
-_ENTRY_BYTES = 64
-
-# The longest list of values that is written into a filter.
-_MAX_LISTED = 500
-
-
-def few_values(column: DataFrame) -> list | None:
-    """The values of a single column, which is read twice, if they are few enough to list in a filter."""
-    return [value for (value,) in column.collect()] if column.count() <= _MAX_LISTED else None
-
-
-def _fits_in_memory(rows: DataFrame) -> bool:
-    """Measure whether rows of a few texts and numbers are small enough to broadcast."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_KEY_BYTES, str(_DEFAULT_BROADCAST_KEY_BYTES)))
-    text = f"concat_ws('', {', '.join(rows.columns)})"
-    return (rows.selectExpr(f"sum(2L * octet_length({text}) + {_ENTRY_BYTES})").first()[0] or 0) <= limit
-
-
-def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], salt_by: Sequence[str] = ()) -> DataFrame:
-    """The ``rows`` whose ``keys``, none of them null, are among those of ``wanted``, which is read twice.
-
-    The wanted keys are measured first. If they fit in memory they are broadcast, so that ``rows`` is scanned
-    but not shuffled. If many of ``rows`` may share a key, name the columns that tell them apart in ``salt_by``.
-    """
-    wanted = wanted.select(*keys)
-    if _fits_in_memory(wanted):
-        # Compared as one value, the keys are broadcast once for a union of tables and not once per table.
-        whole = F.struct(*keys)
-        return rows.join(F.broadcast(wanted.select(whole.alias("_wanted"))), whole == F.col("_wanted"), "left_semi")
-    if salt_by:
-        return lookup(rows, wanted.distinct(), keys, "left_semi", salt_by)
-    return rows.join(wanted.distinct(), list(keys), "left_semi")
-
-
-def annotated(rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: Sequence[str]) -> DataFrame:
-    """A left join to a ``table`` that is usually tiny: broadcast if it measures so, else a salted ``lookup``."""
-    if _fits_in_memory(table):
-        return rows.join(F.broadcast(table), list(keys), "left")
-    return lookup(rows, table, keys, "left", salt_by)
-
 
 def _slot_sql(keys: Sequence[str]) -> str:
     return f"int(pmod(xxhash64({', '.join(keys)}), {SLOTS}))"

@@ -14,9 +14,10 @@ is ever changed or removed. Like a streaming checkpoint, this needs a file syste
 from __future__ import annotations
 
 import json
+import logging
 import threading
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -25,22 +26,38 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.operators.frames import empty, first_per_key
+from rowferry.operators.joins import matching
 from rowferry.operators.mixed import BY_ROW, MixedRows
-from rowferry.operators.skew import matching
 from rowferry.session import checkpoint, in_parallel
 from rowferry.sources.filesystem import FileSystem
 from rowferry.tables import Table, TableSpec
 
+log = logging.getLogger(__name__)
+
 # The kinds of folder that a table is made of. Merged rows replace the rows of the others by key.
 _ADOPTED, _BASE, _APPENDED, _MERGED = "adopted", "base", "appended", "merged"
 # A table's appended or merged folders are gathered into one when there are this many.
 GATHER_AT = 16
+# How often a job is tried while others keep committing to the same tables.
+_COMMIT_ATTEMPTS = 10
 
 
 class ConcurrentCommit(RuntimeError):
     """Another job changed what this one had read. Nothing was stored, so the job can simply run again."""
 
 
+def patiently(job: Callable[[], object]) -> None:
+    """Run a job that reads a snapshot and commits, and redo it if another job commits first."""
+    for attempts_left in reversed(range(_COMMIT_ATTEMPTS)):
+        try:
+            job()
+            return
+        except ConcurrentCommit as clash:
+            if not attempts_left:
+                raise
+            log.warning("redoing a job: %s", clash)
+
+
 class _Part(NamedTuple):
     kind: str
     path: str

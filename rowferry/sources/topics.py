@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rowferry.operators.numbering import Numbered
 from rowferry.operators.offsets import subscribed
-from rowferry.sources.store import Snapshot, Store, append
+from rowferry.sources.store import Snapshot, Store, append, patiently
 from rowferry.tables import MESSAGES, POSITION
 
 END_OFFSET = "end_offset"
@@ -50,20 +50,9 @@ class FolderTopics:
         self.partitions = partitions
 
     def send(self, messages: Numbered, now: datetime) -> None:
-        """Append the messages in one commit."""
-        if not messages.total:
-            return
-        snapshot = self.store.snapshot()
-        start = end_offset(snapshot)
-        placed = messages.rows.withColumns(
-            {
-                "partition_no": F.pmod(F.xxhash64("msg_key"), F.lit(self.partitions)),
-                "msg_offset": F.col("seq") - 1 + start,
-                "msg_time": F.lit(now),
-            }
-        )
-        segment = append(MESSAGES, placed.sortWithinPartitions(*POSITION))
-        snapshot.commit(segment, marks={END_OFFSET: start + messages.total})
+        """Append the messages in one commit, after those of any site that sends at the same time."""
+        if messages.total:
+            patiently(lambda: self._append(messages, now))
 
     def read(self, names: Sequence[str] | None = None) -> DataFrame:
         """The retained messages of the named topics, or of all."""
@@ -77,6 +66,19 @@ class FolderTopics:
         """A stream misses messages that were adopted, and may miss those that expiry has rewritten."""
         return self.store.snapshot().streams_all_of(MESSAGES)
 
+    def _append(self, messages: Numbered, now: datetime) -> None:
+        snapshot = self.store.snapshot()
+        start = end_offset(snapshot)
+        placed = messages.rows.withColumns(
+            {
+                "partition_no": F.pmod(F.xxhash64("msg_key"), F.lit(self.partitions)),
+                "msg_offset": F.col("seq") - 1 + start,
+                "msg_time": F.lit(now),
+            }
+        )
+        segment = append(MESSAGES, placed.sortWithinPartitions(*POSITION))
+        snapshot.commit(segment, marks={END_OFFSET: start + messages.total})
+
 
 def end_offset(log: Snapshot) -> int:
     """The next free offset. It is kept as a mark, so that expiring messages never frees one again."""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 from itertools import pairwise
 
@@ -11,14 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowferry.session import disposable_staging
-from rowferry.sources.store import ConcurrentCommit, Snapshot, Store, Write, append
+from rowferry.sources.store import Snapshot, Store, Write, append, patiently
 from rowferry.tables import Table
 
-log = logging.getLogger(__name__)
-
-# How often a batch is redone when other jobs keep committing to the same tables.
-_COMMIT_ATTEMPTS = 10
-
 
 def start_service(
     stream: DataFrame,
@@ -35,15 +29,8 @@ def start_service(
     """
 
     def handle_patiently(batch: DataFrame, batch_id: int) -> None:
-        for attempts_left in reversed(range(_COMMIT_ATTEMPTS)):
-            try:
-                with disposable_staging(store.spark):
-                    handle(batch, batch_id)
-                return
-            except ConcurrentCommit as clash:
-                if not attempts_left:
-                    raise
-                log.warning("%s redoes batch %d: %s", name, batch_id, clash)
+        with disposable_staging(store.spark):
+            patiently(lambda: handle(batch, batch_id))
 
     trigger = {"availableNow": True} if interval_seconds is None else {"processingTime": f"{interval_seconds} seconds"}
     return (

@@ -8,7 +8,8 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from rowferry.operators.skew import BROADCAST_KEY_BYTES, HOT_KEY_ROWS
+from rowferry.operators.joins import BROADCAST_KEY_BYTES
+from rowferry.operators.skew import HOT_KEY_ROWS
 from rowferry.session import CHECKPOINT_DIR, session_builder
 
 # Settings under which a few rows take the paths that hot keys and large tables take on a cluster.

@@ -13,7 +13,7 @@ from rowferry.jobs.consumer import Consumer
 from rowferry.jobs.recovery import initial_sync
 from rowferry.plans.shop import CONSUMER, ORDER_ITEMS, ORDERS, PRODUCTS, USERS, Export
 from rowferry.settings import ERROR, LAST_WRITE_WINS, LATEST, ConsumerSettings, fixed_clock
-from rowferry.sources.store import append
+from rowferry.sources.store import adopt, append
 from rowferry.streaming.runner import slices
 from rowferry.streaming.services import start_consumer
 from rowferry.tables import CONSUMER_METRICS, DEAD_LETTERS, LEDGER, MESSAGES, OFFSETS, OUTBOX
@@ -136,6 +136,14 @@ def test_a_first_sync_creates_every_table_and_the_service_goes_on_from_it(spark,
     assert (stored(store, PEOPLE, "id"), stored(store, DEAD_LETTERS, "msg_offset")) == ([1, 2], [1])
 
 
+def test_a_new_service_also_reads_messages_that_the_topics_started_out_with(spark, store, topics, tmp_path):
+    messages(spark, [event("INSERT", 1)]).write.parquet(str(tmp_path / "dump"))
+    topics.store.commit(adopt(MESSAGES, str(tmp_path / "dump")))
+    topics.store.commit(append(MESSAGES, messages(spark, [event("INSERT", 2)], first_offset=1)))
+    start_consumer(consumer_of(store), topics).awaitTermination()
+    assert (stored(store, PEOPLE, "id"), stored(store, CONSUMER_METRICS, "processed")) == ([1, 2], [2])
+
+
 @pytest.mark.parametrize("query", ["broker_topic_transport"])
 def test_groups_on_the_same_topics_read_from_their_own_start(result, data_dir):
     site, read = site_in(data_dir), {"contour_b_earliest": 0, "contour_b_latest": 0}

@@ -10,10 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowferry.operators.foreign_keys import all_links
+from rowferry.operators.joins import BROADCAST_KEY_BYTES, matching
 from rowferry.operators.mixed import BY_ROW
 from rowferry.operators.offsets import from_committed, unread
 from rowferry.operators.polling import poll_changes
-from rowferry.operators.skew import BROADCAST_KEY_BYTES, matching
 from rowferry.plans import applying, consuming, monitoring
 from rowferry.plans.shop import AS_OF, PRODUCTS, SITE, Export
 from rowferry.tables import MESSAGES, OFFSETS

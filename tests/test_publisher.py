@@ -11,6 +11,7 @@ import pytest
 from rowferry.jobs.consumer import Consumer
 from rowferry.jobs.publisher import Publisher, PublisherCounts
 from rowferry.jobs.recovery import requeue_range
+from rowferry.session import in_parallel
 from rowferry.settings import ConsumerSettings, PublisherSettings
 from rowferry.sources.store import Store, append, replace
 from rowferry.streaming.services import start_publisher
@@ -139,3 +140,19 @@ def test_one_consumer_reads_both_modes_and_other_tables_stay_pending(spark, stor
     peer.commit(replace(GOODS, frame(spark, GOODS, [{"id": 1}])))
     Consumer(peer, specs, ConsumerSettings("there", "there"), CLOCK).catch_up(topics)
     assert (stored(peer, PEOPLE, "id"), stored(peer, GOODS, "id")) == ([1], [0])
+
+
+def test_sites_that_send_at_the_same_time_get_offsets_of_their_own(spark, topics, tmp_path):
+    sites = [Store(spark, str(tmp_path / name)) for name in ("east", "west", "north")]
+    for site in sites:
+        site.commit(append(OUTBOX, outbox(spark, [1, 2])))
+    in_parallel(spark, [publisher_of(site, topics).publish_pending for site in sites])
+    assert stored(topics.store, MESSAGES, "msg_offset", "msg_key") == list(enumerate("121212"))
+
+
+def test_the_service_resends_requeued_rows_without_waiting_for_new_ones(spark, store, topics):
+    store.commit(append(OUTBOX, outbox(spark, [1, 2, 3])))
+    start_publisher(publisher_of(store, topics)).awaitTermination()
+    requeue_range(store, 2, 2)
+    start_publisher(publisher_of(store, topics)).awaitTermination()
+    assert sent_keys(topics) == [1, 2, 3, 2]

@@ -13,6 +13,7 @@ from rowferry.jobs import maintenance, recovery
 from rowferry.jobs.capture import capture_snapshots
 from rowferry.jobs.database_outbox import publish_from_database
 from rowferry.jobs.enrolment import enrol_tables
+from rowferry.operators.checksums import compare_checksums, range_checksums
 from rowferry.operators.retention import LEDGER_DAYS, OUTBOX_DAYS, TOPIC_DAYS
 from rowferry.reports import REPORTS
 from rowferry.settings import utc_now
@@ -115,6 +116,28 @@ def requeue(site: Site, first_id: int, last_id: int) -> None:
     recovery.requeue_range(site.store, first_id, last_id)
 
 
+def requeue_undelivered(site: Site, since: datetime) -> DataFrame:
+    """Make pending again the rows published SINCE a time that are not in the topics. Shows how many per table."""
+    return recovery.requeue_undelivered(site.publisher, since).groupBy("table_name").count()
+
+
+def reread(site: Site, since: datetime) -> DataFrame:
+    """Consume the messages that arrived SINCE a time again, applying what was missed. Shows the outcomes."""
+    recovery.rewind(site.store, site.topics, site.consumer.settings.group, since, utc_now())
+    return site.consumer.catch_up(site.topics).groupBy("outcome").count()
+
+
+def publish_whole(site: Site, table: str) -> None:
+    """Send every row of a table, for a new site that needs more than the topics retain."""
+    site.publisher.publish_whole({site.spec(table): site.store.read(site.spec(table))})
+
+
+def checksums(site: Site, table: str, width: int = 65_536, compare_with: str | None = None) -> DataFrame:
+    """Sum a table up per range of keys, or show the ranges that differ from another site's --output."""
+    here = range_checksums(site.store.read(site.spec(table)), site.spec(table), width)
+    return compare_checksums(here, site.spark.read.parquet(compare_with)).where("not in_sync") if compare_with else here
+
+
 def back_up_outbox(site: Site, path: str) -> None:
     """Write the pending outbox rows as CSV to the new folder PATH."""
     recovery.back_up_outbox(site.store.read(OUTBOX), path)

@@ -101,6 +101,20 @@ class Publisher:
             if not count or page_size is None:
                 return union_all(pages)
 
+    def publish_whole(self, tables: Replicas) -> DataFrame:
+        """Send every row of some tables, as polling would, and leave the cursors alone. Returns the events sent.
+
+        Topics hold only recent changes, so this is how a new site gets the rows that have not changed lately.
+        Sites that have a row already skip it.
+        """
+        versioned = {spec: rows.fillna({"version": 1}) for spec, rows in tables.items()}
+        whole = union_all(polled_events(rows, spec, self.settings) for spec, rows in versioned.items())
+        events, count = numbered(whole, "seq")
+        self._send(events, count, self.clock())
+        self.counts.rows_sent += count
+        log.info("published %d whole rows; %s", count, self.counts)
+        return events.select(*_SENT_COLUMNS)
+
     def publish_by_mode(self) -> DataFrame:
         """Send each enabled table in its own mode, leaving outbox rows of other tables pending.
 

@@ -1,4 +1,4 @@
-"""Getting data back: a new site from the topics, a table from its backup, and the outbox from CSV."""
+"""Getting data back: a new site from the topics, a table from its backup, missed changes, and a lost outbox."""
 
 from __future__ import annotations
 
@@ -9,16 +9,20 @@ from pyspark.sql import functions as F
 
 from rowferry.jobs.capture import LAST_OUTBOX_ID, last_outbox_id
 from rowferry.jobs.consumer import Consumer
+from rowferry.jobs.publisher import Publisher
 from rowferry.operators.apply import apply_changes, changes_to
 from rowferry.operators.decode import checked_events, is_valid
+from rowferry.operators.delivery_audits import publish_deliveries
 from rowferry.operators.frames import empty, first_per_key, spread
+from rowferry.operators.joins import matching
+from rowferry.operators.offsets import as_committed, rewound
 from rowferry.operators.outbox import pending, requeued
 from rowferry.session import checkpoint
 from rowferry.settings import EARLIEST
 from rowferry.sources.csv_backup import read_csv, write_csv
-from rowferry.sources.store import Store, append_again, replace
+from rowferry.sources.store import Store, append_again, merge, replace
 from rowferry.sources.topics import Topics
-from rowferry.tables import OUTBOX, TableSpec
+from rowferry.tables import OFFSETS, OUTBOX, TableSpec
 
 
 def initial_sync(consumer: Consumer, topics: Topics) -> DataFrame:
@@ -64,6 +68,32 @@ def requeue_range(store: Store, first_id: int, last_id: int) -> DataFrame:
     return rows
 
 
+def requeue_undelivered(publisher: Publisher, since: datetime) -> DataFrame:
+    """Make pending again the rows published ``since`` a time whose change is not in the topics. Returns them.
+
+    The time must lie within what the topics retain, or expired messages are taken for lost and sent again.
+    """
+    snapshot, specs = publisher.store.snapshot(), publisher.specs
+    outbox = snapshot.read(OUTBOX)
+    events = checked_events(spread(publisher.topics.read(), "msg_offset"), specs).where(is_valid())
+    deliveries = publish_deliveries(outbox, events, specs, publisher.settings.contour, since)
+    missing = checkpoint(deliveries.where("deliveries = 0").select("id"))
+    rows = matching(outbox, missing, OUTBOX.keys).withColumn("published", F.lit(False))
+    snapshot.commit(append_again(OUTBOX, rows))
+    return rows
+
+
+def rewind(store: Store, topics: Topics, group: str, since: datetime, now: datetime) -> DataFrame:
+    """Move a group's offsets back to the messages that arrived ``since`` a time. Returns the partitions moved.
+
+    Catching up afterwards applies the events that were skipped by mistake; the ledger drops the others.
+    """
+    snapshot = store.snapshot()
+    moved = checkpoint(rewound(topics.read(), snapshot.read(OFFSETS), group, since))
+    snapshot.commit(merge(OFFSETS, as_committed(moved, group, now)))
+    return moved
+
+
 def back_up_outbox(outbox: DataFrame, path: str) -> None:
     """Write the pending rows, the only ones that exist nowhere else, to a new folder of CSV files."""
     write_csv(pending(outbox), OUTBOX, path)

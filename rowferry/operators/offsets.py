@@ -65,6 +65,17 @@ def advance_offsets(offsets: DataFrame, committed: DataFrame) -> DataFrame:
     return first_per_key(both, OFFSETS.keys, F.bitwise_not("next_offset"))
 
 
+def rewound(messages: DataFrame, offsets: DataFrame, group: str, since: datetime) -> DataFrame:
+    """The partitions in which a group has passed messages that arrived ``since`` a time.
+
+    Each has the group's ``former_offset`` and, as ``next_offset``, that of the first such message.
+    """
+    recent = messages.where(F.col("msg_time") >= since)
+    firsts = recent.groupBy(*PARTITION).agg(F.min("msg_offset").alias("next_offset"))
+    former = offsets.where(F.col("consumer_group") == group).selectExpr(*PARTITION, "next_offset as former_offset")
+    return firsts.join(former, PARTITION).where("next_offset < former_offset")
+
+
 def consumer_lag(messages: DataFrame, offsets: DataFrame) -> DataFrame:
     """Unread messages per consumer group and partition. They are counted, because offsets have gaps."""
     groups = offsets.agg(F.collect_set("consumer_group")).scalar()

@@ -18,12 +18,14 @@ from rowferry.plans import (
     integrity,
     monitoring,
     publishing,
+    repairing,
     streams,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (capturing, publishing, consuming, applying, integrity, streams, housekeeping, monitoring, auditing)
+_JOBS = (capturing, publishing, consuming, applying, integrity, streams, housekeeping, repairing)
+_REPORTS = (monitoring, auditing)
 
 
 def public_functions(module: ModuleType) -> dict[str, Callable]:
@@ -37,7 +39,7 @@ def public_functions(module: ModuleType) -> dict[str, Callable]:
 
 def all_queries() -> dict[str, Query]:
     """Every public function of the query modules."""
-    return {name: query for module in _MODULES for name, query in public_functions(module).items()}
+    return {name: query for module in _JOBS + _REPORTS for name, query in public_functions(module).items()}
 
 
 def equivalent_sql() -> dict[str, str]:

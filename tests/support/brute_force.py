@@ -452,6 +452,11 @@ def publish_delivery_audit(site: Site) -> Rows:
             yield r.id, r.table_name, r.key, r.version, len(found), len(ids), first, status
 
 
+def requeue_undelivered(site: Site) -> Rows:
+    missing = {row[0] for row in publish_delivery_audit(site) if row[-1] == "missing"}
+    return ((r.id, r.table_name, r.operation, False) for r in site.outbox if r.id in missing)
+
+
 def lost_events_audit(site: Site) -> Rows:
     accounted = site.ledger.keys() | {letter.event_id for letter in site.rows("dead_letters")}
     for e in firsts(event for event in site.foreign if not site.is_unread(event, A) and event.id not in accounted):

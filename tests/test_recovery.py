@@ -10,15 +10,18 @@ from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 
 from rowferry.jobs.capture import last_outbox_id
+from rowferry.jobs.consumer import Consumer
 from rowferry.jobs.maintenance import clean_up, expire_messages
 from rowferry.jobs.publisher import Publisher
-from rowferry.jobs.recovery import back_up_outbox, restore_outbox
+from rowferry.jobs.recovery import back_up_outbox, initial_sync, restore_outbox, rewind
+from rowferry.operators.checksums import compare_checksums, range_checksums
+from rowferry.plans.shop import PRODUCTS, PUBLISHER, SPECS, Export
 from rowferry.session import scratch_path
-from rowferry.settings import PublisherSettings, fixed_clock
+from rowferry.settings import ConsumerSettings, PublisherSettings, fixed_clock
 from rowferry.sources.csv_backup import read_csv
 from rowferry.sources.store import append
-from rowferry.tables import LEDGER, MESSAGES, OUTBOX
-from tests.support.builders import NOW, PEOPLE, frame, outbox, stored
+from rowferry.tables import LEDGER, MESSAGES, OFFSETS, OUTBOX
+from tests.support.builders import NOW, PEOPLE, event, frame, messages, outbox, stored
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.faults import stopping_at_commit
 
@@ -106,3 +109,28 @@ def test_expiring_messages_keeps_the_others_offsets_and_frees_none(spark, store,
     expire_messages(topics, NOW + timedelta(days=20))
     publish(3, day=20)
     assert stored(topics.store, MESSAGES, "msg_offset") == [2]
+
+
+def test_a_rewind_applies_the_skipped_event_and_no_other_again(spark, store, topics):
+    log = messages(spark, [event("DELETE", 1), event("INSERT", 2), event("INSERT", 1)])
+    consumer = Consumer(store, [PEOPLE], ConsumerSettings("here", "here"))
+    topics.store.commit(append(MESSAGES, log))
+    consumer.consume(log.where("msg_offset <> 1"))
+    rewind(store, topics, "here", NOW, NOW)
+    outcomes = consumer.catch_up(topics).select("msg_offset", "outcome")
+    assert_same_rows(outcomes, enumerate(("duplicate", "inserted", "duplicate")))
+    assert (stored(store, PEOPLE, "id"), stored(store, OFFSETS, "next_offset")) == ([1, 2], [3])
+
+
+def test_whole_tables_sent_through_the_topics_come_out_equal_at_a_new_site(spark, store, topics, odd_dir):
+    tables = {spec: Export(spark, odd_dir).read(spec) for spec in SPECS}
+    Publisher(store, topics, SPECS, PUBLISHER).publish_whole(tables)
+    initial_sync(Consumer(store, SPECS, ConsumerSettings("new", "new")), topics)
+    for spec, rows in (tables | {PRODUCTS: tables[PRODUCTS].where("deleted_at is null")}).items():
+        assert_same_rows(store.read(spec), rows.fillna({"version": 1}))
+
+
+def test_checksums_notice_a_value_that_only_moved_to_another_column(spark):
+    copies = ([{"id": -1, "name": "same"}, {"id": 1, column: "moved"}] for column in ("name", "email"))
+    here, there = (range_checksums(frame(spark, PEOPLE, rows), PEOPLE, 10) for rows in copies)
+    assert_same_rows(compare_checksums(here, there), [(-1, 1, 1, True), (0, 1, 1, False)])

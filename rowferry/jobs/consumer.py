@@ -6,6 +6,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +16,11 @@ from rowferry.operators.apply import CHANGE_COLUMNS, net_changes
 from rowferry.operators.conflicts import decide
 from rowferry.operators.dead_letters import dead_letter_messages, dead_letters, due_retries, remaining_attempts
 from rowferry.operators.decode import checked_events, is_valid
-from rowferry.operators.dedup import is_from, known_ids, ledger_entries, screen
+from rowferry.operators.dedup import is_from, known_ids, ledger_entries, screen, skip_own_events
 from rowferry.operators.enforcement import enforce_foreign_keys
 from rowferry.operators.frames import spread, union_all
 from rowferry.operators.health import consumer_metrics
-from rowferry.operators.mixed import MixedRows
+from rowferry.operators.mixed import MixedRows, tables_named
 from rowferry.operators.offsets import advance_offsets, as_committed, end_offsets, from_committed, subscribed, unread
 from rowferry.session import in_parallel, staged
 from rowferry.settings import ERROR, LATEST, Clock, ConsumerSettings, utc_now
@@ -68,34 +69,34 @@ class Consumer:
         return self.consume(spread(retained, "msg_offset"))
 
     def consume(self, messages: DataFrame) -> DataFrame:
-        """Handle those of ``messages`` that the group has not read yet."""
+        """Handle those of ``messages`` that the group has not read yet, and any held changes that are due."""
         snapshot, now, group = self.store.snapshot(), self.clock(), self.settings.group
-        offsets, letters = snapshot.read(OFFSETS), snapshot.read(DEAD_LETTERS)
+        offsets = snapshot.read(OFFSETS)
         arrivals = unread(subscribed(messages, self.settings.topics), offsets, group)
-        batch = arrivals.select(*POSITION, "msg_value", F.lit(1).alias("attempt"), F.lit(False).alias("retry"))
+        batch = arrivals.selectExpr(*POSITION, "msg_value", "1 as attempt", "false as retry")
         if self.settings.enforce_foreign_keys:
-            due = self._due(snapshot, now).where(F.col("reason") == outcomes.FOREIGN_KEY)
-            batch = batch.unionByName(due.drop("reason"))
+            held = self._due(snapshot, now).where(F.col("reason") == outcomes.FOREIGN_KEY)
+            batch = batch.unionByName(held.drop("reason"))
 
         # A conflict stays out of the ledger, yet its redelivery in a later batch is no second failure.
-        seen = union_all([snapshot.read(LEDGER), letters.where(F.col("reason") == outcomes.CONFLICT)])
-        audit, writes = self._handle(snapshot, batch, seen, now, self.settings.enforce_foreign_keys)
-        if writes:
-            progress = as_committed(consumer_metrics(audit.where(~F.col("retry"))), group, now)
-            snapshot.commit(
-                *writes, append(CONSUMER_METRICS, progress), replace(OFFSETS, advance_offsets(offsets, progress))
-            )
-            if log.isEnabledFor(logging.INFO):
-                totals = progress.groupBy().sum("processed", "skipped", "failed").fillna(0).first()
-                log.info("%s processed %d messages, skipped %d and failed %d", group, *totals)
+        conflicts = snapshot.read(DEAD_LETTERS).where(F.col("reason") == outcomes.CONFLICT)
+        audit, writes = self._handle(snapshot, batch, union_all([snapshot.read(LEDGER), conflicts]), now)
+        if not writes:
+            return audit
+        if self.settings.enforce_foreign_keys:
+            writes.append(_without_settled_retries(audit))
+        progress = as_committed(consumer_metrics(audit.where("not retry")), group, now)
+        writes += [append(CONSUMER_METRICS, progress), replace(OFFSETS, advance_offsets(offsets, progress))]
+        snapshot.commit(*writes)
+        _log_counts(group, progress)
         return audit
 
     def redrive(self) -> DataFrame:
         """Try the dead letters that are due again. Those that fail gain an attempt; the others leave."""
         snapshot, now = self.store.snapshot(), self.clock()
-        audit, writes = self._handle(snapshot, self._due(snapshot, now), snapshot.read(LEDGER), now, True)
+        audit, writes = self._handle(snapshot, self._due(snapshot, now), snapshot.read(LEDGER), now)
         if writes:
-            snapshot.commit(*writes)
+            snapshot.commit(*writes, _without_settled_retries(audit))
         return audit
 
     def give_up_held_changes(self) -> None:
@@ -117,24 +118,21 @@ class Consumer:
         return due.withColumn("retry", F.lit(True))
 
     def _handle(
-        self, snapshot: Snapshot, batch: DataFrame, seen: DataFrame, now: datetime, has_retries: bool
+        self, snapshot: Snapshot, batch: DataFrame, seen: DataFrame, now: datetime
     ) -> tuple[DataFrame, list[Write]]:
-        """The audit of a batch, and what must be stored for it: nothing if it is empty."""
+        """The audit of a batch, given the event ids ``seen`` before, and what to store for it: nothing if empty."""
         events = self._decoded(batch)
-        named = {row[0] for row in events.select(F.when(self._may_apply(), F.col("table_name"))).distinct().collect()}
-        if not named:
-            return events.drop("after").selectExpr("*", "string(null) as outcome", "bigint(null) as stored_version"), []
-
-        audit, writes = self._apply(snapshot, events, seen, [spec for spec in self.specs if spec.name in named])
-        failures = dead_letters(audit, now)
+        touched = tables_named(events.where(self._may_apply()), self.specs)
+        if not touched and events.isEmpty():
+            return _as_audit(events.selectExpr("*", "string(null) as outcome")), []
+
+        if touched:
+            audit, writes = self._apply(snapshot, events, seen, touched)
+        else:
+            audit, writes = _as_audit(self._screened(events, seen)), []
+        handled, failures = audit.where(F.col("outcome").isin(*outcomes.HANDLED)), dead_letters(audit, now)
         self.announce(failures, now)
-        writes.append(append(LEDGER, ledger_entries(audit.where(F.col("outcome").isin(*outcomes.HANDLED)), now)))
-        writes.append(append(DEAD_LETTERS, failures))
-        if has_retries:
-            settled = audit.where(F.col("retry") & ~F.col("outcome").isin(*outcomes.FAILED))
-            blank = {"reason": F.lit(None), "failed_at": F.lit(None)}
-            writes.append(merge(DEAD_LETTERS, settled.withColumns(blank), deleted=True))
-        return audit, writes
+        return audit, [*writes, append(LEDGER, ledger_entries(handled, now)), append(DEAD_LETTERS, failures)]
 
     def _may_apply(self) -> Column:
         return is_valid() & ~is_from(self.settings.contour)
@@ -148,24 +146,39 @@ class Consumer:
         )
         return staged(events.select(*CHANGE_COLUMNS, "malformed", "reject_reason", "msg_value", "attempt", "retry"))
 
+    def _screened(self, events: DataFrame, seen: DataFrame) -> DataFrame:
+        known = known_ids(seen, skip_own_events(events, self.settings.contour))
+        return staged(screen(events, known, self.settings.contour))
+
     def _apply(
         self, snapshot: Snapshot, events: DataFrame, seen: DataFrame, touched: Sequence[TableSpec]
     ) -> tuple[DataFrame, list[Write]]:
         """The events with their outcomes, and the net changes of the tables that they touch."""
+        screening = partial(self._screened, events, seen)
+        reading = partial(snapshot.read_named, touched, events.where(self._may_apply()))
+        screened, stored = in_parallel(self.store.spark, [screening, reading])
 
-        def screening() -> DataFrame:
-            return staged(screen(events, known_ids(seen, events), self.settings.contour))
-
-        def stored_rows() -> MixedRows:
-            return snapshot.read_named(touched, events.where(self._may_apply()))
-
-        if not touched:
-            return screening().drop("after").selectExpr("*", "bigint(null) as stored_version"), []
-        screened, stored = in_parallel(self.store.spark, [screening, stored_rows])
         decided = staged(decide(screened.where("outcome is null"), stored, self.settings.policy))
         if self.settings.enforce_foreign_keys:
             tables = MixedRows.of({spec: snapshot.read(spec) for spec in self.specs})
             decided = staged(enforce_foreign_keys(decided, stored, tables))
         changes = net_changes(stored, decided)
-        audit = union_all([screened.where("outcome is not null"), decided]).drop("after", "turn")
+        audit = _as_audit(screened.where("outcome is not null")).unionByName(decided.drop("after", "turn"))
         return audit, [merge_changes(spec, changes.table(spec)) for spec in touched]
+
+
+def _as_audit(settled: DataFrame) -> DataFrame:
+    """The audit of messages that met no row."""
+    return settled.drop("after").selectExpr("*", "bigint(null) as stored_version")
+
+
+def _without_settled_retries(audit: DataFrame) -> Write:
+    """Take the messages whose retry did not fail out of the dead letters."""
+    settled = audit.where(F.col("retry") & ~F.col("outcome").isin(*outcomes.FAILED))
+    return merge(DEAD_LETTERS, settled.selectExpr("*", "null as reason", "null as failed_at"), deleted=True)
+
+
+def _log_counts(group: str, progress: DataFrame) -> None:
+    if log.isEnabledFor(logging.INFO):
+        totals = progress.groupBy().sum("processed", "skipped", "failed").fillna(0).first()
+        log.info("%s processed %d messages, skipped %d and failed %d", group, *totals)

@@ -23,6 +23,8 @@ _PARALLEL_ACTIONS = 8
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Unlike the default, this lets a filter on a time skip parts of a stored table.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Services checkpoint in every micro-batch; Spark drops the files once nothing uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.

@@ -60,7 +60,10 @@ def test_rows_appended_during_a_rewrite_survive_it(store, people):
     assert stored(store, PEOPLE, "id") == [2, 3]
 
 
-def test_two_jobs_cannot_both_change_a_table_or_a_mark_that_they_read(store, people):
+@pytest.mark.parametrize("has_file_context", [True, False])
+def test_two_jobs_cannot_both_change_a_table_or_a_mark_that_they_read(store, people, monkeypatch, has_file_context):
+    if not has_file_context:
+        monkeypatch.setattr(store.files, "_context", None)
     snapshot = store.commit(replace(PEOPLE, people(1)))
     snapshot.commit(merge(PEOPLE, people(1, version=2)), marks={"last": 1})
     with pytest.raises(ConcurrentCommit):

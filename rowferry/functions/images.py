@@ -117,12 +117,12 @@ def image_version(image: Column) -> Column:
 
 def image_column(image: Column, spec: TableSpec, name: str) -> Column:
     """One column of an image that fits its table; null if the member is missing."""
-    return J.converted(J.member(image, name), spec.columns[name])
+    return J.converted(image, spec.columns[name], name)
 
 
 def image_time(image: Column) -> Column:
     """The ``updated_at`` member of an image that fits its table."""
-    return J.converted(J.member(image, "updated_at"), "timestamp")
+    return J.converted(image, "timestamp", "updated_at")
 
 
 def image_amount(image: Column, specs: Iterable[TableSpec]) -> Column:

@@ -25,9 +25,13 @@ _TOKEN = r'"(?:[^"\\]++|\\.)*+"|[-0-9][-0-9.E]*+|[^"]'
 _PRINTED_DOUBLE = r"\A-?\d+\.(0|\d+E-?\d+)\z"
 
 
+def _path(name: str) -> str:
+    return f"$['{name}']"
+
+
 def member(value: Column, name: str) -> Column:
     """A member of an object; null if it is missing or ``value`` is no object."""
-    return F.try_variant_get(value, f"$['{name}']", "variant")
+    return F.try_variant_get(value, _path(name), "variant")
 
 
 def members(value: Column) -> Column:
@@ -35,6 +39,11 @@ def members(value: Column) -> Column:
     return F.try_variant_get(value, "$", "map<string,variant>")
 
 
+def outline(value: Column) -> Column:
+    """Like ``members`` without copying any: one that is an object becomes an empty struct, and any other null."""
+    return F.try_variant_get(value, "$", "map<string,struct<>>")
+
+
 def is_absent(value: Column) -> Column:
     """Whether ``value`` is missing or a JSON null."""
     return F.isnull(value) | F.is_variant_null(value)
@@ -97,18 +106,21 @@ def parsed_time(text: Column) -> Column:
 
 def _far_zoned_time(text: Column) -> Column:
     """Spark's cast knows no zone offset beyond 18 hours, so such an offset is taken off by hand."""
-    local = F.concat(F.left(text, F.length(text) - 6), F.lit("Z")).try_cast("timestamp")
-    return local - F.right(text, F.lit(6)).try_cast("interval hour to minute")
+    local = F.regexp_replace(text, r".{6}\z", "Z").try_cast("timestamp")
+    return local - F.substring(text, -6, 6).try_cast("interval hour to minute")
 
 
 def _text(value: Column) -> Column:
     return F.try_variant_get(value, "$", "string")
 
 
-def converted(value: Column, sql_type: str) -> Column:
-    """A value that is known to fit ``sql_type``, in that type."""
-    typed = F.try_variant_get(value, "$", sql_type)
-    return F.coalesce(typed, _far_zoned_time(_text(value))) if sql_type == "timestamp" else typed
+def converted(value: Column, sql_type: str, name: str | None = None) -> Column:
+    """A value, or its member ``name``, that is known to fit ``sql_type``, in that type."""
+    path = "$" if name is None else _path(name)
+    typed = F.try_variant_get(value, path, sql_type)
+    if sql_type != "timestamp":
+        return typed
+    return F.coalesce(typed, _far_zoned_time(F.try_variant_get(value, path, "string")))
 
 
 def fits(value: Column, data_type: T.DataType) -> Column:

@@ -8,14 +8,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowferry.functions.images import json_text
 from rowferry.operators.capture import (
+    as_records,
     checked_writes,
     net_row_changes,
     play_writes,
-    record_data,
+    played_records,
     skip_replicated,
     snapshot_diff,
-    with_record_data,
 )
 from rowferry.operators.decode import is_valid
 from rowferry.operators.numbering import numbered
@@ -66,7 +67,7 @@ def capture_writes(
     last_id = last_outbox_id(snapshot)
     snapshot.commit(
         *(merge_changes(spec, net_row_changes(played, spec)) for spec in written),
-        append(OUTBOX, as_outbox_rows(with_record_data(captured, written), last_id)),
+        append(OUTBOX, as_outbox_rows(played_records(captured, written), last_id)),
         append(CAPTURE_LOG, captured.withColumn("id", F.col("id") + last_id)),
         append(REJECTED_WRITES, checked.where(~is_valid())),
         marks={LAST_WRITE: max(last_seqs.values()), LAST_OUTBOX_ID: last_id + count},
@@ -78,7 +79,8 @@ def capture_snapshots(store: Store, old: DataFrame, new: DataFrame, spec: TableS
     """Append the differences between two snapshots of a table to the outbox. Returns the row changes."""
     snapshot = store.snapshot()
     changes, count = numbered(snapshot_diff(old, new, spec), "id")
-    payload, last_id = record_data(F.col("old"), F.col("new"), spec), last_outbox_id(snapshot)
-    rows = as_outbox_rows(changes.withColumns({"record_data": payload, "created_at": F.lit(now)}), last_id)
+    records = as_records(changes, json_text(F.col("old")), json_text(F.col("new")), F.lit(now))
+    last_id = last_outbox_id(snapshot)
+    rows = as_outbox_rows(records, last_id)
     snapshot.commit(append(OUTBOX, rows), marks={LAST_OUTBOX_ID: last_id + count})
     return changes.drop("id")

@@ -22,7 +22,7 @@ from rowferry.functions.reuse import built_once
 from rowferry.operators import outcomes
 from rowferry.operators.conflicts import decide, ranks_by_image
 from rowferry.operators.dedup import dedup_processed, first_deliveries, screen
-from rowferry.operators.frames import union_all
+from rowferry.operators.frames import pinned, union_all
 from rowferry.operators.mixed import BY_ROW, ROW, MixedChanges, MixedRows, concerns, mixed_row
 from rowferry.operators.scans import last_set, latest_values
 from rowferry.session import checkpoint, staged
@@ -68,16 +68,15 @@ def audit(
 
 def merge_rows(stored: MixedRows, decided: DataFrame) -> MixedChanges:
     """Every row that is stored or was changed, as it was before and is after the decided changes."""
-    patch, last_patch, sides = _merge_columns(stored.specs)
+    patch, last_patch, new = _merge_columns(stored.specs)
     patches = decided.where(_took_effect()).withColumns(patch).groupBy(*BY_ROW).agg(*last_patch)
-    return MixedChanges(stored.specs, stored.frame.join(patches, BY_ROW, "full").select(*ROW, *sides))
+    merged = pinned(stored.frame.join(patches, BY_ROW, "full"), "new", new)
+    return MixedChanges(stored.specs, merged.selectExpr(*ROW, "row as old", "new"))
 
 
 def net_changes(stored: MixedRows, decided: DataFrame) -> MixedChanges:
     """The rows that end differently than they began, computed once. ``stored`` may be just the touched rows."""
-    # Compared before they are staged, the new rows would be built twice.
-    merged = staged(merge_rows(stored, decided).frame)
-    return MixedChanges(stored.specs, merged.where(~_unchanged(stored.specs)))
+    return MixedChanges(stored.specs, staged(merge_rows(stored, decided).frame.where(~_unchanged(stored.specs))))
 
 
 def row_states(stored: MixedRows, decided: DataFrame) -> DataFrame:
@@ -118,11 +117,12 @@ def _patch(specs: Sequence[TableSpec]) -> dict[str, Column]:
     patch = {"stamp": F.struct(kept, "version", F.col("contour").alias(WINNING_SITE))}
 
     def cell(spec: TableSpec, name: str) -> Column:
-        return F.coalesce(J.member(F.col("after"), name), json_null if name in spec.order_by else blank)
+        member = J.member(F.col("after"), name)
+        return F.coalesce(member, json_null) if name in spec.order_by else member
 
     for place, names in enumerate(zip_longest(*map(_cell_columns, specs))):
         cells = {spec: cell(spec, name) for spec, name in zip(specs, names) if name}
-        patch[f"cell_{place}"] = per_table(cells, cells.get)
+        patch[f"cell_{place}"] = F.coalesce(per_table(cells, cells.get), blank)
     return patch
 
 
@@ -142,11 +142,11 @@ def _patched(specs: Sequence[TableSpec], old: Column, patch: Callable[[str], Col
 
 
 @built_once
-def _merge_columns(specs: tuple[TableSpec, ...]) -> tuple[dict[str, Column], list[Column], list[Column]]:
-    """The patch of one change, the last parts set per row, and a stored row before and after these."""
+def _merge_columns(specs: tuple[TableSpec, ...]) -> tuple[dict[str, Column], list[Column], Column]:
+    """The patch of one change, the last parts set per row, and a stored row after these."""
     patch, old = _patch(specs), F.col("row")
     new = F.when(F.isnull("stamp"), old).otherwise(_patched(specs, old, F.col))
-    return patch, [last_set(name, "turn").alias(name) for name in patch], [old.alias("old"), new.alias("new")]
+    return patch, [last_set(name, "turn").alias(name) for name in patch], new
 
 
 @built_once

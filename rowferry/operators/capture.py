@@ -57,7 +57,7 @@ def play_writes(writes: DataFrame, stored: MixedRows) -> DataFrame:
     An INSERT of a present row has none, nor has an UPDATE or DELETE of an absent one. An INSERT keeps a
     supplied version and time, or else takes 1 and the time of the write. An UPDATE always takes the old
     version plus 1 and the time of the write. ``writes`` is read more than once, so it should be a
-    checkpoint. Pass the result to ``with_record_data`` or ``net_row_changes``.
+    checkpoint. Pass the result to ``played_records`` or ``net_row_changes``.
     """
     step, has_effect, sides = _rules()
     start = stored.frame.select(*ROW, _stored_step(stored.specs))
@@ -131,20 +131,20 @@ def _stored_step(specs: tuple[TableSpec, ...]) -> Column:
 
 
 @built_once
-def _typed_row(state: str, spec: TableSpec) -> Column:
+def _typed_row(state: str, spec: TableSpec, columns: tuple[str, ...]) -> Column:
     def column(name: str) -> Column:
         if name in ("version", "updated_at"):
             return F.col(f"{state}.{name}")
         return image_column(F.col(f"{state}.image"), spec, "updated_by" if name == WINNING_SITE else name)
 
-    return F.when(F.isnotnull(state), F.struct(*(column(name).alias(name) for name in spec.stored_columns)))
+    return F.when(F.isnotnull(state), F.struct(*(column(name).alias(name) for name in columns)))
 
 
 def net_row_changes(played: DataFrame, spec: TableSpec) -> DataFrame:
     """Each written row of one table as it began (``old``) and ends (``new``), if it is either."""
     own = played.where(concerns(spec))
     ends = own.groupBy("row_key").agg(F.min_by("old", "seq").alias("old"), F.max_by("new", "seq").alias("new"))
-    typed = {side: _typed_row(side, spec) for side in ("old", "new")}
+    typed = {side: _typed_row(side, spec, tuple(spec.stored_columns)) for side in ("old", "new")}
     return ends.where("old is not null or new is not null").withColumns(typed)
 
 
@@ -153,25 +153,24 @@ def skip_replicated(played: DataFrame, writer: str = REPLICATION_WRITER) -> Data
     return played.where(~F.col("application_name").eqNullSafe(writer))
 
 
-def record_data(old: Column, new: Column, spec: TableSpec) -> Column:
-    """A row change's outbox payload: the new row, the old row, or both under ``before`` and ``after``."""
-    old, new = (row.dropFields(WINNING_SITE) if WINNING_SITE in spec.stored_columns else row for row in (old, new))
-    return (
-        F.when(F.col("operation") == INSERT, json_text(new))
-        .when(F.col("operation") == DELETE, json_text(old))
-        .otherwise(json_text(F.struct(old.alias("before"), new.alias("after"))))
-    )
+def as_records(changes: DataFrame, old_text: Column, new_text: Column, created_at: Column) -> DataFrame:
+    """Add to changes the ``created_at`` and ``record_data`` of their outbox rows, given their rows as JSON text.
+
+    The data is the new row of an INSERT, the old row of a DELETE, or both under ``before`` and ``after``.
+    """
+    both = F.concat(F.lit('{"before":'), "_old", F.lit(',"after":'), "_new", F.lit("}"))
+    texts = changes.withColumns({"_old": old_text, "_new": new_text, "created_at": created_at})
+    return texts.withColumn("record_data", F.coalesce(both, "_new", "_old")).drop("_old", "_new")
 
 
-def with_record_data(played: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
-    """Add to played writes the ``record_data`` and ``created_at`` of their outbox rows."""
-    return played.withColumns(_outbox_columns(tuple(specs)))
+def played_records(played: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
+    """``as_records`` for played writes."""
+    return as_records(played, _row_text("old", tuple(specs)), _row_text("new", tuple(specs)), F.col("written_at"))
 
 
 @built_once
-def _outbox_columns(specs: tuple[TableSpec, ...]) -> dict[str, Column]:
-    payload = per_table(specs, lambda spec: record_data(_typed_row("old", spec), _typed_row("new", spec), spec))
-    return {"record_data": payload, "created_at": F.col("written_at")}
+def _row_text(state: str, specs: tuple[TableSpec, ...]) -> Column:
+    return per_table(specs, lambda spec: json_text(_typed_row(state, spec, tuple(spec.columns))))
 
 
 def paired_rows(old: DataFrame, new: DataFrame, spec: TableSpec) -> DataFrame:

@@ -31,6 +31,8 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A consumer batch generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With many tables a fused stage outgrows what the JVM compiles; beyond this size Spark splits it instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 # Images are read back whole, so splitting them into a column per member would only cost time.

@@ -40,7 +40,7 @@ def publish_whole_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checksum_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which ranges of ids hold the same users as in the backup, judged by checksums alone."""
+    """Which ranges of ids hold the same users as in the backup, as told by checksums alone."""
     export = Export(spark, data_dir)
     here, there = (range_checksums(export.read(table), USERS, CHECKSUM_WIDTH) for table in (USERS, USERS_BACKUP))
     return compare_checksums(here, there)

@@ -16,7 +16,8 @@ from rowferry.sources.store import Store, append
 from rowferry.streaming.dedup import FIRST_DELIVERIES
 from rowferry.streaming.row_state import row_feed_table
 from rowferry.tables import MESSAGES, OUTBOX
-from tests.support.builders import NOW, event, messages, stored, writes
+from tests.support.builders import NOW, event, frame, messages, outbox, stored, writes
+from tests.support.database import CREATE_LEDGER, embedded_database
 
 EXAMPLE = (Path(__file__).parents[1] / "examples" / "site.toml").read_text()
 
@@ -115,6 +116,63 @@ def test_the_commands_for_repair_and_upkeep(spark, config, tmp_path):
     assert stored(store, OUTBOX, "published") == [False]
 
 
+def test_a_new_site_is_seeded_checked_and_cleared_of_orphans(spark, config, tmp_path, capsys):
+    old, new = config(), config("contour_a", "contour_c")
+    spark.sql("SELECT 1 id, 404 referrer_id").write.parquet(str(tmp_path / "dump" / "users"))
+    spark.sql("SELECT 7 id").write.parquet(str(tmp_path / "dump" / "products"))
+    run(old, "enrol", tmp_path / "dump" / "{table}")
+    run(old, "publish-whole", "users")
+    run(old, "poll")
+    run(new, "initial-sync")
+    run(old, "--output", tmp_path / "sums", "checksums", "users")
+
+    def differing_ranges(name):
+        run(new, "--output", tmp_path / name, "checksums", "users", "--compare-with", tmp_path / "sums")
+        return spark.read.parquet(str(tmp_path / name)).count()
+
+    site = load_site(spark, new)
+    assert (differing_ranges("before"), stored(site.store, site.spec("products"), "id")) == (0, [7])
+    run(new, "quarantine")
+    assert differing_ranges("after") == 1
+    run(new, "show", "quarantine")
+    run(new, "redrive")
+    run(new, "reread", "2024-01-01")
+    run(new, "report", "health")
+    shown = capsys.readouterr().out
+    assert all(word in shown for word in ("quarantined_at", "duplicate", "error_rate"))
+
+
+def test_rows_whose_messages_are_gone_can_be_requeued(spark, config):
+    path = config()
+    store = load_site(spark, path).store
+    store.commit(append(OUTBOX, outbox(spark, [1, 2], table_name="users")))
+    run(path, "publish")
+    run(path, "requeue-undelivered", "2024-01-01")
+    run(path, "requeue", 2, 2)
+    assert stored(store, OUTBOX, "id", "published") == [(1, True), (2, False)]
+    run(path, "expire-messages", "--days", 0)
+    run(path, "requeue-undelivered", "2024-01-01")
+    assert stored(store, OUTBOX, "published") == [False, False]
+
+
+def test_changes_travel_from_one_relational_database_to_another(spark, config):
+    source, replica = embedded_database(spark), embedded_database(spark)
+    here, there = config(), config("contour_a", "contour_b")
+    for path, database in ((here, source), (there, replica)):
+        Path(path).write_text(f'{Path(path).read_text()}\n[jdbc]\nurl = "{database.url}"\n')
+    users, products = map(load_site(spark, here).spec, ("users", "products"))
+    for database, table in ((source, OUTBOX), (source, products), (replica, users), (replica, products)):
+        database.create(table)
+    replica.transaction([CREATE_LEDGER])
+    source.insert(OUTBOX, outbox(spark, [1], table_name="users"))
+    source.insert(products, frame(spark, products, [{"id": 7, "version": 2, "updated_at": NOW}]))
+
+    run(here, "database-publish")
+    run(here, "poll", "--from-database")
+    run(there, "database-consume")
+    assert [replica.read(table, "id", 1).first().id for table in (users, products)] == [1, 7]
+
+
 def test_one_application_captures_publishes_and_consumes_until_a_service_stops(spark, config, tmp_path):
     path = config()
     site = load_site(spark, path)

@@ -18,7 +18,7 @@ _DATE = r"\A\d{4}-\d\d-\d\d\z"
 _TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)\z"
 
 # How the print of a JSON value other than a string begins, or all of it.
-_PRINTED_VALUE = r'\A([\[{"]|([-+.0-9eE]+|true|false)\z)'
+_PRINTED_VALUE = r'\A([\[{"]|(-?\d[-+.0-9eE]*|true|false)\z)'
 # One string, one number or one other character of JSON text as Spark prints it.
 _TOKEN = r'"(?:[^"\\]++|\\.)*+"|[-0-9][-0-9.E]*+|[^"]'
 # Spark prints a number in one of these ways only if it holds the number as a double.

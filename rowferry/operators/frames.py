@@ -12,7 +12,13 @@ from pyspark.sql.types import StructType
 from rowferry.functions.reuse import built_once
 from rowferry.tables import struct_type
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+    # By default the parser refuses texts of over 20 million characters.
+    "maxStringLen": str(2**31 - 1),
+}
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -38,7 +44,7 @@ def pinned(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that it is computed once per row.
 
     Catalyst copies a column's expression into every filter that it pushes below the projection. It
-    pushes none below a generator, so the value goes through a one-element ``explode``.
+    cannot do so with the output of a generator, so the value goes through a one-element ``explode``.
     """
     return rows.withColumn(name, value).withColumn(name, F.expr(f"explode(array({name}))"))
 

@@ -29,7 +29,9 @@ def few_values(column: DataFrame) -> list | None:
 
 
 def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], salt_by: Sequence[str] = ()) -> DataFrame:
-    """The ``rows`` whose ``keys``, none of them null, are among those of ``wanted``, which is read more than once.
+    """The ``rows`` whose ``keys`` are among those of ``wanted``, which is read more than once.
+
+    The keys must have the same types on both sides, and those of ``rows`` must not be null.
 
     If the wanted keys fit in memory, ``rows`` is scanned but not shuffled. If a Bloom filter of them does,
     only the rows that pass it are shuffled. Where many of ``rows`` may share a key, name the columns that tell

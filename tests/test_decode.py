@@ -83,6 +83,20 @@ def test_images_must_fit_their_table(spark):
     assert read_each(spark, map(order_with, reasons), "reject_reason") == list(reasons.values())
 
 
+def test_huge_and_deeply_nested_values_stop_no_job(spark):
+    def nested(depth):
+        return "[" * depth + "]" * depth
+
+    reasons = {
+        f'"note":"{"x" * 21_000_000}"': None,
+        f'"version":{nested(990)}': None,
+        f'"note":{nested(990)}': "bad_value",
+        f'"note":{nested(100_000)}': "malformed",
+        f'"total":{"9" * 900}': "bad_value",
+    }
+    assert read_each(spark, map(order_with, reasons), "reject_reason") == list(reasons.values())
+
+
 def test_money_is_rounded_half_away_from_zero(spark):
     amounts = {"1.005": "1.01", "-1.005": "-1.01", "1.00499999999999999999": "1.00", "1005e-3": "1.01"}
     texts = [order_with(f'"total":{text}') for text in amounts]

@@ -55,6 +55,7 @@ def capture_writes(
         writes = writes.where(F.col("seq") > snapshot.marks[LAST_WRITE])
     raw_if_rejected = F.when(~is_valid(), F.col("row_data"))
     checked = staged(checked_writes(writes, specs).withColumn("row_data", raw_if_rejected))
+    # One row for each of the given tables that has writes.
     last_seqs = dict(checked.groupBy("table_name").max("seq").collect())
     if not last_seqs:
         return 0

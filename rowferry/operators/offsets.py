@@ -40,7 +40,7 @@ def committed_past(messages: DataFrame, offsets: DataFrame, group: str) -> DataF
 def from_committed(messages: DataFrame, offsets: DataFrame, group: str) -> DataFrame:
     """Spare a scan the bulk of what a group has read: all below its lowest committed offset in each topic.
 
-    Unlike the join in ``unread``, this filter reaches the files.
+    Unlike the join in ``unread``, this filter reaches the files. It is built from one row per topic.
     """
     committed = offsets.where(F.col("consumer_group") == group).groupBy("topic")
     for topic, lowest, partitions in committed.agg(F.min("next_offset"), F.collect_list("partition_no")).collect():

@@ -12,7 +12,7 @@ from rowferry.operators.decode import decode_events
 from rowferry.operators.dedup import first_deliveries, known_ids
 from rowferry.operators.frames import spread
 from rowferry.operators.retention import LEDGER_DAYS, older_than
-from rowferry.session import checkpoint
+from rowferry.session import checkpoint, staged
 from rowferry.settings import Clock, utc_now
 from rowferry.sources.store import Snapshot, Store, Write, append, replace
 from rowferry.streaming.runner import commit_once, start_service
@@ -45,7 +45,8 @@ def start_dedup(
         remembered = stored.where(~older_than("received_at", remember_days, now))
         events = decode_events(spread(batch, "msg_offset"), specs).where(F.col("event_id") != "")
         firsts = checkpoint(first_deliveries(events.select(*FIRST_DELIVERIES.columns)))
-        new = firsts.join(checkpoint(known_ids(remembered, firsts)), "event_id", "left_anti")
+        # Once staged, the few known ids show their real size, and the payloads need no second shuffle.
+        new = firsts.join(staged(known_ids(remembered, firsts)), "event_id", "left_anti")
 
         received = new.select("event_id", F.lit(now).alias("received_at"))
         # Forgotten ids count for nothing at once, and are cleared away when a day's worth has gathered.

@@ -31,6 +31,7 @@ _INTRODUCTIONS = {
         "<name:{Given} {Last}>",
         "{word}. <name:{Given} {Last}>",
         "<name:{first}.{last}>@{word}.example",
+        "<name:{last}>@{word}.example",
         "<name:{First} {Last}> (<name:{first}_{last}>@{word}.example)",
     ),
     "number": (
@@ -70,14 +71,16 @@ _DECOYS = (
     "{filler} {digits}",
     "{filler} {Last}",
     "{word} {street}",
-    "{word}.{small}@{word}.example",
+    "<name:{last}>.{small}@{word}.example {Word}",
+    "{word} {filler}. {Last}",
+    "{word} {filler}.\nA {word}",
 )
 _CLUTTER = ("{Last}", "{Last}", "{LAST}", "{word}", "{small}", "{small}.{small}", "{digits}", "{word}{small}")
 _SEPARATORS = (" ", " ", ". ", ".\n", "\n", ", ", ": ", " | ", "-", ".", "/", "! ")
-_NUMBER_FORMS = ("###-##-####", "###-###-####", "(###) ###-####", "#########", "X########", "#### ######", "##/##/####")
+_NUMBER_FORMS = ("###-##-####", "###-###-####", "1 (###) ###-####", "#########", "X########", "#### ######", "##/##/####")
 
 
-def made_up_examples(count: int = 400, seed: int = 0) -> list[tuple[str, list[Span]]]:
+def made_up_examples(count: int = 600, seed: int = 0) -> list[tuple[str, list[Span]]]:
     """Texts with the spans of their names, numbers and addresses."""
     draw = random.Random(seed)
     return [_annotated(_marked_text(draw)) for _ in range(count)]

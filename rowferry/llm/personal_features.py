@@ -101,6 +101,8 @@ def graph_of(tokens: Words, patterns: Sequence[Sequence[Span]]) -> Graph:
     shape, length = _shapes(tokens), np.minimum(lengths, _LENGTHS - 1).astype(np.int16)
     cue = _CLASS_OF_CUE[places_in(spelling, _CUE_HASHES)]
     gap_after = _GAP_OF[tokens.data[tokens.ends], (np.roll(tokens.starts, -1) - tokens.ends != 1).view(np.uint8)]
+    numbers = np.flatnonzero(shape == _DIGITS)
+    gap_after[numbers[tokens.data[tokens.ends[numbers] + 1] == ord("(")]] = _HYPHEN
     gap_after[tokens.bounds[1:][tokens.counts > 0] - 1] = _NEW_TEXT
     gap_before = np.roll(gap_after, 1)
     pattern = _pattern_kinds(tokens, patterns)
@@ -140,14 +142,16 @@ def graph_of(tokens: Words, patterns: Sequence[Sequence[Span]]) -> Graph:
     )
     # A skip edge's potential depends on the strongest hint that any mention of its word has beside it.
     named = (cue > 0) & (cue <= _CUE_CLASS["given"])
-    hints = np.select(
-        [
-            (cue == _CUE_CLASS["given"]) | beside(named, -1) | beside(named, -2),
-            pattern == _IN_EMAIL,
-            (pattern > 0) | (before == _CUE_CLASS["number"]) | (two_before == _CUE_CLASS["number"]),
-        ],
-        [3, 2, 1],
-    )
+    same_sentence = (gap_before != _FULL_STOP) | (before == _CUE_CLASS["title"])
+    bridges = (shape != _LOWER) | (cue > 0)
+
+    def follows(cues: np.ndarray) -> np.ndarray:
+        """Whether a token comes just after such a cue, or after one and a word like "is" or a first name."""
+        directly = beside(cues, -1) & same_sentence
+        return directly | (beside(directly & bridges, -1) & same_sentence)
+
+    as_name, as_number = follows(named) | (cue == _CUE_CLASS["given"]), follows(cue == _CUE_CLASS["number"])
+    hints = np.select([as_name, pattern == _IN_EMAIL, as_number | (pattern > 0)], [3, 2, 1])
     return Graph(features, gap_after[:-1] <= _JOINED, *_skip_edges(mentions, owners[mentions], stems, hints[mentions]))
 
 

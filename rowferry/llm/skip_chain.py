@@ -79,7 +79,7 @@ def fit(
     graph: Graph,
     labels: np.ndarray,
     shape: tuple[int, int, int],
-    epochs: int = 80,
+    epochs: int = 100,
     rate: float = 0.6,
     penalty: float = 0.3,
 ) -> Weights:

@@ -2,29 +2,34 @@
 
 from __future__ import annotations
 
+import json
 import time
 from contextlib import ExitStack
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from rowferry.jobs import maintenance, recovery
+from rowferry.jobs import failover, maintenance, migration, recovery
 from rowferry.jobs.capture import capture_snapshots
 from rowferry.jobs.database_outbox import publish_from_database
 from rowferry.jobs.enrolment import enrol_tables
+from rowferry.jobs.runbook import RUNBOOK_REPORTS, Runbook
 from rowferry.operators.checksums import compare_checksums, range_checksums
 from rowferry.operators.retention import LEDGER_DAYS, OUTBOX_DAYS, TOPIC_DAYS
 from rowferry.reports import REPORTS
 from rowferry.settings import utc_now
 from rowferry.sites import Site
+from rowferry.sources.outbox import current_rows
 from rowferry.sources.store import Store, replace
 from rowferry.sources.topics import FolderTopics
-from rowferry.streaming.dedup import start_dedup
+from rowferry.streaming.dedup import FIRST_DELIVERIES, REMEMBERED_IDS, start_dedup
 from rowferry.streaming.monitors import CONFLICT_ALERTS, HOURLY_HEALTH, start_conflict_watch, start_health_windows
-from rowferry.streaming.row_state import start_row_feed
+from rowferry.streaming.row_state import row_feed_table, start_row_feed
+from rowferry.streaming.runner import Source
 from rowferry.streaming.services import start_capture, start_consumer, start_database_consumer, start_publisher
-from rowferry.tables import LEDGER, OUTBOX, PERIODIC, SERVICE_TABLES, WRITES, TableSpec
+from rowferry.tables import LEDGER, MESSAGES, PERIODIC, SERVICE_TABLES, WRITES, TableSpec
 
 
 def enrol(site: Site, source: str) -> None:
@@ -76,7 +81,10 @@ def poll(site: Site, page_size: int | None = None, from_database: bool = False)
     """Send the rows of the periodic tables, stored or in the relational database, that changed since their cursors."""
 
     def read(spec: TableSpec) -> DataFrame:
-        return site.database().read(spec, "updated_at", 1) if from_database else site.store.read(spec)
+        if not from_database:
+            return site.store.read(spec)
+        split_by = next((key for key in spec.keys if spec.columns[key] != "string"), "updated_at")
+        return site.database().read(spec, split_by, site.database().max_connections)
 
     if polled := {spec: read(spec) for spec in site.specs if spec.enabled and spec.mode == PERIODIC}:
         site.publisher.poll(polled, page_size)
@@ -140,7 +148,7 @@ def checksums(site: Site, table: str, width: int = 65_536, compare_with: str | N
 
 def back_up_outbox(site: Site, path: str) -> None:
     """Write the pending outbox rows as CSV to the new folder PATH."""
-    recovery.back_up_outbox(site.store.read(OUTBOX), path)
+    recovery.back_up_outbox(site.outbox(), path)
 
 
 def restore_outbox(site: Site, path: str) -> None:
@@ -157,26 +165,71 @@ def recover(site: Site, table: str, backup: str, start: datetime, end: datetime,
 def clean_up(
     site: Site, outbox_days: float = OUTBOX_DAYS, ledger_days: float = LEDGER_DAYS, dry_run: bool = False
 ) -> DataFrame:
-    """Delete old published outbox rows and old ledger entries. Shows the counts."""
-    return maintenance.clean_up(site.store, utc_now(), outbox_days, ledger_days, dry_run)
+    """Delete old published outbox rows and old ledger entries. Lists the obsolete folders and shows the counts."""
+    counts = maintenance.clean_up(site.store, utc_now(), outbox_days, ledger_days, dry_run)
+    obsolete_folders(site)
+    return counts
 
 
 def purge_published(site: Site, days: float = OUTBOX_DAYS, dry_run: bool = False) -> DataFrame:
-    """Delete the outbox rows that were published long ago. Shows the counts."""
-    return maintenance.purge_published(site.store, utc_now(), days, dry_run)
+    """Delete the outbox rows that were published long ago. Lists the obsolete folders and shows the counts."""
+    counts = maintenance.purge_published(site.store, utc_now(), days, dry_run)
+    obsolete_folders(site)
+    return counts
 
 
 def expire_messages(site: Site, days: float = TOPIC_DAYS) -> None:
-    """Drop old messages from topics that are kept in a folder."""
-    if not isinstance(site.topics, FolderTopics):
+    """Drop old messages from topics that are kept in a folder, and list the obsolete folders."""
+    if not _folder_topics(site):
         raise ValueError("a broker expires its messages by itself")
     maintenance.expire_messages(site.topics, utc_now(), days)
+    obsolete_folders(site)
+
+
+def reclaim_storage(
+    site: Site, outbox_days: float = OUTBOX_DAYS, ledger_days: float = LEDGER_DAYS, topic_days: float = TOPIC_DAYS
+) -> DataFrame:
+    """Expire outbox, ledger and topics. Lists the obsolete folders, and shows per day what was freed."""
+    periods = (outbox_days, ledger_days, topic_days)
+    days = maintenance.reclaim_storage(site.store, _folder_topics(site), utc_now(), *periods)
+    obsolete_folders(site)
+    return days
 
 
 def compact(site: Site) -> None:
-    """Fold the stored changes into their tables, and list the folders that nothing reads any more."""
-    maintenance.compact(site.store, [*site.specs, *SERVICE_TABLES.values()])
-    print(*site.store.obsolete_folders(), sep="\n")
+    """Gather the small folders that commits leave into sorted ones, and list the obsolete folders."""
+    maintenance.compact(site.store, [*site.specs, *SERVICE_TABLES.values(), HOURLY_HEALTH, CONFLICT_ALERTS])
+    if topics := _folder_topics(site):
+        maintenance.compact(topics.store, [MESSAGES])
+    obsolete_folders(site)
+
+
+def compact_feeds(site: Site, target: str) -> None:
+    """Compact the store TARGET of a feed, and list its obsolete folders."""
+    store, feeds = Store(site.spark, target), [*map(row_feed_table, site.specs), FIRST_DELIVERIES]
+    maintenance.compact(store, [*feeds, *site.specs, LEDGER, REMEMBERED_IDS])
+    print(*store.obsolete_folders(), sep="\n")
+
+
+def obsolete_folders(site: Site) -> None:
+    """List the folders of the site and its topics that can be removed once running services have passed them."""
+    for store in (site.store, *([site.topics.store] if _folder_topics(site) else [])):
+        for folder in store.obsolete_folders():
+            print(folder)
+
+
+def add_columns(site: Site, columns: str) -> None:
+    """Add columns to stored replicas, apply the events that were rejected for them, and catch up.
+
+    COLUMNS is JSON such as {"users": {"tier": "string"}}. Later commands know the columns without being told.
+    """
+    migration.add_columns(site.consumer, site.topics, json.loads(columns))
+
+
+def take_over(site: Site, writes: str) -> None:
+    """Become the active site: catch up with the others, and only then capture the Parquet files in WRITES."""
+    waiting = site.spark.read.schema(WRITES.schema).parquet(writes)
+    failover.take_over(site.consumer, site.topics, waiting, site.replication_writer)
 
 
 def quarantine(site: Site) -> DataFrame:
@@ -212,22 +265,40 @@ def feed_rows(site: Site, table: str, target: str, every: float | None = None) -
     start_row_feed(_arrivals(site), store, spec, site.specs, site.contour, interval_seconds=every).awaitTermination()
 
 
-def report(site: Site, name: str) -> DataFrame:
-    """Show a report on the site. An unknown NAME lists them all."""
+def report(site: Site, name: str, as_of: datetime | None = None) -> DataFrame:
+    """Show a report on the site, as of now or of a given time. An unknown NAME lists them all."""
     if name not in REPORTS:
         raise ValueError(f"the reports are: {', '.join(REPORTS)}")
-    return REPORTS[name](site, utc_now())
+    return REPORTS[name](site, as_of or utc_now())
+
+
+def runbook(
+    site: Site, reports: str = ",".join(RUNBOOK_REPORTS), as_of: datetime | None = None, watch: str | None = None
+) -> DataFrame:
+    """Show the main figures of several reports on outbox and ledger. --watch TABLE.COLUMN picks the updates shown."""
+    table, _, column = (watch or "").partition(".")
+    watched = (site.spec(table), column) if watch else None
+    return Runbook(site.store.snapshot(), site.specs, as_of or utc_now(), watched).summary(reports.split(","))
+
+
+def loop_check(site: Site, table: str, key: str) -> DataFrame:
+    """Count the outbox rows of one record. A count that keeps growing by itself betrays a replication loop."""
+    return Runbook(site.store.snapshot(), site.specs).loop_check(table, key)
 
 
 def show(site: Site, table: str) -> DataFrame:
     """Show a replicated table or a service table."""
-    return site.store.read(SERVICE_TABLES.get(table) or site.spec(table))
+    return current_rows(site.store.snapshot(), SERVICE_TABLES.get(table) or site.spec(table))
 
 
 def _start_capture(site: Site, folder: str, every: float | None) -> StreamingQuery:
     writes = site.spark.readStream.schema(WRITES.schema).parquet(folder)
-    return start_capture(writes, site.store, site.specs, site.replication_writer, every)
+    return start_capture(lambda _progress: writes, site.store, site.specs, site.replication_writer, every)
+
+
+def _arrivals(site: Site) -> Source:
+    return partial(site.topics.stream, names=site.consumer.settings.topics)
 
 
-def _arrivals(site: Site) -> DataFrame:
-    return site.topics.stream(site.consumer.settings.topics)
+def _folder_topics(site: Site) -> FolderTopics | None:
+    return site.topics if isinstance(site.topics, FolderTopics) else None

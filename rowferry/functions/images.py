@@ -105,14 +105,23 @@ def image_key(image: Column, specs: Iterable[TableSpec]) -> Column:
     return key_from(lambda name: J.member(image, name), specs, F.col("table_name"))
 
 
+def version_at(value: Column, document: str, image_path: Column) -> Column:
+    """A ``version`` member cut toward zero, exactly; null if it is no number within 64 bits.
+
+    ``document`` is the column of text that it was parsed from, and ``image_path`` leads to its image there.
+    """
+    path = F.concat(image_path, F.lit(".version"))
+    return J.whole_part(value, J.spelled_number(F.col(document), "version", path))
+
+
 def supplied_version(image: Column) -> Column:
-    """The ``version`` member cut toward zero; null if it is no number within 64 bits."""
-    return J.as_number(J.member(image, "version"), "bigint")
+    """The ``version`` member of an image that this library wrote, which is an integer or null."""
+    return J.as_integer(J.member(image, "version"))
 
 
-def image_version(image: Column) -> Column:
-    """The version of an image: 0 if it supplies none, and null if there is no image."""
-    return F.when(F.isnotnull(image), F.coalesce(supplied_version(image), F.lit(0)))
+def image_version(image: Column, document: str, image_path: Column) -> Column:
+    """The version of an image as ``version_at`` reads it: 0 if it supplies none, and null if there is no image."""
+    return F.when(F.isnotnull(image), F.zeroifnull(version_at(J.member(image, "version"), document, image_path)))
 
 
 def image_column(image: Column, spec: TableSpec, name: str) -> Column:

@@ -17,6 +17,9 @@ from pyspark.sql import types as T
 _DATE = r"\A\d{4}-\d\d-\d\d\z"
 _TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)\z"
 
+# A number's sign, its leading zeros, its other digits (the point is among these two) and its exponent.
+_NUMBER = r"\A(-?)([0.]*+)([\d.]*+)(?:[eE](.*))?"
+
 # How the print of a JSON value other than a string begins, or all of it.
 _PRINTED_VALUE = r'\A([\[{"]|(-?\d[-+.0-9eE]*|true|false)\z)'
 # One string, one number or one other character of JSON text as Spark prints it.
@@ -99,6 +102,28 @@ def as_number(value: Column, sql_type: str) -> Column:
     return F.when(is_number(value), F.try_variant_get(value, "$", sql_type))
 
 
+def whole_part(value: Column, spelled: Column) -> Column:
+    """A number cut toward zero; null if that is beyond 64 bits.
+
+    A variant holds a number with an exponent or very many digits as a double. Such a one is read from ``spelled``,
+    its text in the document, which is not evaluated for any other.
+    """
+    sign, zeros, digits, exponent = (F.regexp_extract(spelled, _NUMBER, group) for group in (1, 2, 3, 4))
+    whole_digits = F.length(F.regexp_extract(spelled, r"\d+", 0))
+    leading_zeros, significant = F.length(F.translate(zeros, ".", "")), F.translate(digits, ".", "")
+    point = F.zeroifnull(exponent.try_cast("double")) + whole_digits - leading_zeros
+    cut = F.concat(sign, F.rpad(significant, point.cast("int"), "0")).try_cast("bigint")
+    exact = F.when((significant == "") | (point <= 0), 0).when(point <= 19, cut)
+    is_inexact = (F.schema_of_variant(value) == "DOUBLE") & F.isnotnull(spelled)
+    return F.when(is_inexact, exact).otherwise(as_number(value, "bigint"))
+
+
+def spelled_number(document: Column, name: str, path: Column) -> Column:
+    """The text of a number in a JSON document, given its member's ``name`` and the path to that."""
+    quoted = F.regexp_replace(document, rf'("{name}"\s*:\s*)(-?\d[-+.\deE]*)', '$1"$2"')
+    return F.call_function("get_json_object", quoted, path)
+
+
 def parsed_time(text: Column) -> Column:
     """The instant that text in the form ``YYYY-MM-DDThh:mm:ss[.f](Z|+hh:mm)`` names, cut to microseconds."""
     return F.when(text.rlike(_TIME), F.coalesce(text.try_cast("timestamp"), _far_zoned_time(text)))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.functions.images import json_text
+from rowferry.functions.images import json_text, per_table
 from rowferry.operators.capture import (
     as_records,
     checked_writes,
@@ -20,14 +21,14 @@ from rowferry.operators.capture import (
 )
 from rowferry.operators.decode import is_valid
 from rowferry.operators.numbering import numbered
-from rowferry.operators.outbox import as_outbox_rows
+from rowferry.operators.outbox import as_outbox_rows, with_images
 from rowferry.session import staged
 from rowferry.settings import REPLICATION_WRITER
 from rowferry.sources.store import Snapshot, Store, append, merge_changes
-from rowferry.tables import CAPTURE_LOG, OUTBOX, REJECTED_WRITES, TRIGGER, TableSpec
+from rowferry.tables import CAPTURE_LOG, HANDLED_WRITES, OUTBOX, REJECTED_WRITES, TRIGGER, TableSpec
 
 LAST_OUTBOX_ID = "last_outbox_id"
-LAST_WRITE = "last_write_seq"
+OUT_OF_ORDER = "out_of_order"
 
 
 def last_outbox_id(snapshot: Snapshot) -> int:
@@ -47,14 +48,19 @@ def capture_writes(
     """Apply writes to the stored tables and append their changes to the outbox. Returns how many.
 
     Writes to tables outside ``specs`` are ignored and invalid ones are set aside. Writes by the session
-    ``writer``, or to a table that is polled or not enabled, change rows without being captured. Writes
-    up to the last ``seq`` already played are passed over, so a rerun appends nothing twice.
+    ``writer``, or to a table that is polled or not enabled, change rows without being captured.
+
+    Writes that were handled before are passed over, so a rerun appends nothing twice. One that was not, but comes
+    after a later write to its table, cannot be played in its place any more: it is set aside as ``out_of_order``.
     """
     snapshot = store.snapshot()
-    if LAST_WRITE in snapshot.marks:
-        writes = writes.where(F.col("seq") > snapshot.marks[LAST_WRITE])
-    raw_if_rejected = F.when(~is_valid(), F.col("row_data"))
-    checked = staged(checked_writes(writes, specs).withColumn("row_data", raw_if_rejected))
+    played_up_to = {spec: snapshot.marks[_mark(spec)] for spec in specs if _mark(spec) in snapshot.marks}
+    is_behind = per_table(played_up_to, lambda spec: F.col("seq") <= played_up_to[spec]).cast("boolean")
+    reason = F.when(is_behind, OUT_OF_ORDER).otherwise(F.col("reject_reason"))
+    judged = checked_writes(writes, specs).withColumn("reject_reason", reason)
+    checked = staged(judged.withColumn("row_data", F.when(~is_valid(), F.col("row_data"))))
+    if played_up_to:
+        checked = _without_replays(snapshot, checked)
     # One row for each of the given tables that has writes.
     last_seqs = dict(checked.groupBy("table_name").max("seq").collect())
     if not last_seqs:
@@ -66,16 +72,38 @@ def capture_writes(
     local = skip_replicated(played, writer).where(F.col("table_name").isin(triggered))
     captured, count = numbered(local, "id", ["seq"])
     last_id = last_outbox_id(snapshot)
+    reached = {_mark(spec): max(last_seqs[spec.name], played_up_to.get(spec, -math.inf)) for spec in written}
     snapshot.commit(
         *(merge_changes(spec, net_row_changes(played, spec)) for spec in written),
         append(OUTBOX, as_outbox_rows(played_records(captured, written), last_id)),
         append(CAPTURE_LOG, captured.withColumn("id", F.col("id") + last_id)),
         append(REJECTED_WRITES, checked.where(~is_valid())),
-        marks={LAST_WRITE: max(last_seqs.values()), LAST_OUTBOX_ID: last_id + count},
+        append(HANDLED_WRITES, checked),
+        marks={**reached, LAST_OUTBOX_ID: last_id + count},
     )
     return count
 
 
+def _mark(spec: TableSpec) -> str:
+    return f"last_write_seq:{spec.name}"
+
+
+def _without_replays(snapshot: Snapshot, checked: DataFrame) -> DataFrame:
+    first, last = checked.where(F.col("reject_reason") == OUT_OF_ORDER).agg(F.min("seq"), F.max("seq")).first()
+    if first is None:
+        return checked
+    handled = snapshot.read(HANDLED_WRITES).where(F.col("seq").between(first, last))
+    return staged(checked.join(handled, list(HANDLED_WRITES.keys), "left_anti"))
+
+
+def captured_rows(store: Store, specs: Sequence[TableSpec]) -> DataFrame:
+    """The outbox rows that ``capture_writes`` has appended, with the ``seq`` of their write and their images."""
+    snapshot = store.snapshot()
+    log = snapshot.read(CAPTURE_LOG)
+    appended = snapshot.read(OUTBOX).where(F.col("id") >= F.lit(log.agg(F.min("id")).first()[0]))
+    return with_images(appended.drop("published", "published_at").join(log, "id"), specs)
+
+
 def capture_snapshots(store: Store, old: DataFrame, new: DataFrame, spec: TableSpec, now: datetime) -> DataFrame:
     """Append the differences between two snapshots of a table to the outbox. Returns the row changes."""
     snapshot = store.snapshot()

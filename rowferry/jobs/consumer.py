@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -11,22 +11,34 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowferry.jobs.batches import bounded_batches
 from rowferry.operators import outcomes
 from rowferry.operators.apply import CHANGE_COLUMNS, net_changes
-from rowferry.operators.conflicts import decide
-from rowferry.operators.dead_letters import dead_letter_messages, dead_letters, due_retries, remaining_attempts
+from rowferry.operators.conflicts import decide, ranks_by_image
+from rowferry.operators.dead_letters import dead_letter_messages, dead_letters, open_retries
 from rowferry.operators.decode import checked_events, is_valid
 from rowferry.operators.dedup import is_from, known_ids, ledger_entries, screen, skip_own_events
-from rowferry.operators.enforcement import enforce_foreign_keys
-from rowferry.operators.frames import spread, union_all
+from rowferry.operators.enforcement import enforce_foreign_keys, names_a_parent
+from rowferry.operators.frames import empty, spread, union_all
 from rowferry.operators.health import consumer_metrics
-from rowferry.operators.mixed import MixedRows, tables_named
-from rowferry.operators.offsets import advance_offsets, as_committed, end_offsets, from_committed, subscribed, unread
-from rowferry.session import in_parallel, staged
+from rowferry.operators.joins import matching
+from rowferry.operators.mixed import BY_ROW, MixedRows, tables_named
+from rowferry.operators.numbering import numbered
+from rowferry.operators.offsets import Positions, advance_offsets, as_committed, positions_of, subscribed, unread
+from rowferry.session import checkpoint, disposable_staging, in_parallel, staged
 from rowferry.settings import ERROR, LATEST, Clock, ConsumerSettings, utc_now
 from rowferry.sources.store import Snapshot, Store, Write, append, merge, merge_changes, replace
 from rowferry.sources.topics import Topics
-from rowferry.tables import CONSUMER_METRICS, DEAD_LETTERS, LEDGER, OFFSETS, POSITION, TableSpec
+from rowferry.tables import (
+    CONSUMER_METRICS,
+    DEAD_LETTERS,
+    DELIVERY_ORDER,
+    LEDGER,
+    MESSAGES,
+    OFFSETS,
+    POSITION,
+    TableSpec,
+)
 
 log = logging.getLogger(__name__)
 
@@ -39,11 +51,12 @@ class Consumer:
     any moment loses nothing and applies nothing twice, and the way that a log is cut into batches does
     not change the result.
 
-    The methods that handle messages return an *audit*: one row per message with its position,
+    The methods that handle one batch return an *audit*: one row per message with its position,
     ``attempt``, ``outcome``, the event's columns and the ``stored_version`` that it met.
 
     Attributes:
         announce_to: topics that dead letters are also sent to, at least once.
+        journal: makes, from each batch's audit, a further write for that batch's commit.
     """
 
     store: Store
@@ -51,35 +64,50 @@ class Consumer:
     settings: ConsumerSettings
     clock: Clock = utc_now
     announce_to: Topics | None = None
+    journal: Callable[[DataFrame], Write] | None = None
 
-    def join(self, topics: Topics) -> None:
-        """Fix where a new group begins. One that starts at ``latest`` passes over all that is there now."""
-        if self.settings.start != LATEST:
-            return
+    def join(self, topics: Topics) -> Positions:
+        """Where the group goes on. A new one that starts at ``latest`` passes over all that is there now."""
         snapshot, group = self.store.snapshot(), self.settings.group
         offsets, joined = snapshot.read(OFFSETS), f"joined:{group}"
-        if joined not in snapshot.marks and offsets.where(F.col("consumer_group") == group).isEmpty():
-            ends = as_committed(end_offsets(topics.read(self.settings.topics)), group, self.clock())
-            snapshot.commit(replace(OFFSETS, advance_offsets(offsets, ends)), marks={joined: 1})
+        positions = positions_of(offsets, group)
+        if self.settings.start != LATEST or positions or joined in snapshot.marks:
+            return positions
+        ends = as_committed(topics.end_offsets(self.settings.topics), group, self.clock())
+        snapshot = snapshot.commit(replace(OFFSETS, advance_offsets(offsets, ends)), marks={joined: 1})
+        return positions_of(snapshot.read(OFFSETS), group)
+
+    def backlog(self, topics: Topics) -> DataFrame:
+        """The retained messages, less the bulk of those that the group has read."""
+        return topics.read(self.settings.topics, start=self.join(topics))
 
     def catch_up(self, topics: Topics) -> DataFrame:
         """Handle everything in the topics from the group's committed offsets on, as one batch."""
-        self.join(topics)
-        retained = from_committed(topics.read(self.settings.topics), self.store.read(OFFSETS), self.settings.group)
-        return self.consume(spread(retained, "msg_offset"))
+        return self.consume(spread(self.backlog(topics), "msg_offset"))
+
+    def drain(self, messages: DataFrame) -> None:
+        """``consume`` messages in delivery order, committing and reporting each ``max_batch_messages`` of them."""
+        bound = self.settings.max_batch_messages
+        if bound is None:
+            self.consume(spread(messages, "msg_offset"))
+            return
+        backlog = numbered(self._unread(messages, self.store.read(OFFSETS)), "seq", DELIVERY_ORDER)
+        for batch in bounded_batches(self.store, "consumer", backlog, bound, "msg_offset", "msg_time"):
+            with disposable_staging(self.store.spark):
+                self.consume(batch.rows.repartition(self.store.spark.sparkContext.defaultParallelism), *batch.report)
 
-    def consume(self, messages: DataFrame) -> DataFrame:
+    def consume(self, messages: DataFrame, *also: Write) -> DataFrame:
         """Handle those of ``messages`` that the group has not read yet, and any held changes that are due."""
         snapshot, now, group = self.store.snapshot(), self.clock(), self.settings.group
-        offsets = snapshot.read(OFFSETS)
-        arrivals = unread(subscribed(messages, self.settings.topics), offsets, group)
-        batch = arrivals.selectExpr(*POSITION, "msg_value", "1 as attempt", "false as retry")
+        offsets, letters = snapshot.read(OFFSETS), snapshot.read(DEAD_LETTERS)
+        arrivals = self._unread(messages, offsets)
+        batch = arrivals.selectExpr(*POSITION, "msg_value", "1 as attempt", "false as retry", "true as due")
         if self.settings.enforce_foreign_keys:
-            held = self._due(snapshot, now).where(F.col("reason") == outcomes.FOREIGN_KEY)
-            batch = batch.unionByName(held.drop("reason"))
+            held = open_retries(letters, now, self.settings.retry).where(F.col("reason") == outcomes.FOREIGN_KEY)
+            batch = batch.unionByName(held.drop("reason").withColumn("retry", F.lit(True)))
 
         # A conflict stays out of the ledger, yet its redelivery in a later batch is no second failure.
-        conflicts = snapshot.read(DEAD_LETTERS).where(F.col("reason") == outcomes.CONFLICT)
+        conflicts = letters.where(F.col("reason") == outcomes.CONFLICT)
         audit, writes = self._handle(snapshot, batch, union_all([snapshot.read(LEDGER), conflicts]), now)
         if not writes:
             return audit
@@ -87,40 +115,45 @@ class Consumer:
             writes.append(_without_settled_retries(audit))
         progress = as_committed(consumer_metrics(audit.where("not retry")), group, now)
         writes += [append(CONSUMER_METRICS, progress), replace(OFFSETS, advance_offsets(offsets, progress))]
-        snapshot.commit(*writes)
+        snapshot.commit(*writes, *also)
         _log_counts(group, progress)
         return audit
 
+    def retry_held_changes(self) -> DataFrame:
+        """Try the changes again that wait for a foreign key and are due, although no message has come."""
+        return self.consume(empty(self.store.spark, MESSAGES.schema))
+
     def redrive(self) -> DataFrame:
         """Try the dead letters that are due again. Those that fail gain an attempt; the others leave."""
-        snapshot, now = self.store.snapshot(), self.clock()
-        audit, writes = self._handle(snapshot, self._due(snapshot, now), snapshot.read(LEDGER), now)
+        snapshot = self.store.snapshot()
+        retries = open_retries(snapshot.read(DEAD_LETTERS), self.clock(), self.settings.retry)
+        is_held = (F.col("reason") == outcomes.FOREIGN_KEY) & self.settings.enforce_foreign_keys
+        return self.retry(snapshot, retries.where(F.col("due") | is_held))
+
+    def retry(self, snapshot: Snapshot, letters: DataFrame) -> DataFrame:
+        """Try some of a snapshot's dead letters again, given as ``open_retries`` gives them."""
+        batch = letters.withColumn("retry", F.lit(True))
+        audit, writes = self._handle(snapshot, batch, snapshot.read(LEDGER), self.clock())
         if writes:
             snapshot.commit(*writes, _without_settled_retries(audit))
         return audit
 
-    def give_up_held_changes(self) -> None:
-        """Use up the attempts of changes held for a foreign key, when no more messages are going to come.
-
-        Only a new message can free a held change, so the attempts that are left would all fail the same way.
-        """
-        snapshot = self.store.snapshot()
-        failures = remaining_attempts(snapshot.read(DEAD_LETTERS), self.settings.retry)
-        snapshot.commit(append(DEAD_LETTERS, failures.where(F.col("reason") == outcomes.FOREIGN_KEY)))
-
     def announce(self, letters: DataFrame, now: datetime) -> None:
         """Send dead letters to the dead-letter topic, if the consumer has topics to announce them to."""
         if self.announce_to:
             self.announce_to.send(dead_letter_messages(letters, self.settings.dead_letter_topic), now)
 
-    def _due(self, snapshot: Snapshot, now: datetime) -> DataFrame:
-        due = due_retries(snapshot.read(DEAD_LETTERS), now, self.settings.retry)
-        return due.withColumn("retry", F.lit(True))
+    def _unread(self, messages: DataFrame, offsets: DataFrame) -> DataFrame:
+        return unread(subscribed(messages, self.settings.topics), offsets, self.settings.group)
 
     def _handle(
         self, snapshot: Snapshot, batch: DataFrame, seen: DataFrame, now: datetime
     ) -> tuple[DataFrame, list[Write]]:
-        """The audit of a batch, given the event ids ``seen`` before, and what to store for it: nothing if empty."""
+        """The audit of a batch, given the event ids ``seen`` before, and what to store for it: nothing if empty.
+
+        The batch is decoded and staged once. Events are screened and decided without their images and texts, which
+        are fetched by ``line`` only for those that apply or fail.
+        """
         events = self._decoded(batch)
         touched = tables_named(events.where(self._may_apply()), self.specs)
         if not touched and events.isEmpty():
@@ -130,25 +163,37 @@ class Consumer:
             audit, writes = self._apply(snapshot, events, seen, touched)
         else:
             audit, writes = _as_audit(self._screened(events, seen)), []
-        handled, failures = audit.where(F.col("outcome").isin(*outcomes.HANDLED)), dead_letters(audit, now)
+        handled = audit.where(F.col("outcome").isin(*outcomes.HANDLED))
+        failures = dead_letters(_fetching(audit.where("due"), events, "msg_value"), now)
         self.announce(failures, now)
-        return audit, [*writes, append(LEDGER, ledger_entries(handled, now)), append(DEAD_LETTERS, failures)]
+        journal = [self.journal(audit)] if self.journal else []
+        return audit, [*writes, *journal, append(LEDGER, ledger_entries(handled, now)), append(DEAD_LETTERS, failures)]
 
     def _may_apply(self) -> Column:
         return is_valid() & ~is_from(self.settings.contour)
 
     def _decoded(self, batch: DataFrame) -> DataFrame:
-        """The batch decoded once, keeping raw text only where it may fail and images where they may apply."""
+        """The batch decoded, keeping raw text only where it may fail and images where they may apply.
+
+        A held change that is not due takes part only if its row has an event that is, which must not overtake it.
+        Should it fail again, that does not count as an attempt.
+        """
         may_conflict = self.settings.policy == ERROR or self.settings.enforce_foreign_keys
         may_fail = ~is_from(self.settings.contour) & (~is_valid() | may_conflict)
-        events = checked_events(batch, self.specs).withColumns(
+        checked = checked_events(batch, self.specs).withColumns(
             {"msg_value": F.when(may_fail, F.col("msg_value")), "after": F.when(self._may_apply(), F.col("after"))}
         )
-        return staged(events.select(*CHANGE_COLUMNS, "malformed", "reject_reason", "msg_value", "attempt", "retry"))
+        kept = (*CHANGE_COLUMNS, "malformed", "reject_reason", "msg_value", "attempt", "retry", "due")
+        events = staged(checked.select(*kept, F.monotonically_increasing_id().alias("line")))
+        if not self.settings.enforce_foreign_keys:
+            return events
+        ahead = matching(events.where(~F.col("due") & self._may_apply()), events.where("due"), BY_ROW)
+        return events.where("due").unionByName(checkpoint(ahead))
 
     def _screened(self, events: DataFrame, seen: DataFrame) -> DataFrame:
+        narrow = events.drop("msg_value") if ranks_by_image(self.specs) else events.drop("msg_value", "after")
         known = known_ids(seen, skip_own_events(events, self.settings.contour))
-        return staged(screen(events, known, self.settings.contour))
+        return checkpoint(screen(narrow, known, self.settings.contour))
 
     def _apply(
         self, snapshot: Snapshot, events: DataFrame, seen: DataFrame, touched: Sequence[TableSpec]
@@ -158,24 +203,53 @@ class Consumer:
         reading = partial(snapshot.read_named, touched, events.where(self._may_apply()))
         screened, stored = in_parallel(self.store.spark, [screening, reading])
 
-        decided = staged(decide(screened.where("outcome is null"), stored, self.settings.policy))
+        changes = screened.where("outcome is null")
         if self.settings.enforce_foreign_keys:
-            tables = MixedRows.of({spec: snapshot.read(spec) for spec in self.specs})
-            decided = staged(enforce_foreign_keys(decided, stored, tables))
-        changes = net_changes(stored, decided)
-        audit = _as_audit(screened.where("outcome is not null")).unionByName(decided.drop("after", "turn"))
-        return audit, [merge_changes(spec, changes.table(spec)) for spec in touched]
+            decided = self._enforced(snapshot, changes, stored, events)
+        else:
+            decided = self._decided(changes, stored)
+        net = net_changes(stored, _fetching(decided, events, "after"))
+        audit = _as_audit(screened.where("outcome is not null")).unionByName(decided.drop("turn"))
+        return audit, [merge_changes(spec, net.table(spec)) for spec in touched]
+
+    def _decided(self, changes: DataFrame, stored: MixedRows) -> DataFrame:
+        return checkpoint(decide(changes, stored, self.settings.policy).drop("after"))
+
+    def _enforced(self, snapshot: Snapshot, changes: DataFrame, stored: MixedRows, events: DataFrame) -> DataFrame:
+        """The decided changes, with those held that would orphan a row.
+
+        A write that names a parent and fails its last attempt is given up at once. The events that merely waited
+        behind it are then decided again, so that they are not given up in its place.
+        """
+        tables, given_up = MixedRows.of({spec: snapshot.read(spec) for spec in self.specs}), []
+        is_last_attempt = F.col("due") & (F.col("attempt") >= self.settings.retry.max_attempts)
+        while True:
+            with_images = staged(_fetching(self._decided(changes, stored), events, "after"))
+            enforced = enforce_foreign_keys(with_images, stored, tables)
+            decided = staged(enforced.withColumn("spent", is_last_attempt & names_a_parent(self.specs)).drop("after"))
+            held = decided.where(F.col("outcome") == outcomes.FOREIGN_KEY)
+            mixed = held.groupBy(*BY_ROW).agg(F.expr("bool_or(spent) and not bool_and(spent) as mixed"))
+            if mixed.where("mixed").isEmpty():
+                return union_all([decided, *given_up]).drop("spent")
+            given_up.append(held.where("spent"))
+            changes = checkpoint(changes.join(given_up[-1], "line", "left_anti"))
+
+
+def _fetching(narrow: DataFrame, events: DataFrame, column: str) -> DataFrame:
+    """Add a wide column of the decoded batch to some of its lines."""
+    return narrow.join(events.select("line", column).where(F.isnotnull(column)), "line", "left")
 
 
 def _as_audit(settled: DataFrame) -> DataFrame:
     """The audit of messages that met no row."""
-    return settled.drop("after").selectExpr("*", "bigint(null) as stored_version")
+    return settled.drop("after", "msg_value").selectExpr("*", "bigint(null) as stored_version")
 
 
 def _without_settled_retries(audit: DataFrame) -> Write:
     """Take the messages whose retry did not fail out of the dead letters."""
     settled = audit.where(F.col("retry") & ~F.col("outcome").isin(*outcomes.FAILED))
-    return merge(DEAD_LETTERS, settled.selectExpr("*", "null as reason", "null as failed_at"), deleted=True)
+    blanks = ("null as msg_value", "null as reason", "null as failed_at")
+    return merge(DEAD_LETTERS, settled.selectExpr("*", *blanks), deleted=True)
 
 
 def _log_counts(group: str, progress: DataFrame) -> None:

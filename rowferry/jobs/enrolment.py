@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from rowferry.operators.enrolment import missing_metadata, prepare_table
-from rowferry.sources.store import Store, replace
+from rowferry.sources.store import Store, in_key_ranges, replace
 from rowferry.tables import SERVICE_TABLES, Table
 
 log = logging.getLogger(__name__)
@@ -44,7 +44,7 @@ def enrol_tables(
         prepared = prepare_table(rows, now)
         table = Table(name, dict(prepared.dtypes), tuple(key))
         enrolled.append(Enrolled(table, rows, missing_metadata(rows)))
-        writes.append(replace(table, prepared))
+        writes.append(replace(table, in_key_ranges(table, prepared)))
     store.commit(*writes)
     for table, _, added in enrolled:
         log.info("enrolled %s; columns added: %s", table.name, ", ".join(added) or "none")

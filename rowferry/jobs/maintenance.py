@@ -5,6 +5,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Sequence
 from datetime import datetime
+from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -24,13 +26,18 @@ from rowferry.operators.retention import (
     outbox_expired,
     purge_summary,
 )
-from rowferry.session import checkpoint
-from rowferry.sources.store import Store, append, merge, replace
+from rowferry.session import checkpoint, in_parallel
+from rowferry.sources.outbox import current_rows, rewritten
+from rowferry.sources.store import DAY, Snapshot, Store, Write, append, day_of, in_key_ranges, merge
 from rowferry.sources.topics import END_OFFSET, FolderTopics, end_offset
-from rowferry.tables import LEDGER, MESSAGES, OUTBOX, QUARANTINE, Table, TableSpec
+from rowferry.tables import LEDGER, MESSAGES, OUTBOX, PUBLISH_MARKS, QUARANTINE, Table, TableSpec
 
 log = logging.getLogger(__name__)
 
+# The column that makes up most of a table's size, and the counter that its rows are numbered from.
+_PAYLOADS = {OUTBOX: "record_data", LEDGER: "event_id", MESSAGES: "msg_value"}
+_COUNTERS = {OUTBOX: (LAST_OUTBOX_ID, last_outbox_id), MESSAGES: (END_OFFSET, end_offset)}
+
 
 class _Purge(NamedTuple):
     table: Table
@@ -49,45 +56,113 @@ def clean_up(
 
     A dry run returns the same counts and deletes nothing.
     """
-    purges = [
-        _Purge(OUTBOX, outbox_expired(now, outbox_days), "created_at"),
-        _Purge(LEDGER, ledger_expired(now, ledger_days), "processed_at"),
-    ]
-    return _purge(store, purges, dry_run)
+    purges = _site_purges(now, outbox_days, ledger_days)
+    return _totals(purges, _purge(store, purges, dry_run))
 
 
 def purge_published(store: Store, now: datetime, days: float = OUTBOX_DAYS, dry_run: bool = False) -> DataFrame:
     """Like ``clean_up`` for the outbox alone, counting a row's age from when it was published."""
-    return _purge(store, [_Purge(OUTBOX, outbox_expired(now, days, "published_at"), "published_at")], dry_run)
+    purges = [_Purge(OUTBOX, outbox_expired(now, days, "published_at"), "published_at")]
+    return _totals(purges, _purge(store, purges, dry_run))
 
 
-def _purge(store: Store, purges: Sequence[_Purge], dry_run: bool) -> DataFrame:
-    snapshot = store.snapshot()
-    report = union_all(
-        purge_summary(snapshot.read(table), expired, aged_by).select(F.lit(table.name).alias("service_table"), "*")
-        for table, expired, aged_by in purges
+def expire_messages(topics: FolderTopics, now: datetime, days: float = TOPIC_DAYS) -> None:
+    """Drop old messages, read or not. The others keep their offsets, and no offset is used again."""
+    _purge(topics.store, _topic_purges(now, days))
+
+
+def reclaim_storage(
+    store: Store,
+    topics: FolderTopics | None,
+    now: datetime,
+    outbox_days: float = OUTBOX_DAYS,
+    ledger_days: float = LEDGER_DAYS,
+    topic_days: float = TOPIC_DAYS,
+) -> DataFrame:
+    """``clean_up`` and ``expire_messages`` in one, telling per table and day what went and what became of the day.
+
+    Afterwards ``Store.obsolete_folders`` lists, for either store, the storage that can be given up.
+    """
+    in_topics = [(topics.store, _topic_purges(now, topic_days))] if topics else []
+    jobs = [(store, _site_purges(now, outbox_days, ledger_days)), *in_topics]
+    days = union_all(
+        report.select(F.lit(purge.table.name).alias("store_name"), "*")
+        for own, purges in jobs
+        for purge, report in zip(purges, _purge(own, purges, weigh=True))
     )
-    if dry_run:
-        return report
-    report = checkpoint(report)
-    writes = (replace(table, snapshot.read(table).where(~expired)) for table, expired, _ in purges)
-    snapshot.commit(*writes, marks={LAST_OUTBOX_ID: last_outbox_id(snapshot)})
-    for row in report.collect():
-        log.info("deleted %d rows of %s and kept %d", row.deleted_count, row.service_table, row.kept_count)
-    return report
+    action = F.when(days.deleted_count == 0, "untouched").when(days.kept_count == 0, "dropped").otherwise("trimmed")
+    expired_count = days.deleted_count.alias("expired_count")
+    return days.select("store_name", DAY, expired_count, "kept_count", "freed_bytes", action.alias("action"))
 
 
-def expire_messages(topics: FolderTopics, now: datetime, days: float = TOPIC_DAYS) -> None:
-    """Drop old messages, read or not. The others keep their offsets, and no offset is used again."""
-    snapshot = topics.store.snapshot()
-    kept = snapshot.read(MESSAGES).where(~older_than("msg_time", days, now))
-    snapshot.commit(replace(MESSAGES, kept), marks={END_OFFSET: end_offset(snapshot)})
+def without_expired(snapshot: Snapshot, table: Table, expired: Column) -> list[Write]:
+    """The writes that take a table's expired rows out. Days without any keep their files."""
+    affected = current_rows(snapshot, table).where(expired).select(day_of(table)).distinct()
+    return _days_rewritten(snapshot, table, expired, {day for (day,) in affected.collect()})
 
 
-def compact(store: Store, tables: Iterable[Table]) -> None:
-    """Rewrite tables with their merged changes folded in, so that reading them needs no join."""
+def _days_rewritten(snapshot: Snapshot, table: Table, expired: Column, affected: set[str]) -> list[Write]:
+    if not affected:
+        return []
+    days = affected if snapshot.is_by_day(table) else None
+    return rewritten(table, current_rows(snapshot.only(days), table).where(~expired), days)
+
+
+def _site_purges(now: datetime, outbox_days: float, ledger_days: float) -> list[_Purge]:
+    return [
+        _Purge(OUTBOX, outbox_expired(now, outbox_days), "created_at"),
+        _Purge(LEDGER, ledger_expired(now, ledger_days), "processed_at"),
+    ]
+
+
+def _topic_purges(now: datetime, days: float) -> list[_Purge]:
+    return [_Purge(MESSAGES, older_than("msg_time", days, now), "msg_time")]
+
+
+def _purge(store: Store, purges: Sequence[_Purge], dry_run: bool = False, weigh: bool = False) -> list[DataFrame]:
+    """Delete the expired rows in one commit. Returns each table's counts by day, and if asked their bytes."""
     snapshot = store.snapshot()
-    snapshot.commit(*(replace(table, snapshot.read(table)) for table in tables if snapshot.holds(table)))
+
+    def purged(table: Table, expired: Column, aged_by: str) -> tuple[DataFrame, list[Write]]:
+        payload = F.col(_PAYLOADS[table]) if weigh else F.lit("")
+        report = purge_summary(current_rows(snapshot, table), day_of(table), expired, aged_by, payload)
+        if dry_run:
+            return report, []
+        report = checkpoint(report)
+        affected = {day for (day,) in report.where("deleted_count > 0").select(DAY).collect()}
+        log.info("%s has expired rows on %d days", table.name, len(affected))
+        return report, _days_rewritten(snapshot, table, expired, affected)
+
+    reports, writes = zip(*in_parallel(store.spark, [partial(purged, *purge) for purge in purges]))
+    if any(writes):
+        # A counter that is not a mark yet must become one before the rows go from which it could be told.
+        counters = (_COUNTERS[purge.table] for purge in purges if purge.table in _COUNTERS)
+        marks = {name: current(snapshot) for name, current in counters if name not in snapshot.marks}
+        snapshot.commit(*chain(*writes), marks=marks)
+    return list(reports)
+
+
+def _totals(purges: Sequence[_Purge], reports: Sequence[DataFrame]) -> DataFrame:
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("deleted_count", "kept_count")]
+    return union_all(
+        report.agg(F.lit(purge.table.name).alias("service_table"), *sums, F.min("oldest_kept").alias("oldest_kept"))
+        for purge, report in zip(purges, reports)
+    )
+
+
+def compact(store: Store, tables: Iterable[Table]) -> None:
+    """Gather each day that lies in several folders into one, with its changes folded in and sorted by key.
+
+    Services may go on meanwhile. Commits never do this themselves, so it should run regularly.
+    """
+    snapshot, writes = store.snapshot(), []
+    for table in (table for table in tables if table is not PUBLISH_MARKS):
+        days = snapshot.scattered_days(table) | (snapshot.scattered_days(PUBLISH_MARKS) if table is OUTBOX else set())
+        if days or not snapshot.is_by_day(table):
+            days = days if snapshot.is_by_day(table) else None
+            writes += rewritten(table, in_key_ranges(table, current_rows(snapshot.only(days), table)), days)
+    if writes:
+        snapshot.commit(*writes)
 
 
 def quarantine_orphans(store: Store, specs: Sequence[TableSpec], now: datetime) -> DataFrame:

@@ -11,16 +11,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowferry.jobs.batches import Batch, bounded_batches
 from rowferry.operators.frames import union_all
 from rowferry.operators.mixed import Replicas
 from rowferry.operators.numbering import Numbered, numbered
-from rowferry.operators.outbox import mark_published, pending
+from rowferry.operators.outbox import pending
 from rowferry.operators.polling import advanced_cursors, cursor_of, poll_changes, polled_events
 from rowferry.operators.publish import encode_events, in_batches, outbox_events
 from rowferry.settings import Clock, PublisherSettings, utc_now
-from rowferry.sources.store import Store, merge
+from rowferry.sources.outbox import marked_published, read_outbox
+from rowferry.sources.store import Store, merge, patiently
 from rowferry.sources.topics import Topics
-from rowferry.tables import OUTBOX, PERIODIC, SYNC_STATE, TRIGGER, TableSpec
+from rowferry.tables import PERIODIC, SYNC_STATE, TRIGGER, TableSpec
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +55,7 @@ class Publisher:
 
     def publish_pending(self, tables: Sequence[str] | None = None) -> DataFrame:
         """Send the pending outbox rows of the named tables, or of all. Returns them as ``publish`` does."""
-        rows = pending(self.store.read(OUTBOX))
+        rows = pending(read_outbox(self.store.snapshot()))
         return self.publish(rows if tables is None else rows.where(F.col("table_name").isin(list(tables))))
 
     def publish(self, rows: DataFrame) -> DataFrame:
@@ -61,22 +63,24 @@ class Publisher:
 
         If a send fails, its batches and all later ones stay pending and the error is raised.
         """
-        ordered, total = numbered(rows, "seq", ["id"])
-        size = self.settings.batch_size
-        stride = size * (self.settings.batches_per_commit or total + 1)
-        for done in range(0, total, stride):
-            count = min(stride, total - done)
-            part = ordered.withColumn("seq", F.col("seq") - done).where(F.col("seq").between(1, count))
+        backlog, size = numbered(rows, "seq", ["id"]), self.settings.batch_size
+        if together := self.settings.batches_per_commit:
+            parts = bounded_batches(self.store, "publisher", backlog, size * together, "id", "created_at")
+        else:
+            parts = [Batch(*backlog)] if backlog.total else []
+        waiting = backlog.total
+        for part in parts:
             try:
-                self._send_and_mark(part, count)
+                self._send_and_mark(part)
             except Exception:
-                self.counts.batches_failed += math.ceil(count / size)
-                log.error("%d outbox rows stay pending; %s", total - done, self.counts)
+                self.counts.batches_failed += math.ceil(part.size / size)
+                log.error("%d outbox rows stay pending; %s", waiting, self.counts)
                 raise
-            self.counts.rows_sent += count
-            self.counts.batches_sent += math.ceil(count / size)
-            log.info("published %d outbox rows; %s", count, self.counts)
-        return in_batches(ordered, size)
+            waiting -= part.size
+            self.counts.rows_sent += part.size
+            self.counts.batches_sent += math.ceil(part.size / size)
+            log.info("published %d outbox rows; %s", part.size, self.counts)
+        return in_batches(backlog.rows, size)
 
     def poll(self, tables: Replicas, page_size: int | None = None) -> DataFrame:
         """Send the rows changed since each table's cursor and move the cursors. Returns the events sent.
@@ -131,10 +135,10 @@ class Publisher:
             sent = union_all([sent, self.poll(polled).withColumn("capture_mode", F.lit(PERIODIC))])
         return sent
 
-    def _send_and_mark(self, rows: DataFrame, count: int) -> None:
+    def _send_and_mark(self, batch: Batch) -> None:
         now = self.clock()
-        self._send(outbox_events(rows, self.specs, self.settings), count, now)
-        self.store.commit(merge(OUTBOX, mark_published(rows, now)))
+        self._send(outbox_events(batch.rows, self.specs, self.settings), batch.size, now)
+        patiently(lambda: self.store.commit(marked_published(batch.rows, now), *batch.report))
 
     def _send(self, events: DataFrame, count: int, now: datetime) -> None:
         self.topics.send(Numbered(encode_events(events, self.specs, self.settings, now), count), now)

@@ -20,7 +20,8 @@ from rowferry.operators.outbox import pending, requeued
 from rowferry.session import checkpoint
 from rowferry.settings import EARLIEST
 from rowferry.sources.csv_backup import read_csv, write_csv
-from rowferry.sources.store import Store, append_again, merge, replace
+from rowferry.sources.outbox import queued_again, read_outbox
+from rowferry.sources.store import Store, merge, replace
 from rowferry.sources.topics import Topics
 from rowferry.tables import OFFSETS, OUTBOX, TableSpec
 
@@ -49,7 +50,7 @@ def recover_table(
     """
     if start >= end:
         raise ValueError("the range to replay must start before it ends")
-    in_range = topics.read().where((F.col("msg_time") >= start) & (F.col("msg_time") < end))
+    in_range = topics.read(since=start, until=end)
     events = checked_events(spread(in_range, "msg_offset"), [spec]).where(is_valid())
     apply_changes(backup, changes_to([spec], events), spec).write.parquet(target)
     return backup.sparkSession.read.schema(spec.schema).parquet(target)
@@ -63,8 +64,8 @@ def requeue_range(store: Store, first_id: int, last_id: int) -> DataFrame:
     if first_id > last_id:
         raise ValueError("first_id must not be above last_id")
     snapshot = store.snapshot()
-    rows = requeued(snapshot.read(OUTBOX), first_id, last_id)
-    snapshot.commit(append_again(OUTBOX, rows))
+    rows = requeued(read_outbox(snapshot), first_id, last_id)
+    snapshot.commit(*queued_again(rows))
     return rows
 
 
@@ -74,12 +75,12 @@ def requeue_undelivered(publisher: Publisher, since: datetime) -> DataFrame:
     The time must lie within what the topics retain, or expired messages are taken for lost and sent again.
     """
     snapshot, specs = publisher.store.snapshot(), publisher.specs
-    outbox = snapshot.read(OUTBOX)
+    outbox = read_outbox(snapshot)
     events = checked_events(spread(publisher.topics.read(), "msg_offset"), specs).where(is_valid())
     deliveries = publish_deliveries(outbox, events, specs, publisher.settings.contour, since)
     missing = checkpoint(deliveries.where("deliveries = 0").select("id"))
     rows = matching(outbox, missing, OUTBOX.keys).withColumn("published", F.lit(False))
-    snapshot.commit(append_again(OUTBOX, rows))
+    snapshot.commit(*queued_again(rows))
     return rows
 
 
@@ -89,7 +90,7 @@ def rewind(store: Store, topics: Topics, group: str, since: datetime, now: datet
     Catching up afterwards applies the events that were skipped by mistake; the ledger drops the others.
     """
     snapshot = store.snapshot()
-    moved = checkpoint(rewound(topics.read(), snapshot.read(OFFSETS), group, since))
+    moved = checkpoint(rewound(topics.read(since=since), snapshot.read(OFFSETS), group, since))
     snapshot.commit(merge(OFFSETS, as_committed(moved, group, now)))
     return moved
 
@@ -112,5 +113,5 @@ def restore_outbox(store: Store, path: str) -> DataFrame:
     lacking = backup.join(snapshot.read(OUTBOX).select("id"), "id", "left_anti")
     missing = checkpoint(first_per_key(lacking, OUTBOX.keys, F.struct("published", "published_at")))
     last_id = max(last_outbox_id(snapshot), highest_id or 0)
-    snapshot.commit(append_again(OUTBOX, missing), marks={LAST_OUTBOX_ID: last_id})
+    snapshot.commit(*queued_again(missing), marks={LAST_OUTBOX_ID: last_id})
     return missing

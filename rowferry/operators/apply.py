@@ -21,8 +21,9 @@ from rowferry.functions.images import key_columns, per_table, same_row
 from rowferry.functions.reuse import built_once
 from rowferry.operators import outcomes
 from rowferry.operators.conflicts import decide, ranks_by_image
-from rowferry.operators.dedup import dedup_processed, first_deliveries, screen
+from rowferry.operators.dedup import dedup_processed, first_deliveries, known_ids, screen
 from rowferry.operators.frames import pinned, union_all
+from rowferry.operators.joins import matching, split_by_keys
 from rowferry.operators.mixed import BY_ROW, ROW, MixedChanges, MixedRows, concerns, mixed_row
 from rowferry.operators.scans import last_set, latest_values
 from rowferry.session import checkpoint, staged
@@ -49,9 +50,14 @@ def changes_to(
 
 
 def apply_changes(base: DataFrame, changes: DataFrame, spec: TableSpec, policy: str = LAST_WRITE_WINS) -> DataFrame:
-    """The table ``base`` after those of ``changes`` that concern it are applied in delivery order."""
-    own, stored = checkpoint(changes.where(concerns(spec)).select(*CHANGE_COLUMNS)), MixedRows.of({spec: base})
-    return merge_rows(stored, decide(own, stored, policy)).new_rows().table(spec)
+    """The table ``base`` after those of ``changes`` that concern it are applied in delivery order.
+
+    Only the rows that they name take part in the fold; the others pass through.
+    """
+    own = checkpoint(changes.where(concerns(spec)).select(*CHANGE_COLUMNS))
+    halves = split_by_keys(MixedRows.of({spec: base}).frame, own, ["row_key"])
+    touched, untouched = (MixedRows((spec,), half) for half in halves)
+    return merge_rows(touched, decide(own, touched, policy)).new_rows().table(spec).union(untouched.table(spec))
 
 
 def audit(
@@ -61,8 +67,10 @@ def audit(
     slim = events.select(*CHANGE_COLUMNS, "malformed", "reject_reason")
     if not ranks_by_image(stored.specs):
         slim = slim.drop("after")
-    screened, to_apply = checkpoint(screen(checkpoint(slim), ledger, contour)), F.isnull("outcome")
-    decided = decide(screened.where(to_apply), stored, policy)
+    slim = checkpoint(slim)
+    screened, to_apply = checkpoint(screen(slim, known_ids(ledger, slim), contour)), F.isnull("outcome")
+    touched = MixedRows(stored.specs, matching(stored.frame, screened.where(to_apply), BY_ROW))
+    decided = decide(screened.where(to_apply), touched, policy)
     return union_all([screened.where(~to_apply), decided]).drop("after", "turn")
 
 

@@ -25,7 +25,7 @@ from rowferry.functions.images import (
     row_name,
     same_row,
     same_value,
-    supplied_version,
+    version_at,
 )
 from rowferry.functions.json_patterns import whole_text
 from rowferry.functions.reuse import built_once
@@ -38,7 +38,7 @@ from rowferry.tables import DELETE, INSERT, UPDATE, WINNING_SITE, TableSpec
 
 
 def checked_writes(writes: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
-    """The writes to the tables in ``specs``, with their image ``after``, ``row_key`` and ``reject_reason``."""
+    """The writes to the tables ``specs``, with their image ``after``, ``row_key``, ``version``, ``reject_reason``."""
     enrolled = writes.where(F.col("table_name").isin([spec.name for spec in specs]))
     image_and_key, fault = _checks(tuple(specs))
     return pinned(with_json(enrolled, "after", "row_data").withColumns(image_and_key), "reject_reason", fault)
@@ -48,7 +48,8 @@ def checked_writes(writes: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
 def _checks(specs: tuple[TableSpec, ...]) -> tuple[dict[str, Column], Column]:
     image = F.col("after")
     fault = change_fault(specs, misfit(image, specs, "row_data", whole_text))
-    return {"after": J.as_object(image), "row_key": image_key(image, specs)}, fault
+    version = version_at(J.member(image, "version"), "row_data", F.lit("$"))
+    return {"after": J.as_object(image), "row_key": image_key(image, specs), "version": version}, fault
 
 
 def play_writes(writes: DataFrame, stored: MixedRows) -> DataFrame:
@@ -70,7 +71,7 @@ def _rules() -> tuple[Column, Column, list[Column]]:
     """A write as a step and, given the ``earlier`` steps, whether it has an effect and its old and new row."""
     inserts, updates, deletes = (F.col("operation") == name for name in (INSERT, UPDATE, DELETE))
     image, written_at, old = F.col("after"), F.col("written_at"), F.col("earlier.opening")
-    inserted = _state(image, F.coalesce(supplied_version(image), F.lit(1)), F.coalesce(image_time(image), written_at))
+    inserted = _state(image, F.coalesce("version", F.lit(1)), F.coalesce(image_time(image), written_at))
     updated = _state(image, F.lit(None).cast("bigint"), written_at)
     new = F.when(inserts, inserted).when(updates, _state(image, _raised(old["version"], F.lit(1)), written_at))
     step = _step(deletes, updates, F.when(inserts, inserted), F.when(updates, updated))

@@ -58,26 +58,11 @@ def _next_attempt_at(policy: RetryPolicy) -> Column:
     return F.timestamp_micros(micros("failed_at") + _wait_micros(F.col("attempt"), policy))
 
 
-def due_retries(letters: DataFrame, now: datetime, policy: RetryPolicy) -> DataFrame:
-    """The messages whose wait is over, each with the ``attempt`` to be made and the last ``reason``."""
-    due = latest_attempts(letters).where(_next_attempt_at(policy) <= now)
-    return due.select(*POSITION, "msg_value", "reason", (F.col("attempt") + 1).alias("attempt"))
-
-
-def remaining_attempts(letters: DataFrame, policy: RetryPolicy) -> DataFrame:
-    """The rows that ``letters`` gains if every attempt left fails as well, each at its scheduled time."""
-    open_letters = latest_attempts(letters).where(F.col("attempt") < policy.max_attempts)
-    later = F.explode(F.sequence(F.col("attempt") + 1, F.lit(policy.max_attempts)))
-    failed_at = F.aggregate(
-        F.sequence("attempt", F.col("later") - 1),
-        micros("failed_at"),
-        lambda time, attempt: time + _wait_micros(attempt, policy),
-    )
-    return (
-        open_letters.withColumn("later", later)
-        .withColumns({"failed_at": F.timestamp_micros(failed_at), "attempt": F.col("later")})
-        .drop("later")
-    )
+def open_retries(letters: DataFrame, now: datetime, policy: RetryPolicy) -> DataFrame:
+    """The messages with attempts left: the ``attempt`` to be made, the last ``reason``, and whether it is ``due``."""
+    due = (_next_attempt_at(policy) <= now).alias("due")
+    left = latest_attempts(letters).where(F.isnotnull(due))
+    return left.select(*POSITION, "msg_value", "reason", (F.col("attempt") + 1).alias("attempt"), due)
 
 
 def retry_schedule(letters: DataFrame, ledger: DataFrame, now: datetime, policy: RetryPolicy) -> DataFrame:

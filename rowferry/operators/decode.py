@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions import json_values as J
-from rowferry.functions.images import image_column, image_version, key_columns, key_from, key_members, misfit
+from rowferry.functions.images import image_column, key_columns, key_from, key_members, misfit, version_at
 from rowferry.functions.json_patterns import after_member
 from rowferry.functions.reuse import built_once
 from rowferry.operators.frames import pinned, with_json
@@ -63,7 +63,9 @@ def _event_columns(specs: tuple[TableSpec, ...]) -> tuple[dict[str, Column], Col
         F.isnotnull("after") | J.is_absent(after),
         *(J.was_string(F.col(f"_raw.{path}"), F.col("msg_value"), path) for path in _TEXTS.values()),
     ]
-    version = F.coalesce(image_version(F.col("after")), J.as_number(F.col("_raw.before.version"), "bigint"), F.lit(0))
+    has_after = F.isnotnull("after")
+    member = F.when(has_after, J.member(F.col("after"), "version")).otherwise(F.col("_raw.before.version"))
+    version = F.zeroifnull(version_at(member, "msg_value", F.when(has_after, "$.after").otherwise("$.before")))
     event = F.struct(
         *(F.col(f"_raw.{path}").alias(name) for name, path in _TEXTS.items()),
         "event_time",

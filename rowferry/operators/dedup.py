@@ -13,7 +13,7 @@ from rowferry.functions.reuse import built_once
 from rowferry.operators import outcomes
 from rowferry.operators.decode import checked_events, is_valid
 from rowferry.operators.frames import first_per_key
-from rowferry.operators.joins import matching
+from rowferry.operators.joins import key_filters, matching
 from rowferry.operators.scans import Fold, scan
 from rowferry.tables import DELIVERY_ORDER, TableSpec
 
@@ -52,8 +52,9 @@ def dedup_processed(events: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def known_ids(ledger: DataFrame, events: DataFrame) -> DataFrame:
-    """The ids in ``ledger`` that ``events`` carry. For a small batch the ledger is scanned, not shuffled."""
-    return matching(ledger.select("event_id"), events, ["event_id"])
+    """The ids in ``ledger`` that ``events`` carry. A small batch's ids reach the scan, and shuffle no ledger."""
+    (near,) = key_filters(events.select("event_id"), ["event_id"])
+    return matching(ledger.select("event_id").where(near), events, ["event_id"])
 
 
 def screen(events: DataFrame, ledger: DataFrame, contour: str) -> DataFrame:

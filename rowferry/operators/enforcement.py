@@ -7,9 +7,15 @@ the deletes that would end a row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowferry.functions import json_values as J
+from rowferry.functions.images import per_table
 from rowferry.operators import outcomes
 from rowferry.operators.apply import merge_rows
 from rowferry.operators.foreign_keys import PARENT, all_links, all_rows, as_parents, new_links, to_parents
@@ -18,7 +24,7 @@ from rowferry.operators.joins import matching
 from rowferry.operators.mixed import BY_ROW, ROW, MixedChanges, MixedRows
 from rowferry.operators.skew import lookup
 from rowferry.session import checkpoint, staged
-from rowferry.tables import POSITION
+from rowferry.tables import POSITION, TableSpec
 
 
 def enforce_foreign_keys(decided: DataFrame, touched: MixedRows, tables: MixedRows) -> DataFrame:
@@ -47,6 +53,15 @@ def enforce_foreign_keys(decided: DataFrame, touched: MixedRows, tables: MixedRo
     return flagged.withColumn("outcome", outcome).drop("held_from")
 
 
+def names_a_parent(specs: Sequence[TableSpec]) -> Column:
+    """Whether a change's image sets any foreign key, so that it may itself be why its row is held."""
+
+    def sets_a_key(spec: TableSpec) -> Column:
+        return reduce(or_, (~J.is_absent(J.member(F.col("after"), name)) for name in spec.foreign_keys), F.lit(False))
+
+    return per_table(specs, sets_a_key)
+
+
 def _held_writes(changes: MixedChanges, tables: MixedRows) -> DataFrame:
     """The written rows from which new links lead, directly or through other new rows, to a missing one."""
     links = checkpoint(new_links(changes))
@@ -58,7 +73,7 @@ def _held_writes(changes: MixedChanges, tables: MixedRows) -> DataFrame:
     )
     unmet = to_parents(links, parents, "left").where("stored is not true")
     parent_unless_missing = F.when(F.isnotnull("stored"), _node(*PARENT))
-    return _named(_joined_up(unmet, _node(*BY_ROW), parent_unless_missing), "child")
+    return _named(_joined_up(unmet, _node(*BY_ROW), parent_unless_missing, tables.specs), "child")
 
 
 def _held_deletes(written: MixedRows, tables: MixedRows, fates: DataFrame) -> DataFrame:
@@ -70,7 +85,7 @@ def _held_deletes(written: MixedRows, tables: MixedRows, fates: DataFrame) -> Da
     to_deleted = matching(links, as_parents(fates.where("deleted")), PARENT, salt_by=ROW)
     in_force = to_deleted.join(fates, BY_ROW, "left").where("(is_written is not null) = (deleted is not null)")
     child_unless_staying = F.when(F.col("deleted"), _node(*BY_ROW))
-    return _named(_joined_up(in_force, child_unless_staying, _node(*PARENT)), "parent")
+    return _named(_joined_up(in_force, child_unless_staying, _node(*PARENT), tables.specs), "parent")
 
 
 def _node(key: str, table: str) -> Column:
@@ -81,11 +96,13 @@ def _named(chains: DataFrame, node: str) -> DataFrame:
     return chains.selectExpr(f"split({node}, '/', 2)[0] as table_name", f"split({node}, '/', 2)[1] as row_key")
 
 
-def _joined_up(links: DataFrame, child: Column, parent: Column) -> DataFrame:
+def _joined_up(links: DataFrame, child: Column, parent: Column, specs: Sequence[TableSpec]) -> DataFrame:
     """The first ``child`` and last ``parent`` of all chains of links that begin or end with a null.
 
-    Each join doubles the length of the chains. It is over when one brings no further node to a null.
+    Each join doubles the length of the chains. It is over when one brings no further node to a null. Where a
+    table refers to itself twice, chains would multiply as they double; there only those at a null grow, by a link.
     """
+    branches = any(list(spec.foreign_keys.values()).count(spec.name) > 1 for spec in specs)
     is_loose = "child is null or parent is null"
     chains, loose_before = links.select(child.alias("child"), parent.alias("parent")), 0
     while True:
@@ -95,4 +112,5 @@ def _joined_up(links: DataFrame, child: Column, parent: Column) -> DataFrame:
             return chains.where(is_loose)
         onward = chains.selectExpr("child as parent", "parent as next_parent")
         doubled = lookup(chains.where("parent is not null"), onward, ["parent"], "inner", ["child"], at_most=total)
-        chains, loose_before = chains.where(is_loose).union(doubled.select("child", "next_parent")), loose
+        longer, loose_before = doubled.selectExpr("child", "next_parent as parent"), loose
+        chains = chains.union(longer.where(is_loose)) if branches else chains.where(is_loose).union(longer)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
+from rowferry.functions.json_limits import emptied_below_max_depth, may_be_deep, with_short_names
 from rowferry.functions.reuse import built_once
 from rowferry.tables import struct_type
 
@@ -16,8 +18,8 @@ _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
-    # By default the parser refuses texts of over 20 million characters.
-    "maxStringLen": str(2**31 - 1),
+    # By default the parser refuses very long texts and numbers, and deep nesting.
+    **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)),
 }
 
 
@@ -31,6 +33,13 @@ def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").where("false")
 
 
+def listed(spark: SparkSession, schema: StructType | str, rows: Iterable[Sequence]) -> DataFrame:
+    """A few rows of texts and numbers from the job itself, as a DataFrame that needs no Python on the executors."""
+    row_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    text = json.dumps([dict(zip(row_type.names, row)) for row in rows])
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), ArrayType(row_type))))
+
+
 def spread(scan: DataFrame, by: str) -> DataFrame:
     """Give every core a share of a scan that has fewer splits than there are cores, ahead of parsing it.
 
@@ -55,6 +64,9 @@ def with_json(rows: DataFrame, name: str, text: str, members: Mapping[str, str]
     It is null unless the text is exactly one strict JSON value of that type. Spark stops reading after the
     first value and would accept trailing text. So the text is parsed as the first element of a list, and
     counts only if its own hash turns up in the second.
+
+    Lists and objects at ``json_limits.MAX_DEPTH`` come out empty. The whole text then goes along as a member
+    that is only skipped, which checks its syntax without recursion.
     """
     parsed, value = _sealed_json(name, text, struct_type({**members, "_seal": "string"}) if members else "variant")
     return pinned(rows, name, parsed).withColumn(name, value)
@@ -63,7 +75,10 @@ def with_json(rows: DataFrame, name: str, text: str, members: Mapping[str, str]
 @built_once
 def _sealed_json(name: str, text: str, element_type: str) -> tuple[Column, Column]:
     seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit('{"list":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+    readable = with_short_names(F.col(text))
+    if_deep = F.concat(F.lit('{"whole":['), readable, F.lit('],"list":['), emptied_below_max_depth(readable))
+    opening = F.when(may_be_deep(F.col(text)), if_deep).otherwise(F.concat(F.lit('{"list":['), readable))
+    sealed = F.concat(opening, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
     value, follower = (F.get(f"{name}.list", place) for place in range(2))
     found = F.try_variant_get(follower, "$._seal", "string") if element_type == "variant" else follower["_seal"]
     return (
@@ -83,7 +98,7 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column, *extra: C
 
 
 def ranked(report: DataFrame, *order: Column | str) -> DataFrame:
-    """Add ``rank_no`` to a short report, such as a row per table. Use ``scans.numbered`` for data."""
+    """Add ``rank_no`` to a short report, such as a row per table. Use ``numbering.numbered`` for data."""
     return report.withColumn("rank_no", F.row_number().over(Window.orderBy(*order)))
 
 

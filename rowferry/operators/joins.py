@@ -21,6 +21,8 @@ _KEYS_PER_WORD = 32
 
 # The longest list of values that is written into a filter.
 _MAX_LISTED = 500
+# The same where each value becomes a comparison of its own.
+_MAX_COMPARED = 200
 
 
 def few_values(column: DataFrame) -> list | None:
@@ -28,6 +30,37 @@ def few_values(column: DataFrame) -> list | None:
     return [value for (value,) in column.collect()] if column.count() <= _MAX_LISTED else None
 
 
+def key_filters(wanted: DataFrame, names: Sequence[str]) -> list[Column]:
+    """For each column of ``wanted``, a filter on the column of the given name that lets all its values through.
+
+    It is meant for Parquet's statistics, ahead of an exact join. Few values are compared one by one, as only that
+    skips the pages between them; many are covered by their range. The values are integers or texts.
+    """
+    # Texts travel as bytes, which sort alike and need no quoting.
+    values = [f"binary(`{name}`)" if sql_type == "string" else f"`{name}`" for name, sql_type in wanted.dtypes]
+    extents = wanted.selectExpr(*(f"struct(count({value}), min({value}), max({value}))" for value in values)).first()
+    few = [value for value, (count, _, _) in zip(values, extents) if 0 < count <= _MAX_COMPARED]
+    sets = dict(zip(few, wanted.selectExpr(*(f"collect_set({value})" for value in few)).first())) if few else {}
+
+    def literal(value: int | bytes) -> str:
+        return str(value) if isinstance(value, int) else f"string(X'{value.hex()}')"
+
+    def condition(name: str, value: str, count: int, least: int | bytes, greatest: int | bytes) -> str:
+        if value not in sets:
+            return f"`{name}` >= {literal(least)} and `{name}` <= {literal(greatest)}" if count else "false"
+        literals = list(map(literal, sets[value]))
+        return f"`{name}` in ({', '.join(literals)}) and ({' or '.join(f'`{name}` = {each}' for each in literals)})"
+
+    return [F.expr(condition(name, value, *extent)) for name, value, extent in zip(names, values, extents)]
+
+
+def split_by_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose ``keys`` are among those of ``wanted``, and the rest; unshuffled if those keys fit."""
+    wanted = wanted.select(*keys)
+    wanted = F.broadcast(wanted) if _measure(wanted)[1] <= _broadcast_limit(rows) else wanted.distinct()
+    return rows.join(wanted, list(keys), "left_semi"), rows.join(wanted, list(keys), "left_anti")
+
+
 def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], salt_by: Sequence[str] = ()) -> DataFrame:
     """The ``rows`` whose ``keys`` are among those of ``wanted``, which is read more than once.
 

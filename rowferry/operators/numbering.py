@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowferry.operators.frames import listed
 from rowferry.session import checkpoint
 
 # ``monotonically_increasing_id`` counts the rows of a partition in its lower 33 bits.
@@ -30,19 +31,17 @@ def numbered(rows: DataFrame, name: str, order: Sequence[Column | str] = ()) ->
     """Add the column ``name``, which numbers the rows in ``order``. Without an order, nothing is shuffled."""
     parts = _in_parts(rows, order)
     (before,) = _sums_before_each_part(parts, [F.lit(1)])
-    number = _for_own_part(before) + F.col("_place") + 1
-    return Numbered(parts.withColumn(name, number).drop("_part", "_place"), before[-1])
+    rows = _with_sums(parts, [before]).withColumn(name, F.col("_before")[0] + F.col("_place") + 1)
+    return Numbered(rows.drop("_part", "_place", "_before"), before[-1])
 
 
 def running_totals(rows: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, Column]) -> DataFrame:
     """Add, under each name in ``amounts``, the sum of that integer over this and all earlier rows."""
     parts = _in_parts(rows, order)
     so_far = Window.partitionBy("_part").orderBy("_place")
-    totals = {
-        name: _for_own_part(before) + F.sum(amounts[name]).over(so_far)
-        for name, before in zip(amounts, _sums_before_each_part(parts, list(amounts.values())))
-    }
-    return parts.withColumns(totals).drop("_part", "_place")
+    totals = {name: F.col("_before")[at] + F.sum(amounts[name]).over(so_far) for at, name in enumerate(amounts)}
+    summed = _with_sums(parts, _sums_before_each_part(parts, list(amounts.values())))
+    return summed.withColumns(totals).drop("_part", "_place", "_before")
 
 
 def _in_parts(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -58,5 +57,7 @@ def _sums_before_each_part(parts: DataFrame, amounts: Sequence[Column]) -> list[
     return [list(accumulate(per_part, initial=0)) for per_part in zip(*in_order)]
 
 
-def _for_own_part(values: Sequence[int]) -> Column:
-    return F.expr(f"array({', '.join(f'{value}L' for value in values)})[_part]")
+def _with_sums(parts: DataFrame, sums: Sequence[Sequence[int]]) -> DataFrame:
+    """Add ``_before``, the sums that precede a row's part. What is broadcast has one row per task."""
+    per_part = listed(parts.sparkSession, "_part int, _before array<bigint>", enumerate(zip(*sums)))
+    return parts.join(F.broadcast(per_part), "_part")

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.operators.frames import first_per_key
@@ -14,6 +14,9 @@ from rowferry.tables import OFFSETS, POSITION
 
 PARTITION = ["topic", "partition_no"]
 
+# Per topic and partition, the offset at which a reader goes on.
+Positions = Mapping[str, Mapping[int, int]]
+
 
 def subscribed(messages: DataFrame, topics: Sequence[str] | None) -> DataFrame:
     """The messages of the named topics, or all of them."""
@@ -37,18 +40,36 @@ def committed_past(messages: DataFrame, offsets: DataFrame, group: str) -> DataF
     return with_unread(messages, offsets, group).where("not unread").drop("unread")
 
 
-def from_committed(messages: DataFrame, offsets: DataFrame, group: str) -> DataFrame:
-    """Spare a scan the bulk of what a group has read: all below its lowest committed offset in each topic.
+def as_positions(offsets: DataFrame) -> Positions:
+    """Fetch the ``next_offset`` of each partition."""
+    positions: dict[str, dict[int, int]] = {}
+    for topic, partition_no, next_offset in offsets.select(*PARTITION, "next_offset").collect():
+        positions.setdefault(topic, {})[partition_no] = next_offset
+    return positions
+
+
+def positions_of(offsets: DataFrame, group: str) -> Positions:
+    """What a group has committed."""
+    return as_positions(offsets.where(F.col("consumer_group") == group))
+
 
-    Unlike the join in ``unread``, this filter reaches the files. It is built from one row per topic.
+def from_positions(messages: DataFrame, start: Positions | None) -> DataFrame:
+    """Spare a scan the bulk of what was read: all below the lowest position in each topic.
+
+    Unlike the join in ``unread``, this filter reaches the files.
     """
-    committed = offsets.where(F.col("consumer_group") == group).groupBy("topic")
-    for topic, lowest, partitions in committed.agg(F.min("next_offset"), F.collect_list("partition_no")).collect():
-        is_read = (F.col("topic") == topic) & F.col("partition_no").isin(partitions) & (F.col("msg_offset") < lowest)
-        messages = messages.where(~is_read)
+    for topic, own in (start or {}).items():
+        in_partitions = (F.col("topic") == topic) & F.col("partition_no").isin(list(own))
+        messages = messages.where(~(in_partitions & (F.col("msg_offset") < min(own.values()))))
     return messages
 
 
+def arrived_between(messages: DataFrame, since: datetime | None, until: datetime | None) -> DataFrame:
+    """The messages that arrived from one time on and before another. Either may be left open."""
+    messages = messages if since is None else messages.where(F.col("msg_time") >= since)
+    return messages if until is None else messages.where(F.col("msg_time") < until)
+
+
 def end_offsets(messages: DataFrame) -> DataFrame:
     """Per partition, the ``next_offset`` of a reader that has read all of ``messages``."""
     return messages.groupBy(*PARTITION).agg((F.max("msg_offset") + 1).alias("next_offset"))

@@ -52,8 +52,13 @@ def _image_columns(specs: tuple[TableSpec, ...]) -> tuple[dict[str, Column], Col
         "new_image": F.when(operation == INSERT, whole).when(operation == UPDATE, F.coalesce(after, whole)),
     }
     image = F.coalesce("new_image", "old_image")
-    key = image_key(image, specs)
-    return images, F.struct(key.alias("row_key"), image_version(image).alias("version"))
+    return images, F.struct(image_key(image, specs).alias("row_key"), payload_version(image).alias("version"))
+
+
+def payload_version(image: Column, member: str = "after") -> Column:
+    """The version of one of the images of ``with_images``, which an UPDATE with two holds under ``member``."""
+    is_nested = (F.col("operation") == UPDATE) & J.is_object(J.member(F.col("payload"), "after"))
+    return image_version(image, "record_data", F.when(is_nested, f"$.{member}").otherwise("$"))
 
 
 def as_outbox_rows(records: DataFrame, last_id: int) -> DataFrame:

@@ -34,12 +34,13 @@ def ledger_expired(now: datetime, days: float = LEDGER_DAYS) -> Column:
     return older_than("processed_at", days, now)
 
 
-def purge_summary(rows: DataFrame, expired: Column, aged_by: str) -> DataFrame:
-    """One row: how many rows a purge deletes and keeps, and the time of the oldest one kept."""
-    return rows.agg(
+def purge_summary(rows: DataFrame, day: Column, expired: Column, aged_by: str, payload: Column) -> DataFrame:
+    """Per day: how many rows a purge deletes and keeps, the time of the oldest one kept, and the bytes that go."""
+    return rows.groupBy(day).agg(
         F.count_if(expired).alias("deleted_count"),
         F.count_if(~expired).alias("kept_count"),
         F.min(F.when(~expired, F.col(aged_by))).alias("oldest_kept"),
+        F.zeroifnull(F.sum(F.when(expired, F.octet_length(payload)))).alias("freed_bytes"),
     )
 
 

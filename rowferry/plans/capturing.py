@@ -8,23 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.functions.images import image_amount, image_column, key_columns, row_name, same_row, supplied_version
-from rowferry.jobs.capture import capture_snapshots, capture_writes, last_outbox_id
+from rowferry.jobs.capture import capture_snapshots, capture_writes, captured_rows
 from rowferry.jobs.consumer import Consumer
 from rowferry.jobs.enrolment import enrol_tables
 from rowferry.jobs.publisher import Publisher
 from rowferry.operators.capture import checked_writes, net_row_changes, paired_rows, play_writes
 from rowferry.operators.decode import is_valid
-from rowferry.operators.enrolment import prepare_table, readiness, with_metadata
+from rowferry.operators.enrolment import readiness, with_metadata
 from rowferry.operators.frames import union_all
 from rowferry.operators.mixed import ROW
-from rowferry.operators.outbox import with_images
 from rowferry.plans.shop import AS_OF, CLOCK, CONSUMER, PEER, PUBLISHER, SPECS, TRIGGERED, USERS, USERS_BACKUP, Export
 from rowferry.session import checkpoint, in_parallel
 from rowferry.settings import ConsumerSettings
-from rowferry.sources.store import Store, merge_changes
+from rowferry.sources.store import merge_changes
 from rowferry.streaming.runner import replay
 from rowferry.streaming.services import start_capture
-from rowferry.tables import CAPTURE_LOG, METADATA_COLUMNS, OUTBOX, WRITES
+from rowferry.tables import METADATA_COLUMNS, OUTBOX, WRITES
 
 _ENROLLED_KEYS = {spec.name: spec.keys for spec in SPECS}
 # Tables of the export that are not replicated yet, with their keys.
@@ -36,9 +35,16 @@ _SIDES = ("old", "new")
 def enroll_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the replicated tables and ``customer`` prepared for replication, and show what was filled in."""
     export = Export(spark, data_dir)
-    enrolled = enrol_tables(export.new_store(), _ENROLLED_KEYS | _CUSTOMER, export.read_undeclared, AS_OF)
-    before = union_all(with_metadata(each.source).select(*row_name(each.table), *METADATA_COLUMNS) for each in enrolled)
-    return prepare_table(before.withColumn("backfilled", F.isnull("version") | F.isnull("updated_at")), AS_OF)
+    store = export.new_store()
+    enrolled = enrol_tables(store, _ENROLLED_KEYS | _CUSTOMER, export.read_undeclared, AS_OF)
+    snapshot, incomplete = store.snapshot(), F.isnull("version") | F.isnull("updated_at")
+    stored = union_all(snapshot.read(each.table).select(*row_name(each.table), *METADATA_COLUMNS) for each in enrolled)
+    filled = union_all(
+        with_metadata(each.source).where(incomplete).select(F.struct(*row_name(each.table)).alias("filled"))
+        for each in enrolled
+    )
+    marked = stored.join(filled.distinct(), F.struct(*ROW) == F.col("filled"), "left")
+    return marked.select(*stored.columns, F.isnotnull("filled").alias("backfilled"))
 
 
 def readiness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,20 +65,12 @@ def stamp_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot.commit(merge_changes(USERS, net_row_changes(played, USERS))).read(USERS)
 
 
-def _captured_rows(store: Store) -> DataFrame:
-    """The outbox rows that capture has appended, with the ``seq`` of their write and their images."""
-    snapshot = store.snapshot()
-    log = snapshot.read(CAPTURE_LOG)
-    appended = snapshot.read(OUTBOX).where(F.col("id") > last_outbox_id(snapshot) - log.count())
-    return with_images(appended.join(log, "id"), SPECS)
-
-
 def capture_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capture the day's writes to the tables in trigger mode, and show the rows that the outbox gained."""
     export = Export(spark, data_dir)
     store = export.new_store(*TRIGGERED, OUTBOX)
     capture_writes(store, export.read_to_parse(WRITES), TRIGGERED)
-    return _captured_rows(store).select(
+    return captured_rows(store, SPECS).select(
         "seq",
         "id",
         "table_name",
@@ -97,7 +95,7 @@ def stream_capture(spark: SparkSession, data_dir: str) -> DataFrame:
         for side in _SIDES
         for name in ("version", "name", "balance")
     )
-    return _captured_rows(store).select("seq", user_id.alias("user_id"), "operation", *values)
+    return captured_rows(store, SPECS).select("seq", user_id.alias("user_id"), "operation", *values)
 
 
 def capture_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:

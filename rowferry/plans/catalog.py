@@ -17,6 +17,7 @@ from rowferry.plans import (
     housekeeping,
     integrity,
     monitoring,
+    operating,
     publishing,
     repairing,
     streams,
@@ -24,7 +25,7 @@ from rowferry.plans import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_JOBS = (capturing, publishing, consuming, applying, integrity, streams, housekeeping, repairing)
+_JOBS = (capturing, publishing, consuming, applying, integrity, streams, housekeeping, repairing, operating)
 _REPORTS = (monitoring, auditing)
 
 

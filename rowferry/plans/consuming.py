@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import dataclasses
 from datetime import timedelta
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -135,26 +136,25 @@ def dead_letter_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_enforcing_foreign_keys(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Consume the topics in batches of which none may orphan a row, and show how each event ended.
 
-    An event that is held back is retried with each later batch that its backoff allows. It is ``given_up``,
-    with all its ``attempts`` used, if its row's change never became possible.
+    An event that is held back is retried after each pause, also once no more messages come, until it is applied
+    or has used all its ``attempts`` and is ``given_up``.
     """
     export = Export(spark, data_dir)
     store, settings = export.new_store(*SPECS, LEDGER), dataclasses.replace(CONSUMER, enforce_foreign_keys=True)
     pause = timedelta(seconds=settings.retry.max_wait_seconds)
-    audits = []
-    for batch_no, batch in enumerate(slices(export.read_to_parse(MESSAGES), F.col("msg_offset"), batches)):
-        consumer = Consumer(store, SPECS, settings, fixed_clock(AS_OF + batch_no * pause))
-        audits.append(consumer.consume(batch).withColumn("batch_no", F.lit(batch_no)))
-    consumer.give_up_held_changes()
-
-    decided = union_all(audits).where(F.col("outcome").isin(*outcomes.HANDLED, outcomes.FOREIGN_KEY))
-    given_up = F.col("outcome") == outcomes.FOREIGN_KEY
-    return first_per_key(decided.drop("msg_value"), ["event_id"], -F.col("batch_no")).select(
+    turns = (Consumer(store, SPECS, settings, fixed_clock(AS_OF + turn * pause)) for turn in count())
+    arrivals = slices(export.read_to_parse(MESSAGES), F.col("msg_offset"), batches)
+    audits = [consumer.consume(batch) for batch, consumer in zip(arrivals, turns)]
+    audits += takewhile(lambda audit: not audit.isEmpty(), (consumer.retry_held_changes() for consumer in turns))
+
+    every_attempt = union_all(audit.withColumn("turn", F.lit(turn)) for turn, audit in enumerate(audits))
+    decided = every_attempt.where(F.col("outcome").isin(*outcomes.HANDLED, outcomes.FOREIGN_KEY))
+    return first_per_key(decided, ["event_id"], -F.col("turn")).select(
         "event_id",
         *ROW,
         "operation",
         "version",
         "outcome",
-        F.when(given_up, settings.retry.max_attempts).otherwise(F.col("attempt")).alias("attempts"),
-        given_up.alias("given_up"),
+        F.col("attempt").alias("attempts"),
+        (F.col("outcome") == outcomes.FOREIGN_KEY).alias("given_up"),
     )

@@ -9,12 +9,14 @@ from rowferry.operators.retention import topic_losses
 from rowferry.plans.shop import AS_OF, PEER, SITE, Export
 from rowferry.session import scratch_path
 from rowferry.sources.csv_backup import read_csv
-from rowferry.tables import LEDGER, OFFSETS, OUTBOX
+from rowferry.sources.outbox import read_outbox
+from rowferry.sources.topics import FolderTopics
+from rowferry.tables import LEDGER, MESSAGES, OFFSETS, OUTBOX
 
 
 def retention_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the nightly cleanup of outbox and ledger, and show how many rows of each went and stayed."""
-    return maintenance.clean_up(Export(spark, data_dir).new_store(OUTBOX, LEDGER), AS_OF)
+    return maintenance.clean_up(Export(spark, data_dir).copied_store(OUTBOX, LEDGER), AS_OF)
 
 
 def purge_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,15 +27,15 @@ def purge_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purge_outbox_by_publish_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the outbox rows that were published over a week ago, and show those that remain."""
-    store = Export(spark, data_dir).new_store(OUTBOX)
+    store = Export(spark, data_dir).copied_store(OUTBOX)
     maintenance.purge_published(store, AS_OF)
-    return store.read(OUTBOX).select("id", "table_name", "created_at", "published", "published_at")
+    return read_outbox(store.snapshot()).select("id", "table_name", "created_at", "published", "published_at")
 
 
 def topic_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expire week-old messages, and show per partition what went and what either site lost unread."""
     export = Export(spark, data_dir)
-    topics = export.new_topics(retained=True)
+    topics = FolderTopics(export.copied_store(MESSAGES))
     report = topic_losses(topics.read(), export.read(OFFSETS), {"lost_by_a": SITE, "lost_by_b": PEER}, AS_OF)
     maintenance.expire_messages(topics, AS_OF)
     return report

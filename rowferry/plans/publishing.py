@@ -8,17 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.functions import json_values as J
-from rowferry.functions.images import image_version
 from rowferry.jobs import recovery
 from rowferry.jobs.consumer import Consumer
 from rowferry.jobs.publisher import Publisher
 from rowferry.operators import polling
 from rowferry.operators.frames import union_all, with_json
-from rowferry.operators.outbox import pending, pending_batch
+from rowferry.operators.outbox import payload_version, pending, pending_batch
 from rowferry.operators.publish import outbox_events
 from rowferry.plans.shop import CLOCK, PEER, PRODUCTS, PUBLISHER, SPECS, Export
 from rowferry.session import in_parallel
 from rowferry.settings import START_POSITIONS, ConsumerSettings
+from rowferry.sources.outbox import read_outbox
 from rowferry.streaming.runner import replay
 from rowferry.streaming.services import start_publisher
 from rowferry.tables import CONSUMER_METRICS, OUTBOX, SYNC_STATE
@@ -36,7 +36,7 @@ def publish_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     export = Export(spark, data_dir)
     store = export.new_store(OUTBOX)
     sent = Publisher(store, export.new_topics(), SPECS, PUBLISHER, CLOCK).publish_pending()
-    outbox = store.read(OUTBOX).join(sent.select("id", "batch_no"), "id", "left")
+    outbox = read_outbox(store.snapshot()).join(sent.select("id", "batch_no"), "id", "left")
     return outbox.select("id", "table_name", "batch_no", "published", "published_at")
 
 
@@ -52,8 +52,8 @@ def publisher_service(spark: SparkSession, data_dir: str) -> DataFrame:
         "topic",
         "operation",
         "natural_key",
-        image_version(F.col("old_image")).alias("before_version"),
-        image_version(F.col("new_image")).alias("after_version"),
+        payload_version(F.col("old_image"), "before").alias("before_version"),
+        payload_version(F.col("new_image")).alias("after_version"),
         "event_id",
     )
     return rows.join(messages, ["topic", "event_id"]).select(*rows.columns, "partition_no", "msg_offset", "msg_value")
@@ -63,7 +63,7 @@ def requeue_range(spark: SparkSession, data_dir: str, first_id: int = 1_000, las
     """Make an id range pending again, and show the outbox afterwards with the rows that were ``requeued``."""
     store = Export(spark, data_dir).new_store(OUTBOX)
     changed = recovery.requeue_range(store, first_id, last_id).select("id", F.lit(True).alias("requeued"))
-    outbox = store.read(OUTBOX).join(changed, "id", "left")
+    outbox = read_outbox(store.snapshot()).join(changed, "id", "left")
     return outbox.select("id", "table_name", "published", "published_at", F.isnotnull("requeued").alias("requeued"))
 
 

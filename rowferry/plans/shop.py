@@ -16,7 +16,7 @@ from rowferry.operators.frames import spread, union_all
 from rowferry.operators.mixed import MixedRows
 from rowferry.session import scratch_path
 from rowferry.settings import ConsumerSettings, PublisherSettings, fixed_clock
-from rowferry.sources.store import Store, adopt
+from rowferry.sources.store import Store, adopt, append
 from rowferry.sources.topics import FolderTopics
 from rowferry.tables import LEDGER, MESSAGES, METADATA_COLUMNS, PERIODIC, POSITION, Table, TableSpec
 
@@ -152,6 +152,12 @@ class Export:
             store.commit(*(adopt(table, self.path(table.name)) for table in tables))
         return store
 
+    def copied_store(self, *tables: Table) -> Store:
+        """A new store with copies of ``tables``, laid out by day as a site's own commits would have left them."""
+        store = self.new_store()
+        store.commit(*(append(table, self.read(table)) for table in tables))
+        return store
+
     def new_topics(self, retained: bool = False) -> FolderTopics:
         """New topics in the shared folder: empty, or holding the export's ``retained`` messages."""
         return FolderTopics(self.new_store(MESSAGES) if retained else self.new_store())

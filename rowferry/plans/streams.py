@@ -14,11 +14,11 @@ from rowferry.plans.shop import CLOCK, PEER, SITE, SPECS, USERS, Export
 from rowferry.streaming.dedup import FIRST_DELIVERIES, start_dedup
 from rowferry.streaming.monitors import CONFLICT_ALERTS, HOURLY_HEALTH, start_conflict_watch, start_health_windows
 from rowferry.streaming.row_state import row_feed_table, start_row_feed
-from rowferry.streaming.runner import replay
+from rowferry.streaming.runner import Source, replay
 from rowferry.tables import LEDGER, MESSAGES, POSITION
 
 
-def _replay_messages(export: Export, order: Column, start: Callable[[DataFrame], StreamingQuery]) -> None:
+def _replay_messages(export: Export, order: Column, start: Callable[[Source], StreamingQuery]) -> None:
     replay(export.read_to_parse(MESSAGES), MESSAGES, order, export.new_store(), start)
 
 

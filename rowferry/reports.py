@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from rowferry.jobs.runbook import RUNBOOK_REPORTS, Runbook
 from rowferry.operators import capacity, delivery_audits, health, inspection, log_audits, outbox_reports
 from rowferry.operators.dead_letters import retry_schedule
 from rowferry.operators.decode import is_valid
@@ -14,13 +16,14 @@ from rowferry.operators.dedup import received_events
 from rowferry.operators.foreign_keys import load_waves, orphans
 from rowferry.operators.offsets import committed_past, consumer_lag
 from rowferry.sites import Site
-from rowferry.tables import CONSUMER_METRICS, DEAD_LETTERS, LEDGER, OFFSETS, OUTBOX
+from rowferry.sources.outbox import current_rows
+from rowferry.tables import BATCH_LOG, CONSUMER_METRICS, DEAD_LETTERS, LEDGER, OFFSETS, OUTBOX
 
 Report = Callable[[Site, datetime], DataFrame]
 
 
 def _health(site: Site, now: datetime) -> DataFrame:
-    offsets, outbox = map(site.store.snapshot().read, (OFFSETS, OUTBOX))
+    offsets, outbox = map(partial(current_rows, site.store.snapshot()), (OFFSETS, OUTBOX))
     return health.health_alerts(site.events(), offsets, outbox, site.contour, site.consumer.settings.group, now)
 
 
@@ -30,7 +33,7 @@ def _retries(site: Site, now: datetime) -> DataFrame:
 
 
 def _latency(site: Site, _now: datetime) -> DataFrame:
-    outbox, ledger = map(site.store.snapshot().read, (OUTBOX, LEDGER))
+    outbox, ledger = map(partial(current_rows, site.store.snapshot()), (OUTBOX, LEDGER))
     return health.latency_percentiles(outbox, site.received_events(), ledger)
 
 
@@ -40,16 +43,22 @@ def _lost_events(site: Site, _now: datetime) -> DataFrame:
     return delivery_audits.lost_events(received_events(passed, site.specs, site.contour), ledger, letters)
 
 
+def _from_runbook(name: str, site: Site, now: datetime) -> DataFrame:
+    return Runbook(site.store.snapshot(), site.specs, now).report(name)
+
+
 REPORTS: dict[str, Report] = {
     "health": _health,
-    "backlog": lambda site, _: outbox_reports.backlog_by_table_operation(site.store.read(OUTBOX)),
-    "publish-status": lambda site, _: outbox_reports.publish_status_by_table(site.store.read(OUTBOX)),
-    "outbox-lag": lambda site, now: outbox_reports.outbox_lag(site.store.read(OUTBOX), now),
-    "stuck-events": lambda site, now: outbox_reports.stuck_events(site.store.read(OUTBOX), now),
-    "change-rate": lambda site, now: outbox_reports.change_rate(site.store.read(OUTBOX), now),
-    "latest-events": lambda site, _: inspection.latest_events(site.store.read(OUTBOX), site.specs),
-    "column-diffs": lambda site, _: inspection.column_diffs(site.store.read(OUTBOX), site.specs),
-    "row-history": lambda site, _: inspection.row_history(site.store.read(OUTBOX), site.specs),
+    "backlog": lambda site, _: outbox_reports.backlog_by_table_operation(site.outbox()),
+    "publish-status": lambda site, _: outbox_reports.publish_status_by_table(site.outbox()),
+    "outbox-lag": lambda site, now: outbox_reports.outbox_lag(site.outbox(), now),
+    "stuck-events": lambda site, now: outbox_reports.stuck_events(site.outbox(), now),
+    "change-rate": lambda site, now: outbox_reports.change_rate(site.outbox(), now),
+    "latest-events": lambda site, _: inspection.latest_events(site.outbox(), site.specs),
+    "column-diffs": lambda site, _: inspection.column_diffs(site.outbox(), site.specs),
+    "row-history": lambda site, _: inspection.row_history(site.outbox(), site.specs),
+    **{name.replace("_", "-"): partial(_from_runbook, name) for name in RUNBOOK_REPORTS},
+    "batches": lambda site, _: site.store.read(BATCH_LOG),
     "consumer-lag": lambda site, _: consumer_lag(site.messages(), site.store.read(OFFSETS)),
     "consumer-metrics": lambda site, _: site.store.read(CONSUMER_METRICS),
     "retries": _retries,

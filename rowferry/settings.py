@@ -66,7 +66,8 @@ class PublisherSettings:
         database: the name of the database whose changes are sent.
         poll_interval_seconds: how often the service looks for new outbox rows.
         batch_size: the rows in a batch. A batch is marked as published whole or not at all.
-        batches_per_commit: how many batches are sent and marked together; all waiting ones by default.
+        batches_per_commit: how many batches are sent and marked together; all waiting ones by default. With
+            such a bound, each commit is reported in the table ``batch_log``.
     """
 
     contour: str
@@ -99,6 +100,8 @@ class ConsumerSettings:
         enforce_foreign_keys: hold back changes that would orphan a row, and retry them with later batches.
         retry: when dead letters are due again.
         dead_letter_topic: where failures are announced, if the consumer is given topics to write to.
+        max_batch_messages: the most messages that the service handles in one commit, each of which is then
+            reported in the table ``batch_log``; all waiting ones by default. It only defers work.
     """
 
     contour: str
@@ -109,6 +112,7 @@ class ConsumerSettings:
     enforce_foreign_keys: bool = False
     retry: RetryPolicy = RetryPolicy()
     dead_letter_topic: str = "replication_dlq"
+    max_batch_messages: int | None = None
 
     def __post_init__(self) -> None:
         _require(self.contour.strip(), "contour must not be empty")
@@ -120,3 +124,7 @@ class ConsumerSettings:
         _require(self.start in START_POSITIONS, f"start must be one of {START_POSITIONS}")
         _require(self.policy in CONFLICT_POLICIES, f"policy must be one of {CONFLICT_POLICIES}")
         _require(self.dead_letter_topic, "dead_letter_topic must not be empty")
+        _require(
+            self.max_batch_messages is None or self.max_batch_messages >= 1,
+            "max_batch_messages must be at least 1",
+        )

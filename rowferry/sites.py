@@ -13,6 +13,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from rowferry.jobs.consumer import Consumer
+from rowferry.jobs.migration import current_specs
 from rowferry.jobs.publisher import Publisher
 from rowferry.operators.decode import checked_events
 from rowferry.operators.dedup import received_events
@@ -20,6 +21,7 @@ from rowferry.operators.mixed import MixedRows
 from rowferry.settings import REPLICATION_WRITER, ConsumerSettings, PublisherSettings, RetryPolicy
 from rowferry.sources.jdbc import Database
 from rowferry.sources.kafka import KafkaTopics
+from rowferry.sources.outbox import read_outbox
 from rowferry.sources.store import Store
 from rowferry.sources.topics import FolderTopics, Topics
 from rowferry.tables import METADATA_COLUMNS, TableSpec
@@ -63,6 +65,10 @@ class Site:
             raise ValueError("the configuration has no [jdbc] section")
         return self.jdbc
 
+    def outbox(self) -> DataFrame:
+        """The stored outbox as it stands."""
+        return read_outbox(self.store.snapshot())
+
     def replicas(self) -> MixedRows:
         """The rows of all replicated tables, as of one commit."""
         snapshot = self.store.snapshot()
@@ -111,6 +117,7 @@ def _site(spark: SparkSession, config: Mapping[str, Any]) -> Site:
     if not specs:
         raise ValueError("at least one table must be declared")
     contour, store, topics = config["contour"], Store(spark, config["store"]), _topics(spark, **config["topics"])
+    specs, writer = current_specs(store.snapshot(), specs), config.get("replication_writer", REPLICATION_WRITER)
     sending = PublisherSettings(contour, config["database"], **config.get("publisher", {}))
     usual = {"group": contour, "topics": tuple(dict.fromkeys(spec.topic_name for spec in specs))}
     retry = RetryPolicy(**config.get("retry", {}))
@@ -121,11 +128,16 @@ def _site(spark: SparkSession, config: Mapping[str, Any]) -> Site:
         specs,
         Publisher(store, topics, specs, sending),
         Consumer(store, specs, receiving, announce_to=topics),
-        config.get("replication_writer", REPLICATION_WRITER),
-        Database(spark, **config["jdbc"]) if "jdbc" in config else None,
+        writer,
+        _database(spark, writer, **config["jdbc"]) if "jdbc" in config else None,
     )
 
 
+def _database(spark: SparkSession, writer: str, properties: Mapping | None = None, **settings: Any) -> Database:
+    """Its sessions carry the writer's name, so that the database's triggers do not capture what is applied."""
+    return Database(spark, properties={"ApplicationName": writer, **(properties or {})}, **settings)
+
+
 def _table(name: str, columns: Mapping[str, str], **settings: Any) -> TableSpec:
     return TableSpec(name, {**columns, **METADATA_COLUMNS}, **settings)
 

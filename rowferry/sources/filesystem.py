@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+
+from py4j.java_collections import JavaArray
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -21,15 +24,20 @@ class FileSystem:
 
     def names(self, folder: str) -> list[str]:
         """The names in a folder; none if it does not exist."""
-        if not self.exists(folder):
-            return []
+        entries = self._listed(self._files.listStatus(self._path(folder))) if self.exists(folder) else []
+        return [path.rsplit("/", 1)[-1] for path in entries]
+
+    def matching(self, pattern: str) -> list[str]:
+        """The paths that match a glob."""
+        return self._listed(self._files.globStatus(self._path(pattern)))
+
+    def _listed(self, statuses: JavaArray) -> list[str]:
         # Joined inside the JVM, as a call per entry would be slow for a store with many commits.
-        paths = self._api.FileUtil.stat2Paths(self._files.listStatus(self._path(folder)))
+        paths = self._api.FileUtil.stat2Paths(statuses)
         jvm = self._gateway.jvm
         as_objects = self._gateway.new_array(jvm.java.lang.Object, len(paths))
         jvm.java.lang.System.arraycopy(paths, 0, as_objects, 0, len(paths))
-        listing = jvm.org.apache.commons.lang3.StringUtils.joinWith("\n", as_objects)
-        return [path.rsplit("/", 1)[-1] for path in listing.splitlines()]
+        return jvm.org.apache.commons.lang3.StringUtils.joinWith("\n", as_objects).splitlines()
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
@@ -51,6 +59,14 @@ class FileSystem:
         finally:
             stream.close()
 
+    def keep_text(self, path: str, text: str) -> str:
+        """The content of a small file that is written once: ``text``, unless the file is there already."""
+        if not self.exists(path):
+            draft = f"{path}-{uuid.uuid4().hex}"
+            self.write_text(draft, text)
+            self.rename_if_free(draft, path)
+        return self.read_text(path)
+
     def remove(self, folder: str) -> None:
         """Remove a scratch folder that the caller made, with all that is in it."""
         self._files.delete(self._path(folder), True)

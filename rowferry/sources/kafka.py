@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from contextlib import closing
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowferry.functions.times import EPOCH
+from rowferry.operators.frames import listed
 from rowferry.operators.numbering import Numbered
+from rowferry.operators.offsets import Positions, arrived_between, as_positions
 from rowferry.tables import TOPIC_SUFFIXES
 
 # A send counts once every in-sync replica has it, and the producer's own retries do not reorder a key.
 _PRODUCER_DEFAULTS = {"kafka.acks": "all", "kafka.enable.idempotence": "true", "kafka.compression.type": "snappy"}
+_AS_BYTES = "org.apache.kafka.common.serialization.ByteArrayDeserializer"
+_CLIENT_DEFAULTS = {"kafka.key.deserializer": _AS_BYTES, "kafka.value.deserializer": _AS_BYTES}
+# What the connector takes for a partition's earliest retained offset.
+_EARLIEST = -2
+_MILLISECOND = timedelta(milliseconds=1)
 _CHANGE_TOPICS = f".+({'|'.join(TOPIC_SUFFIXES.values())})"
 
 
@@ -21,7 +32,7 @@ class KafkaTopics:
 
     A consumer group's offsets are committed with its tables and not to the brokers, so that the two
     cannot disagree. ``options`` go to the connector as they are, for example ``kafka.security.protocol``
-    or ``maxOffsetsPerTrigger``.
+    or ``maxOffsetsPerTrigger``. Reading up to a time needs topics whose times rise (``LogAppendTime``).
     """
 
     def __init__(
@@ -36,27 +47,64 @@ class KafkaTopics:
         """Send the messages and wait until the brokers have acknowledged them all."""
         to_records(messages.rows).write.format("kafka").options(**self.producer_options()).save()
 
-    def read(self, names: Sequence[str] | None = None) -> DataFrame:
-        """The retained messages of the named topics, or of all change topics."""
-        return from_records(self.spark.read.format("kafka").options(**self.consumer_options(names)).load())
-
-    def stream(self, names: Sequence[str] | None = None) -> DataFrame:
-        """The same as a stream."""
-        reader = self.spark.readStream.format("kafka").options(**self.consumer_options(names))
-        return from_records(reader.load())
-
-    def streams_all(self) -> bool:
-        """A new stream begins with the earliest retained message."""
-        return True
+    def read(
+        self,
+        names: Sequence[str] | None = None,
+        start: Positions | None = None,
+        since: datetime | None = None,
+        until: datetime | None = None,
+    ) -> DataFrame:
+        """The retained messages of the named topics, or of all change topics. The brokers apply the bounds."""
+        options = self.consumer_options(names, start, since, until)
+        return arrived_between(from_records(self.spark.read.format("kafka").options(**options).load()), since, until)
+
+    def stream(
+        self, progress: str | None = None, names: Sequence[str] | None = None, start: Positions | None = None
+    ) -> DataFrame:
+        """The same as a stream. Spark keeps a restarted reader's place by itself."""
+        return from_records(self.spark.readStream.format("kafka").options(**self.consumer_options(names, start)).load())
+
+    def end_offsets(self, names: Sequence[str] | None = None) -> DataFrame:
+        """Where each partition ends, as the brokers tell the Kafka client that comes with the connector."""
+        kafka, properties = self.spark._jvm.org.apache.kafka, self.spark._jvm.java.util.Properties()
+        for name, value in {**_CLIENT_DEFAULTS, **self.options}.items():
+            if name.startswith("kafka."):
+                properties.setProperty(name.removeprefix("kafka."), str(value))
+        with closing(kafka.clients.consumer.KafkaConsumer(properties)) as client:
+            topics = names or [topic for topic in client.listTopics() if re.fullmatch(_CHANGE_TOPICS, topic)]
+            known = (info for topic in topics for info in client.partitionsFor(topic))
+            ends = client.endOffsets([kafka.common.TopicPartition(info.topic(), info.partition()) for info in known])
+            rows = [(partition.topic(), partition.partition(), ends[partition]) for partition in ends]
+        return listed(self.spark, "topic string, partition_no int, next_offset bigint", rows)
 
     def producer_options(self) -> dict[str, str]:
         """The connector's options for sending."""
         return {**_PRODUCER_DEFAULTS, **self.options}
 
-    def consumer_options(self, names: Sequence[str] | None) -> dict[str, str]:
+    def consumer_options(
+        self,
+        names: Sequence[str] | None,
+        start: Positions | None = None,
+        since: datetime | None = None,
+        until: datetime | None = None,
+    ) -> dict[str, str]:
         """The connector's options for reading. Messages that expired unread stop the job."""
-        subscription = {"subscribe": ",".join(names)} if names else {"subscribePattern": _CHANGE_TOPICS}
-        return {"startingOffsets": "earliest", "failOnDataLoss": "true", **subscription, **self.options}
+        options = {"subscribe": ",".join(names)} if names else {"subscribePattern": _CHANGE_TOPICS}
+        if start:
+            # The connector wants every partition named, also those that the reader has never seen.
+            positions = {
+                topic: {number: start.get(topic, {}).get(number, _EARLIEST) for number in partitions}
+                for topic, partitions in as_positions(self.end_offsets(names)).items()
+            }
+            options["startingOffsets"] = json.dumps(positions)
+        elif since:
+            options["startingTimestamp"] = str((since - EPOCH) // _MILLISECOND)
+            options["startingOffsetsByTimestampStrategy"] = "latest"
+        else:
+            options["startingOffsets"] = "earliest"
+        if until:
+            options["endingTimestamp"] = str(-((EPOCH - until) // _MILLISECOND))
+        return {"failOnDataLoss": "true", **options, **self.options}
 
 
 def to_records(messages: DataFrame) -> DataFrame:

@@ -3,21 +3,25 @@
 A replica and its ledger must never disagree, yet Parquet has neither MERGE nor transactions. So a job
 writes all its output under one hidden folder and then renames that to ``commits/<number>``::
 
-    commits/0000000007/_state.json                  the folders that make up each table, and the marks
-    commits/0000000007/users/merged/                changed rows, with a flag for deleted ones
-    commits/0000000007/processed_events/appended/   new rows
+    commits/0000000007/_state.json                                     each table's folders, and the marks
+    commits/0000000007/users/merged/utc_day=undated/                   changed rows, with a flag for deleted ones
+    commits/0000000007/processed_events/appended/utc_day=2024-01-31/   new rows
 
 Readers see a commit whole or not at all, and a job that stops midway leaves nothing that counts. No file
 is ever changed or removed. Like a streaming checkpoint, this needs a file system with atomic renames.
+
+Rows that age are partitioned by day, so that retention leaves the other days alone. Every file is sorted by
+key, so that Parquet's statistics spare a lookup most of its pages.
 """
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import logging
 import threading
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -25,21 +29,26 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowferry.operators.frames import empty, first_per_key
-from rowferry.operators.joins import matching
-from rowferry.operators.mixed import BY_ROW, MixedRows
+from rowferry.functions.images import key_columns
+from rowferry.functions.reuse import built_once
+from rowferry.functions.times import utc_date
+from rowferry.operators.frames import empty, first_per_key, union_all
+from rowferry.operators.joins import key_filters, matching
+from rowferry.operators.mixed import BY_ROW, MixedRows, concerns
 from rowferry.session import checkpoint, in_parallel
 from rowferry.sources.filesystem import FileSystem
 from rowferry.tables import Table, TableSpec
 
 log = logging.getLogger(__name__)
 
+DAY, UNDATED = "utc_day", "undated"
 # The kinds of folder that a table is made of. Merged rows replace the rows of the others by key.
 _ADOPTED, _BASE, _APPENDED, _MERGED = "adopted", "base", "appended", "merged"
-# A table's appended or merged folders are gathered into one when there are this many.
-GATHER_AT = 16
+_REWRITTEN = "rewritten"
 # How often a job is tried while others keep committing to the same tables.
 _COMMIT_ATTEMPTS = 10
+# A lookup reads a page per key and column.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000", "parquet.dictionary.page.size": "32768"}
 
 
 class ConcurrentCommit(RuntimeError):
@@ -62,16 +71,26 @@ class _Part(NamedTuple):
     kind: str
     path: str
 
+    def lies_in(self, days: Collection[str] | None) -> bool:
+        return days is None or self.path.rpartition("=")[2] in days
+
 
 @dataclass(frozen=True)
 class Write:
-    """One table's share of a commit. Make it with ``append``, ``merge``, ``replace`` or ``adopt``."""
+    """One table's share of a commit. Make it with ``append``, ``merge``, ``replace``, ``rewrite`` or ``adopt``."""
 
     table: Table
     kind: str
     folder: str
     rows: DataFrame | None = None
-    supersedes: tuple[str, ...] = ()
+    days: Collection[str] | None = None
+
+
+@built_once
+def day_of(table: Table) -> Column:
+    """The day under which a row is stored: the UTC date of the time by which it ages, as text."""
+    dated = [utc_date(table.aged_by).cast("string")] if table.aged_by else []
+    return F.coalesce(*dated, F.lit(UNDATED)).alias(DAY)
 
 
 def _conformed(table: Table, rows: DataFrame, *extra: str) -> DataFrame:
@@ -85,7 +104,7 @@ def append(table: Table, rows: DataFrame) -> Write:
 
 
 def merge(table: Table, rows: DataFrame, deleted: Column | bool = False) -> Write:
-    """Insert or replace rows by key, and remove those where ``deleted`` holds. One row per key."""
+    """Insert or replace rows by key, and remove those where ``deleted`` holds. One row per key; its day must stay."""
     return Write(table, _MERGED, _MERGED, _conformed(table, rows.withColumn("_deleted", F.lit(deleted)), "_deleted"))
 
 
@@ -102,7 +121,12 @@ def merge_changes(table: Table, changes: DataFrame) -> Write:
 
 def replace(table: Table, rows: DataFrame) -> Write:
     """Put ``rows`` in place of all that the snapshot holds."""
-    return Write(table, _BASE, _BASE, _conformed(table, rows), (_ADOPTED, _BASE, _APPENDED, _MERGED))
+    return Write(table, _BASE, _BASE, _conformed(table, rows))
+
+
+def rewrite(table: Table, rows: DataFrame, days: Collection[str] | None = None) -> Write:
+    """``replace`` the given days, or all, by some of their own rows. What others commit meanwhile stays on top."""
+    return Write(table, _BASE, _REWRITTEN, _conformed(table, rows), days)
 
 
 def adopt(table: Table, path: str) -> Write:
@@ -110,6 +134,11 @@ def adopt(table: Table, path: str) -> Write:
     return Write(table, _ADOPTED, path)
 
 
+def in_key_ranges(table: Table, rows: DataFrame) -> DataFrame:
+    """Rows arranged so that the files of a day hold disjoint ranges of keys, and a key lies in only one."""
+    return rows.repartitionByRange(day_of(table), *table.keys)
+
+
 class Store:
     """The tables under one folder.
 
@@ -141,24 +170,49 @@ class Store:
         """Commit writes that do not depend on what the store holds."""
         return self.snapshot().commit(*writes)
 
-    def stream(self, table: Table) -> DataFrame:
-        """The rows appended to a table, as a stream whose batches consist of whole commits."""
-        appended = f"{self.root}/commits/*/{table.name}/{_APPENDED}*"
-        return self.spark.readStream.schema(table.schema).parquet(appended)
+    def stream(self, table: Table, progress: str | None = None) -> DataFrame:
+        """The rows of a table that is only appended to, as a stream whose batches consist of whole commits.
+
+        It reads the folders in use now and all later appends. A reader that may be restarted names the folder of
+        its ``progress``. That choice is then kept there, so that it never meets a row again that was rewritten.
+        """
+        snapshot = self.snapshot()
+        in_use = [path for kind, path in snapshot.parts.get(table.name, ()) if kind != _ADOPTED]
+        later = f"commits/{_numbers_above(snapshot.number)}/{table.name}/{_APPENDED}*"
+        # Adopted data may be a single file, which a stream takes only as a glob.
+        adopted = (path.rsplit("/", 1) for path in snapshot._paths(table, _ADOPTED))
+        patterns = "\n".join(f"{folder}/{_any_of(names)}" for folder, *names in [(self.root, *in_use, later), *adopted])
+        if progress:
+            patterns = FileSystem(self.spark, progress).keep_text(f"{progress}/_folders", patterns)
+        reader = self.spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
+        return union_all(map(reader.parquet, patterns.splitlines()))
 
     def obsolete_folders(self) -> list[str]:
-        """The commits that no table reads any more. Remove them once streams and readers have moved on."""
+        """The folders that no table reads any more. Remove them once running streams and readers have moved on."""
         latest = self.snapshot()
-        used = {part.path.rsplit("/", 2)[0] for parts in latest.parts.values() for part in parts}
+        used = {part.path for parts in latest.parts.values() for part in parts}
+        partly_used = {path.rsplit("/", 3)[0] for path in used}
         names = sorted(self.files.names(f"{self.root}/commits"))
-        older = (_commit_folder(int(name)) for name in names if name.isdigit() and int(name) < latest.number)
-        return [f"{self.root}/{folder}" for folder in older if folder not in used]
+        older = {_commit_folder(int(name)) for name in names if name.isdigit() and int(name) < latest.number}
+        days = ("/".join(path.split("/")[-5:]) for path in self.files.matching(f"{self.root}/commits/*/*/*/{DAY}=*"))
+        unused_days = {path for path in days if path not in used and path.rsplit("/", 3)[0] in older & partly_used}
+        return [f"{self.root}/{folder}" for folder in sorted((older - partly_used) | unused_days)]
 
 
 def _commit_folder(number: int) -> str:
     return f"commits/{number:010d}"
 
 
+def _numbers_above(number: int) -> str:
+    """A glob for the names of later commits: the same digits up to some place, and there a greater one."""
+    digits = f"{number:010d}"
+    return _any_of(f"{digits[:at]}[{int(digit) + 1}-9]*" for at, digit in enumerate(digits) if digit < "9")
+
+
+def _any_of(patterns: Iterable[str]) -> str:
+    return "{" + ",".join(patterns) + "}"
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """The store as of one commit: its tables, and its *marks*, which are counters such as the last id."""
@@ -172,9 +226,18 @@ class Snapshot:
         """Whether the table was ever written."""
         return table.name in self.parts
 
-    def streams_all_of(self, table: Table) -> bool:
-        """Whether the table's stream is sure to show every row: none was adopted or rewritten."""
-        return not self._paths(table, _ADOPTED, _BASE)
+    def is_by_day(self, table: Table) -> bool:
+        """Whether single days of the table can be read and rewritten. Adopted data is not divided by day."""
+        return not self._paths(table, _ADOPTED)
+
+    def scattered_days(self, table: Table) -> set[str]:
+        """The days of a table that have gained a folder since they were last rewritten."""
+        return {path.rpartition("=")[2] for path in self._paths(table, _APPENDED, _MERGED)}
+
+    def only(self, days: Collection[str] | None) -> Snapshot:
+        """A view, for reading, of the folders of some days."""
+        chosen = {name: [part for part in parts if part.lies_in(days)] for name, parts in self.parts.items()}
+        return dataclasses.replace(self, parts=chosen)
 
     def read(self, table: Table) -> DataFrame:
         """The rows of a table; none if it was never written."""
@@ -186,15 +249,18 @@ class Snapshot:
         return _conformed(table, merged).union(_conformed(table, kept))
 
     def read_named(self, specs: Sequence[TableSpec], names: DataFrame) -> MixedRows:
-        """The rows that ``names`` gives by ``table_name`` and ``row_key``, checkpointed.
-
-        They are picked out before any merges are resolved, so a small batch shuffles no large table.
-        """
-        layers = {spec: self._layers(spec) for spec in specs}
+        """The rows that ``names`` gives by ``table_name`` and ``row_key``, checkpointed."""
+        return MixedRows(tuple(specs), checkpoint(self.named_rows(specs, names)))
+
+    def named_rows(self, specs: Sequence[TableSpec], names: DataFrame) -> DataFrame:
+        """The plan of ``read_named``. The typed keys reach the scans, and merges are resolved only afterwards."""
+        first_keys = names.select(*(F.when(concerns(spec), key_columns(spec)[0]).alias(spec.name) for spec in specs))
+        filters = key_filters(first_keys, [spec.keys[0] for spec in specs])
+        layers = {spec: self._layers(spec).where(near) for spec, near in zip(specs, filters)}
         rows = matching(MixedRows.of(layers, "_layer", "_deleted").frame, names, BY_ROW)
         if any(self._paths(spec, _MERGED) for spec in specs):
             rows = first_per_key(rows, BY_ROW, -F.col("_layer")).where("not _deleted")
-        return MixedRows(tuple(specs), checkpoint(rows.drop("_layer", "_deleted")))
+        return rows.drop("_layer", "_deleted")
 
     def commit(self, *writes: Write, marks: Mapping[str, int] | None = None) -> Snapshot:
         """Store all ``writes`` and ``marks`` together, or none of them.
@@ -202,14 +268,12 @@ class Snapshot:
         Commits that others made since this snapshot are kept. ``ConcurrentCommit`` is raised if they
         moved one of these marks, or if both they and this commit changed existing rows of one table.
         """
-        marks = marks or {}
-        writes = (*self._gatherings(writes), *writes)
-        staging = f"{self.store.root}/_staging/{uuid.uuid4().hex}"
-        self._write_files(writes, staging)
+        marks, staging = marks or {}, f"{self.store.root}/_staging/{uuid.uuid4().hex}"
+        saved = in_parallel(self.store.spark, [partial(self._save, write, staging) for write in writes])
 
         latest, files = self, self.store.files
         while True:
-            result = self._on_top_of(latest, writes, marks)
+            result = self._on_top_of(latest, list(zip(writes, saved)), marks)
             state = json.dumps({"tables": result.parts, "marks": result.marks})
             files.write_text(f"{staging}/_state.json", state)
             if files.rename_if_free(staging, f"{self.store.root}/{_commit_folder(result.number)}"):
@@ -241,36 +305,38 @@ class Snapshot:
         rows = self._scan(table, _ADOPTED, _BASE, _APPENDED).selectExpr("*", "false as _deleted", "0L as _layer")
         return rows.unionByName(self._merges(table)) if self._paths(table, _MERGED) else rows
 
-    def _gatherings(self, writes: Sequence[Write]) -> Iterator[Write]:
-        """Writes that gather many small folders of a table into one, without changing its rows."""
-        for write in writes:
-            table, kind = write.table, write.kind
-            if kind == _MERGED and len(self._paths(table, kind)) >= GATHER_AT:
-                yield Write(table, _MERGED, "gathered_merges", self._latest_merges(table), (kind,))
-            if kind == _APPENDED and len(self._paths(table, kind)) >= GATHER_AT:
-                yield Write(table, _BASE, "gathered_appends", self._scan(table, kind), (kind,))
-
-    def _write_files(self, writes: Sequence[Write], staging: str) -> None:
-        def save(write: Write) -> None:
-            is_new_layer = write.kind == _MERGED and not write.supersedes
-            rows = write.rows.selectExpr("*", f"{self.number + 1}L as _layer") if is_new_layer else write.rows
-            rows.write.parquet(f"{staging}/{write.table.name}/{write.folder}")
-
-        in_parallel(self.store.spark, [partial(save, write) for write in writes if write.rows is not None])
-
-    def _on_top_of(self, latest: Snapshot, writes: Sequence[Write], marks: Mapping[str, int]) -> Snapshot:
+    def _save(self, write: Write, staging: str) -> list[str]:
+        """Write the rows, and return their folders within the commit. There is none if there are no rows."""
+        if write.rows is None:
+            return []
+        table, folder = write.table, f"{write.table.name}/{write.folder}"
+        layer = [F.lit(self.number + 1).cast("bigint").alias("_layer")] if write.kind == _MERGED else []
+        rows = write.rows.select("*", *layer, day_of(table)).sortWithinPartitions(DAY, *table.keys)
+        rows.write.options(**_SMALL_PAGES).partitionBy(DAY).parquet(f"{staging}/{folder}")
+        return [f"{folder}/{name}" for name in self.store.files.names(f"{staging}/{folder}") if name.startswith(DAY)]
+
+    def _superseded(self, write: Write) -> set[_Part]:
+        held = self.parts.get(write.table.name, ()) if write.kind == _BASE else ()
+        return {part for part in held if part.lies_in(write.days)}
+
+    def _on_top_of(self, latest: Snapshot, saved: list[tuple[Write, list[str]]], marks: Mapping[str, int]) -> Snapshot:
         number, parts = latest.number + 1, dict(latest.parts)
-        for write in writes:
-            name = write.table.name
-            gone = {part for part in self.parts.get(name, ()) if part.kind in write.supersedes}
-            path = write.folder if write.kind == _ADOPTED else f"{_commit_folder(number)}/{name}/{write.folder}"
-            parts[name] = [*(part for part in parts.get(name, ()) if part not in gone), _Part(write.kind, path)]
+        for write, folders in saved:
+            name, gone = write.table.name, self._superseded(write)
+            paths = [write.folder] if write.kind == _ADOPTED else [f"{_commit_folder(number)}/{own}" for own in folders]
+            kept = (part for part in parts.get(name, ()) if part not in gone)
+            parts[name] = [*kept, *(_Part(write.kind, path) for path in paths)]
         return Snapshot(self.store, number, parts, {**latest.marks, **marks})
 
     def _check_undisturbed(self, latest: Snapshot, writes: Sequence[Write], marks: Mapping[str, int]) -> None:
         for name in marks:
             if latest.marks.get(name) != self.marks.get(name):
                 raise ConcurrentCommit(f"another job moved {name}")
-        for table in (write.table for write in writes if write.kind != _APPENDED):
-            if latest._paths(table, _BASE, _MERGED) != self._paths(table, _BASE, _MERGED):
+        for write in (write for write in writes if write.kind != _APPENDED):
+            table = write.table
+            if write.folder == _REWRITTEN:
+                disturbed = not self._superseded(write) <= set(latest.parts.get(table.name, ()))
+            else:
+                disturbed = latest._paths(table, _BASE, _MERGED) != self._paths(table, _BASE, _MERGED)
+            if disturbed:
                 raise ConcurrentCommit(f"another job changed {table.name}")

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.operators.numbering import Numbered
-from rowferry.operators.offsets import subscribed
+from rowferry.operators.offsets import Positions, arrived_between, end_offsets, from_positions, subscribed
 from rowferry.sources.store import Snapshot, Store, append, patiently
-from rowferry.tables import MESSAGES, POSITION
+from rowferry.tables import MESSAGES
 
 END_OFFSET = "end_offset"
 
@@ -26,14 +26,28 @@ class Topics(Protocol):
         The messages are numbered by ``seq``, and those with one key keep that order.
         """
 
-    def read(self, names: Sequence[str] | None = None) -> DataFrame:
-        """The retained messages of the named topics, or of all."""
+    def read(
+        self,
+        names: Sequence[str] | None = None,
+        start: Positions | None = None,
+        since: datetime | None = None,
+        until: datetime | None = None,
+    ) -> DataFrame:
+        """The retained messages of the named topics, or of all, that arrived ``since`` and before ``until``.
 
-    def stream(self, names: Sequence[str] | None = None) -> DataFrame:
-        """The same as a stream, in which each partition's offsets rise from batch to batch."""
+        Messages below the ``start`` of their partition may be left out.
+        """
+
+    def stream(
+        self, progress: str | None = None, names: Sequence[str] | None = None, start: Positions | None = None
+    ) -> DataFrame:
+        """The same as a stream, in which each partition's offsets rise from batch to batch.
+
+        A reader that may be restarted names the folder in which it keeps its ``progress``.
+        """
 
-    def streams_all(self) -> bool:
-        """Whether a new stream is sure to show every retained message."""
+    def end_offsets(self, names: Sequence[str] | None = None) -> DataFrame:
+        """Per partition, the ``next_offset`` of a reader that has read all that is there."""
 
 
 class FolderTopics:
@@ -54,17 +68,25 @@ class FolderTopics:
         if messages.total:
             patiently(lambda: self._append(messages, now))
 
-    def read(self, names: Sequence[str] | None = None) -> DataFrame:
-        """The retained messages of the named topics, or of all."""
-        return subscribed(self.store.read(MESSAGES), names)
-
-    def stream(self, names: Sequence[str] | None = None) -> DataFrame:
-        """The messages sent to this log, as a stream whose batches consist of whole sends."""
-        return subscribed(self.store.stream(MESSAGES), names)
-
-    def streams_all(self) -> bool:
-        """A stream misses messages that were adopted, and may miss those that expiry has rewritten."""
-        return self.store.snapshot().streams_all_of(MESSAGES)
+    def read(
+        self,
+        names: Sequence[str] | None = None,
+        start: Positions | None = None,
+        since: datetime | None = None,
+        until: datetime | None = None,
+    ) -> DataFrame:
+        """The retained messages of the named topics, or of all. Every bound is a filter that reaches the files."""
+        return arrived_between(from_positions(subscribed(self.store.read(MESSAGES), names), start), since, until)
+
+    def stream(
+        self, progress: str | None = None, names: Sequence[str] | None = None, start: Positions | None = None
+    ) -> DataFrame:
+        """What ``read`` gives now and all that is sent later, as a stream whose batches consist of whole sends."""
+        return from_positions(subscribed(self.store.stream(MESSAGES, progress), names), start)
+
+    def end_offsets(self, names: Sequence[str] | None = None) -> DataFrame:
+        """Per partition, one more than the highest retained offset."""
+        return end_offsets(self.read(names))
 
     def _append(self, messages: Numbered, now: datetime) -> None:
         snapshot = self.store.snapshot()
@@ -76,8 +98,7 @@ class FolderTopics:
                 "msg_time": F.lit(now),
             }
         )
-        segment = append(MESSAGES, placed.sortWithinPartitions(*POSITION))
-        snapshot.commit(segment, marks={END_OFFSET: start + messages.total})
+        snapshot.commit(append(MESSAGES, placed), marks={END_OFFSET: start + messages.total})
 
 
 def end_offset(log: Snapshot) -> int:

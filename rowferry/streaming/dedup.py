@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rowferry.jobs.maintenance import without_expired
 from rowferry.operators.decode import decode_events
 from rowferry.operators.dedup import first_deliveries, known_ids
 from rowferry.operators.frames import spread
 from rowferry.operators.retention import LEDGER_DAYS, older_than
 from rowferry.session import checkpoint, staged
 from rowferry.settings import Clock, utc_now
-from rowferry.sources.store import Snapshot, Store, Write, append, replace
-from rowferry.streaming.runner import commit_once, start_service
+from rowferry.sources.store import Snapshot, Store, Write, append
+from rowferry.streaming.runner import Source, commit_once, start_service
 from rowferry.tables import MESSAGES, POSITION, Table, TableSpec
 
 FIRST_DELIVERIES = Table(
@@ -23,11 +24,13 @@ FIRST_DELIVERIES = Table(
     {"event_id": "string", "table_name": "string", "operation": "string", **MESSAGES.columns},
     POSITION,
 )
-REMEMBERED_IDS = Table("remembered_ids", {"event_id": "string", "received_at": "timestamp"}, ("event_id",))
+REMEMBERED_IDS = Table(
+    "remembered_ids", {"event_id": "string", "received_at": "timestamp"}, ("event_id",), aged_by="received_at"
+)
 
 
 def start_dedup(
-    messages: DataFrame,
+    messages: Source,
     store: Store,
     specs: Sequence[TableSpec],
     remember_days: float = LEDGER_DAYS,
@@ -42,16 +45,16 @@ def start_dedup(
 
     def writes_for(snapshot: Snapshot, batch: DataFrame) -> list[Write]:
         now, stored = clock(), snapshot.read(REMEMBERED_IDS)
-        remembered = stored.where(~older_than("received_at", remember_days, now))
+        forgotten = older_than("received_at", remember_days, now)
         events = decode_events(spread(batch, "msg_offset"), specs).where(F.col("event_id") != "")
         firsts = checkpoint(first_deliveries(events.select(*FIRST_DELIVERIES.columns)))
         # Once staged, the few known ids show their real size, and the payloads need no second shuffle.
-        new = firsts.join(staged(known_ids(remembered, firsts)), "event_id", "left_anti")
+        new = firsts.join(staged(known_ids(stored.where(~forgotten), firsts)), "event_id", "left_anti")
 
         received = new.select("event_id", F.lit(now).alias("received_at"))
         # Forgotten ids count for nothing at once, and are cleared away when a day's worth has gathered.
-        if stored.where(older_than("received_at", remember_days + 1, now)).isEmpty():
-            return [append(FIRST_DELIVERIES, new), append(REMEMBERED_IDS, received)]
-        return [append(FIRST_DELIVERIES, new), replace(REMEMBERED_IDS, remembered.unionByName(received))]
+        is_due = not stored.where(older_than("received_at", remember_days + 1, now)).isEmpty()
+        cleared = without_expired(snapshot, REMEMBERED_IDS, forgotten) if is_due else []
+        return [*cleared, append(FIRST_DELIVERIES, new), append(REMEMBERED_IDS, received)]
 
     return start_service(messages, commit_once(store, "dedup", writes_for), store, "dedup", interval_seconds)

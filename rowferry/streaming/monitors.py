@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -9,15 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rowferry.functions.times import floor_div, micros, span_micros
+from rowferry.functions.times import floor_div, micros, shifted, span_micros
+from rowferry.jobs.maintenance import without_expired
 from rowferry.operators.decode import checked_events, is_valid
-from rowferry.operators.frames import spread
+from rowferry.operators.frames import spread, union_all
 from rowferry.operators.health import Thresholds, hourly_health
+from rowferry.operators.joins import matching
 from rowferry.operators.log_audits import is_versioned_update
+from rowferry.operators.offsets import PARTITION
+from rowferry.operators.skew import lookup
 from rowferry.session import checkpoint
 from rowferry.sources.store import Snapshot, Store, Write, append, merge, replace
-from rowferry.streaming.runner import commit_once, start_service
-from rowferry.tables import Table, TableSpec
+from rowferry.streaming.runner import Source, commit_once, start_service
+from rowferry.tables import POSITION, POSITION_COLUMNS, Table, TableSpec
+
+log = logging.getLogger(__name__)
 
 HOURLY_HEALTH = Table(
     "hourly_health",
@@ -38,12 +45,26 @@ _PAIR = {**_ROW_VERSION, "event_id_a": "string", "event_id_b": "string"}
 _SIGHTING = {**_ROW_VERSION, "contour": "string", "event_id": "string", "period": "bigint"}
 
 CONFLICT_ALERTS = Table("conflict_alerts", _PAIR, tuple(_PAIR))
-# The first and last arrival of an update within one period, in microseconds since the epoch.
-SIGHTINGS = Table("update_sightings", {**_SIGHTING, "first": "bigint", "last": "bigint"}, tuple(_SIGHTING))
+# The first and last arrival of an update within one period and batch.
+SIGHTINGS = Table(
+    "update_sightings", {**_SIGHTING, "first": "timestamp", "last": "timestamp"}, tuple(_SIGHTING), aged_by="last"
+)
+# Each partition's latest arrival, and the time before which sightings are forgotten, which is the same in all rows.
+WATCH_PROGRESS = Table(
+    "conflict_watch_progress",
+    {"topic": "string", "partition_no": "int", "latest": "timestamp", "horizon": "timestamp"},
+    tuple(PARTITION),
+)
+# Updates that came so late that a sighting with which they would pair may already have been forgotten.
+LATE_UPDATES = Table(
+    "late_updates",
+    {**POSITION_COLUMNS, **_ROW_VERSION, "contour": "string", "event_id": "string", "msg_time": "timestamp"},
+    POSITION,
+)
 
 
 def start_health_windows(
-    messages: DataFrame,
+    messages: Source,
     store: Store,
     specs: Sequence[TableSpec],
     contour: str,
@@ -58,12 +79,14 @@ def start_health_windows(
     def upsert(changed_hours: DataFrame, _batch_id: int) -> None:
         store.commit(merge(HOURLY_HEALTH, changed_hours))
 
-    hours = hourly_health(checked_events(messages, specs), contour, limits)
+    def hours(progress: str) -> DataFrame:
+        return hourly_health(checked_events(messages(progress), specs), contour, limits)
+
     return start_service(hours, upsert, store, HOURLY_HEALTH.name, interval_seconds, output_mode="update")
 
 
 def start_conflict_watch(
-    messages: DataFrame,
+    messages: Source,
     store: Store,
     specs: Sequence[TableSpec],
     sites: tuple[str, str],
@@ -75,36 +98,62 @@ def start_conflict_watch(
 
     Deliveries of one event are reduced to sightings before they are paired, so a storm of redeliveries
     costs no more than one of them; a join of two streams would pair every copy with every other.
-    Sightings are forgotten once only a message more than ``lateness`` behind could pair with them.
+
+    Sightings are forgotten once only a message more than ``lateness`` behind the slowest partition could pair with
+    them, so a partition that lags loses no alert. An update that comes later still is paired with what is left,
+    and is also stored in ``LATE_UPDATES`` and counted in the log.
     """
     name, reach = CONFLICT_ALERTS.name, span_micros(within)
 
     def writes_for(snapshot: Snapshot, batch: DataFrame) -> list[Write]:
         events = checked_events(spread(batch, "msg_offset"), specs)
-        updates = events.where(is_valid() & is_versioned_update() & F.col("contour").isin(*sites))
-        sightings = checkpoint(_sightings(updates, snapshot.read(SIGHTINGS), reach))
-        alerts = _pairs(sightings, sites, reach).join(snapshot.read(CONFLICT_ALERTS), list(_PAIR), "left_anti")
-        horizon = sightings.agg(F.max("last")).scalar() - span_micros(within + lateness)
-        return [append(CONFLICT_ALERTS, alerts), replace(SIGHTINGS, sightings.where(F.col("last") >= horizon))]
+        is_watched = is_valid() & is_versioned_update() & F.col("contour").isin(*sites)
+        arrivals = checkpoint(events.select(*LATE_UPDATES.columns, is_watched.alias("is_watched")))
+        updates, before = arrivals.where("is_watched"), snapshot.read(WATCH_PROGRESS)
+
+        new = checkpoint(_sightings(updates, reach))
+        known = checkpoint(matching(snapshot.read(SIGHTINGS), new, list(_ROW_VERSION), ["event_id"]).unionByName(new))
+        raised = matching(snapshot.read(CONFLICT_ALERTS), new, list(_ROW_VERSION), ["event_id_a", "event_id_b"])
+        alerts = _pairs(known, new, sites, reach).join(raised, list(_PAIR), "left_anti")
+
+        late = updates.where(shifted("msg_time", -within) < before.agg(F.max("horizon")).scalar())
+        if late_count := late.count():
+            log.warning("%d updates came too late to be sure of their conflicts; see %s", late_count, LATE_UPDATES.name)
+        progress = checkpoint(_advanced(before, arrivals, within + lateness))
+        horizon = F.timestamp_micros(F.lit(progress.agg(F.max(micros("horizon"))).first()[0]).cast("bigint"))
+        return [
+            *without_expired(snapshot, SIGHTINGS, F.col("last") < horizon),
+            append(SIGHTINGS, new.where(F.col("last") >= horizon)),
+            append(CONFLICT_ALERTS, alerts),
+            append(LATE_UPDATES, late),
+            replace(WATCH_PROGRESS, progress),
+        ]
 
     return start_service(messages, commit_once(store, name, writes_for), store, name, interval_seconds)
 
 
-def _sightings(updates: DataFrame, remembered: DataFrame, reach: int) -> DataFrame:
-    arrival = micros("msg_time")
-    arrived = updates.withColumns({"period": floor_div(arrival, reach), "first": arrival, "last": arrival})
-    both = arrived.select(*SIGHTINGS.columns).unionByName(remembered)
-    return both.groupBy(*_SIGHTING).agg(F.min("first").alias("first"), F.max("last").alias("last"))
-
-
-def _pairs(sightings: DataFrame, sites: tuple[str, str], reach: int) -> DataFrame:
-    """A period is as long as the reach: sightings within one always pair, and neighbours do by their edges."""
-    a, b = (
-        sightings.where(F.col("contour") == site).select(
-            *_ROW_VERSION, "period", *(F.col(name).alias(f"{name}_{side}") for name in ("event_id", "first", "last"))
-        )
-        for side, site in zip("ab", sites)
-    )
-    around = a.withColumn("period", F.explode(F.sequence(F.col("period") - 1, F.col("period") + 1)))
-    close = (F.col("first_b") - F.col("last_a") <= reach) & (F.col("first_a") - F.col("last_b") <= reach)
-    return around.join(b, [*_ROW_VERSION, "period"]).where(close).select(*_PAIR).distinct()
+def _advanced(progress: DataFrame, arrivals: DataFrame, memory: timedelta) -> DataFrame:
+    """The progress after some arrivals. The horizon follows the slowest partition, and never moves back."""
+    both = union_all([progress, arrivals.select(*PARTITION, F.col("msg_time").alias("latest"))])
+    partitions = both.groupBy(*PARTITION).agg(F.max("latest").alias("latest"), F.max("horizon").alias("horizon"))
+    horizon = partitions.agg(F.greatest(shifted(F.min("latest"), -memory), F.max("horizon")))
+    return partitions.withColumn("horizon", horizon.scalar())
+
+
+def _sightings(updates: DataFrame, reach: int) -> DataFrame:
+    by_period = updates.withColumn("period", floor_div(micros("msg_time"), reach)).groupBy(*_SIGHTING)
+    return by_period.agg(F.min("msg_time").alias("first"), F.max("msg_time").alias("last"))
+
+
+def _pairs(known: DataFrame, new: DataFrame, sites: tuple[str, str], reach: int) -> DataFrame:
+    """The pairs of a new sighting with any known one. A crowded row version is salted over several tasks.
+
+    A period is as long as the reach: sightings within one always pair, and neighbours do by their edges.
+    """
+    around = F.explode(F.sequence(F.col("period") - 1, F.col("period") + 1)).alias("period")
+    others = new.select(*_ROW_VERSION, around, F.struct("contour", "event_id", "first", "last").alias("other"))
+    met = lookup(known, others, [*_ROW_VERSION, "period"], "inner", salt_by=["event_id"])
+    close = (micros("first") - micros("other.last") <= reach) & (micros("other.first") - micros("last") <= reach)
+    a, b = (F.when(F.col("contour") == site, F.col("event_id")).otherwise(F.col("other.event_id")) for site in sites)
+    paired = met.where(close & (F.col("contour") != F.col("other.contour")))
+    return paired.select(*_ROW_VERSION, a.alias("event_id_a"), b.alias("event_id_b")).distinct()

@@ -17,7 +17,7 @@ from rowferry.operators.mixed import concerns
 from rowferry.session import checkpoint
 from rowferry.settings import Clock, utc_now
 from rowferry.sources.store import Snapshot, Store, Write, append, merge
-from rowferry.streaming.runner import commit_once, start_service
+from rowferry.streaming.runner import Source, commit_once, start_service
 from rowferry.tables import LEDGER, POSITION_COLUMNS, Table, TableSpec, struct_type
 
 
@@ -28,7 +28,7 @@ def row_feed_table(spec: TableSpec) -> Table:
 
 
 def start_row_feed(
-    messages: DataFrame,
+    messages: Source,
     store: Store,
     spec: TableSpec,
     specs: Sequence[TableSpec],

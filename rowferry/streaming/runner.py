@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -13,9 +14,12 @@ from rowferry.session import disposable_staging
 from rowferry.sources.store import Snapshot, Store, Write, append, patiently
 from rowferry.tables import Table
 
+# Opens a service's stream, given the folder in which the service keeps its progress. ``Topics.stream`` is one.
+Source = Callable[[str], DataFrame]
+
 
 def start_service(
-    stream: DataFrame,
+    source: Source,
     handle: Callable[[DataFrame, int], object],
     store: Store,
     name: str,
@@ -33,10 +37,12 @@ def start_service(
             patiently(lambda: handle(batch, batch_id))
 
     trigger = {"availableNow": True} if interval_seconds is None else {"processingTime": f"{interval_seconds} seconds"}
+    progress = f"{store.root}/progress/{name}"
     return (
-        stream.writeStream.foreachBatch(handle_patiently)
+        source(progress)
+        .writeStream.foreachBatch(handle_patiently)
         .outputMode(output_mode)
-        .option("checkpointLocation", f"{store.root}/progress/{name}")
+        .option("checkpointLocation", progress)
         .trigger(**trigger)
         .start()
     )
@@ -57,11 +63,11 @@ def commit_once(
 
 
 def slices(rows: DataFrame, order: Column, count: int) -> list[DataFrame]:
-    """``rows`` cut into up to ``count`` successive, equally wide ranges of the integer ``order``."""
+    """``rows`` cut into up to ``count`` successive ranges of ``order`` that hold about equally many."""
     if count < 1:
         raise ValueError("there must be at least one slice")
-    low, high = rows.agg(F.min(order), F.max(order)).first()
-    cuts = {low + (high - low) * place // count for place in range(1, count)} if low != high else ()
+    (ends,) = rows.agg(F.percentile_approx(order, [place / count for place in range(1, count + 1)], 1_000)).first()
+    cuts = set(ends) - {ends[-1]} if ends else ()
     below = [F.lit(False), *(order <= cut for cut in sorted(cuts)), F.lit(True)]
     return [rows.where(~start & end) for start, end in pairwise(below)]
 
@@ -71,7 +77,7 @@ def replay(
     table: Table,
     order: Column,
     inbox: Store,
-    start: Callable[[DataFrame], StreamingQuery],
+    start: Callable[[Source], StreamingQuery],
     batches: int = 3,
 ) -> None:
     """Backfill a service from a stored log: feed it the log in ``order``, one slice at a time.
@@ -81,4 +87,4 @@ def replay(
     """
     for part in slices(rows, order, batches):
         inbox.commit(append(table, part))
-        start(inbox.stream(table)).awaitTermination()
+        start(partial(inbox.stream, table)).awaitTermination()

@@ -7,6 +7,7 @@ their output, so a batch that comes again after a restart finds nothing left to
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,24 +22,26 @@ from rowferry.operators.decode import checked_events, is_valid
 from rowferry.operators.dedup import skip_own_events
 from rowferry.operators.frames import spread
 from rowferry.operators.mixed import tables_named
+from rowferry.operators.offsets import unread
 from rowferry.operators.outbox import pending
 from rowferry.session import checkpoint
 from rowferry.settings import REPLICATION_WRITER
 from rowferry.sources.jdbc import Database
+from rowferry.sources.outbox import read_outbox
 from rowferry.sources.store import Store
 from rowferry.sources.topics import Topics
-from rowferry.streaming.runner import start_service
-from rowferry.tables import OUTBOX, TableSpec
+from rowferry.streaming.runner import Source, start_service
+from rowferry.tables import OFFSETS, OUTBOX, TableSpec
 
 
 def start_capture(
-    writes: DataFrame,
+    writes: Source,
     store: Store,
     specs: Sequence[TableSpec],
     writer: str = REPLICATION_WRITER,
     interval_seconds: float | None = None,
 ) -> StreamingQuery:
-    """Capture a stream of writes, which must come in ``seq`` order. The stored tables carry the state."""
+    """Capture a stream of writes. Those that come after later ones to their table are set aside."""
 
     def capture(batch: DataFrame, _batch_id: int) -> None:
         with store.turn:
@@ -58,13 +61,11 @@ def start_publisher(publisher: Publisher, follow: bool = False) -> StreamingQuer
         arrived = pending(batch).select("id")
         first_id, last_id = arrived.agg(F.min("id"), F.max("id")).first()
         if first_id is not None:
-            waiting = pending(publisher.store.read(OUTBOX)).where(F.col("id").between(first_id, last_id))
+            waiting = pending(read_outbox(publisher.store.snapshot())).where(F.col("id").between(first_id, last_id))
             publisher.publish(waiting.join(arrived, "id", "left_semi"))
 
-    if not publisher.store.snapshot().streams_all_of(OUTBOX):
-        publisher.publish_pending()
     interval = publisher.settings.poll_interval_seconds if follow else None
-    return start_service(publisher.store.stream(OUTBOX), publish, publisher.store, "publisher", interval)
+    return start_service(partial(publisher.store.stream, OUTBOX), publish, publisher.store, "publisher", interval)
 
 
 def start_consumer(consumer: Consumer, topics: Topics, interval_seconds: float | None = None) -> StreamingQuery:
@@ -72,12 +73,9 @@ def start_consumer(consumer: Consumer, topics: Topics, interval_seconds: float |
 
     def consume(batch: DataFrame, _batch_id: int) -> None:
         with consumer.store.turn:
-            consumer.consume(spread(batch, "msg_offset"))
+            consumer.drain(batch)
 
-    consumer.join(topics)
-    if not topics.streams_all():
-        consumer.catch_up(topics)
-    messages = topics.stream(consumer.settings.topics)
+    messages = partial(topics.stream, names=consumer.settings.topics, start=consumer.join(topics))
     return start_service(messages, consume, consumer.store, f"consumer-{consumer.settings.group}", interval_seconds)
 
 
@@ -87,18 +85,18 @@ def start_database_consumer(
     """Keep replicas in a relational database current, one transaction per batch.
 
     The database's ledger makes a repeated batch harmless, and the consumer's store holds only the stream's
-    progress. Unusable messages are announced as dead letters, but not stored.
+    progress and where a group that starts at ``latest`` began. Unusable messages are announced as dead letters,
+    but not stored. A batch is redone if a local write changes one of its rows meanwhile.
     """
-    settings = consumer.settings
+    settings, start = consumer.settings, consumer.join(topics)
 
-    def consume(batch: DataFrame, _batch_id: int | None = None) -> None:
-        events, now = checkpoint(checked_events(spread(batch, "msg_offset"), consumer.specs)), consumer.clock()
+    def consume(batch: DataFrame, _batch_id: int) -> None:
+        arrivals = unread(spread(batch, "msg_offset"), consumer.store.read(OFFSETS), settings.group)
+        events, now = checkpoint(checked_events(arrivals, consumer.specs)), consumer.clock()
         consumer.announce(unusable_messages(events, settings.contour, now), now)
         received = skip_own_events(events, settings.contour).where(is_valid())
         if touched := tables_named(received, consumer.specs):
             apply_to_database(database, received, touched, now, settings.policy, transactions=1)
 
-    if not topics.streams_all():
-        consume(topics.read(settings.topics))
-    name = f"database-consumer-{settings.group}"
-    return start_service(topics.stream(settings.topics), consume, consumer.store, name, interval_seconds)
+    messages = partial(topics.stream, names=settings.topics, start=start)
+    return start_service(messages, consume, consumer.store, f"database-consumer-{settings.group}", interval_seconds)

@@ -33,11 +33,12 @@ def struct_type(columns: Mapping[str, str]) -> str:
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name, its columns (name to Spark SQL type, in order) and its key."""
+    """A table's name, its columns (name to Spark SQL type, in order), its key, and the time by which its rows age."""
 
     name: str
     columns: Mapping[str, str]
     keys: tuple[str, ...]
+    aged_by: str | None = field(default=None, kw_only=True)
 
     def __post_init__(self) -> None:
         for name in (self.name, *self.columns):
@@ -127,6 +128,9 @@ WRITES = Table(
 
 REJECTED_WRITES = Table("rejected_writes", {**WRITES.columns, "reject_reason": "string"}, WRITES.keys)
 
+# The writes that capture has met, by which it tells a replay from a write that comes too late.
+HANDLED_WRITES = Table("handled_writes", {"seq": "bigint", "table_name": "string"}, ("seq", "table_name"))
+
 # Which outbox row each captured write became.
 CAPTURE_LOG = Table("capture_log", {"seq": "bigint", "id": "bigint"}, ("seq",))
 
@@ -143,6 +147,15 @@ OUTBOX = Table(
         "published_at": "timestamp",
     },
     ("id",),
+    aged_by="created_at",
+)
+
+# The outbox rows that were sent since they were stored. Read the outbox with ``sources.outbox.read_outbox``.
+PUBLISH_MARKS = Table(
+    "publish_marks",
+    {"id": "bigint", "created_at": "timestamp", "published_at": "timestamp"},
+    OUTBOX.keys,
+    aged_by=OUTBOX.aged_by,
 )
 
 SYNC_STATE = Table(
@@ -160,12 +173,14 @@ MESSAGES = Table(
     "topic_messages",
     {**POSITION_COLUMNS, "msg_key": "string", "msg_value": "string", "msg_time": "timestamp"},
     POSITION,
+    aged_by="msg_time",
 )
 
 LEDGER = Table(
     "processed_events",
     {"event_id": "string", "table_name": "string", "processed_at": "timestamp"},
     ("event_id",),
+    aged_by="processed_at",
 )
 
 DEAD_LETTERS = Table(
@@ -218,13 +233,44 @@ QUARANTINE = Table(
     ("table_name", "row_key", "quarantined_at"),
 )
 
+# A row per bounded batch that a service has committed. The positions are outbox ids or message offsets.
+BATCH_LOG = Table(
+    "batch_log",
+    {
+        "service": "string",
+        "batch_no": "bigint",
+        "item_count": "bigint",
+        "first_position": "bigint",
+        "last_position": "bigint",
+        "remaining": "bigint",
+        "oldest_waiting": "timestamp",
+    },
+    ("service", "batch_no"),
+)
+
+# The columns that replicas have gained since they were declared, in the order of their ``place``.
+ADDED_COLUMNS = Table(
+    "added_columns",
+    {"table_name": "string", "column_name": "string", "sql_type": "string", "place": "int"},
+    ("table_name", "column_name"),
+)
+
+# The other sites' events that changed a row while this site caught up to take over.
+TAKEOVER_CHANGES = Table(
+    "takeover_changes",
+    {"event_id": "string", "table_name": "string", "row_key": "string", "outcome": "string"},
+    ("event_id",),
+)
+
 SERVICE_TABLES = {
     table.name: table
     for table in (
         WRITES,
         REJECTED_WRITES,
+        HANDLED_WRITES,
         CAPTURE_LOG,
         OUTBOX,
+        PUBLISH_MARKS,
         SYNC_STATE,
         MESSAGES,
         LEDGER,
@@ -232,5 +278,8 @@ SERVICE_TABLES = {
         OFFSETS,
         CONSUMER_METRICS,
         QUARANTINE,
+        BATCH_LOG,
+        ADDED_COLUMNS,
+        TAKEOVER_CHANGES,
     )
 }

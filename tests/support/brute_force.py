@@ -7,6 +7,8 @@ from collections.abc import Callable, Hashable, Iterable, Iterator
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from itertools import count, pairwise, zip_longest
+from types import SimpleNamespace
+from unittest import mock
 
 from tests.support import model
 from tests.support.model import MONEY, Event, Row, Site, Tables, apply_one, consume, firsts
@@ -566,3 +568,76 @@ def active_site_periods(site: Site) -> Rows:
         first, _, _, hours, total_a, total_b = periods.pop() if goes_on else (hour, hour, active, 0, 0, 0)
         periods.append((first, hour, active, hours + 1, total_a + a, total_b + b))
     return iter(periods)
+
+
+def live_site_runbook(site: Site) -> Rows:
+    as_of, outbox, nothing = AS_OF + timedelta(days=1), list(site.outbox), (None, None, None)
+    for write, key, old, new in model.play(site.tables(*TRIGGERED), site.rows("row_writes")):
+        captured = {"key": key, "old": old, "new": new, "version": (new or old)["version"], "published": False}
+        number = outbox[-1].id + 1 if outbox else 1
+        outbox.append(SimpleNamespace(**vars(write), **captured, id=number, created_at=write.written_at))
+    hour_ago = as_of - timedelta(hours=1)
+    for table, rows in grouped(outbox, lambda row: row.table_name).items():
+        dated = [row for row in rows if row.created_at]
+        if stale := [row.created_at for row in dated if row.published is False and row.created_at < hour_ago]:
+            yield "stale_backlog", table, "", len(stale), min(stale), None, None
+        if recent := sum(row.created_at > hour_ago for row in dated):
+            yield "recent_activity", table, "", recent, *nothing
+        for operation, events in Counter(row.operation for row in rows).items():
+            yield "operation_distribution", table, operation, events, *nothing
+        for key, events in Counter(row.key for row in rows if row.key).items():
+            yield "record_event_count", table, key, events, *nothing
+    yield "service_table_sizes", "replication_queue", "", len(outbox), *nothing
+    yield "service_table_sizes", "processed_events", "", len(site.ledger), *nothing
+    for row in [row for row in outbox if (row.table_name, row.operation) == ("users", "UPDATE")][-10:]:
+        names = (_string(row.old, "name"), _string(row.new, "name"))
+        yield "update_diffs", "users", str(row.id), row.version, row.created_at, *names
+
+
+def outage_catch_up(site: Site) -> Rows:
+    backlogs = {
+        "publisher": [(row.id, row.created_at) for row in site.pending],
+        "consumer": [(event.position[2], event.arrival) for event in site.events if site.is_unread(event, A)],
+    }
+    for service, waiting in backlogs.items():
+        bound, numbers = -(-len(waiting) // 4), count(1)
+        while waiting:
+            batch, waiting = waiting[:bound], waiting[bound:]
+            oldest = _least(time for _, time in waiting)
+            yield service, next(numbers), len(batch), batch[0][0], batch[-1][0], len(waiting), oldest
+
+
+def reclaim_storage(site: Site) -> Rows:
+    for name, aged_by, days, payload in (
+        ("replication_queue", "created_at", 7, "record_data"),
+        ("topic_messages", "msg_time", 7, "msg_value"),
+        ("processed_events", "processed_at", 30, "event_id"),
+    ):
+        cutoff = AS_OF - timedelta(days=days)
+        for day, rows in grouped(site.records(name), lambda row: row[aged_by] and row[aged_by].date()).items():
+            expired = [row for row in rows if day and row[aged_by] < cutoff and row.get("published", True)]
+            freed = sum(len((row[payload] or "").encode()) for row in expired)
+            action = "untouched" if not expired else "dropped" if expired == rows else "trimmed"
+            yield name, str(day or "undated"), len(expired), len(rows) - len(expired), freed, action
+
+
+def replica_schema_migration(site: Site) -> Rows:
+    added = {"loyalty_tier": model.text, "region_code": model.integer}
+    letters, tables = _latest_attempts(site).values(), site.tables()
+    rejected = {event.position for event in model.decode_all(letters) if event.fault}
+    with mock.patch.dict(model.COLUMNS, {table: columns | added for table, columns in model.COLUMNS.items()}):
+        recovered = [event for event in model.decode_all(letters) if event.position in rejected]
+        unread = [event for event in model.decode_all(site.rows("topic_messages")) if site.is_unread(event, A)]
+        consume(tables, recovered + unread, site.ledger)
+    for table, rows in tables.items():
+        for key, row in rows.items():
+            yield table, key, *_pick(row, "version", "updated_at", MONEY[table]), *map(row.get, added)
+
+
+def site_takeover(site: Site) -> Rows:
+    tables = site.tables()
+    results = consume(tables, (event for event in site.events if site.is_unread(event, A)), site.ledger)
+    by_peer = Counter(result.event.row for result in results if result.outcome in ("inserted", "updated", "deleted"))
+    played = model.play({name: tables[name] for name in TRIGGERED}, site.rows("row_writes"))
+    captured = Counter((each.write.table_name, each.key) for each in played)
+    return ((*row, by_peer[row[:2]], captured[row[:2]]) for row in _summary(tables))

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from rowferry.operators.decode import checked_events, is_valid
 from rowferry.settings import fixed_clock
+from rowferry.sources.outbox import current_rows
 from rowferry.sources.store import Store
 from rowferry.tables import MESSAGES, METADATA_COLUMNS, OUTBOX, WRITES, Table, TableSpec
 from tests.support.compare import tuples
@@ -98,5 +99,5 @@ def outbox(spark: SparkSession, ids: Iterable[int], **columns: object) -> DataFr
 
 def stored(store: Store, table: Table, *columns: str) -> list:
     """Sorted values of one column of a stored table, or sorted tuples of several."""
-    rows = tuples(store.read(table).select(*columns).orderBy(*columns))
+    rows = tuples(current_rows(store.snapshot(), table).select(*columns).orderBy(*columns))
     return rows if len(columns) > 1 else [row[0] for row in rows]

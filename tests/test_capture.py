@@ -5,6 +5,7 @@ from __future__ import annotations
 import dataclasses
 import json
 from datetime import timedelta
+from functools import partial
 
 import pytest
 
@@ -55,6 +56,16 @@ def test_invalid_writes_are_set_aside_and_other_tables_are_left_out(spark, store
     assert stored(store, PETS, "id") == [1]
 
 
+def test_an_unseen_write_behind_a_later_one_is_set_aside_and_a_rerun_stores_nothing(spark, store):
+    first = writes(spark, ("INSERT", {"id": 1}), first_seq=10)
+    late = writes(spark, ("INSERT", {"id": 2}), first_seq=5)
+    other_table = writes(spark, ("INSERT", {"id": 3}), first_seq=6, table="pets")
+    everything = first.union(late).union(other_table)
+    assert [capture_writes(store, batch, [PEOPLE, PETS]) for batch in (first, everything, everything)] == [1, 1, 0]
+    assert stored(store, REJECTED_WRITES, "seq", "reject_reason", "row_data") == [(5, "out_of_order", '{"id": 2}')]
+    assert (stored(store, PEOPLE, "id"), stored(store, PETS, "id"), store.snapshot().number) == ([1], [3], 2)
+
+
 def test_no_id_comes_twice_even_after_retention_has_emptied_the_outbox(spark, store, topics):
     first = writes(spark, ("INSERT", {"id": 1}), ("INSERT", {"id": 2}))
     capture_writes(store, first, [PEOPLE])
@@ -68,9 +79,9 @@ def test_no_id_comes_twice_even_after_retention_has_emptied_the_outbox(spark, st
 def test_the_service_restarts_without_capturing_a_write_twice(spark, store, moment):
     store.commit(append(WRITES, writes(spark, ("INSERT", {"id": 1}), ("UPDATE", {"id": 1}))))
     with stopping_at_commit(store, moment):
-        start_capture(store.stream(WRITES), store, [PEOPLE]).awaitTermination()
+        start_capture(partial(store.stream, WRITES), store, [PEOPLE]).awaitTermination()
     store.commit(append(WRITES, writes(spark, ("UPDATE", {"id": 1}), first_seq=3)))
-    start_capture(store.stream(WRITES), store, [PEOPLE]).awaitTermination()
+    start_capture(partial(store.stream, WRITES), store, [PEOPLE]).awaitTermination()
     assert (stored(store, OUTBOX, "id"), stored(store, PEOPLE, "version")) == ([1, 2, 3], [3])
 
 

@@ -17,6 +17,7 @@ from rowferry.streaming.dedup import FIRST_DELIVERIES
 from rowferry.streaming.row_state import row_feed_table
 from rowferry.tables import MESSAGES, OUTBOX
 from tests.support.builders import NOW, event, frame, messages, outbox, stored, writes
+from tests.support.compare import tuples
 from tests.support.database import CREATE_LEDGER, embedded_database
 
 EXAMPLE = (Path(__file__).parents[1] / "examples" / "site.toml").read_text()
@@ -47,6 +48,7 @@ def run(config_path, *arguments):
         ("[retry]", "[retries]", "unknown settings"),
         ("batch_size = 100", "batch_size = 0", "batch_size must be at least 1"),
         ("batch_size = 100", "batchsize = 100", "batchsize"),
+        ("enforce_foreign_keys = false", "max_batch_messages = 0", "max_batch_messages must be at least 1"),
         ('start = "earliest"', 'start = "middle"', "start must be one of"),
         ('policy = "last_write_wins"', 'policy = "first"', "policy must be one of"),
         ('mode = "periodic"', 'mode = "nightly"', "mode of products"),
@@ -160,6 +162,7 @@ def test_changes_travel_from_one_relational_database_to_another(spark, config):
     here, there = config(), config("contour_a", "contour_b")
     for path, database in ((here, source), (there, replica)):
         Path(path).write_text(f'{Path(path).read_text()}\n[jdbc]\nurl = "{database.url}"\n')
+    assert load_site(spark, there).database().properties == {"ApplicationName": "replicator_consumer"}
     users, products = map(load_site(spark, here).spec, ("users", "products"))
     for database, table in ((source, OUTBOX), (source, products), (replica, users), (replica, products)):
         database.create(table)
@@ -191,3 +194,36 @@ def test_one_application_captures_publishes_and_consumes_until_a_service_stops(s
             service.stop()
     serving.result()
     assert caught_up() and not spark.streams.active
+
+
+def test_a_site_follows_a_schema_change_takes_over_and_answers_the_runbook(spark, config, tmp_path, capsys):
+    path = config()
+    site = load_site(spark, path)
+    arrived = messages(spark, [event("INSERT", 1, 4, table="users", name="a", tier="gold")], topic="users_changes")
+    site.topics.store.commit(append(MESSAGES, arrived))
+    update = ("UPDATE", {"id": 1, "name": "b", "tier": "lead"})
+    writes(spark, update, table="users").write.parquet(str(tmp_path / "writes"))
+    run(path, "add-columns", '{"users": {"tier": "string"}}')
+    run(path, "take-over", tmp_path / "writes")
+    site = load_site(spark, path)
+    assert stored(site.store, site.spec("users"), "version", "tier") == [(5, "lead")]
+
+    def shown(name, *arguments):
+        run(path, "--output", tmp_path / name, *arguments)
+        return tuples(spark.read.parquet(str(tmp_path / name)))
+
+    assert [shown(key, "loop-check", "users", key) for key in "12"] == [[(1,)], [(0,)]]
+    summary = shown("summary", "runbook", "--reports", "update_diffs", "--watch", "users.tier")
+    assert summary == [("update_diffs", "users", "1", 5, NOW, "gold", "lead")]
+    for name, as_of, rows in (
+        ("stale-backlog", "2024-05-02", [("users", 1, NOW)]),
+        ("recent-activity", "2024-05-01T12:30", [("users", 1, 1)]),
+        ("operation-distribution", "2024-05-02", [("users", "UPDATE", 1, 1)]),
+        ("record-event-count", "2024-05-02", [("users", "1", 1, 0, 1, 0, 1)]),
+        ("update-diffs", "2024-05-02", [(1, "1", "a", "b", 5, NOW)]),
+    ):
+        assert shown(name, "report", name, "--as-of", as_of) == rows
+    assert [row[1] for row in shown("sizes", "report", "service-table-sizes")] == [1, 1]
+
+    run(path, "reclaim-storage")
+    assert f"{tmp_path}/topics/commits/0000000001\n" in capsys.readouterr().out

@@ -59,6 +59,23 @@ def test_a_version_that_is_no_number_counts_as_zero_and_never_rejects(spark):
     assert not any(read_each(spark, texts, "reject_reason"))
 
 
+def test_versions_are_cut_off_exactly_however_they_are_spelled(spark):
+    versions = {"9007199254740993e0": 2**53 + 1, "5." + "9" * 40: 5, "-0.0001234E+6": -123, "1e-400": 0, "0e999": 0}
+    versions |= {"9.223372036854775807e18": 2**63 - 1, "9.223372036854775808e18": 0, "1" * 1_100: 0, "1e400": 0}
+    for side, other in (("after", '"before":{"version":9007199254740992e0}'), ("before", '"version":1e0')):
+        texts = (f'{{{other},"{side}":{{"version" : {text}}}}}' for text in versions)
+        assert read_each(spark, texts, "version") == list(versions.values())
+
+
+def test_ignored_members_may_be_deep_or_have_long_numbers_or_names_but_must_be_json(spark):
+    def inside(value, depth=1_100):
+        return '{"other":' + '["]",' * depth + value + "]" * depth + ',"event_id":"e"}'
+
+    events = [inside("1"), inside("1" * 1_100, 1), inside("0." + "1" * 100_000, 1), inside(f'{{"{"é" * 60_000}":1}}', 1)]
+    others = [inside("1,"), inside("[1"), inside(f'{{"{"n" * 60_000}\t":1}}', 1), '1],"list":[' + inside("1", 9_000)]
+    assert read_each(spark, events + others, "event_id") == ["e"] * len(events) + [None] * len(others)
+
+
 def test_before_gives_the_version_only_if_there_is_no_after(spark):
     texts = ['{"before":{"version":4},"after":{}}', '{"before":{"version":4},"after":null}']
     assert read_each(spark, texts, "version") == [0, 4]
@@ -91,7 +108,10 @@ def test_huge_and_deeply_nested_values_stop_no_job(spark):
         f'"note":"{"x" * 21_000_000}"': None,
         f'"version":{nested(990)}': None,
         f'"note":{nested(990)}': "bad_value",
-        f'"note":{nested(100_000)}': "malformed",
+        f'"version":{nested(1_490)}': None,
+        '"note":' + '{"a":' * 1_490 + "1" + "}" * 1_490: "bad_value",
+        f'"note":{nested(100_000)}': "bad_value",
+        f'"note":{nested(100_000)[:-1]}': "malformed",
         f'"total":{"9" * 900}': "bad_value",
     }
     assert read_each(spark, map(order_with, reasons), "reject_reason") == list(reasons.values())

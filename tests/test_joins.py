@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rowferry.operators import joins
 from rowferry.operators.inspection import latest_events_by_table
-from rowferry.operators.joins import BROADCAST_KEY_BYTES, matching
+from rowferry.operators.joins import BROADCAST_KEY_BYTES, key_filters, matching
 from tests.support.compare import assert_same_rows
 from tests.support.session import configured
 
@@ -33,3 +33,11 @@ def test_a_bloom_filter_with_four_keys_per_word_lets_few_others_through(rows):
 def test_the_latest_rows_are_found_for_few_tables_and_for_many(spark, tables):
     outbox = spark.range(5_000).withColumn("table_name", (F.col("id") % tables).cast("string"))
     assert_same_rows(latest_events_by_table(outbox, 2).select("id"), zip(range(5_000 - 2 * tables, 5_000)))
+
+
+@pytest.mark.parametrize("copies", [0, 1, 100], ids=["no keys", "compared one by one", "covered by a range"])
+def test_key_filters_let_every_wanted_key_through(spark, copies):
+    keys = [("it's", -(2**63)), ("a\\b${c}", 2**63 - 1), ("\U0001f600", 0), ("\uffff", 1), ("", 2), (None, None)]
+    table = spark.createDataFrame(keys, "text string, number long")
+    wanted = table.withColumn("copy", F.explode(F.array_repeat(F.lit(0), copies))).drop("copy")
+    assert [table.where(near).count() for near in key_filters(wanted, table.columns)] == [5 * bool(copies)] * 2

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from rowferry.sources.kafka import KafkaTopics, from_records, to_records
 from rowferry.tables import MESSAGES
 from tests.support.brute_force import grouped
+from tests.support.builders import NOW
 
 
 def test_sends_are_acknowledged_and_given_options_are_passed_on(spark):
@@ -28,6 +31,22 @@ def test_without_a_list_all_change_topics_are_read_but_not_the_dead_letters(spar
     assert [bool(re.fullmatch(pattern, name)) for name in names] == [True, True, False]
 
 
+def test_committed_offsets_go_to_the_connector_and_new_partitions_start_at_their_earliest(spark, monkeypatch):
+    kafka = KafkaTopics(spark, ["a:1"])
+    ends = spark.sql("VALUES ('x', 0, 90), ('x', 1, 5), ('y', 0, 7) AS ends (topic, partition_no, next_offset)")
+    monkeypatch.setattr(kafka, "end_offsets", lambda _names: ends)
+    options = kafka.consumer_options(["x", "y"], start={"x": {0: 42}, "unsubscribed": {0: 1}})
+    assert json.loads(options["startingOffsets"]) == {"x": {"0": 42, "1": -2}, "y": {"0": -2}}
+    assert kafka.consumer_options(["x"], start={})["startingOffsets"] == "earliest"
+
+
+def test_a_range_of_time_goes_to_the_connector_widened_to_milliseconds(spark):
+    since, until = (NOW + timedelta(microseconds=later) for later in (1_500, 2_500))
+    options = KafkaTopics(spark, ["a:1"]).consumer_options(None, since=since, until=until)
+    assert (options["startingTimestamp"], options["endingTimestamp"]) == ("1714564800001", "1714564800003")
+    assert "startingOffsets" not in options
+
+
 def test_each_key_is_sent_by_one_task_in_order(spark):
     messages = spark.range(1_000).repartition(7).selectExpr("id seq", "'t' topic", "id % 9 msg_key", "id msg_value")
     sent = to_records(messages).withColumn("task", F.spark_partition_id()).collect()

@@ -9,14 +9,17 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
+from rowferry.operators.dedup import known_ids
 from rowferry.operators.foreign_keys import all_links
 from rowferry.operators.joins import BROADCAST_KEY_BYTES, matching
 from rowferry.operators.mixed import BY_ROW
-from rowferry.operators.offsets import from_committed, unread
+from rowferry.operators.offsets import from_positions, positions_of, unread
 from rowferry.operators.polling import poll_changes
 from rowferry.plans import applying, consuming, monitoring
-from rowferry.plans.shop import AS_OF, PRODUCTS, SITE, Export
-from rowferry.tables import MESSAGES, OFFSETS
+from rowferry.plans.shop import AS_OF, ORDER_ITEMS, PRODUCTS, SITE, USERS, Export
+from rowferry.sources.store import append, merge
+from rowferry.streaming.dedup import REMEMBERED_IDS
+from rowferry.tables import LEDGER, MESSAGES, OFFSETS
 from tests.support.compare import assert_same_rows
 from tests.support.session import configured
 
@@ -64,7 +67,7 @@ def test_the_polling_cursor_reaches_the_scan(export):
 
 def test_committed_offsets_reach_the_scan_and_messages_are_not_shuffled_to_meet_them(export):
     messages, offsets = export.read(MESSAGES), export.read(OFFSETS)
-    resumed = unread(from_committed(messages, offsets, SITE), offsets, SITE)
+    resumed = unread(from_positions(messages, positions_of(offsets, SITE)), offsets, SITE)
     assert "GreaterThanOrEqual(msg_offset" in pushed_filters(resumed)
     assert "Exchange" not in operators(resumed)
     assert_same_rows(resumed, unread(messages, offsets, SITE))
@@ -85,3 +88,22 @@ def test_tables_are_not_shuffled_for_few_keys_and_many_keys_are_not_broadcast(sp
     assert "Exchange" not in operators(matching(tables, wanted, BY_ROW))
     with configured(spark, {BROADCAST_KEY_BYTES: "10"}):
         assert "BroadcastExchange" not in operators(matching(tables, wanted, BY_ROW))
+
+
+def test_rows_that_no_event_names_bypass_the_fold(spark, export):
+    text = plan(applying.apply_last_write_wins(spark, export.folder))
+    # The last branch of the final union is a scan that meets the broadcast keys and nothing else.
+    assert re.search(r"^\+- Union.*^   \+- Project[^\n]*\n +\+- BroadcastHashJoin LeftAnti", text, re.DOTALL | re.M)
+
+
+@pytest.mark.parametrize(("keys", "pushed"), [(2, "EqualTo({},1)"), (5_000, "GreaterThanOrEqual({},0)")])
+def test_the_keys_of_a_batch_reach_the_scans_of_replicas_ledger_and_remembered_ids(spark, export, keys, pushed):
+    store = export.new_store(USERS, ORDER_ITEMS, LEDGER)
+    remembered = export.read(LEDGER).withColumnRenamed("processed_at", "received_at").limit(5)
+    snapshot = store.commit(merge(USERS, export.read(USERS)), append(REMEMBERED_IDS, remembered))
+    batch = spark.range(keys).selectExpr("string(id) as event_id")
+    for spec, row_key, scans in ((USERS, "event_id", 2), (ORDER_ITEMS, "event_id || ':1'", 1)):
+        named = snapshot.named_rows([spec], batch.selectExpr(f"'{spec.name}' as table_name", f"{row_key} as row_key"))
+        assert pushed_filters(named).count(pushed.format(spec.keys[0])) == scans
+    for table in (LEDGER, REMEMBERED_IDS):
+        assert pushed.format("event_id") in pushed_filters(known_ids(snapshot.read(table), batch))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowferry.jobs.maintenance import compact
-from rowferry.sources.store import GATHER_AT, ConcurrentCommit, adopt, append, merge, replace
+from rowferry.sources.store import ConcurrentCommit, adopt, append, merge, replace, rewrite
 from rowferry.tables import LEDGER
 from tests.support.builders import PEOPLE, frame, stored
 from tests.support.faults import stopping_at_commit
@@ -73,15 +73,26 @@ def test_two_jobs_cannot_both_change_a_table_or_a_mark_that_they_read(store, peo
     assert stored(store, PEOPLE, "version") == [2]
 
 
-def test_many_commits_are_gathered_without_changing_the_rows(spark, store, people):
-    commits = GATHER_AT + 2
+def test_compaction_gathers_many_commits_without_changing_the_rows(spark, store, people):
+    commits = 18
     store.commit(replace(PEOPLE, people(0, 100)))
     for number in range(commits):
         entry = frame(spark, LEDGER, [{"event_id": f"{number:02}"}])
         store.commit(merge(PEOPLE, people(number, 100, version=number), F.col("id") == 0), append(LEDGER, entry))
+    assert [len(parts) for parts in store.snapshot().parts.values()] == [commits + 1, commits]
+    compact(store, [PEOPLE, LEDGER])
     assert stored(store, PEOPLE, "id", "version") == [*((key, key) for key in range(1, commits)), (100, commits - 1)]
     assert stored(store, LEDGER, "event_id") == [f"{number:02}" for number in range(commits)]
-    assert all(len(parts) <= 4 for parts in store.snapshot().parts.values())
+    assert all(len(parts) == 1 for parts in store.snapshot().parts.values())
+
+
+def test_a_rewrite_keeps_what_is_merged_meanwhile_but_clashes_with_another_rewrite(store, people):
+    snapshot = store.commit(append(PEOPLE, people(1, 2, 3)))
+    store.commit(merge(PEOPLE, people(1, 2, version=5), deleted=F.col("id") == 2))
+    snapshot.commit(rewrite(PEOPLE, snapshot.read(PEOPLE)))
+    with pytest.raises(ConcurrentCommit):
+        snapshot.commit(rewrite(PEOPLE, snapshot.read(PEOPLE)))
+    assert stored(store, PEOPLE, "id", "version") == [(1, 5), (3, 1)]
 
 
 def test_adopted_files_are_never_changed_and_compaction_frees_old_commits(spark, store, people, tmp_path):

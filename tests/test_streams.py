@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
-from rowferry.session import in_parallel, staged
+from rowferry.session import checkpoint, in_parallel, staged
 from rowferry.settings import fixed_clock
 from rowferry.sources.store import append
+from rowferry.streaming import monitors
 from rowferry.streaming.dedup import FIRST_DELIVERIES, REMEMBERED_IDS, start_dedup
 from rowferry.streaming.monitors import (
     CONFLICT_ALERTS,
     HOURLY_HEALTH,
+    LATE_UPDATES,
     SIGHTINGS,
     start_conflict_watch,
     start_health_windows,
@@ -22,6 +26,7 @@ from rowferry.streaming.runner import start_service
 from rowferry.tables import MESSAGES
 from tests.support.builders import NOW, PEOPLE, event, messages, stored
 from tests.support.faults import stopping_at_commit
+from tests.support.session import configured
 
 
 @pytest.fixture
@@ -29,8 +34,8 @@ def arrive(spark, topics):
     """Appends messages to the topics, ``later`` seconds after the others' default time."""
     offsets = iter(range(0, 10_000, 100))
 
-    def send(*texts, later=0):
-        batch = messages(spark, texts, next(offsets), at=NOW + timedelta(seconds=later))
+    def send(*texts, later=0, topic="t"):
+        batch = messages(spark, texts, next(offsets), topic, at=NOW + timedelta(seconds=later))
         topics.store.commit(append(MESSAGES, batch))
 
     return send
@@ -39,7 +44,7 @@ def arrive(spark, topics):
 def test_an_id_is_remembered_for_thirty_days_and_then_cleared_away(store, topics, arrive):
     for day, ids in ((0, "ab"), (30, "ac"), (32, "ac")):
         arrive(*(event("INSERT", 1, event_id=event_id) for event_id in ids))
-        start_dedup(topics.stream(), store, [PEOPLE], clock=fixed_clock(NOW + timedelta(days=day))).awaitTermination()
+        start_dedup(topics.stream, store, [PEOPLE], clock=fixed_clock(NOW + timedelta(days=day))).awaitTermination()
     assert stored(store, FIRST_DELIVERIES, "msg_offset", "event_id") == [(0, "a"), (1, "b"), (101, "c"), (200, "a")]
     assert stored(store, REMEMBERED_IDS, "event_id") == ["a", "c"]
 
@@ -47,7 +52,7 @@ def test_an_id_is_remembered_for_thirty_days_and_then_cleared_away(store, topics
 @pytest.mark.parametrize("moment", ["before", "after"])
 def test_the_row_feed_emits_each_change_once_across_a_stop(store, topics, arrive, moment):
     def run():
-        start_row_feed(topics.stream(), store, PEOPLE, [PEOPLE], "here").awaitTermination()
+        start_row_feed(topics.stream, store, PEOPLE, [PEOPLE], "here").awaitTermination()
 
     arrive(event("INSERT", 1, name="a"))
     with stopping_at_commit(store, moment):
@@ -61,7 +66,7 @@ def test_the_row_feed_emits_each_change_once_across_a_stop(store, topics, arrive
 @pytest.mark.parametrize("moment", ["before", "after"])
 def test_a_late_message_corrects_its_hour_and_a_stop_counts_nothing_twice(store, topics, arrive, moment):
     def run():
-        start_health_windows(topics.stream(), store, [PEOPLE], "here").awaitTermination()
+        start_health_windows(topics.stream, store, [PEOPLE], "here").awaitTermination()
 
     arrive(event("INSERT", 1))
     arrive(event("INSERT", 2), later=40 * 86_400)
@@ -84,11 +89,32 @@ def test_conflicts_pair_across_restarts_once_and_old_sightings_are_forgotten(sto
         (3_600, [update("a", 3)]),
     ):
         arrive(*texts, later=later)
-        start_conflict_watch(topics.stream(), store, [PEOPLE], ("a", "b")).awaitTermination()
+        start_conflict_watch(topics.stream, store, [PEOPLE], ("a", "b")).awaitTermination()
     assert stored(store, CONFLICT_ALERTS, "event_id_a", "event_id_b") == [("a1", "b1")]
     assert stored(store, SIGHTINGS, "event_id") == ["a3"]
 
 
+def test_a_lagging_partition_loses_no_alert_and_an_arrival_behind_all_is_recorded(store, topics, arrive):
+    updates = (("a", 1, 0, "slow"), ("a", 2, 700, "fast"), ("b", 1, 5, "slow"), ("b", 3, -999, "new"))
+    for site, key, later, topic in updates:
+        arrive(event("UPDATE", key, 2, site=site, event_id=f"{site}{key}"), later=later, topic=topic)
+        start_conflict_watch(topics.stream, store, [PEOPLE], ("a", "b")).awaitTermination()
+    assert stored(store, CONFLICT_ALERTS, "event_id_a", "event_id_b") == [("a1", "b1")]
+    assert stored(store, LATE_UPDATES, "event_id") == ["b3"]
+
+
+def test_a_crowded_row_version_is_paired_in_several_tasks(spark, as_if_large):
+    updates = spark.range(60).selectExpr(
+        *("'people' table_name", "'1' row_key", "2L version", "if(id < 40, 'a', 'b') contour", "string(id) event_id")
+    )
+    sightings = checkpoint(monitors._sightings(updates.withColumn("msg_time", F.lit(NOW)), 30_000_000))
+    noting = mock.patch.object(type(updates), "distinct", lambda rows: rows.withColumn("task", F.spark_partition_id()))
+    with noting, configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        pairs = monitors._pairs(sightings, sightings, ("a", "b"), 30_000_000).collect()
+    assert len({(pair.event_id_a, pair.event_id_b) for pair in pairs}) == 40 * 20
+    assert len({pair.task for pair in pairs}) > 1
+
+
 def test_a_batch_is_redone_when_another_job_commits_first(store, topics, arrive):
     def count_up(_batch, _batch_id):
         snapshot = store.snapshot()
@@ -97,7 +123,7 @@ def test_a_batch_is_redone_when_another_job_commits_first(store, topics, arrive)
         snapshot.commit(marks={"count": snapshot.marks.get("count", 0) + 1})
 
     arrive("anything")
-    start_service(topics.stream(), count_up, store, "counter", None).awaitTermination()
+    start_service(topics.stream, count_up, store, "counter", None).awaitTermination()
     assert store.snapshot().marks == {"count": 11}
 
 
@@ -109,6 +135,6 @@ def test_a_service_removes_what_it_staged_for_a_batch_and_nothing_else(spark, st
             files.extend(rows.inputFiles())
 
     arrive("anything")
-    start_service(topics.stream(), stage_in_two_threads, store, "stager", None).awaitTermination()
+    start_service(topics.stream, stage_in_two_threads, store, "stager", None).awaitTermination()
     assert files and not any(map(store.files.exists, files))
     assert (kept.count(), topics.read().count()) == (3, 1)

@@ -1,95 +1,66 @@
-"""Token ids of many texts by a byte-level BPE tokenizer, encoding each distinct word only once.
+"""Token ids by a byte-level BPE file of the ``tokenizers`` library.
 
-Such a tokenizer never lets a token reach across the point before a space that begins a word. So texts can be cut
-there, and the ids of the parts looked up.
+That library tracks the offset of every token, which takes most of its time. So the file's merges are applied by
+``tiktoken``, which gives the same ids, and ``tokenizers`` itself takes only the texts on which the two could differ.
 """
 
 from __future__ import annotations
 
 import json
-from itertools import chain
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
-from rowferry.llm.arrays import bounds_of, portions, ranges
-from rowferry.llm.words import binary_array
-
-_SPACE = ord(" ")
-_REMEMBERED_BYTES = 96 << 20
-_BYTES_PER_ENTRY = 120
-_ENCODED_AT_ONCE = 1 << 12
-# The first bytes, in UTF-8, of white space beyond ASCII.
-_WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+# How a byte-level tokenizer splits a text before it merges.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Its vocabulary spells these bytes as the characters of the same number, and the others as those from 256 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_OTHER_BYTES = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), 256))
+# A character so new that the libraries may class it differently, or more white space than ``tiktoken`` can backtrack.
+_UNUSUAL = r"[^\pL\pM\pN\pP\pS\pZ\p{Cc}\p{Cf}\p{Co}]|[\t-\r\x{85}\pZ]{200}"
 
 
 def read_tokenizer(path: str) -> str:
     """The definition in a ``tokenizers`` file, once it is known to be of the kind that ``TextEncoder`` needs."""
     definition = Path(path).read_text(encoding="utf-8")
     parts = json.loads(definition)
-    splitter = parts.get("pre_tokenizer") or {}
+    splitter, model = parts.get("pre_tokenizer") or {}, parts["model"]
     if (
-        (splitter.get("type"), splitter.get("add_prefix_space")) != ("ByteLevel", False)
+        (model["type"], splitter.get("type"), splitter.get("add_prefix_space")) != ("BPE", "ByteLevel", False)
         or not splitter.get("use_regex", True)
         or any(parts.get(step) for step in ("normalizer", "truncation", "padding"))
-        or any(added["lstrip"] or added["rstrip"] or " " in added["content"] for added in parts["added_tokens"])
     ):
         raise ValueError(f"{path} is not a plain byte-level tokenizer")
+    merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
+    if merged != sorted(set(merged)):
+        raise ValueError(f"the ids in {path} are not in the order of its merges")
     return definition
 
 
 class TextEncoder:
-    """Gives the same ids as the tokenizer gives for whole texts, with a memory of bounded size for words."""
+    """Gives the ids of a tokenizer's ``encode`` without special tokens added."""
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._begins_word = np.arange(256) > _SPACE
-        self._begins_word[list(_WIDE_SPACE_LEADS)] = False
-        for number, added in self._tokenizer.get_added_tokens_decoder().items():
-            self._token_bytes[number] = len(added.content.encode())
-            self._begins_word[added.content.encode()[0]] = False
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
-
-    def encode(self, texts: pa.Array) -> list[np.ndarray]:
-        """The ids of each text, without special tokens added."""
-        raw = texts.cast(pa.large_binary()).to_pylist()
-        data, text_bounds = np.frombuffer(b"".join(raw), np.uint8), bounds_of(list(map(len, raw)))
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == _SPACE)
-        is_cut[spaces[self._begins_word[data[spaces + 1]]]] = is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        parts = binary_array(data, np.diff(cuts)).dictionary_encode()
+        parts = json.loads(definition)
+        self._definition, self._added = definition, [token["content"] for token in parts["added_tokens"]]
+        ordinary = ((token, rank) for token, rank in parts["model"]["vocab"].items() if token not in self._added)
+        ranks = {token.translate(_OTHER_BYTES).encode("latin-1"): rank for token, rank in ordinary}
+        self._merger = tiktoken.Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
-        encoded = self._ids_of(parts.dictionary.to_pylist())
-        sizes, part_at = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4, parts.indices.to_numpy()
-        ids = np.frombuffer(b"".join(encoded), "<u4")[ranges(bounds_of(sizes)[part_at], sizes[part_at])]
-        return np.split(ids, bounds_of(sizes[part_at])[np.searchsorted(cuts, text_bounds[1:-1])])
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_str(self._definition)
 
-    def _ids_of(self, parts: list[bytes]) -> list[bytes]:
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        known, begins_word, words = self._known, self._begins_word.tolist(), []
-        for part in (part for part in parts if part not in known):
-            if len(part) > 1 and part[0] == _SPACE and begins_word[part[1]]:
-                words.append(part)
-            else:
-                self._learn([part])
-        self._learn(words)
-        return [known[part] for part in parts]
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text."""
+        return list(map(self._ids, texts.to_pylist(), pc.match_substring_regex(texts, _UNUSUAL).to_pylist()))
 
-    def _learn(self, parts: list[bytes]) -> None:
-        """Encode parts that keep their ids when joined, as a call per part would cost more than the encoding."""
-        lengths = np.fromiter(map(len, parts), np.int64, len(parts))
-        texts = (b"".join(parts[portion]).decode() for portion in portions(lengths, _ENCODED_AT_ONCE))
-        encoded = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts)
-        ids = np.fromiter(chain.from_iterable(encoded), "<u4")
-        bounds = (4 * np.searchsorted(bounds_of(self._token_bytes[ids]), bounds_of(lengths))).tolist()
-        stored = ids.tobytes()
-        self._known.update(zip(parts, (stored[start:end] for start, end in zip(bounds, bounds[1:]))))
-        self._known_bytes += len(stored) + int(lengths.sum()) + _BYTES_PER_ENTRY * len(parts)
+    def _ids(self, text: str, is_unusual: bool) -> np.ndarray:
+        if is_unusual or any(token in text for token in self._added):
+            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        return self._merger.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False)

@@ -38,11 +38,20 @@ def document(number, length):
 
 @settings(deadline=None, database=None, max_examples=400)
 @given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"])).map("".join) | st.text(), min_size=1))
-def test_remembered_words_give_the_tokenizers_own_ids(tokenizer, encoder, texts):
+def test_any_text_gets_the_tokenizers_own_ids(tokenizer, encoder, texts):
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == expected
 
 
+def test_every_kind_of_character_and_very_long_runs_get_the_tokenizers_own_ids(tokenizer, encoder):
+    characters = [chr(point) for point in (*range(0xD800), *range(0xE000, 0x34000))]
+    # A letter or digit ends a token before "'s", while a mark takes the apostrophe along.
+    texts = ["'s1".join(characters[first : first + 16]) for first in range(0, len(characters), 16)]
+    texts += [" " * 1_100_000 + "a", "ab" * 600_000]
+    expected = [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    assert all(ids.tolist() == own for ids, own in zip(encoder.encode(pa.array(texts)), expected))
+
+
 def test_a_tokenizer_that_rewrites_its_text_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))

@@ -77,7 +77,7 @@ _DECOYS = (
 )
 _CLUTTER = ("{Last}", "{Last}", "{LAST}", "{word}", "{small}", "{small}.{small}", "{digits}", "{word}{small}")
 _SEPARATORS = (" ", " ", ". ", ".\n", "\n", ", ", ": ", " | ", "-", ".", "/", "! ")
-_NUMBER_FORMS = ("###-##-####", "###-###-####", "1 (###) ###-####", "#########", "X########", "#### ######", "##/##/####")
+_NUMBER_FORMS = "###-##-####,###-###-####,1 (###) ###-####,#########,X########,#### ######,##/##/####".split(",")
 
 
 def made_up_examples(count: int = 600, seed: int = 0) -> list[tuple[str, list[Span]]]:

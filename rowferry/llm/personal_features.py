@@ -33,7 +33,7 @@ _CLASS_OF_CUE = np.array([*(_CUE_CLASS[name] for name, words in CUES.items() for
 
 _LOWER, _CAPITALISED, _UPPER, _DIGITS, _CODE = range(5)
 _SPACE, _HYPHEN, _JOINED, _FULL_STOP, _COLON, _COMMA, _OTHER_GAP, _NEW_TEXT = range(8)
-_SHAPES, _GAPS, _LENGTHS, _CLASSES = 5, 8, 11, len(CUES) + 1
+_SHAPES, _LENGTHS, _CLASSES = 5, 11, len(CUES) + 1
 _IN_EMAIL, _IN_DOMAIN = PATTERN_KINDS.index("email") + 1, len(PATTERN_KINDS) + 1
 
 # By the first byte between two tokens and whether more follow it.

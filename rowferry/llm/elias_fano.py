@@ -9,7 +9,8 @@ import numpy as np
 
 from rowferry.llm.arrays import bounds_of
 
-_ONE = np.uint64(1)
+# With more queries than this per word of upper bits, one pass over the bits beats a search for each.
+_SCAN_FROM = 2
 _EACH_BYTE, _TOP_BITS = np.uint64(0x0101010101010101), np.uint64(0x8080808080808080)
 # For a byte and a rank, the place of the set bit with that rank.
 _SET_BITS = np.argsort(1 - (np.arange(256)[:, None] >> np.arange(8) & 1), axis=1, kind="stable").ravel()
@@ -22,11 +23,11 @@ def _as_words(bits: np.ndarray) -> np.ndarray:
 
 
 class PackedIntegers:
-    """Integers as differences from the least, each in just enough bits for the greatest."""
+    """Integers as differences from the least, each in just enough bits for the greatest, and at most 57."""
 
     def __init__(self, words: np.ndarray) -> None:
         self._least, self._width = words[:2].view(np.int64).tolist()
-        self._bits = words[2:]
+        self._at_every_byte = np.ndarray(words[2:].nbytes - 7, "<i8", words[2:], strides=(1,))
 
     @staticmethod
     def encode(values: np.ndarray) -> np.ndarray:
@@ -38,9 +39,7 @@ class PackedIntegers:
 
     def __getitem__(self, indices: np.ndarray) -> np.ndarray:
         first_bits = indices * self._width
-        word, shift = first_bits >> 6, (first_bits & 63).view(np.uint64)
-        joined = self._bits[word] >> shift | self._bits[word + 1] << _ONE << (np.uint64(63) - shift)
-        return (joined & np.uint64((1 << self._width) - 1)).view(np.int64) + self._least
+        return (self._at_every_byte[first_bits >> 3] >> (first_bits & 7) & (1 << self._width) - 1) + self._least
 
 
 class EliasFano:
@@ -87,6 +86,8 @@ class EliasFano:
 
     def _select(self, ranks: np.ndarray, bit: bool) -> np.ndarray:
         """The place in the upper bits of the set, or clear, bit with each rank."""
+        if len(ranks) > _SCAN_FROM * len(self._high):
+            return np.flatnonzero(np.unpackbits(self._high.view(np.uint8), bitorder="little") == bit)[ranks]
         before = self._ones_before if bit else 64 * np.arange(len(self._high)) - self._ones_before
         at = np.searchsorted(before, ranks, "right") - 1
         words, ranks = self._high[at] if bit else ~self._high[at], (ranks - before[at]).view(np.uint64)

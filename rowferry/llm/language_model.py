@@ -32,9 +32,9 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowferry.llm.arrays import bounds_of, mixed, owners_of, pack, places_in, runs, unpack
+from rowferry.llm.arrays import bounds_of, mixed, owners_of, pack, places_in, ranges, runs, unpack
 from rowferry.llm.corpus import chunks, task_group_count, whole_text
-from rowferry.llm.ngram_trie import Level, Trie, count_levels, write_trie
+from rowferry.llm.ngram_trie import Paths, Trie, counted, paths_of, write_trie
 from rowferry.llm.words import extended, split_words
 from rowferry.session import staged
 from rowferry.sources.filesystem import FileSystem
@@ -101,7 +101,7 @@ def train_and_score(
     _frequent_endings(rows, model, min(1.0, _SAMPLE_TOKENS / tokens), tokens).write.parquet(f"{path}/endings")
     layout, hot_grams = _read_layout(spark, model)
     model, layout = _with_counts(rows, model, layout)
-    _build_trie(model, layout, "head", _seen_in_training(hot_grams, layout))
+    _build_head(model, layout, hot_grams)
 
     shared = spark.sparkContext.broadcast(tuple(layout))
     sums = _document_sums(rows, model, shared, build=True)
@@ -145,16 +145,20 @@ def _scores(sums: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """A column per token, with its hash and those before it below, and the number of tokens in each text."""
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all tokens, and the number of tokens in each text."""
     words = split_words(texts, lower=True)
-    counts = words.counts + 1
-    grams = np.empty((order, counts.sum()), np.uint64)
-    grams[0] = np.insert(words.hashes(), words.bounds[1:], _BOUNDARY)
+    return np.insert(words.hashes(), words.bounds[1:], _BOUNDARY), words.counts + 1
+
+
+def _ngrams(tokens: np.ndarray, counts: np.ndarray, order: int, boundary: int = _BOUNDARY) -> np.ndarray:
+    """A column per token, with the tokens before it below it."""
+    grams = np.empty((order, len(tokens)), tokens.dtype)
+    grams[0] = tokens
     for depth in range(1, order):
         grams[depth, 1:] = grams[depth - 1, :-1]
-        grams[depth, bounds_of(counts)[:-1]] = _BOUNDARY
-    return grams, counts
+        grams[depth, bounds_of(counts)[:-1]] = boundary
+    return grams
 
 
 def _ending_hashes(grams: np.ndarray) -> np.ndarray:
@@ -170,7 +174,7 @@ def _frequent_endings(rows: DataFrame, model: LanguageModel, fraction: float, to
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, _CHUNK_BYTES):
-            grams, _ = _ngrams(chunk["text"], model.order)
+            grams = _ngrams(*_tokens(chunk["text"]), model.order)
             for length, hashes in enumerate(_ending_hashes(grams), 1):
                 _, examples, uses = np.unique(hashes, return_index=True, return_counts=True)
                 # A longer ending matters only if it is hot, and then it has at least half its share somewhere.
@@ -221,39 +225,50 @@ def _with_counts(rows: DataFrame, model: LanguageModel, layout: _Layout) -> tupl
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(firsts[-1], np.int64)
         for chunk in chunks(batches):
-            grams, counts = _ngrams(chunk["text"], model.order)
-            totals[:2] += len(counts), counts.sum()
+            grams = _ngrams(*_tokens(chunk["text"]), model.order)
+            totals[:2] += len(chunk), grams.shape[1]
             for first, (_, _, places) in zip(firsts[1:], _hot_endings(grams, _Layout(*shared.value))):
                 totals += np.bincount(first + places[places >= 0], minlength=len(totals))
         yield pa.record_batch({"place": np.flatnonzero(totals), "uses": totals[totals > 0]})
 
     per_task = rows.filter("trained_on").mapInArrow(count, "place long, uses long")
     found = per_task.groupBy("place").agg(F.sum("uses").alias("uses")).toArrow()
-    counted = np.zeros(firsts[-1], np.int64)
-    counted[found["place"].to_numpy()] = found["uses"].to_numpy()
-    sizes, *hot_counts = np.split(counted, firsts[1:-1])
+    uses = np.zeros(firsts[-1], np.int64)
+    uses[found["place"].to_numpy()] = found["uses"].to_numpy()
+    sizes, *hot_counts = np.split(uses, firsts[1:-1])
     return model._replace(documents=int(sizes[0]), tokens=int(sizes[1])), layout._replace(hot_counts=hot_counts)
 
 
-def _seen_in_training(hot_grams: np.ndarray, layout: _Layout) -> np.ndarray:
-    return hot_grams[:, np.concatenate(layout.hot_counts) > 0]
+def _build_head(model: LanguageModel, layout: _Layout, hot_grams: np.ndarray) -> None:
+    paths, leaves = paths_of(*np.unique(hot_grams, return_inverse=True))
+    _build_trie(model, layout, "head", paths, leaves[np.concatenate(layout.hot_counts) > 0])
+
 
+def _build_trie(model: LanguageModel, layout: _Layout, shard: int | str, paths: Paths, leaves: np.ndarray) -> None:
+    paths, counts = counted(paths, leaves)
+    write_trie(model.trie_path(shard), paths, _smoothed(model, layout, paths, counts))
 
-def _build_trie(model: LanguageModel, layout: _Layout, shard: int | str, grams: np.ndarray) -> None:
-    vocabulary, levels = count_levels(grams)
-    write_trie(model.trie_path(shard), vocabulary, levels, list(_smoothed(model, layout, vocabulary, levels)))
+
+def _hot_nodes(paths: Paths, layout: _Layout) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Level by level: the nodes that are hot endings, and their places among those."""
+    nodes, hashes = np.zeros(1, np.int64), np.zeros(1, np.uint64)
+    for level, hot in zip(paths.levels, layout.hot):
+        first, end = (np.searchsorted(level.parents, nodes, side) for side in ("left", "right"))
+        nodes = ranges(first, end - first)
+        hashes = extended(np.repeat(hashes, end - first), paths.vocabulary[level.words[nodes]])
+        places = places_in(hashes, hot)
+        nodes, hashes = nodes[places >= 0], hashes[places >= 0]
+        yield nodes, places[places >= 0]
 
 
 def _smoothed(
-    model: LanguageModel, layout: _Layout, vocabulary: np.ndarray, levels: Sequence[Level]
+    model: LanguageModel, layout: _Layout, paths: Paths, own_counts: Sequence[np.ndarray]
 ) -> Iterator[dict[str, np.ndarray]]:
     """The columns of each level. A shard sees only some uses of a hot ending, so it takes their counts as given."""
-    constants = (model.tokens + 1, *model.smoothing)
-    hashes, mass, total = np.zeros(1, np.uint64), np.zeros(1), np.ones(1)
-    for depth, (parents, words, counts) in enumerate(levels):
-        hashes = extended(hashes[parents], vocabulary[words])
-        given = np.append(layout.hot_counts[depth], 0)[places_in(hashes, layout.hot[depth])]
-        counts = np.maximum(counts, given)
+    constants, mass, total = (model.tokens + 1, *model.smoothing), np.zeros(1), np.ones(1)
+    for depth, (hot, places) in enumerate(_hot_nodes(paths, layout)):
+        parents, counts = paths.levels[depth].parents, own_counts[depth].copy()
+        counts[hot] = layout.hot_counts[depth][places]
         mass = mass[parents] + counts / constants[depth]
         columns = {"mass": _quantised(mass)} | ({} if depth else {"count": counts})
         if depth + 1 < model.order:
@@ -262,7 +277,7 @@ def _smoothed(
         yield columns
 
 
-def _quantised(values: np.ndarray | float) -> np.ndarray:
+def _quantised(values: np.ndarray) -> np.ndarray:
     return np.rint(np.log10(values) * _STEPS_PER_DECADE).astype(np.int64)
 
 
@@ -284,65 +299,78 @@ def _document_sums(rows: DataFrame, model: LanguageModel, layout: Broadcast, bui
 def _scatter(model: LanguageModel, shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per chunk of documents: a block of n-grams for each shard, and a directory of the documents."""
     for number, chunk in enumerate(chunks(batches, _CHUNK_BYTES), TaskContext.get().partitionId() << 32):
-        layout = _Layout(*shared.value)
-        grams, counts = _ngrams(chunk["text"], model.order)
-        # An n-gram that is hot as a whole is answered by the head trie, so any shard will do.
-        keys = np.arange(grams.shape[1], dtype=np.uint64) + np.uint64(number)
-        for at, hashes, places in _hot_endings(grams, layout):
-            keys[at[places < 0]] = hashes[places < 0]
-        shards = (mixed(keys) % np.uint64(model.shards)).astype(np.min_scalar_type(model.shards))
-        by_shard, owners = np.argsort(shards, kind="stable"), owners_of(counts)
-        codes = np.stack([(places_in(words, layout.coded_words) + 1).astype(np.uint16) for words in grams])
-        trained_on = chunk["trained_on"].to_numpy(zero_copy_only=False)
-
-        ids, has_id = chunk["doc_id"].fill_null(0).to_numpy(), chunk["doc_id"].is_valid().to_numpy(zero_copy_only=False)
-        firsts, _ = runs(shards[by_shard])
-        blocks = [pack(ids, has_id, trained_on, counts)]
-        for at in np.split(by_shard, firsts[1:]):
-            heads, sizes = runs(owners[at])
-            documents, own_codes = owners[at[heads]], codes[:, at]
-            spelled_out = grams[:, at][own_codes == 0]
-            blocks.append(pack(np.diff(documents, prepend=0), sizes, trained_on[documents], spelled_out, *own_codes))
-        targets = shards[by_shard[firsts]].astype(np.int64)
+        tokens, counts = map(np.concatenate, zip(*(_tokens(part["text"]) for part in chunks([chunk]))))
+        has_id, trained_on = (np.asarray(flags) for flags in (chunk["doc_id"].is_valid(), chunk["trained_on"]))
+        shards, blocks = zip(*_blocks(tokens, counts, trained_on, model, _Layout(*shared.value), salt=number))
         yield pa.record_batch(
             {
-                "shard": np.append(targets[int(keys[0]) % len(targets)], targets),
-                "chunk": np.full(len(blocks), number),
-                "is_directory": np.arange(len(blocks)) == 0,
-                "block": blocks,
+                "shard": [shards[number % len(shards)], *shards],
+                "chunk": [number] * (1 + len(blocks)),
+                "is_directory": [True] + [False] * len(blocks),
+                "block": [pack(chunk["doc_id"].fill_null(0).to_numpy(), has_id, trained_on, counts), *blocks],
             }
         )
 
 
+def _blocks(
+    tokens: np.ndarray, counts: np.ndarray, trained_on: np.ndarray, model: LanguageModel, layout: _Layout, salt: int
+) -> Iterator[tuple[int, bytes]]:
+    """Each shard's n-grams by document. A word is a short code or, where that is 0, its hash spelled out."""
+    grams = _ngrams(tokens, counts, model.order)
+    # An n-gram that is hot as a whole is answered by the head trie, so any shard will do.
+    keys = np.arange(salt, salt + len(tokens), dtype=np.uint64)
+    for at, hashes, places in _hot_endings(grams, layout):
+        keys[at] = np.where(places < 0, hashes, keys[at])
+    shards = ((mixed(keys) >> 32) * model.shards >> 32).astype(np.min_scalar_type(model.shards))
+    coded = (places_in(np.append(tokens, _BOUNDARY), layout.coded_words) + 1).astype(np.uint16)
+
+    order = np.argsort(shards, kind="stable")
+    shards, owners = shards[order], owners_of(counts).astype(np.int32)[order]
+    codes = _ngrams(coded[:-1], counts, model.order, coded[-1]).take(order, axis=1)
+    for first, size in zip(*runs(shards)):
+        own = slice(first, first + size)
+        heads, sizes = runs(owners[own])
+        documents = owners[own][heads]
+        spelled_out = np.concatenate([row[order[own][short == 0]] for row, short in zip(grams, codes[:, own])])
+        gaps = np.diff(documents, prepend=0)
+        yield int(shards[first]), pack(gaps, sizes, trained_on[documents], spelled_out, *codes[:, own])
+
+
 class _Block(NamedTuple):
-    """The gaps between the numbers of a block's documents, their n-grams in it, and which n-grams are for training."""
+    """The gaps between the numbers of a block's documents and their n-grams in it; then those n-grams."""
 
     document_gaps: np.ndarray
     sizes: np.ndarray
     for_training: np.ndarray
-    grams: np.ndarray
+    codes: np.ndarray
+    spelled_out: np.ndarray
+
+
+def _read_block(packed: pa.BinaryScalar) -> _Block:
+    gaps, sizes, trained_on, spelled_out, *codes = unpack(packed.as_py())
+    return _Block(gaps, sizes, np.repeat(trained_on > 0, sizes), np.array(codes, np.int32), spelled_out.view(np.uint64))
 
 
-def _read_block(packed: bytes, word_of_code: np.ndarray) -> _Block:
-    gaps, sizes, trained_on, spelled_out, *codes = unpack(packed)
-    codes = np.stack(codes)
-    grams = word_of_code[codes]
-    grams[codes == 0] = spelled_out.view(np.uint64)
-    return _Block(gaps, sizes, np.repeat(trained_on > 0, sizes), grams)
+def _asked_paths(blocks: Sequence[_Block], layout: _Layout) -> tuple[Paths, np.ndarray]:
+    """The blocks' n-grams as one trie. A word's id is its code, and the words that are spelled out follow."""
+    rare = pa.array(np.concatenate([block.spelled_out for block in blocks])).dictionary_encode()
+    rare_ids = rare.indices.to_numpy() + 1 + len(layout.coded_words)
+    for block, first in zip(blocks, bounds_of([len(block.spelled_out) for block in blocks])):
+        block.codes[block.codes == 0] = rare_ids[first : first + len(block.spelled_out)]
+    vocabulary = np.concatenate([np.zeros(1, np.uint64), layout.coded_words, rare.dictionary.to_numpy()])
+    return paths_of(vocabulary, np.hstack([block.codes for block in blocks]))
 
 
 def _search_shard(rows: pa.Table, model: LanguageModel, layout: _Layout, build: bool) -> pa.Table:
     """Answer each block with sums per document, after building the shard's trie if asked. Directories pass through."""
     shard, asking = rows["shard"][0].as_py(), rows.filter(~pc.field("is_directory"))
-    word_of_code = np.append(np.uint64(0), layout.coded_words)
-    gaps, sizes, for_training, grams = zip(*(_read_block(block.as_py(), word_of_code) for block in asking["block"]))
-    grams = np.hstack(grams)
+    blocks = list(map(_read_block, asking["block"]))
+    gaps, sizes, for_training, _, _ = zip(*blocks)
+    asked, leaves = _asked_paths(blocks, layout)
     if build:
-        _build_trie(model, layout, shard, grams[:, np.concatenate(for_training)])
-    counts, steps = _look_up(grams, model, layout, shard)
-    log_counts = np.rint(np.log10(1 + counts / _ADDED_COUNT) * _FIXED_POINT).astype(np.int64)
+        _build_trie(model, layout, shard, asked, leaves[np.concatenate(for_training)])
     firsts = bounds_of(np.concatenate(sizes))[:-1]
-    sums = np.stack([np.add.reduceat(values, firsts, dtype=np.int64) for values in (counts == 0, log_counts, steps)])
+    sums = np.stack([np.add.reduceat(values[leaves], firsts) for values in _look_up(asked, model, layout, shard)])
     answers = [
         pack(own_gaps, unknown, logs, np.abs(own_steps), own_steps < 0)
         for own_gaps, (unknown, logs, own_steps) in zip(gaps, np.hsplit(sums, bounds_of(list(map(len, gaps)))[1:-1]))
@@ -351,25 +379,22 @@ def _search_shard(rows: pa.Table, model: LanguageModel, layout: _Layout, build:
     return pa.concat_tables([answered, rows.filter(pc.field("is_directory"))])
 
 
-def _look_up(grams: np.ndarray, model: LanguageModel, layout: _Layout, shard: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per n-gram: its last word's count, and its mass less its total as the next token's context."""
-    hot_depths = np.zeros(grams.shape[1], np.int8)
-    for at, _, places in _hot_endings(grams, layout):
-        hot_depths[at[places >= 0]] += 1
-    values = {name: np.zeros(grams.shape[1], np.int64) for name in ("count", "mass", "total")}
-    values["mass"] += _quantised(1 / (model.tokens + 1))
-
-    def copy(trie: Trie, depth: int, at: np.ndarray, nodes: np.ndarray) -> None:
-        for name, column in trie.columns(depth).items():
-            values[name][at] = column[nodes]
-
-    head, own, hot = Trie(model.trie_path("head")), Trie(model.trie_path(shard)), np.flatnonzero(hot_depths)
-    for depth, (found, nodes) in enumerate(head.walk(grams[:, hot])):
-        copy(head, depth, hot[found], nodes)
-    for depth, (found, nodes) in enumerate(own.walk(grams)):
-        beyond_head = hot_depths[found] <= depth
-        copy(own, depth, found[beyond_head], nodes[beyond_head])
-    return values["count"], values["mass"] - values["total"] * (grams[0] != _BOUNDARY)
+def _look_up(asked: Paths, model: LanguageModel, layout: _Layout, shard: int) -> tuple[np.ndarray, ...]:
+    """Per n-gram: whether its last word is unknown, that word's log count, and its mass less its total as a context."""
+    head, own = Trie(model.trie_path("head")), Trie(model.trie_path(shard))
+    last_words = np.arange(len(asked.levels[0].words))
+    counts, mass, total = np.zeros_like(last_words), _quantised(np.array([1 / (model.tokens + 1)])), np.array([0])
+    walks = zip(own.walk(asked), head.walk(asked), _hot_nodes(asked, layout))
+    for depth, (in_own, in_head, (hot, _)) in enumerate(walks):
+        parents = asked.levels[depth].parents
+        mass, total, last_words = mass[parents], total[parents], last_words[parents] if depth else last_words
+        values = {"count": counts, "mass": mass, "total": total}
+        for trie, (found, nodes) in ((own, in_own), (head, np.compress(np.isin(in_head[0], hot), in_head, axis=1))):
+            for name, column in trie.columns(depth).items():
+                values[name][found] = column[nodes]
+    is_context = asked.vocabulary[asked.levels[0].words] != _BOUNDARY
+    log_counts = np.rint(np.log10(1 + counts / _ADDED_COUNT) * _FIXED_POINT).astype(np.int64)
+    return (counts == 0).astype(np.int64)[last_words], log_counts[last_words], mass - total * is_context[last_words]
 
 
 def _gather(rows: pa.Table) -> pa.Table:

@@ -9,44 +9,70 @@ columns of small integers, such as quantised probabilities.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import fs
 
-from rowferry.llm.arrays import bounds_of, places_in
+from rowferry.llm.arrays import bounds_of, owners_of, places_in, runs
 from rowferry.llm.elias_fano import EliasFano, PackedIntegers
 
 
 class Level(NamedTuple):
-    """Per node, in order: its parent in the level above, its word's id, and how many n-grams pass through it."""
+    """Per node, in order: its parent in the level above, and its word's id."""
 
     parents: np.ndarray
     words: np.ndarray
-    counts: np.ndarray
 
 
-def count_levels(grams: np.ndarray) -> tuple[np.ndarray, list[Level]]:
-    """The vocabulary, most frequent first, and the levels for n-grams given as a row of word hashes per level."""
-    uses = pc.value_counts(pa.array(grams.ravel()))
-    hashes = uses.field("values").to_numpy()
-    vocabulary = hashes[np.lexsort((hashes, -uses.field("counts").to_numpy()))]
-    levels, nodes = [], np.zeros(grams.shape[1], np.int64)
-    for ids in places_in(grams.ravel(), vocabulary).reshape(grams.shape):
-        keys, nodes, counts = np.unique(nodes << 32 | ids, return_inverse=True, return_counts=True)
-        levels.append(Level(keys >> 32, keys & 0xFFFFFFFF, counts))
-    return vocabulary, levels
+class Paths(NamedTuple):
+    """Distinct n-grams as a trie in plain arrays. A word's id is the place of its hash in ``vocabulary``."""
+
+    vocabulary: np.ndarray
+    levels: list[Level]
 
 
-def write_trie(
-    path: str, vocabulary: np.ndarray, levels: Sequence[Level], columns: Sequence[Mapping[str, np.ndarray]]
-) -> None:
+def paths_of(vocabulary: np.ndarray, grams: np.ndarray) -> tuple[Paths, np.ndarray]:
+    """The trie of n-grams that are given as a row of word ids per level, and the leaf of each."""
+    levels, nodes = [], np.zeros(grams.shape[1], np.int64)
+    id_bits, place_bits = len(vocabulary).bit_length(), len(nodes).bit_length()
+    for ids in grams:
+        keys = nodes << id_bits | ids
+        # Sorting keys that carry their place is several times faster than sorting places by key.
+        if 2 * place_bits + id_bits < 64:
+            order = np.sort(keys << place_bits | np.arange(len(keys))) & (1 << place_bits) - 1
+        else:
+            order = np.argsort(keys)
+        keys = keys[order]
+        firsts, sizes = runs(keys)
+        nodes[order] = owners_of(sizes)
+        levels.append(Level(keys[firsts] >> id_bits, keys[firsts] & (1 << id_bits) - 1))
+    return Paths(vocabulary, levels), nodes
+
+
+def counted(paths: Paths, leaves: np.ndarray) -> tuple[Paths, list[np.ndarray]]:
+    """The part of a trie that leads to the given leaves, and per level how many of them lie under each node."""
+    counts = [np.bincount(leaves, minlength=len(paths.levels[-1].words))]
+    for level in paths.levels[:0:-1]:
+        counts.insert(0, np.bincount(level.parents, counts[0]).astype(np.int64))
+    kept = [np.flatnonzero(own) for own in counts]
+    is_used = np.zeros(len(paths.vocabulary), bool)
+    for level, nodes in zip(paths.levels, kept):
+        is_used[level.words[nodes]] = True
+    new_ids, new_parents = bounds_of(is_used), [np.zeros(1, np.int64), *(bounds_of(own > 0) for own in counts[:-1])]
+    levels = [
+        Level(renumbered[level.parents[nodes]], new_ids[level.words[nodes]])
+        for level, nodes, renumbered in zip(paths.levels, kept, new_parents)
+    ]
+    return Paths(paths.vocabulary[is_used], levels), [own[nodes] for own, nodes in zip(counts, kept)]
+
+
+def write_trie(path: str, paths: Paths, columns: Iterable[Mapping[str, np.ndarray]]) -> None:
     """Store the levels, each with its named columns. The file appears whole or not at all, so a task may repeat."""
-    parts, above = {"vocabulary": vocabulary}, 1
-    for depth, (level, own_columns) in enumerate(zip(levels, columns)):
+    parts, above = {"vocabulary": paths.vocabulary}, 1
+    for depth, (level, own_columns) in enumerate(zip(paths.levels, columns)):
         pointers = bounds_of(np.bincount(level.parents, minlength=above))
         greatest_child = np.append(0, level.words)[pointers[1:]] * (np.diff(pointers) > 0)
         parts[f"{depth}.pointers"] = EliasFano.encode(pointers)
@@ -82,16 +108,16 @@ class Trie:
         own = (name for name in self._parts if name.startswith(f"{depth}:"))
         return {name.partition(":")[2]: PackedIntegers(self._parts[name]) for name in own}
 
-    def walk(self, grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Level by level: which of the n-grams have a node there, and those nodes."""
-        alive, nodes = np.arange(grams.shape[1]), np.zeros(grams.shape[1], np.int64)
-        for depth, ids in enumerate(places_in(grams.ravel(), self._parts["vocabulary"]).reshape(grams.shape)):
-            known = ids[alive] >= 0
-            alive, nodes = alive[known], nodes[known]
-            asked, answer_of = np.unique(nodes << 32 | ids[alive], return_inverse=True)
-            nodes = self._children(depth, asked >> 32, asked & 0xFFFFFFFF)[answer_of]
-            alive, nodes = alive[nodes >= 0], nodes[nodes >= 0]
-            yield alive, nodes
+    def walk(self, asked: Paths) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Level by level: which of the asked nodes are stored, and as which nodes."""
+        ids, nodes = places_in(asked.vocabulary, self._parts["vocabulary"]), np.zeros(1, np.int64)
+        for depth, level in enumerate(asked.levels):
+            parents, words = nodes[level.parents], ids[level.words]
+            possible = np.flatnonzero((parents >= 0) & (words >= 0))
+            nodes = np.full(len(words), -1)
+            nodes[possible] = self._children(depth, parents[possible], words[possible])
+            found = np.flatnonzero(nodes >= 0)
+            yield found, nodes[found]
 
     def _children(self, depth: int, parents: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """The child of each parent with the given word, or -1."""

@@ -47,9 +47,9 @@ _FIXED_POINT = 2**32
 _ADDED_COUNT = 0.1
 
 # A sample of about so many tokens finds the frequent endings. It only places cuts, and no score depends on it.
-_SAMPLE_TOKENS = 1 << 22
+_SAMPLE_TOKENS = 1 << 24
 _LEAST_SAMPLED = 8
-_SHORT_CODES = 2**16 - 1
+_SHORT_CODES = 1 << 18
 _BYTES_PER_TOKEN = 6
 _CHUNK_BYTES = 4 << 20
 _BLOCKS = "shard long, chunk long, is_directory boolean, block binary"
@@ -75,7 +75,7 @@ class LanguageModel(NamedTuple):
 
 
 class _Layout(NamedTuple):
-    """The words that travel as two bytes, and per length the hashes and training counts of the frequent endings."""
+    """The words by short code (0 is none), and per length the hashes and training counts of the hot endings."""
 
     coded_words: np.ndarray
     hot: list[np.ndarray]
@@ -197,13 +197,15 @@ def _frequent_endings(rows: DataFrame, model: LanguageModel, fraction: float, to
 
 def _read_layout(spark: SparkSession, model: LanguageModel) -> tuple[_Layout, np.ndarray]:
     """The layout without counts, and the hot endings by length, filled up to whole n-grams with a word that is none."""
-    endings = spark.read.parquet(f"{model.path}/endings").toArrow().sort_by([("uses", "descending")])
+    stored = spark.read.parquet(f"{model.path}/endings").withColumn("last", F.col("words")[0])
+    endings = stored.toArrow().sort_by([("uses", "descending"), ("last", "ascending")])
     lengths, words = pc.list_value_length(endings["words"]).to_numpy(), pc.list_flatten(endings["words"]).to_numpy()
     grams = np.zeros((len(endings), model.order), np.uint64)
     grams[np.arange(model.order) < lengths[:, None]] = words.view(np.uint64)
     hashes, is_hot = _ending_hashes(grams.T), endings["is_hot"].to_numpy()
     hot = [np.flatnonzero(is_hot & (lengths == depth + 1)) for depth in range(model.order)]
-    layout = _Layout(grams[lengths == 1, 0][:_SHORT_CODES], [row[at] for row, at in zip(hashes, hot)], [])
+    coded_words = np.append(np.uint64(0), grams[lengths == 1, 0])[:_SHORT_CODES]
+    layout = _Layout(coded_words, [row[at] for row, at in zip(hashes, hot)], [])
     return layout, grams[np.concatenate(hot)].T
 
 
@@ -322,7 +324,7 @@ def _blocks(
     for at, hashes, places in _hot_endings(grams, layout):
         keys[at] = np.where(places < 0, hashes, keys[at])
     shards = ((mixed(keys) >> 32) * model.shards >> 32).astype(np.min_scalar_type(model.shards))
-    coded = (places_in(np.append(tokens, _BOUNDARY), layout.coded_words) + 1).astype(np.uint16)
+    coded = places_in(np.append(tokens, _BOUNDARY), layout.coded_words).clip(0).astype(np.int32)
 
     order = np.argsort(shards, kind="stable")
     shards, owners = shards[order], owners_of(counts).astype(np.int32)[order]
@@ -354,11 +356,11 @@ def _read_block(packed: pa.BinaryScalar) -> _Block:
 def _asked_paths(blocks: Sequence[_Block], layout: _Layout) -> tuple[Paths, np.ndarray]:
     """The blocks' n-grams as one trie. A word's id is its code, and the words that are spelled out follow."""
     rare = pa.array(np.concatenate([block.spelled_out for block in blocks])).dictionary_encode()
-    rare_ids = rare.indices.to_numpy() + 1 + len(layout.coded_words)
+    rare_ids = rare.indices.to_numpy() + len(layout.coded_words)
     for block, first in zip(blocks, bounds_of([len(block.spelled_out) for block in blocks])):
         block.codes[block.codes == 0] = rare_ids[first : first + len(block.spelled_out)]
-    vocabulary = np.concatenate([np.zeros(1, np.uint64), layout.coded_words, rare.dictionary.to_numpy()])
-    return paths_of(vocabulary, np.hstack([block.codes for block in blocks]))
+    vocabulary = np.append(layout.coded_words, rare.dictionary.to_numpy())
+    return paths_of(vocabulary, np.hstack([block.codes for block in blocks]), shared=len(layout.coded_words))
 
 
 def _search_shard(rows: pa.Table, model: LanguageModel, layout: _Layout, build: bool) -> pa.Table:
@@ -420,8 +422,9 @@ def _vocabulary_size(spark: SparkSession, model: LanguageModel, shared: Broadcas
     """The distinct training tokens: each stands on the first level of one shard, unless it is hot."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        layout = _Layout(*shared.value)
         for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
-            own = places_in(Trie(model.trie_path(shard)).first_words(), _Layout(*shared.value).hot[0]) < 0
+            own = places_in(Trie(model.trie_path(shard)).first_words(layout.coded_words), layout.hot[0]) < 0
             yield pa.record_batch({"words": [int(own.sum())]})
 
     in_shards = spark.range(model.shards).mapInArrow(count, "words long").agg(F.sum("words")).first()[0] or 0

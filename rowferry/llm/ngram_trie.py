@@ -32,9 +32,11 @@ class Paths(NamedTuple):
 
     vocabulary: np.ndarray
     levels: list[Level]
+    shared: int = 0
+    """So many first words have the same ids in all tries of a model, and are not stored with each."""
 
 
-def paths_of(vocabulary: np.ndarray, grams: np.ndarray) -> tuple[Paths, np.ndarray]:
+def paths_of(vocabulary: np.ndarray, grams: np.ndarray, shared: int = 0) -> tuple[Paths, np.ndarray]:
     """The trie of n-grams that are given as a row of word ids per level, and the leaf of each."""
     levels, nodes = [], np.zeros(grams.shape[1], np.int64)
     id_bits, place_bits = len(vocabulary).bit_length(), len(nodes).bit_length()
@@ -49,7 +51,7 @@ def paths_of(vocabulary: np.ndarray, grams: np.ndarray) -> tuple[Paths, np.ndarr
         firsts, sizes = runs(keys)
         nodes[order] = owners_of(sizes)
         levels.append(Level(keys[firsts] >> id_bits, keys[firsts] & (1 << id_bits) - 1))
-    return Paths(vocabulary, levels), nodes
+    return Paths(vocabulary, levels, shared), nodes
 
 
 def counted(paths: Paths, leaves: np.ndarray) -> tuple[Paths, list[np.ndarray]]:
@@ -58,7 +60,7 @@ def counted(paths: Paths, leaves: np.ndarray) -> tuple[Paths, list[np.ndarray]]:
     for level in paths.levels[:0:-1]:
         counts.insert(0, np.bincount(level.parents, counts[0]).astype(np.int64))
     kept = [np.flatnonzero(own) for own in counts]
-    is_used = np.zeros(len(paths.vocabulary), bool)
+    is_used = np.arange(len(paths.vocabulary)) < paths.shared
     for level, nodes in zip(paths.levels, kept):
         is_used[level.words[nodes]] = True
     new_ids, new_parents = bounds_of(is_used), [np.zeros(1, np.int64), *(bounds_of(own > 0) for own in counts[:-1])]
@@ -66,12 +68,12 @@ def counted(paths: Paths, leaves: np.ndarray) -> tuple[Paths, list[np.ndarray]]:
         Level(renumbered[level.parents[nodes]], new_ids[level.words[nodes]])
         for level, nodes, renumbered in zip(paths.levels, kept, new_parents)
     ]
-    return Paths(paths.vocabulary[is_used], levels), [own[nodes] for own, nodes in zip(counts, kept)]
+    return Paths(paths.vocabulary[is_used], levels, paths.shared), [own[nodes] for own, nodes in zip(counts, kept)]
 
 
 def write_trie(path: str, paths: Paths, columns: Iterable[Mapping[str, np.ndarray]]) -> None:
     """Store the levels, each with its named columns. The file appears whole or not at all, so a task may repeat."""
-    parts, above = {"vocabulary": paths.vocabulary}, 1
+    parts, above = {"shared": np.array([paths.shared]), "vocabulary": paths.vocabulary[paths.shared :]}, 1
     for depth, (level, own_columns) in enumerate(zip(paths.levels, columns)):
         pointers = bounds_of(np.bincount(level.parents, minlength=above))
         greatest_child = np.append(0, level.words)[pointers[1:]] * (np.diff(pointers) > 0)
@@ -98,10 +100,10 @@ class Trie:
             row = pa.ipc.open_file(stream).get_batch(0)
         self._parts = {name: row[name].values.to_numpy() for name in row.schema.names}
 
-    def first_words(self) -> np.ndarray:
+    def first_words(self, shared_words: np.ndarray) -> np.ndarray:
         """The hashes of the words on the first level."""
         words = EliasFano(self._parts["0.words"])
-        return self._parts["vocabulary"][words[np.arange(words.length)]]
+        return np.append(shared_words, self._parts["vocabulary"])[words[np.arange(words.length)]]
 
     def columns(self, depth: int) -> dict[str, PackedIntegers]:
         """A level's named values by node."""
@@ -110,7 +112,9 @@ class Trie:
 
     def walk(self, asked: Paths) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Level by level: which of the asked nodes are stored, and as which nodes."""
-        ids, nodes = places_in(asked.vocabulary, self._parts["vocabulary"]), np.zeros(1, np.int64)
+        (shared,) = self._parts["shared"]
+        own = places_in(asked.vocabulary[shared:], self._parts["vocabulary"])
+        ids, nodes = np.append(np.arange(shared), own + shared * (own >= 0)), np.zeros(1, np.int64)
         for depth, level in enumerate(asked.levels):
             parents, words = nodes[level.parents], ids[level.words]
             possible = np.flatnonzero((parents >= 0) & (words >= 0))

@@ -66,9 +66,14 @@ def group_count(total: int | None, per_group: int) -> int:
     return max(1, -(-(total or 0) // per_group))
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_group_count(rows: DataFrame, total: int | None, per_group: int) -> int:
     """Like ``group_count``, but enough groups to occupy every shuffle partition."""
-    return max(group_count(total, per_group), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return max(group_count(total, per_group), shuffle_partitions(rows))
 
 
 def _cuts(texts: pa.Array, max_bytes: int) -> list[slice]:

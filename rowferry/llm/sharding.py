@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowferry.llm.corpus import broadcast_if_small, group_count
+from rowferry.llm.corpus import broadcast_if_small, group_count, shuffle_partitions
 from rowferry.operators.numbering import running_totals
 from rowferry.session import staged
 
@@ -33,7 +33,9 @@ def shuffle_into_shards(
         raise ValueError("there must be at least one shard")
     total = rows.count()
     scattered, sizes = _scatter(rows.drop("shard", "slot"), key, seed, group_count(total, bucket_rows), bucket_rows)
-    buckets = running_totals(sizes, ["bucket", "lane"], {"end": F.col("size")}).select(
+    ends = running_totals(sizes, ["bucket", "lane"], {"end": F.col("size")})
+    # These rows are so small that Spark would leave them all, and the work of their permutations, to one task.
+    buckets = ends.repartition(shuffle_partitions(rows), "bucket", "lane").select(
         "bucket",
         "lane",
         (F.col("end") - F.col("size")).alias("before"),

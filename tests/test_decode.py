@@ -71,7 +71,8 @@ def test_ignored_members_may_be_deep_or_have_long_numbers_or_names_but_must_be_j
     def inside(value, depth=1_100):
         return '{"other":' + '["]",' * depth + value + "]" * depth + ',"event_id":"e"}'
 
-    events = [inside("1"), inside("1" * 1_100, 1), inside("0." + "1" * 100_000, 1), inside(f'{{"{"é" * 60_000}":1}}', 1)]
+    events = [inside("1"), inside("1" * 1_100, 1), inside("0." + "1" * 100_000, 1)]
+    events.append(inside(f'{{"{"é" * 60_000}":1}}', 1))
     others = [inside("1,"), inside("[1"), inside(f'{{"{"n" * 60_000}\t":1}}', 1), '1],"list":[' + inside("1", 9_000)]
     assert read_each(spark, events + others, "event_id") == ["e"] * len(events) + [None] * len(others)
 

@@ -5,11 +5,14 @@ are never rows, as a large group of near copies has quadratically many. Instead,
 bounded *blocks*, and two blocks that share a band form a *tile*. A pair meets in exactly one tile. There a task
 prunes and verifies it, and returns only a count of links per node and a forest that keeps the linked nodes connected.
 So a large group is spread over many tasks, and no link is lost to a cap.
+
+Counting links takes every tile. Classes alone do not, as two nodes that are already connected need not meet. So for
+deduplication a large group is first connected along a tree of its blocks, and only what is still apart is compared.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -35,10 +38,15 @@ from rowferry.session import disposable_staging, scratch_path, staged
 _SKETCHES = "doc_id long, doc_key long, digest binary, weight long, bands array<long>"
 # A text weighs its number of shingles, but at least this, so that a block's weight also bounds its number of texts.
 _LEAST_WEIGHT = 256
+# The children of a block in the tree of a large group. A group of no more blocks than this is not worth a tree.
+_FAN_OUT = 8
 
 
 def jaccard_classes(
-    docs: DataFrame, settings: JaccardSettings = JaccardSettings(), block_shingles: int = 1 << 17
+    docs: DataFrame,
+    settings: JaccardSettings = JaccardSettings(),
+    block_shingles: int = 1 << 17,
+    count_links: bool = True,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``doc_key``, ``class_id``, ``n_links`` and ``is_first``.
 
@@ -47,20 +55,29 @@ def jaccard_classes(
     links. It is named by its least id, whose row ``is_first``; null ids come last, and a hash orders different texts
     with one id. Texts without words, null included, are all alike. Repeated rows are copies of each other.
 
-    A block holds about ``block_shingles`` shingles, which changes no result.
+    A block holds about ``block_shingles`` shingles, which changes no result. Without ``count_links`` the classes are
+    the same, ``n_links`` is null, and the work on a large group of near copies grows with its size, not its square.
     """
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "classes")
     with disposable_staging(spark):
         texts = keyed(docs).withColumn("digest", F.unhex(F.md5("text")))
         sketches = staged(texts.mapInArrow(partial(_sketches, settings), _SKETCHES))
         nodes = staged(_nodes(sketches))
-        seats = staged(_seats(nodes, block_shingles))
-        links = staged(_verified_links(texts, seats, settings, block_shingles))
+        members = _bucket_members(nodes)
+        blocks = _blocks(_housed(members, nodes), block_shingles)
+
+        def verify(seats: DataFrame) -> DataFrame:
+            return staged(_verified_links(texts, staged(seats), settings, block_shingles))
+
+        if count_links or _in_large_groups(blocks).isEmpty():
+            links = verify(_seats(members.withColumns({"root": F.col("node"), "in_bulk": F.lit(False)}), blocks))
+        else:
+            links = _connecting_links(members, blocks, verify, block_shingles)
         classes = sketches.join(staged(_classes(nodes, links)), "digest").select(
             "doc_id",
             "doc_key",
             F.col("class_first.doc_id").alias("class_id"),
-            "n_links",
+            F.when(F.lit(count_links), F.col("n_links")).alias("n_links"),
             _row_order().eqNullSafe(F.col("class_first")).alias("is_first"),
         )
         classes.write.parquet(path)
@@ -69,7 +86,7 @@ def jaccard_classes(
 
 def drop_near_duplicates(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
     """The first row of each class of ``jaccard_classes``, with all its columns; any one, if that row is repeated."""
-    per_document = jaccard_classes(docs, settings).groupBy("doc_id", "doc_key")
+    per_document = jaccard_classes(docs, settings, count_links=False).groupBy("doc_id", "doc_key")
     verdicts = staged(per_document.agg(F.max("is_first").alias("is_first"), (F.count("*") > 1).alias("is_repeated")))
     kept = without(docs, verdicts.filter(~F.col("is_first") | F.col("is_repeated")))
     repeated = verdicts.filter(F.col("is_first") & F.col("is_repeated"))
@@ -103,31 +120,90 @@ def _nodes(sketches: DataFrame) -> DataFrame:
     return distinct.withColumn("node", F.monotonically_increasing_id())
 
 
-def _seats(nodes: DataFrame, block_shingles: int) -> DataFrame:
-    """The nodes that have candidates, each with its ``block`` and the ``partners``: the blocks of its candidates.
+def _bucket_members(nodes: DataFrame) -> DataFrame:
+    """Each ``node`` with every ``band`` that it shares with another, and the ``least`` node that has that band.
 
-    Every aggregate is stored before it is joined back, as Spark splits a skewed join only if both sides are shuffled.
+    Here and below, an aggregate is stored before it is joined back, as Spark splits a skewed join only if both sides
+    are shuffled for it.
     """
     bands = nodes.select("node", F.explode("bands").alias("band"))
     buckets = bands.groupBy("band").agg(F.min("node").alias("least"), F.count("*").alias("size"))
-    members = staged(bands.join(broadcast_if_small(staged(buckets.filter(F.col("size") > 1))), "band"))
+    return staged(bands.join(broadcast_if_small(staged(buckets.filter(F.col("size") > 1))), "band"))
 
+
+def _housed(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The nodes that have candidates, each with a ``home`` that it likely shares with its near copies."""
     # Near copies mostly agree on the least node in any of their buckets. Any other choice would only add tiles.
     homes = members.groupBy("node").agg(F.min("least").alias("home"))
-    housed = staged(homes.join(nodes.select("node", "digest", "copies", "weight"), "node"))
+    return staged(homes.join(nodes.select("node", "digest", "copies", "weight"), "node"))
+
+
+def _blocks(housed: DataFrame, block_shingles: int) -> DataFrame:
+    """Cut each home into ``parts`` of bounded weight, and add a node's ``part`` and the ``block`` that names it."""
     parts = housed.groupBy("home").agg(F.ceil(F.sum("weight") / block_shingles).alias("parts"))
-    part = F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1)))
-    blocks = housed.join(broadcast_if_small(staged(parts.filter(F.col("parts") > 1))), "home", "left").select(
-        "node", "digest", "copies", "weight", F.xxhash64("home", part).alias("block")
+    return (
+        housed.join(broadcast_if_small(staged(parts.filter(F.col("parts") > 1))), "home", "left")
+        .withColumn("part", F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1))))
+        .withColumn("block", F.xxhash64("home", "part"))
     )
 
-    in_bucket = members.join(blocks, "node").groupBy("band", F.col("block").alias("partner"))
-    presences = staged(in_bucket.agg(F.min("node").alias("lowest"), F.max("node").alias("highest")))
-    has_other = (F.col("lowest") != F.col("node")) | (F.col("highest") != F.col("node"))
-    partners = members.join(presences, "band").filter(has_other).groupBy("node")
+
+def _in_large_groups(blocks: DataFrame) -> DataFrame:
+    return blocks.filter(F.col("parts") > _FAN_OUT)
+
+
+def _seats(members: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The nodes of ``blocks`` with their ``partners``: the blocks of their candidates that have another ``root``.
+
+    The members of a bucket that are ``in_bulk`` have one root, so they are not even joined to each other.
+    """
+    root, in_bulk = F.col("root"), F.col("in_bulk")
+    presences = staged(
+        members.join(blocks.select("node", F.col("block").alias("partner")), "node")
+        .groupBy("band", "partner")
+        .agg(F.min(root).alias("lowest"), F.max(root).alias("highest"), F.bool_and(in_bulk).alias("only_bulk"))
+    )
+    bulk_meets_rest = members.filter(in_bulk).join(presences.filter(~F.col("only_bulk")), "band")
+    meetings = members.filter(~in_bulk).join(presences, "band").union(bulk_meets_rest)
+    partners = meetings.filter((F.col("lowest") != root) | (F.col("highest") != root)).groupBy("node")
     return partners.agg(F.collect_set("partner").alias("partners")).join(blocks, "node")
 
 
+def _seats_in_tree(blocks: DataFrame) -> DataFrame:
+    """Seats at which a block meets only its parent and its children in a tree over the parts of its home."""
+    parent, first_child = F.expr(f"(part - 1) div {_FAN_OUT}"), F.col("part") * _FAN_OUT + 1
+    relatives = F.array_append(F.sequence(first_child, first_child + _FAN_OUT - 1), parent)
+    existing = F.filter(relatives, lambda part: part < F.col("parts"))
+    return blocks.withColumn("partners", F.transform(existing, lambda part: F.xxhash64("home", part)))
+
+
+def _connecting_links(
+    members: DataFrame, blocks: DataFrame, verify: Callable[[DataFrame], DataFrame], block_shingles: int
+) -> DataFrame:
+    """Links that have the same components as all links: those in the trees, then all between what these leave apart."""
+    in_trees = verify(_seats_in_tree(_in_large_groups(blocks)))
+    stars = connected_components(in_trees.select("node", "root"))
+    rooted = staged(
+        blocks.join(stars, "node", "left").select(
+            "node", "digest", "copies", "weight", "home", F.coalesce("root", "node").alias("root")
+        )
+    )
+    members = _with_bulk(staged(members.select("node", "band").join(rooted.select("node", "root"), "node")), "band")
+    # The bulk of a home moves out, so that the stragglers, which all of it must meet, fill few blocks.
+    home = F.when(F.col("in_bulk"), F.bitwise_not("home")).otherwise(F.col("home"))
+    blocks = _blocks(_with_bulk(rooted, "home").withColumn("home", home), block_shingles)
+    ends = stars.union(stars.select("root", "root").distinct())
+    return verify(_seats(members, blocks)).unionByName(ends, allowMissingColumns=True)
+
+
+def _with_bulk(rooted: DataFrame, group: str) -> DataFrame:
+    """Add ``in_bulk``: whether a row's ``root`` is the commonest of those that stand in its ``group`` several times."""
+    shares = rooted.groupBy(group, "root").count().filter(F.col("count") > 1)
+    bulks = staged(shares.groupBy(group).agg(F.max(F.struct("count", "root"))["root"].alias("bulk")))
+    joined = rooted.join(broadcast_if_small(bulks), group, "left")
+    return staged(joined.withColumn("in_bulk", F.col("root").eqNullSafe(F.col("bulk"))).drop("bulk"))
+
+
 def _verified_links(texts: DataFrame, seats: DataFrame, settings: JaccardSettings, block_shingles: int) -> DataFrame:
     """Per tile and linked ``node``: the rows it is linked to there, and the ``root`` of its component there."""
     total = seats.agg(F.sum(F.col("weight") * F.size("partners"))).first()[0]

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from rowferry.llm import minhash
+from rowferry.llm import minhash, near_duplicates
 from rowferry.llm.components import connected_components
 from rowferry.llm.minhash import JaccardSettings
 from rowferry.llm.near_duplicates import drop_near_duplicates, jaccard_classes
@@ -95,3 +95,34 @@ def test_exactly_one_row_of_each_class_stays(spark):
     result = drop_near_duplicates(docs)
     assert result.columns == docs.columns
     assert_same_rows(result.selectExpr("doc_id", "nullif(text, '')"), kept)
+
+
+def test_classes_without_link_counts_equal_brute_force(spark):
+    draw = random.Random(11)
+    popular, texts = prose(draw, 120), []
+    # Two large groups that share buckets but no link, their stragglers, and a chain that leads away from each.
+    for centre in (popular, edited(draw, popular, 6)):
+        texts += [edited(draw, centre, draw.choice((1, 1, 1, 2, 3, 4))) for _ in range(250)] + [centre] * 3
+        for _ in range(10):
+            texts.append(edited(draw, texts[-1], 2))
+    small = prose(draw, 100)
+    texts += [small, edited(draw, small, 1), prose(draw, 50)]
+    rows = [*zip(draw.sample(range(5_000), len(texts)), texts), *odd_documents()]
+    classes = jaccard_classes(documents(spark, rows), block_shingles=2_000, count_links=False)
+    expected = [(doc_id, class_id, None) for doc_id, class_id, _ in brute_force(rows)]
+    assert_same_rows(classes.select("doc_id", "class_id", "n_links"), expected)
+
+
+def test_a_text_of_a_large_group_goes_to_only_a_few_tiles_unless_links_are_counted(spark, monkeypatch):
+    popular, sent, verified_links = prose(random.Random(12), 100), [], near_duplicates._verified_links
+
+    def counting(texts, seats, *settings):
+        sent.append(seats.selectExpr("explode(partners)").count())
+        return verified_links(texts, seats, *settings)
+
+    monkeypatch.setattr(near_duplicates, "_verified_links", counting)
+    docs = documents(spark, [(key, f"{popular} copy{key}") for key in range(2_000)])
+    # The group fills 100 blocks, so counting its links would send each text to 100 tiles.
+    classes = jaccard_classes(docs, block_shingles=20 * 256, count_links=False)
+    assert_same_rows(classes.groupBy("class_id").count(), [(0, 2_000)])
+    assert sum(sent) < 3 * 2_000

@@ -27,6 +27,8 @@ from rowferry.llm.arrays import bounds_of, covered, list_array, owners_of, range
 from rowferry.llm.corpus import chunks, keyed, task_group_count, text_function, whole_text, with_findings
 from rowferry.llm.suffix_automaton import SuffixAutomaton, build_automaton, matching_statistics
 from rowferry.llm.words import Words, binary_array, gram_hashes, split_words
+from rowferry.operators.frames import union_all
+from rowferry.operators.skew import find_hot_keys
 from rowferry.session import disposable_staging, scratch_path, staged
 
 # A passage is part of a document from word ``start`` on. Its role says what happens to it.
@@ -76,31 +78,48 @@ def remove_repeated_passages(
 def _routed_passages(passages: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
     """The parts of ``passages`` whose anchors repeat, each with the document by which its shard is chosen."""
     stretches = staged(passages.mapInArrow(partial(_stretches, min_words, anchor_words), _STRETCHES))
-    same_anchor = Window.partitionBy("anchor")
-    in_order = same_anchor.orderBy(F.coalesce("doc_id", F.lit(_LAST_ID)), "doc_key", "start", "first")
+    route = F.struct("first", "windows", "holder", "is_reference", "in_doubt").alias("route")
+    routes = union_all(level.select("doc_key", "start", route) for level in _held_stretches(stretches))
+    by_passage = staged(routes.groupBy("doc_key", "start").agg(F.collect_list("route").alias("routes")))
+    return passages.join(by_passage, ["doc_key", "start"]).mapInArrow(partial(_cut_passages, min_words), _PASSAGES)
+
+
+def _held_stretches(stretches: DataFrame) -> Iterator[DataFrame]:
+    """The stretches whose anchors repeat, all but the very first of an anchor with an earlier ``holder``.
+
+    Only the leader of each chunk is still without one. An anchor that stands in very many chunks is settled in salted
+    parts, and only the leaders of these meet in one task.
+    """
+    leaders, settled = stretches.filter(F.col("holder").isNull()), {"in_doubt": F.lit(False)}
+    yield stretches.filter(F.col("holder").isNotNull()).withColumns({"is_reference": F.lit(False), **settled})
+    if hot := find_hot_keys(leaders, ["anchor"]):
+        salted = leaders.filter(hot.is_hot()).withColumn("salt", F.pmod("doc_key", hot.part_count()))
+        parts = staged(_relayed(salted, "anchor", "salt"))
+        yield parts.filter(F.col("rank") > 0).withColumns(settled)
+        firsts = parts.filter(F.col("rank") == 0).withColumn("copies", F.col("total"))
+        leaders = leaders.filter(~hot.is_hot()).union(firsts.select(*leaders.columns))
+    # Not every later stretch meets the very first, so its windows must take the second pass too.
+    in_doubt = (F.col("rank") == 0) & (F.col("total") > 2)
+    yield _relayed(leaders, "anchor", least_total=2).withColumn("in_doubt", in_doubt)
+
+
+def _relayed(leaders: DataFrame, *keys: str, least_total: int = 1) -> DataFrame:
+    """Rank the leaders with equal ``keys`` in corpus order, and let the last relay before each be its ``holder``."""
+    group = Window.partitionBy(*keys)
+    in_order = group.orderBy(F.coalesce("doc_id", F.lit(_LAST_ID)), "doc_key", "start", "first")
     relays = F.col("rank") % _FAN_OUT == 0
     last_relay = F.last(F.when(relays, F.col("doc_key")), ignorenulls=True)
-    leaders = (
-        stretches.filter(F.col("holder").isNull())
-        .withColumn("total", F.sum("copies").over(same_anchor))
-        .filter(F.col("total") > 1)
+    return (
+        leaders.withColumn("total", F.sum("copies").over(group))
+        .filter(F.col("total") >= least_total)
         .withColumns({"rank": F.row_number().over(in_order) - 1, "next": F.lead("anchor").over(in_order)})
         .withColumns(
             {
                 "holder": last_relay.over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
                 "is_reference": (F.col("copies") > 1) | (relays & F.col("next").isNotNull()),
-                # Not every later stretch meets the very first, so its windows must take the second pass too.
-                "in_doubt": (F.col("rank") == 0) & (F.col("total") > 2),
             }
         )
     )
-    followers = stretches.filter(F.col("holder").isNotNull()).withColumns(
-        {"is_reference": F.lit(False), "in_doubt": F.lit(False)}
-    )
-    route = F.struct("first", "windows", "holder", "is_reference", "in_doubt").alias("route")
-    routes = leaders.select("doc_key", "start", route).union(followers.select("doc_key", "start", route))
-    by_passage = staged(routes.groupBy("doc_key", "start").agg(F.collect_list("route").alias("routes")))
-    return passages.join(by_passage, ["doc_key", "start"]).mapInArrow(partial(_cut_passages, min_words), _PASSAGES)
 
 
 def _in_corpus_order(passages: pa.RecordBatch | pa.Table) -> pa.RecordBatch | pa.Table:

@@ -8,10 +8,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from rowferry.llm import substrings
 from rowferry.llm.substrings import remove_repeated_passages
 from rowferry.llm.suffix_automaton import build_automaton, matching_statistics
+from rowferry.operators.skew import HOT_KEY_ROWS
 from tests.llm.corpora import CLASHING, documents, odd_documents, prose, words_of
 from tests.support.compare import assert_same_rows, records
+from tests.support.session import configured
 
 
 def brute_force(rows, size):
@@ -56,6 +59,22 @@ def test_overlapping_periodic_and_widely_shared_passages_equal_brute_force(spark
     assert set(CLASHING) <= set(cleaned.columns)
 
 
+def test_a_passage_that_stands_in_every_partition_is_ranked_in_parts(spark, monkeypatch):
+    draw, largest, relayed = random.Random(2), [], substrings._relayed
+
+    def measuring(leaders, *keys, **options):
+        largest.append(leaders.groupBy(*keys).count().selectExpr("zeroifnull(max(count))").first()[0])
+        return relayed(leaders, *keys, **options)
+
+    monkeypatch.setattr(substrings, "_relayed", measuring)
+    notice = prose(draw, 40).split()
+    rows = [(key, " ".join([prose(draw, 5), *notice[: draw.randint(22, 40)]])) for key in draw.sample(range(900), 200)]
+    with configured(spark, {HOT_KEY_ROWS: "20"}):
+        cleaned = remove_repeated_passages(documents(spark, rows, 40))
+    assert_same_rows(summary(cleaned), brute_force(rows, 20))
+    assert max(largest) <= 20
+
+
 def test_the_spans_are_maximal_and_the_rest_keeps_its_layout(spark):
     rows = [(1, "a b c d"), (2, "x\n\ta b  c\nd  y\tb c a b c "), (3, "p q r"), (3, "p q r s")]
     cleaned = records(remove_repeated_passages(documents(spark, rows), min_words=3))

@@ -6,8 +6,9 @@ bounded *blocks*, and two blocks that share a band form a *tile*. A pair meets i
 prunes and verifies it, and returns only a count of links per node and a forest that keeps the linked nodes connected.
 So a large group is spread over many tasks, and no link is lost to a cap.
 
-Counting links takes every tile. Classes alone do not, as two nodes that are already connected need not meet. So for
-deduplication a large group is first connected along a tree of its blocks, and only what is still apart is compared.
+A large group is spared most of its tiles. Its nodes first get a common *root* where they need not meet, and only those
+with different roots are compared. For counting links, that is a *clique*: texts so close to the group's centre that
+any two provably reach the threshold. For classes alone, it is whatever a tree over the group's blocks connects.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.llm.arrays import list_array, runs
+from rowferry.llm.cliques import clique_links
 from rowferry.llm.components import connected_components
 from rowferry.llm.corpus import among, broadcast_if_small, chunks, keyed, task_group_count, whole_text, without
 from rowferry.llm.minhash import (
@@ -55,8 +57,9 @@ def jaccard_classes(
     links. It is named by its least id, whose row ``is_first``; null ids come last, and a hash orders different texts
     with one id. Texts without words, null included, are all alike. Repeated rows are copies of each other.
 
-    A block holds about ``block_shingles`` shingles, which changes no result. Without ``count_links`` the classes are
-    the same, ``n_links`` is null, and the work on a large group of near copies grows with its size, not its square.
+    A block holds about ``block_shingles`` shingles, which changes no result. The work on a large group of near copies
+    is its size times the number of its texts outside the clique. Without ``count_links`` the classes are the same,
+    ``n_links`` is null, and only the texts that stay unconnected count so.
     """
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "classes")
     with disposable_staging(spark):
@@ -69,10 +72,13 @@ def jaccard_classes(
         def verify(seats: DataFrame) -> DataFrame:
             return staged(_verified_links(texts, staged(seats), settings, block_shingles))
 
-        if count_links or _in_large_groups(blocks).isEmpty():
+        large = blocks.filter(F.col("parts") > _FAN_OUT)
+        if large.isEmpty():
             links = verify(_seats(members.withColumns({"root": F.col("node"), "in_bulk": F.lit(False)}), blocks))
         else:
-            links = _connecting_links(members, blocks, verify, block_shingles)
+            known = clique_links(_with_texts(texts, large), settings) if count_links else _tree_links(large, verify)
+            others = verify(_seats_between_roots(members, blocks, known, block_shingles))
+            links = others.unionByName(known, allowMissingColumns=True)
         classes = sketches.join(staged(_classes(nodes, links)), "digest").select(
             "doc_id",
             "doc_key",
@@ -148,10 +154,6 @@ def _blocks(housed: DataFrame, block_shingles: int) -> DataFrame:
     )
 
 
-def _in_large_groups(blocks: DataFrame) -> DataFrame:
-    return blocks.filter(F.col("parts") > _FAN_OUT)
-
-
 def _seats(members: DataFrame, blocks: DataFrame) -> DataFrame:
     """The nodes of ``blocks`` with their ``partners``: the blocks of their candidates that have another ``root``.
 
@@ -177,23 +179,23 @@ def _seats_in_tree(blocks: DataFrame) -> DataFrame:
     return blocks.withColumn("partners", F.transform(existing, lambda part: F.xxhash64("home", part)))
 
 
-def _connecting_links(
-    members: DataFrame, blocks: DataFrame, verify: Callable[[DataFrame], DataFrame], block_shingles: int
-) -> DataFrame:
-    """Links that have the same components as all links: those in the trees, then all between what these leave apart."""
-    in_trees = verify(_seats_in_tree(_in_large_groups(blocks)))
-    stars = connected_components(in_trees.select("node", "root"))
+def _tree_links(blocks: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each ``node`` that the tree of its group connects to another, with the ``root`` of what it is connected to."""
+    stars = connected_components(verify(_seats_in_tree(blocks)).select("node", "root"))
+    return stars.union(stars.select("root", "root").distinct())
+
+
+def _seats_between_roots(members: DataFrame, blocks: DataFrame, known: DataFrame, block_shingles: int) -> DataFrame:
+    """Seats for all candidates that ``known`` does not give one root. Those of a home's commonest root never meet."""
     rooted = staged(
-        blocks.join(stars, "node", "left").select(
+        blocks.join(known.select("node", "root"), "node", "left").select(
             "node", "digest", "copies", "weight", "home", F.coalesce("root", "node").alias("root")
         )
     )
     members = _with_bulk(staged(members.select("node", "band").join(rooted.select("node", "root"), "node")), "band")
     # The bulk of a home moves out, so that the stragglers, which all of it must meet, fill few blocks.
     home = F.when(F.col("in_bulk"), F.bitwise_not("home")).otherwise(F.col("home"))
-    blocks = _blocks(_with_bulk(rooted, "home").withColumn("home", home), block_shingles)
-    ends = stars.union(stars.select("root", "root").distinct())
-    return verify(_seats(members, blocks)).unionByName(ends, allowMissingColumns=True)
+    return _seats(members, _blocks(_with_bulk(rooted, "home").withColumn("home", home), block_shingles))
 
 
 def _with_bulk(rooted: DataFrame, group: str) -> DataFrame:
@@ -204,11 +206,15 @@ def _with_bulk(rooted: DataFrame, group: str) -> DataFrame:
     return staged(joined.withColumn("in_bulk", F.col("root").eqNullSafe(F.col("bulk"))).drop("bulk"))
 
 
+def _with_texts(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    wanted = texts.join(broadcast_if_small(nodes.select("digest")), "digest", "left_semi")
+    return wanted.select("digest", "text").dropDuplicates(["digest"]).join(nodes, "digest")
+
+
 def _verified_links(texts: DataFrame, seats: DataFrame, settings: JaccardSettings, block_shingles: int) -> DataFrame:
     """Per tile and linked ``node``: the rows it is linked to there, and the ``root`` of its component there."""
     total = seats.agg(F.sum(F.col("weight") * F.size("partners"))).first()[0]
-    wanted = texts.join(broadcast_if_small(seats.select("digest")), "digest", "left_semi")
-    seated = wanted.select("digest", "text").dropDuplicates(["digest"]).join(seats, "digest")
+    seated = _with_texts(texts, seats)
     in_tiles = seated.select("node", "copies", "text", "block", F.explode("partners").alias("partner")).withColumns(
         {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
     )

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from rowferry.llm import minhash, near_duplicates
+from rowferry.llm.arrays import bounds_of
+from rowferry.llm.cliques import assured_similarity, clique_links
 from rowferry.llm.components import connected_components
 from rowferry.llm.minhash import JaccardSettings
 from rowferry.llm.near_duplicates import drop_near_duplicates, jaccard_classes
@@ -97,7 +102,25 @@ def test_exactly_one_row_of_each_class_stays(spark):
     assert_same_rows(result.selectExpr("doc_id", "nullif(text, '')"), kept)
 
 
-def test_classes_without_link_counts_equal_brute_force(spark):
+@given(st.lists(st.lists(st.integers(0, 9), min_size=1), min_size=2), st.sets(st.integers(0, 9)))
+def test_no_pair_is_less_similar_than_any_centre_assures(texts, centre):
+    shingles = minhash.Shingles(np.concatenate(texts).astype(np.uint64), bounds_of(np.array(list(map(len, texts)))))
+    assured = assured_similarity(shingles, np.array(list(centre), np.uint64))
+    for (one, of_one), (other, of_other) in combinations(zip(map(set, texts), assured), 2):
+        assert len(one & other) / len(one | other) >= min(of_one, of_other)
+
+
+def test_a_clique_counts_copies_and_leaves_out_far_texts_and_groups_without_a_centre(spark):
+    text = " ".join(f"t{at}" for at in range(84))
+    # The centre has 80 shingles, so two texts with ten more each are exactly at the threshold.
+    longer = [text + "".join(f" {words}.{at}" for at in range(words)) for words in (10, 11)]
+    rows = [(0, text, 2, 0, 0), (1, longer[0], 5, 0, 1), (2, longer[1], 1, 0, 1), (3, text, 1, 3, 1), (4, "", 1, 0, 2)]
+    nodes = spark.createDataFrame(rows, "node long, text string, copies long, home long, part long")
+    assert_same_rows(clique_links(nodes, JaccardSettings()), [(0, 5, -1), (1, 2, -1)])
+
+
+@pytest.mark.parametrize("count_links", [True, False])
+def test_large_groups_with_stragglers_equal_brute_force(spark, count_links):
     draw = random.Random(11)
     popular, texts = prose(draw, 120), []
     # Two large groups that share buckets but no link, their stragglers, and a chain that leads away from each.
@@ -108,12 +131,13 @@ def test_classes_without_link_counts_equal_brute_force(spark):
     small = prose(draw, 100)
     texts += [small, edited(draw, small, 1), prose(draw, 50)]
     rows = [*zip(draw.sample(range(5_000), len(texts)), texts), *odd_documents()]
-    classes = jaccard_classes(documents(spark, rows), block_shingles=2_000, count_links=False)
-    expected = [(doc_id, class_id, None) for doc_id, class_id, _ in brute_force(rows)]
+    classes = jaccard_classes(documents(spark, rows), block_shingles=2_000, count_links=count_links)
+    expected = [(doc_id, class_id, links if count_links else None) for doc_id, class_id, links in brute_force(rows)]
     assert_same_rows(classes.select("doc_id", "class_id", "n_links"), expected)
 
 
-def test_a_text_of_a_large_group_goes_to_only_a_few_tiles_unless_links_are_counted(spark, monkeypatch):
+@pytest.mark.parametrize(("count_links", "n_links"), [(True, 1_999), (False, None)])
+def test_a_text_of_a_large_group_goes_to_only_a_few_tiles(spark, monkeypatch, count_links, n_links):
     popular, sent, verified_links = prose(random.Random(12), 100), [], near_duplicates._verified_links
 
     def counting(texts, seats, *settings):
@@ -122,7 +146,7 @@ def test_a_text_of_a_large_group_goes_to_only_a_few_tiles_unless_links_are_count
 
     monkeypatch.setattr(near_duplicates, "_verified_links", counting)
     docs = documents(spark, [(key, f"{popular} copy{key}") for key in range(2_000)])
-    # The group fills 100 blocks, so counting its links would send each text to 100 tiles.
-    classes = jaccard_classes(docs, block_shingles=20 * 256, count_links=False)
-    assert_same_rows(classes.groupBy("class_id").count(), [(0, 2_000)])
+    # The group fills 100 blocks, so comparing all its pairs would send each text to 100 tiles.
+    classes = jaccard_classes(docs, block_shingles=20 * 256, count_links=count_links)
+    assert_same_rows(classes.groupBy("class_id", "n_links").count(), [(0, n_links, 2_000)])
     assert sum(sent) < 3 * 2_000

@@ -79,7 +79,7 @@ def jaccard_classes(
             known = clique_links(_with_texts(texts, large), settings) if count_links else _tree_links(large, verify)
             others = verify(_seats_between_roots(members, blocks, known, block_shingles))
             links = others.unionByName(known, allowMissingColumns=True)
-        classes = sketches.join(staged(_classes(nodes, links)), "digest").select(
+        classes = sketches.join(_classes(nodes, links), "digest").select(
             "doc_id",
             "doc_key",
             F.col("class_first.doc_id").alias("class_id"),
@@ -267,16 +267,24 @@ def _least_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarr
 
 
 def _classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Per ``digest``: ``n_links`` and ``class_first``, the first row of its class."""
-    linked = links.groupBy("node").agg(F.sum("links").alias("links"))
-    rooted = linked.join(connected_components(links.select("node", "root")), "node", "left")
+    """Per ``digest``: ``n_links`` and ``class_first``, the first row of its class.
+
+    The tiles have already connected their own nodes. So only the roots of different tiles are left to connect, through
+    the nodes that have several, and a class that lies within one tile takes no part in that.
+    """
+    linked = links.groupBy("node").agg(F.sum("links").alias("links"), F.collect_set("root").alias("roots"))
     members = staged(
-        nodes.join(rooted, "node", "left").select(
+        nodes.join(linked, "node", "left").select(
             "digest",
             "first",
-            F.coalesce("root", "node").alias("root"),
-            (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
+            "roots",
+            F.coalesce(F.array_min("roots"), "node").alias("node"),
+            (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"),
         )
     )
-    firsts = staged(members.groupBy("root").agg(F.min("first").alias("class_first")))
-    return members.join(firsts, "root").select("digest", "n_links", "class_first")
+    stars = connected_components(members.select("node", F.explode("roots").alias("root")))
+    rooted = members.join(broadcast_if_small(stars), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    firsts = staged(rooted.filter(F.col("roots").isNotNull()).groupBy("root").agg(F.min("first").alias("class_first")))
+    return rooted.join(broadcast_if_small(firsts), "root", "left").select(
+        "digest", "n_links", F.coalesce("class_first", "first").alias("class_first")
+    )

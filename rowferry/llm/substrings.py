@@ -40,6 +40,7 @@ _CLEANED = "struct<text: string, n_words: long, n_removed: long, removed: array<
 # Every so many stretches of one anchor, a copy becomes the reference for the next, so no shard is ever hot.
 _FAN_OUT = 64
 _LAST_ID = np.iinfo(np.int64).max
+_START_BITS = 32
 
 
 def remove_repeated_passages(
@@ -58,15 +59,16 @@ def remove_repeated_passages(
     most ``broadcast_words`` words; beyond that, each is built in the task to which its texts are routed.
     """
     spark = docs.sparkSession
-    passages = keyed(docs).withColumn("start", F.lit(0).cast("long"))
+    documents = keyed(docs).selectExpr("doc_id", "doc_key", "array(struct(0L as start, text)) as passages")
     path = scratch_path(spark, "repeats")
     with disposable_staging(spark):
         repeats = []
         for anchor_words in (max(1, 2 * min_words // 5), min_words):
-            routed = staged(_routed_passages(passages, min_words, anchor_words))
+            routed = staged(_routed_passages(documents, min_words, anchor_words))
             matched = staged(_matched(routed, min_words, shard_words, broadcast_words))
             repeats.append(matched.filter(F.col("role") == _REPEATED))
-            passages = routed.union(matched).filter(F.col("role") == _IN_DOUBT).select(*passages.columns)
+            in_doubt = routed.union(matched).filter(F.col("role") == _IN_DOUBT).groupBy("doc_id", "doc_key")
+            documents = in_doubt.agg(F.collect_set(F.struct("start", "text")).alias("passages"))
         spans = F.collect_list(F.struct("start", "n_words")).alias("removed")
         found = repeats[0].union(repeats[1]).groupBy("doc_id", "doc_key").agg(spans)
         found.write.parquet(path)
@@ -75,13 +77,16 @@ def remove_repeated_passages(
     return cleaned.withColumns({name: F.col("removed")[name] for name in ("text", "removed", "n_words", "n_removed")})
 
 
-def _routed_passages(passages: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
-    """The parts of ``passages`` whose anchors repeat, each with the document by which its shard is chosen."""
-    stretches = staged(passages.mapInArrow(partial(_stretches, min_words, anchor_words), _STRETCHES))
-    route = F.struct("first", "windows", "holder", "is_reference", "in_doubt").alias("route")
-    routes = union_all(level.select("doc_key", "start", route) for level in _held_stretches(stretches))
-    by_passage = staged(routes.groupBy("doc_key", "start").agg(F.collect_list("route").alias("routes")))
-    return passages.join(by_passage, ["doc_key", "start"]).mapInArrow(partial(_cut_passages, min_words), _PASSAGES)
+def _routed_passages(documents: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
+    """The parts of the documents' ``passages`` whose anchors repeat, each with the document that picks its shard.
+
+    A document meets its routes as one row, however many passages its near copies have broken it into.
+    """
+    stretches = staged(documents.mapInArrow(partial(_stretches, min_words, anchor_words), _STRETCHES))
+    route = F.struct("start", "first", "windows", "holder", "is_reference", "in_doubt").alias("route")
+    routes = union_all(level.select("doc_key", route) for level in _held_stretches(stretches))
+    by_document = staged(routes.groupBy("doc_key").agg(F.collect_set("route").alias("routes")))
+    return documents.join(by_document, "doc_key").mapInArrow(partial(_cut_passages, min_words), _PASSAGES)
 
 
 def _held_stretches(stretches: DataFrame) -> Iterator[DataFrame]:
@@ -132,9 +137,31 @@ def _places(passages: pa.RecordBatch | pa.Table) -> np.ndarray:
     return np.stack([column.to_numpy() for column in columns])
 
 
+def _flattened(lists: pa.ListArray) -> tuple[pa.StructArray, np.ndarray]:
+    """The elements of all lists, and for each one number with its list's row above its ``start``."""
+    flat = lists.flatten()
+    return flat, owners_of(lists.value_lengths().to_numpy()) << _START_BITS | flat.field("start").to_numpy()
+
+
+def _passages_of(documents: pa.RecordBatch) -> pa.RecordBatch:
+    """A row for the longest passage at each start; given ``routes``, only for those that have any, with their own."""
+    passages, places = _flattened(documents["passages"])
+    chosen = np.lexsort((-pc.binary_length(passages.field("text")).to_numpy(), places))
+    chosen, columns = chosen[runs(places[chosen])[0]], {}
+    if "routes" in documents.schema.names:
+        routes, targets = _flattened(documents["routes"])
+        order = np.argsort(targets)
+        firsts, ends = (np.searchsorted(targets, places[chosen], side, order) for side in ("left", "right"))
+        counts = ends - firsts
+        columns["routes"] = list_array(counts[counts > 0], routes.take(order[ranges(firsts, counts)]))
+        chosen = chosen[counts > 0]
+    columns |= {name: documents[name].take(places[chosen] >> _START_BITS) for name in ("doc_id", "doc_key")}
+    return pa.record_batch(columns | {name: passages.field(name).take(chosen) for name in ("start", "text")})
+
+
 def _stretches(min_words: int, anchor_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of windows with one anchor. A chunk's earliest run of an anchor holds the others and alone is shuffled."""
-    for chunk in map(_in_corpus_order, chunks(batches)):
+    for chunk in map(_in_corpus_order, chunks(map(_passages_of, batches))):
         words = split_words(chunk["text"])
         windows = ranges(words.bounds[:-1], np.maximum(words.counts - min_words + 1, 0))
         if not len(windows):
@@ -170,7 +197,7 @@ def _leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:
 
 def _cut_passages(min_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join neighbouring stretches that go the same way, and cut their words out."""
-    for chunk in chunks(batches):
+    for chunk in chunks(map(_passages_of, batches)):
         words, routes = split_words(chunk["text"]), chunk["routes"].flatten()
         rows = owners_of(chunk["routes"].value_lengths().to_numpy())
         firsts, windows = routes.field("first").to_numpy(), routes.field("windows").to_numpy()

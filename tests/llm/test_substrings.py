@@ -81,3 +81,23 @@ def test_the_spans_are_maximal_and_the_rest_keeps_its_layout(spark):
     (second,) = (row for row in cleaned if row["doc_id"] == 2)
     assert (second["text"], second["removed"]) == ("x\n\ty\tb c ", [{"start": 1, "end": 5}, {"start": 8, "end": 11}])
     assert sorted(row["n_removed"] for row in cleaned if row["doc_id"] == 3) == [0, 3]
+
+
+def test_near_copies_meet_their_routes_as_one_row_each(spark, monkeypatch):
+    draw, joined, frame_type = random.Random(3), [], type(spark.range(0))
+    original, map_in_arrow = prose(draw, 400).split(), frame_type.mapInArrow
+
+    def measuring(rows, *arguments):
+        if "routes" in rows.columns:
+            joined.append(rows.count())
+        return map_in_arrow(rows, *arguments)
+
+    def near_copy():
+        # The misspellings are made up for the test.
+        return " ".join(word + draw.choice("abcd") if at % 40 == 20 else word for at, word in enumerate(original))
+
+    monkeypatch.setattr(frame_type, "mapInArrow", measuring)
+    rows = [(doc_id, near_copy()) for doc_id in range(100)]
+    assert_same_rows(summary(remove_repeated_passages(documents(spark, rows))), brute_force(rows, 20))
+    assert len(joined) == 2
+    assert max(joined) <= len(rows)

@@ -18,10 +18,11 @@ from rowferry.operators.conflicts import decide, ranks_by_image
 from rowferry.operators.dead_letters import dead_letter_messages, dead_letters, open_retries
 from rowferry.operators.decode import checked_events, is_valid
 from rowferry.operators.dedup import is_from, known_ids, ledger_entries, screen, skip_own_events
-from rowferry.operators.enforcement import enforce_foreign_keys, names_a_parent
+from rowferry.operators.enforcement import enforce_foreign_keys, links_to, names_a_parent
+from rowferry.operators.foreign_keys import links_only
 from rowferry.operators.frames import empty, spread, union_all
 from rowferry.operators.health import consumer_metrics
-from rowferry.operators.joins import matching
+from rowferry.operators.joins import matching, never_broadcast
 from rowferry.operators.mixed import BY_ROW, MixedRows, tables_named
 from rowferry.operators.numbering import numbered
 from rowferry.operators.offsets import Positions, advance_offsets, as_committed, positions_of, subscribed, unread
@@ -32,6 +33,7 @@ from rowferry.sources.topics import Topics
 from rowferry.tables import (
     CONSUMER_METRICS,
     DEAD_LETTERS,
+    DELETE,
     DELIVERY_ORDER,
     LEDGER,
     MESSAGES,
@@ -164,7 +166,9 @@ class Consumer:
         else:
             audit, writes = _as_audit(self._screened(events, seen)), []
         handled = audit.where(F.col("outcome").isin(*outcomes.HANDLED))
-        failures = dead_letters(_fetching(audit.where("due"), events, "msg_value"), now)
+        failed = audit.where(F.col("due") & F.col("outcome").isin(*outcomes.FAILED))
+        texts = never_broadcast(matching(events, failed, ["line"]))
+        failures = dead_letters(_fetching(failed, texts, "msg_value"), now)
         self.announce(failures, now)
         journal = [self.journal(audit)] if self.journal else []
         return audit, [*writes, *journal, append(LEDGER, ledger_entries(handled, now)), append(DEAD_LETTERS, failures)]
@@ -201,36 +205,44 @@ class Consumer:
         """The events with their outcomes, and the net changes of the tables that they touch."""
         screening = partial(self._screened, events, seen)
         reading = partial(snapshot.read_named, touched, events.where(self._may_apply()))
-        screened, stored = in_parallel(self.store.spark, [screening, reading])
-
-        changes = screened.where("outcome is null")
         if self.settings.enforce_foreign_keys:
-            decided = self._enforced(snapshot, changes, stored, events)
+            linking = partial(self._links_to_deleted, snapshot, events)
+            screened, stored, links = in_parallel(self.store.spark, [screening, reading, linking])
+            decided, with_images = self._enforced(snapshot, screened.where("outcome is null"), stored, links, events)
         else:
-            decided = self._decided(changes, stored)
-        net = net_changes(stored, _fetching(decided, events, "after"))
+            screened, stored = in_parallel(self.store.spark, [screening, reading])
+            decided = checkpoint(self._decided(screened.where("outcome is null"), stored))
+            with_images = _fetching(decided, events, "after")
+        net = net_changes(stored, with_images)
         audit = _as_audit(screened.where("outcome is not null")).unionByName(decided.drop("turn"))
         return audit, [merge_changes(spec, net.table(spec)) for spec in touched]
 
     def _decided(self, changes: DataFrame, stored: MixedRows) -> DataFrame:
-        return checkpoint(decide(changes, stored, self.settings.policy).drop("after"))
+        return decide(changes, stored, self.settings.policy).drop("after")
+
+    def _links_to_deleted(self, snapshot: Snapshot, events: DataFrame) -> DataFrame:
+        """The stored links to the rows that a batch may delete."""
+        deletes = events.where(self._may_apply() & (F.col("operation") == DELETE))
+        return snapshot.search(list(map(links_only, self.specs)), partial(links_to, deletes))
 
-    def _enforced(self, snapshot: Snapshot, changes: DataFrame, stored: MixedRows, events: DataFrame) -> DataFrame:
-        """The decided changes, with those held that would orphan a row.
+    def _enforced(
+        self, snapshot: Snapshot, changes: DataFrame, stored: MixedRows, links: DataFrame, events: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        """The decided changes, with those held that would orphan a row; and those last decided, with their images.
 
         A write that names a parent and fails its last attempt is given up at once. The events that merely waited
         behind it are then decided again, so that they are not given up in its place.
         """
-        tables, given_up = MixedRows.of({spec: snapshot.read(spec) for spec in self.specs}), []
+        stored_among, given_up = partial(snapshot.named_rows, list(map(links_only, self.specs))), []
         is_last_attempt = F.col("due") & (F.col("attempt") >= self.settings.retry.max_attempts)
         while True:
             with_images = staged(_fetching(self._decided(changes, stored), events, "after"))
-            enforced = enforce_foreign_keys(with_images, stored, tables)
+            enforced = enforce_foreign_keys(with_images, stored, stored_among, links)
             decided = staged(enforced.withColumn("spent", is_last_attempt & names_a_parent(self.specs)).drop("after"))
             held = decided.where(F.col("outcome") == outcomes.FOREIGN_KEY)
             mixed = held.groupBy(*BY_ROW).agg(F.expr("bool_or(spent) and not bool_and(spent) as mixed"))
             if mixed.where("mixed").isEmpty():
-                return union_all([decided, *given_up]).drop("spent")
+                return union_all([decided, *given_up]).drop("spent"), enforced
             given_up.append(held.where("spent"))
             changes = checkpoint(changes.join(given_up[-1], "line", "left_anti"))
 

@@ -7,7 +7,7 @@ the deletes that would end a row.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -18,41 +18,50 @@ from rowferry.functions import json_values as J
 from rowferry.functions.images import per_table
 from rowferry.operators import outcomes
 from rowferry.operators.apply import merge_rows
-from rowferry.operators.foreign_keys import PARENT, all_links, all_rows, as_parents, new_links, to_parents
+from rowferry.operators.foreign_keys import PARENT, all_links, all_rows, as_parents, cut_to_links, new_links, to_parents
 from rowferry.operators.frames import union_all
-from rowferry.operators.joins import matching
+from rowferry.operators.joins import annotated, matching, never_broadcast
 from rowferry.operators.mixed import BY_ROW, ROW, MixedChanges, MixedRows
 from rowferry.operators.skew import lookup
 from rowferry.session import checkpoint, staged
 from rowferry.tables import POSITION, TableSpec
 
 
-def enforce_foreign_keys(decided: DataFrame, touched: MixedRows, tables: MixedRows) -> DataFrame:
+def enforce_foreign_keys(
+    decided: DataFrame, touched: MixedRows, stored_among: Callable[[DataFrame], DataFrame], stored_links: DataFrame
+) -> DataFrame:
     """The decided changes, with the outcome ``foreign_key`` for those that cannot be committed yet.
 
     A row's events all wait, so that they are retried in order, if they set a foreign key to a row that is
     neither stored nor written by changes that go through. A delete waits while any remaining row refers to
     the deleted one. Orphans that are already stored block nothing.
 
-    ``touched`` are the stored rows that the changes name, and ``tables`` all stored rows. ``decided`` is read
+    ``touched`` are the stored rows that the changes name. ``stored_among`` looks other rows up by name, and
+    ``stored_links`` holds at least the stored ``links_to`` the rows that the changes delete. ``decided`` is read
     more than once, so it should be a checkpoint.
     """
-    deletes = F.col("outcome") == outcomes.DELETED
-    undeleted = MixedChanges(touched.specs, checkpoint(merge_rows(touched, decided.where(~deletes)).frame))
-    held_writes = _held_writes(undeleted, tables).withColumn("held_from", F.lit(0))
+    deletes, narrow = F.col("outcome") == outcomes.DELETED, cut_to_links(touched)
+    undeleted = MixedChanges(narrow.specs, checkpoint(merge_rows(narrow, decided.where(~deletes)).frame))
+    held_writes = _held_writes(undeleted, stored_among).withColumn("held_from", F.lit(0))
     fates = checkpoint(
         decided.where(F.col("outcome").isin(*outcomes.APPLIED))
         .groupBy(*BY_ROW)
         .agg(F.max_by(deletes, "turn").alias("deleted"), F.max("turn").alias("held_from"))
         .join(held_writes, BY_ROW, "left_anti")
     )
-    held_deletes = fates.join(_held_deletes(undeleted.new_rows(), tables, fates), BY_ROW, "left_semi").drop("deleted")
+    still_needed = _held_deletes(undeleted.new_rows(), stored_links, fates)
+    held_deletes = fates.where("deleted").join(still_needed, BY_ROW, "left_semi").drop("deleted")
 
-    flagged = lookup(decided, held_deletes.unionByName(held_writes), BY_ROW, "left", salt_by=POSITION)
+    flagged = annotated(decided, checkpoint(held_deletes.unionByName(held_writes)), BY_ROW, salt_by=POSITION)
     outcome = F.when(F.col("turn") >= F.col("held_from"), outcomes.FOREIGN_KEY).otherwise(F.col("outcome"))
     return flagged.withColumn("outcome", outcome).drop("held_from")
 
 
+def links_to(parents: DataFrame, tables: MixedRows, *extra: str) -> DataFrame:
+    """The links from ``tables`` to the rows that ``parents`` names, with any ``extra`` columns."""
+    return matching(all_links(tables, *extra), as_parents(parents), PARENT, salt_by=ROW)
+
+
 def names_a_parent(specs: Sequence[TableSpec]) -> Column:
     """Whether a change's image sets any foreign key, so that it may itself be why its row is held."""
 
@@ -62,10 +71,10 @@ def names_a_parent(specs: Sequence[TableSpec]) -> Column:
     return per_table(specs, sets_a_key)
 
 
-def _held_writes(changes: MixedChanges, tables: MixedRows) -> DataFrame:
+def _held_writes(changes: MixedChanges, stored_among: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The written rows from which new links lead, directly or through other new rows, to a missing one."""
     links = checkpoint(new_links(changes))
-    stored_parents = matching(all_rows(tables), links.select(*PARENT).toDF(*BY_ROW), BY_ROW)
+    stored_parents = stored_among(links.select(*PARENT).toDF(*BY_ROW)).select(*ROW)
     parents = (
         union_all([stored_parents.withColumn("stored", F.lit(True)), all_rows(changes.new_rows())])
         .groupBy(*BY_ROW)
@@ -73,19 +82,20 @@ def _held_writes(changes: MixedChanges, tables: MixedRows) -> DataFrame:
     )
     unmet = to_parents(links, parents, "left").where("stored is not true")
     parent_unless_missing = F.when(F.isnotnull("stored"), _node(*PARENT))
-    return _named(_joined_up(unmet, _node(*BY_ROW), parent_unless_missing, tables.specs), "child")
+    return _named(_joined_up(unmet, _node(*BY_ROW), parent_unless_missing, changes.specs), "child")
 
 
-def _held_deletes(written: MixedRows, tables: MixedRows, fates: DataFrame) -> DataFrame:
+def _held_deletes(written: MixedRows, stored_links: DataFrame, fates: DataFrame) -> DataFrame:
     """The deleted rows to which links lead, directly or through other deleted rows, from one that stays.
 
     ``fates`` names the rows whose writes go through, and tells which of them are then ``deleted``.
     """
-    links = union_all([all_links(tables), all_links(written).withColumn("is_written", F.lit(True))])
+    links = union_all([stored_links, all_links(written).withColumn("is_written", F.lit(True))])
     to_deleted = matching(links, as_parents(fates.where("deleted")), PARENT, salt_by=ROW)
-    in_force = to_deleted.join(fates, BY_ROW, "left").where("(is_written is not null) = (deleted is not null)")
+    with_fates = to_deleted.join(never_broadcast(fates), BY_ROW, "left")
+    in_force = with_fates.where("(is_written is not null) = (deleted is not null)")
     child_unless_staying = F.when(F.col("deleted"), _node(*BY_ROW))
-    return _named(_joined_up(in_force, child_unless_staying, _node(*PARENT), tables.specs), "parent")
+    return _named(_joined_up(in_force, child_unless_staying, _node(*PARENT), written.specs), "parent")
 
 
 def _node(key: str, table: str) -> Column:

@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
+from functools import lru_cache
 from graphlib import TopologicalSorter
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from rowferry.functions.images import per_table
 from rowferry.functions.reuse import built_once
 from rowferry.operators.frames import union_all
-from rowferry.operators.mixed import BY_ROW, ROW, MixedChanges, MixedRows
+from rowferry.operators.mixed import BY_ROW, ROW, MixedChanges, MixedRows, mixed_row
 from rowferry.operators.skew import lookup
 from rowferry.session import checkpoint, staged
 from rowferry.tables import METADATA_COLUMNS, TableSpec
@@ -25,6 +26,7 @@ from rowferry.tables import METADATA_COLUMNS, TableSpec
 PARENT = ["parent_key", "parent_table"]
 
 
+@lru_cache(maxsize=1024)
 def links_only(spec: TableSpec) -> TableSpec:
     """A table cut down to what its links need, so that applying changes to it moves no other column."""
     needed = {*spec.keys, *spec.foreign_keys, *spec.order_by, *METADATA_COLUMNS}
@@ -32,14 +34,28 @@ def links_only(spec: TableSpec) -> TableSpec:
     return replace(spec, columns=columns, amount_column=None, soft_delete_column=None)
 
 
+def cut_to_links(tables: MixedRows) -> MixedRows:
+    """The same rows with only the columns of ``links_only``."""
+    specs = tuple(map(links_only, tables.specs))
+    return MixedRows(specs, tables.frame.select(*ROW, _narrowed(specs)))
+
+
+@built_once
+def _narrowed(specs: tuple[TableSpec, ...]) -> Column:
+    def own_columns(spec: TableSpec) -> Column:
+        return F.struct(*(F.col("row")[spec.name][name].alias(name) for name in spec.stored_columns))
+
+    return mixed_row(specs, own_columns).alias("row")
+
+
 def all_rows(tables: MixedRows) -> DataFrame:
     """The name of every row."""
     return tables.frame.select(*ROW)
 
 
-def all_links(tables: MixedRows) -> DataFrame:
-    """Every foreign key value that is not null and names a row other than its own."""
-    return _as_links(_with_targets(tables))
+def all_links(tables: MixedRows, *extra: str) -> DataFrame:
+    """Every foreign key value that is not null and names a row other than its own, with any ``extra`` columns."""
+    return _as_links(_with_targets(tables, *extra), *extra)
 
 
 def new_links(changes: MixedChanges) -> DataFrame:
@@ -48,8 +64,8 @@ def new_links(changes: MixedChanges) -> DataFrame:
     return _as_links(changes.frame.withColumn("targets", newly_set))
 
 
-def _with_targets(tables: MixedRows) -> DataFrame:
-    return tables.frame.select(*ROW, _targets("row", tables.specs).alias("targets"))
+def _with_targets(tables: MixedRows, *extra: str) -> DataFrame:
+    return tables.frame.select(*ROW, *extra, _targets("row", tables.specs).alias("targets"))
 
 
 @built_once
@@ -66,8 +82,8 @@ def _targets(row: str, specs: tuple[TableSpec, ...]) -> Column:
     return per_table(specs, targets)
 
 
-def _as_links(rows: DataFrame) -> DataFrame:
-    found = rows.select(*ROW, F.inline("targets"))
+def _as_links(rows: DataFrame, *extra: str) -> DataFrame:
+    found = rows.select(*ROW, *extra, F.inline("targets"))
     return found.where("parent_key is not null and (parent_table <> table_name or parent_key <> row_key)")
 
 

@@ -25,6 +25,13 @@ def test_matching_finds_exactly_the_wanted_rows(spark, rows, limit, salt_by):
         assert_same_rows(matching(rows, wanted.union(wanted), ["kind", "key"], salt_by), wanted)
 
 
+@pytest.mark.parametrize("salt_by", [(), ("key",)])
+def test_keys_that_measure_too_large_are_not_broadcast_on_sparks_estimate(spark, rows, salt_by):
+    with configured(spark, {BROADCAST_KEY_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "1g"}):
+        found = matching(rows, rows.where("key % 100 = 0"), ["kind", "key"], salt_by)
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_bloom_filter_with_four_keys_per_word_lets_few_others_through(rows):
     assert 2_000 <= joins._bloom_filtered(rows, rows.where("key % 100 = 0"), words=500).count() < 6_000
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.llm.arrays import bounds_of, list_array, owners_of, pack, places_in, portions, ranges, unpack
-from rowferry.llm.corpus import chunks, group_count, keyed, whole_text
+from rowferry.llm.corpus import chunks, group_count, keyed, use_small_buffers, whole_text
 from rowferry.llm.words import ALPHANUMERIC, binary_array, split_words
 from rowferry.session import scratch_path, staged
 
@@ -38,6 +38,7 @@ _LARGE_ROWS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min"
 
 def build_index(docs: DataFrame, path: str) -> DataFrame:
     """Store the position of every word of every document in a new folder, and return the index."""
+    use_small_buffers(docs.sparkSession)
     keyed(docs).mapInArrow(_segments, _INDEX).write.options(**_LARGE_ROWS).parquet(path)
     return docs.sparkSession.read.schema(_INDEX).parquet(path)
 
@@ -119,25 +120,28 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 
 
 def _segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Invert each chunk. Positions run on from one document to the next, and a list holds the gaps between them."""
-    for chunk in chunks(batches, _SEGMENT_BYTES):
-        words = split_words(chunk["text"], ALPHANUMERIC, lower=True)
-        encoded = words.strings().dictionary_encode()
-        terms, term_at = encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)
-        frequencies = np.bincount(term_at, minlength=len(terms))
-        positions = np.sort(term_at << 32 | np.arange(len(term_at))) & 0xFFFFFFFF
-        gaps, firsts = np.diff(positions, prepend=0), bounds_of(frequencies)[:-1]
-        gaps[firsts] = positions[firsts]
-        lengths = pc.binary_length(terms).to_numpy()
-        spellings = np.frombuffer(terms.buffers()[2] or b"", np.uint8, lengths.sum())
-        documents = pa.record_batch({"doc_id": chunk["doc_id"], "doc_key": chunk["doc_key"], "n_words": words.counts})
-        yield pa.record_batch(
-            {
-                "documents": list_array([len(chunk)], documents.to_struct_array()),
-                "terms": [pack(spellings, lengths)],
-                "postings": [pack(frequencies, gaps)],
-            }
-        )
+    return map(_segment, chunks(batches, _SEGMENT_BYTES))
+
+
+def _segment(chunk: pa.RecordBatch) -> pa.RecordBatch:
+    """Invert a chunk. Positions run on from one document to the next, and a list holds the gaps between them."""
+    words = split_words(chunk["text"], ALPHANUMERIC, lower=True)
+    encoded = words.strings().dictionary_encode()
+    terms, term_at = encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)
+    frequencies = np.bincount(term_at, minlength=len(terms))
+    positions = np.sort(term_at << 32 | np.arange(len(term_at))) & 0xFFFFFFFF
+    gaps, firsts = np.diff(positions, prepend=0), bounds_of(frequencies)[:-1]
+    gaps[firsts] = positions[firsts]
+    lengths = pc.binary_length(terms).to_numpy()
+    spellings = np.frombuffer(terms.buffers()[2] or b"", np.uint8, lengths.sum())
+    documents = pa.record_batch({"doc_id": chunk["doc_id"], "doc_key": chunk["doc_key"], "n_words": words.counts})
+    return pa.record_batch(
+        {
+            "documents": list_array([len(chunk)], documents.to_struct_array()),
+            "terms": [pack(spellings, lengths)],
+            "postings": [pack(frequencies, gaps)],
+        }
+    )
 
 
 class _Postings(NamedTuple):

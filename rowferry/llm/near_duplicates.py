@@ -25,7 +25,16 @@ from pyspark.sql import functions as F
 from rowferry.llm.arrays import list_array, runs
 from rowferry.llm.cliques import clique_links
 from rowferry.llm.components import connected_components
-from rowferry.llm.corpus import among, broadcast_if_small, chunks, keyed, task_group_count, whole_text, without
+from rowferry.llm.corpus import (
+    among,
+    broadcast_if_small,
+    chunks,
+    keyed,
+    task_group_count,
+    use_small_buffers,
+    whole_text,
+    without,
+)
 from rowferry.llm.minhash import (
     JaccardSettings,
     band_keys,
@@ -62,6 +71,7 @@ def jaccard_classes(
     ``n_links`` is null, and only the texts that stay unconnected count so.
     """
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "classes")
+    use_small_buffers(spark)
     with disposable_staging(spark):
         texts = keyed(docs).withColumn("digest", F.unhex(F.md5("text")))
         sketches = staged(texts.mapInArrow(partial(_sketches, settings), _SKETCHES))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rowferry.llm.corpus import chunks, keyed
+from rowferry.llm.corpus import chunks, keyed, use_small_buffers
 from rowferry.llm.token_ids import TextEncoder, read_tokenizer
 
 _SEQUENCES = """sequence_id long, n_tokens long, ids binary,
@@ -117,6 +117,7 @@ def pack_documents(
 
     Sequence ids are unique but have gaps. The same partitions always give the same sequences.
     """
+    use_small_buffers(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_file))
     schema = to_arrow_schema(StructType.fromDDL(_SEQUENCES))
 

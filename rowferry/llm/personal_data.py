@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from rowferry.llm import skip_chain
 from rowferry.llm.arrays import bounds_of, runs
-from rowferry.llm.corpus import text_function, whole_text
+from rowferry.llm.corpus import text_function, use_small_buffers, whole_text
 from rowferry.llm.personal_examples import made_up_examples
 from rowferry.llm.personal_features import N_FEATURES, N_SKIP_TYPES, character_starts, graph_of, kinds_at, tokens_of
 from rowferry.llm.personal_patterns import PATTERN_KINDS, pattern_spans
@@ -51,6 +51,7 @@ def find_personal_data(docs: DataFrame, tagger: Weights | None = None) -> DataFr
     The spans of the fixed patterns always count, and the tagger adds what lies outside them. Null and empty texts
     give an empty list, and equal texts give equal spans.
     """
+    use_small_buffers(docs.sparkSession)
     weights = tagger or default_tagger()
     find = text_function(lambda texts: pa.array(personal_spans(texts, weights), ARROW_SPANS), SPANS, _CHUNK_BYTES)
     return docs.withColumn("spans", find(whole_text()))
@@ -58,6 +59,7 @@ def find_personal_data(docs: DataFrame, tagger: Weights | None = None) -> DataFr
 
 def redact_personal_data(docs: DataFrame, tagger: Weights | None = None) -> DataFrame:
     """Replace what ``find_personal_data`` finds in ``text`` by tags such as ``[EMAIL]``. A null text becomes empty."""
+    use_small_buffers(docs.sparkSession)
     weights = tagger or default_tagger()
 
     def redact(texts: pa.Array) -> pa.Array:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.llm.arrays import owners_of
-from rowferry.llm.corpus import keyed, text_function, whole_text
+from rowferry.llm.corpus import keyed, text_function, use_small_buffers, whole_text
 from rowferry.llm.words import gram_hashes, split_words
 
 # The kinds of byte that make up a word's shape. Any other ASCII byte, and any beyond ASCII, are two more kinds.
@@ -55,6 +55,7 @@ def fit_quality_model(
     broadcast. Null labels and ids are ignored, several labels of one id are averaged, and of several texts with one
     id one is used.
     """
+    use_small_buffers(docs.sparkSession)
     draw = (F.xxhash64("doc_id"), "doc_id")
     drawn = (
         labels.select(F.col("doc_id").cast("long"), "label")
@@ -83,6 +84,7 @@ def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = 15, sh
     All that tie for the last place vote too, and only positive cosines count. A text without words, null included,
     scores 0, as does any text under a model without labelled rows. Equal texts get equal scores.
     """
+    use_small_buffers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     def score(texts: pa.Array) -> pa.Array:

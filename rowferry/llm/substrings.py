@@ -8,6 +8,9 @@ Streaming every text through every shard would be quadratic, so texts are routed
 *anchor*, the short n-gram with the least hash in them. A stretch of windows whose anchor stands nowhere else holds
 no repeat; any other goes to the one shard that holds an earlier stretch with its anchor. That settles nearly
 everything. The windows still in doubt take a second pass in which the whole window is the anchor.
+
+Copies break each other into many short passages. So the copies in a chunk keep what they share in one shard, their
+*home*, and a document travels to a shard and back as one *parcel* of all the passages that it has there.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowferry.llm.arrays import bounds_of, covered, list_array, owners_of, ranges, runs
@@ -33,12 +36,14 @@ from rowferry.session import disposable_staging, scratch_path, staged
 
 # A passage is part of a document from word ``start`` on. Its role says what happens to it.
 _REFERENCE, _STREAMED, _IN_DOUBT, _REPEATED = range(4)
-_PASSAGES = "role long, holder long, doc_id long, doc_key long, start long, n_words long, text binary"
-_STRETCHES = "anchor long, doc_id long, doc_key long, start long, first long, windows long, copies long, holder long"
+_PARCELS = """holder long, doc_id long, doc_key long,
+    passages array<struct<role: long, start: long, n_words: long, text: binary>>"""
+_STRETCHES = """anchor long, doc_id long, doc_key long, start long, first long, windows long, copies long,
+    holder long, home long"""
 _CLEANED = "struct<text: string, n_words: long, n_removed: long, removed: array<struct<start: long, end: long>>>"
 
 # Every so many stretches of one anchor, a copy becomes the reference for the next, so no shard is ever hot.
-_FAN_OUT = 64
+_FAN_OUT, _MAX_FAN_OUT = 64, 256
 _LAST_ID = np.iinfo(np.int64).max
 _START_BITS = 32
 
@@ -66,27 +71,37 @@ def remove_repeated_passages(
         for anchor_words in (max(1, 2 * min_words // 5), min_words):
             routed = staged(_routed_passages(documents, min_words, anchor_words))
             matched = staged(_matched(routed, min_words, shard_words, broadcast_words))
-            repeats.append(matched.filter(F.col("role") == _REPEATED))
-            in_doubt = routed.union(matched).filter(F.col("role") == _IN_DOUBT).groupBy("doc_id", "doc_key")
-            documents = in_doubt.agg(F.collect_set(F.struct("start", "text")).alias("passages"))
-        spans = F.collect_list(F.struct("start", "n_words")).alias("removed")
-        found = repeats[0].union(repeats[1]).groupBy("doc_id", "doc_key").agg(spans)
+            repeats.append(_with_roles(matched, _REPEATED))
+            documents = _per_document(_with_roles(routed.union(matched), _IN_DOUBT), "start", "text")
+        found = _per_document(union_all(repeats), "start", "n_words").withColumnRenamed("passages", "removed")
         found.write.parquet(path)
     marked = with_findings(docs, spark.read.schema(found.schema).parquet(path))
     cleaned = marked.withColumn("removed", text_function(_without_spans, _CLEANED)(whole_text(), "removed"))
     return cleaned.withColumns({name: F.col("removed")[name] for name in ("text", "removed", "n_words", "n_removed")})
 
 
+def _with_roles(parcels: DataFrame, *roles: int) -> DataFrame:
+    """The parcels that have passages with one of these roles, and only those passages."""
+    wanted = F.filter("passages", lambda passage: passage.role.isin(*roles))
+    return parcels.withColumn("passages", wanted).filter(F.size("passages") > 0)
+
+
+def _per_document(parcels: DataFrame, *fields: str) -> DataFrame:
+    """A row per document with these fields of the ``passages`` in all its parcels."""
+    narrow = F.transform("passages", lambda passage: F.struct(*(passage[name].alias(name) for name in fields)))
+    return parcels.groupBy("doc_id", "doc_key").agg(F.flatten(F.collect_set(narrow)).alias("passages"))
+
+
 def _routed_passages(documents: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
-    """The parts of the documents' ``passages`` whose anchors repeat, each with the document that picks its shard.
+    """The parts of the documents' ``passages`` whose anchors repeat, in parcels whose ``holder`` picks the shard.
 
     A document meets its routes as one row, however many passages its near copies have broken it into.
     """
     stretches = staged(documents.mapInArrow(partial(_stretches, min_words, anchor_words), _STRETCHES))
-    route = F.struct("start", "first", "windows", "holder", "is_reference", "in_doubt").alias("route")
+    route = F.struct("start", "first", "windows", "holder", "home", "is_reference", "in_doubt").alias("route")
     routes = union_all(level.select("doc_key", route) for level in _held_stretches(stretches))
     by_document = staged(routes.groupBy("doc_key").agg(F.collect_set("route").alias("routes")))
-    return documents.join(by_document, "doc_key").mapInArrow(partial(_cut_passages, min_words), _PASSAGES)
+    return documents.join(by_document, "doc_key").mapInArrow(partial(_cut_passages, min_words), _PARCELS)
 
 
 def _held_stretches(stretches: DataFrame) -> Iterator[DataFrame]:
@@ -109,11 +124,13 @@ def _held_stretches(stretches: DataFrame) -> Iterator[DataFrame]:
 
 
 def _relayed(leaders: DataFrame, *keys: str, least_total: int = 1) -> DataFrame:
-    """Rank the leaders with equal ``keys`` in corpus order, and let the last relay before each be its ``holder``."""
+    """Rank the leaders with equal ``keys`` in corpus order, and send each to where the last relay before it is."""
     group = Window.partitionBy(*keys)
     in_order = group.orderBy(F.coalesce("doc_id", F.lit(_LAST_ID)), "doc_key", "start", "first")
-    relays = F.col("rank") % _FAN_OUT == 0
-    last_relay = F.last(F.when(relays, F.col("doc_key")), ignorenulls=True)
+    # Most relays are drawn by their home, so that the neighbouring anchors of a text have the same ones.
+    home = F.coalesce("home", "doc_key")
+    relays = (F.xxhash64(home) % _FAN_OUT == 0) | (F.col("rank") % _MAX_FAN_OUT == 0)
+    last_relay = F.last(F.when(relays, home), ignorenulls=True)
     return (
         leaders.withColumn("total", F.sum("copies").over(group))
         .filter(F.col("total") >= least_total)
@@ -160,7 +177,10 @@ def _passages_of(documents: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _stretches(min_words: int, anchor_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of windows with one anchor. A chunk's earliest run of an anchor holds the others and alone is shuffled."""
+    """Runs of windows with one anchor. A chunk's earliest run of an anchor holds the others and alone is shuffled.
+
+    As a reference, a run lies in the shard that its ``home`` picks, or without one in that of its own document.
+    """
     for chunk in map(_in_corpus_order, chunks(map(_passages_of, batches))):
         words = split_words(chunk["text"])
         windows = ranges(words.bounds[:-1], np.maximum(words.counts - min_words + 1, 0))
@@ -172,7 +192,9 @@ def _stretches(min_words: int, anchor_words: int, batches: Iterable[pa.RecordBat
         anchors = grams[anchor_places[firsts]].view(np.int64)
         rows = np.searchsorted(words.bounds, windows[firsts], "right") - 1
         _, earliest, group, copies = np.unique(anchors, return_index=True, return_inverse=True, return_counts=True)
-        leads = earliest[group] == np.arange(len(anchors))
+        leaders, shared = earliest[group], copies[group] > 1
+        own = chunk["doc_key"].to_numpy()[rows]
+        homes = np.where(shared, _homes(own, leaders, lengths * shared)[leaders], own)
         yield pa.record_batch(
             {
                 "anchor": anchors,
@@ -180,11 +202,28 @@ def _stretches(min_words: int, anchor_words: int, batches: Iterable[pa.RecordBat
                 "first": windows[firsts] - words.bounds[rows],
                 "windows": lengths,
                 "copies": copies[group],
-                "holder": pa.array(chunk["doc_key"].to_numpy()[rows[earliest[group]]], mask=leads),
+                "holder": pa.array(homes, mask=leaders == np.arange(len(anchors))),
+                "home": pa.array(homes, mask=homes == own),
             }
         )
 
 
+def _homes(doc_keys: np.ndarray, leaders: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For stretches in corpus order, their document's home: that of the document which leads most of its weight.
+
+    So near copies have one home, while a passage that many documents have in common does not draw them all together.
+    """
+    firsts, counts = runs(doc_keys)
+    documents = owners_of(counts)
+    pairs, pair_of = np.unique(documents * len(firsts) + documents[leaders], return_inverse=True)
+    followers, followed = np.divmod(pairs, len(firsts))
+    heaviest_first = np.lexsort((-np.bincount(pair_of, weights), followers))
+    homes = followed[heaviest_first[runs(followers)[0]]]
+    while (homes[homes] != homes).any():
+        homes = homes[homes]
+    return doc_keys[firsts[homes[documents]]]
+
+
 def _leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     """For each ``width`` consecutive hashes, the place of the first one whose upper half is least."""
     lower_half = np.uint64(2**32 - 1)
@@ -202,9 +241,9 @@ def _cut_passages(min_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator
         rows = owners_of(chunk["routes"].value_lengths().to_numpy())
         firsts, windows = routes.field("first").to_numpy(), routes.field("windows").to_numpy()
         own, holders = chunk["doc_key"].to_numpy()[rows], routes.field("holder")
-        inside = firsts + windows + min_words - 1 <= words.counts[rows]
+        inside, parts = firsts + windows + min_words - 1 <= words.counts[rows], []
         for role, wanted, holder in (
-            (_REFERENCE, routes.field("is_reference"), own),
+            (_REFERENCE, routes.field("is_reference"), pc.coalesce(routes.field("home"), own).to_numpy()),
             (_STREAMED, holders.is_valid(), holders.fill_null(0).to_numpy()),
             (_IN_DOUBT, routes.field("in_doubt"), own),
         ):
@@ -214,7 +253,30 @@ def _cut_passages(min_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator
             heads, _ = runs(rows[chosen], holder[chosen], firsts[chosen] - bounds_of(windows[chosen])[:-1])
             lengths = np.add.reduceat(windows[chosen], heads) + min_words - 1
             heads = chosen[heads]
-            yield _parts(chunk, words, role, holder[heads], rows[heads], firsts[heads], lengths)
+            parts.append(_parts(chunk, words, role, holder[heads], rows[heads], firsts[heads], lengths))
+        yield _packed(pa.concat_batches(parts))
+
+
+def _packed(passages: pa.RecordBatch) -> pa.RecordBatch:
+    """A parcel per holder and document, with each of its passages once."""
+    ids, keys, starts = _places(passages)
+    holders, roles, lengths = (passages[name].to_numpy() for name in ("holder", "role", "n_words"))
+    columns = np.stack([holders, ids, keys, roles, starts, lengths])
+    order = np.lexsort(columns[::-1])
+    order = order[runs(*columns[:, order])[0]]
+    heads, counts = runs(*columns[:3, order])
+    contents = passages.select(["role", "start", "n_words", "text"]).take(order).to_struct_array()
+    parcels = passages.select(["holder", "doc_id", "doc_key"]).take(order[heads])
+    return parcels.append_column("passages", list_array(counts, contents))
+
+
+def _unpacked(parcels: pa.Table, role: int) -> pa.Table:
+    """A row for each passage with this role, with the other columns of its parcel."""
+    lists = parcels["passages"].combine_chunks()
+    rows, passages = parcels.drop_columns("passages").take(lists.value_parent_indices()), lists.flatten()
+    for field in passages.type:
+        rows = rows.append_column(field, passages.field(field.name))
+    return rows.filter(pc.equal(rows["role"], role))
 
 
 def _parts(
@@ -251,44 +313,50 @@ class _Shard(NamedTuple):
     places: np.ndarray
 
 
-def _build_shard(reference: pa.Table) -> _Shard:
-    reference = _in_corpus_order(reference)
+def _build_shard(parcels: pa.Table) -> _Shard:
+    reference = _in_corpus_order(_unpacked(parcels, _REFERENCE))
     words = (word for text in reference["text"].to_pylist() for word in (*text.split(), None))
     return _Shard(build_automaton(words), bounds_of(reference["n_words"].to_numpy() + 1), _places(reference))
 
 
+def _weight(passages: Column) -> Column:
+    """The words of all passages. Long words count as several, so that this bounds bytes as well."""
+
+    def add(so_far: Column, passage: Column) -> Column:
+        return so_far + F.greatest(passage.n_words, F.shiftright(F.octet_length(passage.text), 4))
+
+    return F.aggregate(passages, F.lit(0).cast("long"), add)
+
+
 def _matched(routed: DataFrame, min_words: int, shard_words: int, broadcast_words: int) -> DataFrame:
-    """The streamed passages, split into those that are repeats and those that their shard does not settle."""
-    is_reference = F.col("role") == _REFERENCE
-    # Long words count as several, so that these sums bound bytes as well.
-    weight = F.greatest("n_words", F.shiftright(F.octet_length("text"), 4))
-    total, in_reference = routed.agg(F.sum(weight), F.sum(F.when(is_reference, weight))).first()
+    """A parcel per document and shard: its streamed passages, split into repeats and what the shard does not settle."""
+    references = F.filter("passages", lambda passage: passage.role == _REFERENCE)
+    total, in_reference = routed.agg(F.sum(_weight(F.col("passages"))), F.sum(_weight(references))).first()
     routed = routed.withColumn("shard", F.pmod("holder", F.lit(task_group_count(routed, total, shard_words))))
 
-    def build_and_stream(passages: pa.Table) -> pa.Table:
-        shard = _build_shard(passages.filter(pc.field("role") == _REFERENCE))
-        return _stream(shard, passages.filter(pc.field("role") == _STREAMED), min_words)
+    def build_and_stream(parcels: pa.Table) -> pa.Table:
+        return _stream(_build_shard(parcels), parcels, min_words)
 
     if (in_reference or 0) > broadcast_words:
-        return routed.filter(F.col("role") != _IN_DOUBT).groupBy("shard").applyInArrow(build_and_stream, _PASSAGES)
+        return _with_roles(routed, _REFERENCE, _STREAMED).groupBy("shard").applyInArrow(build_and_stream, _PARCELS)
 
     def build(reference: pa.Table) -> pa.Table:
         automaton, bounds, places = _build_shard(reference)
         return pa.table({"shard": reference["shard"][:1], "built": [pickle.dumps((tuple(automaton), bounds, places))]})
 
-    built = routed.filter(is_reference).groupBy("shard").applyInArrow(build, "shard long, built binary")
+    built = _with_roles(routed, _REFERENCE).groupBy("shard").applyInArrow(build, "shard long, built binary")
     automata = routed.sparkSession.sparkContext.broadcast(dict(built.collect()))
 
-    def stream(passages: pa.Table) -> pa.Table:
-        automaton, bounds, places = pickle.loads(automata.value[passages["shard"][0].as_py()])
-        return _stream(_Shard(SuffixAutomaton(*automaton), bounds, places), passages, min_words)
+    def stream(parcels: pa.Table) -> pa.Table:
+        automaton, bounds, places = pickle.loads(automata.value[parcels["shard"][0].as_py()])
+        return _stream(_Shard(SuffixAutomaton(*automaton), bounds, places), parcels, min_words)
 
-    return routed.filter(F.col("role") == _STREAMED).groupBy("shard").applyInArrow(stream, _PASSAGES)
+    return _with_roles(routed, _STREAMED).groupBy("shard").applyInArrow(stream, _PARCELS)
 
 
-def _stream(shard: _Shard, passages: pa.Table, min_words: int) -> pa.Table:
+def _stream(shard: _Shard, parcels: pa.Table, min_words: int) -> pa.Table:
     found = []
-    for chunk in chunks(passages.to_batches()):
+    for chunk in chunks(_unpacked(parcels, _STREAMED).to_batches()):
         words = split_words(chunk["text"])
         per_text = [matching_statistics(shard.automaton, text.split(), min_words) for text in chunk["text"].to_pylist()]
         matched, ends = np.concatenate([np.array(statistics)[:, min_words - 1 :] for statistics in per_text], axis=1)
@@ -307,9 +375,9 @@ def _stream(shard: _Shard, passages: pa.Table, min_words: int) -> pa.Table:
         heads, lengths = runs(rows, repeated)
         for role, chosen in ((_REPEATED, repeated[heads]), (_IN_DOUBT, ~repeated[heads])):
             at = heads[chosen]
-            holders = chunk["holder"].to_numpy()[rows[at]]
+            holders = chunk["shard"].to_numpy()[rows[at]]
             found.append(_parts(chunk, words, role, holders, rows[at], firsts[at], lengths[chosen] + min_words - 1))
-    return pa.Table.from_batches(found) if found else passages.drop_columns("shard")
+    return pa.table(_packed(pa.concat_batches(found))) if found else parcels.drop_columns("shard")[:0]
 
 
 def _without_spans(texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -101,3 +102,35 @@ def test_near_copies_meet_their_routes_as_one_row_each(spark, monkeypatch):
     assert_same_rows(summary(remove_repeated_passages(documents(spark, rows))), brute_force(rows, 20))
     assert len(joined) == 2
     assert max(joined) <= len(rows)
+
+
+@pytest.mark.parametrize("broadcast_words", [400_000, 0], ids=["broadcast", "routed"])
+def test_near_copies_go_to_their_shards_and_back_as_few_rows(spark, monkeypatch, broadcast_words):
+    draw, counts, matched = random.Random(4), [], substrings._matched
+    original = prose(draw, 1_000).split()
+
+    def measuring(routed, *arguments):
+        found = matched(routed, *arguments)
+        counts.extend([routed.count(), found.count()])
+        return found
+
+    def near_copy(doc_id):
+        # The misspellings are made up for the test.
+        return " ".join(f"{word}x{doc_id}" if draw.random() < 0.02 else word for word in original)
+
+    monkeypatch.setattr(substrings, "_matched", measuring)
+    rows = [(doc_id, near_copy(doc_id)) for doc_id in range(100)]
+    cleaned = remove_repeated_passages(documents(spark, rows, 2), broadcast_words=broadcast_words)
+    assert_same_rows(summary(cleaned), brute_force(rows, 20))
+    assert len(counts) == 4
+    assert max(counts) <= 3 * len(rows)
+
+
+def test_the_anchors_of_a_text_mostly_share_a_relay_and_no_relay_is_hot(spark):
+    draw, schema = random.Random(5), "anchor long, doc_id long, doc_key long, start long, first long, copies long"
+    rows = [(anchor, key, key, 0, anchor, 1, None) for anchor in range(30) for key in range(600) if draw.random() < 0.9]
+    relayed = records(substrings._relayed(spark.createDataFrame(rows, f"{schema}, home long"), "anchor"))
+    references = {(row["anchor"], row["doc_key"]) for row in relayed if row["is_reference"]}
+    followers = Counter((row["anchor"], row["holder"]) for row in relayed if row["rank"])
+    assert set(followers) == references and max(followers.values()) <= 256
+    assert len({(row["doc_key"], row["holder"]) for row in relayed}) <= 4 * 600
